@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.dates import floor_time, instant
-from tillhouse.schemas import CUSTOMER, PRODUCT, schema
+from tillhouse.functions.strict_json import parse
+from tillhouse.operators.validation import bulk_list, read_fields
+from tillhouse.schemas import CUSTOMER, PRODUCT
 from tillhouse.sources.tables import FolderTable
 
 
@@ -48,10 +49,18 @@ def land_products(delivered: DataFrame, raw: FolderTable) -> None:
     raw.overwrite_partitions(named.join(latest.toDF(*file), file, "left_semi"))
 
 
-def land_json(spark: SparkSession, path: str, entity: str, raw: FolderTable) -> None:
-    """Append the records of JSON documents of the form ``{"<entity>": [records]}`` to a RAW table.
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each text file at ``path`` as one ``body``."""
+    return spark.read.text(path, wholetext=True).toDF("body")
 
-    Records are read with the table's schema, and a document that does not fit it fails the job.
+
+def land_json(documents: DataFrame, entity: str, raw: FolderTable) -> None:
+    """Append the records of every ``body`` of the form ``{"<entity>": [records]}`` to a RAW table.
+
+    Nothing is validated yet: a mistyped field lands as null. Besides the entity's fields, the table
+    may keep each record's ``record_index`` and any column of ``documents``.
     """
-    documents = spark.read.schema(schema(**{entity: ArrayType(raw.schema)})).json(path, multiLine=True, mode="FAILFAST")
-    raw.append(documents.select(F.inline(entity)))
+    listed = documents.withColumn("entity", F.lit(entity)).select(
+        *documents.drop("body").columns, F.posexplode(bulk_list(parse(F.col("body")))).alias("record_index", "value")
+    )
+    raw.append(read_fields(listed, F.col("value"), entity))

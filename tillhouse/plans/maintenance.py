@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.operators.changes import detach
 from tillhouse.plans.staging import skipped_files
-from tillhouse.schemas import DATE, PURCHASE_DETAILS, schema
+from tillhouse.schemas import DATE, PURCHASE_DETAILS, STRING, schema
 from tillhouse.session import checkpointed, concurrently
-from tillhouse.sources.files import audit_files, read_raw_purchases
+from tillhouse.sources.files import audit_files, read_raw_purchases, with_folder_date
 from tillhouse.sources.stores import Store
 from tillhouse.sources.tables import CatalogTable, FolderTable, Table, distinct_dates, on_dates
 
@@ -24,7 +24,7 @@ ROLLUP_RETENTION_DAYS = {
     "monthly_sales_trends": 365,
 }
 
-COMPACTED_PURCHASE = schema(PURCHASE_DETAILS, purchase_date=DATE)
+COMPACTED_PURCHASE = schema(PURCHASE_DETAILS, file_key=STRING, purchase_date=DATE)
 
 
 def is_retained(column: str, days: int, now: datetime) -> Column:
@@ -70,29 +70,27 @@ def write_with_quarantine(rows: DataFrame, defect: Column, table: Table, quarant
 
 def compact_purchase_files(
     raw_files: DataFrame, target: FolderTable, log: Store, bytes_per_file: int = 128 * 2**20
-) -> DataFrame:
+) -> None:
     """Rewrite small purchase files as one file per date and ``bytes_per_file`` of input.
 
-    ``target`` is replaced and the input stays as it is. Files that fail the STAGE check are listed
-    in the table ``skipped_files``. Returns each date's number of ``files_before``.
+    ``target`` is replaced, with the ``file_key`` each record came from, and the input stays as it
+    is. Files whose records are not in the result are listed in the table ``skipped_files``.
     """
-    audited = checkpointed(audit_files(raw_files.where(F.col("file_key").startswith("purchases/"))))
-    records = checkpointed(read_raw_purchases(audited.where(F.col("verdict") == "ok")))
-    dates = checkpointed(
-        records.select("purchase_date", "file_key")
-        .distinct()
-        .join(audited.select("file_key", "size_bytes"), "file_key")
-        .groupBy("purchase_date")
-        .agg(F.count("*").alias("files_before"), F.ceil(F.sum("size_bytes") / bytes_per_file).alias("parts"))
+    purchase_files = raw_files.where(F.col("file_key").startswith("purchases/"))
+    audited = checkpointed(audit_files(purchase_files).drop("content"))
+    has_records = (F.col("verdict") == "ok") & (F.col("row_count") > 0)
+    parts = (
+        with_folder_date(audited.where(has_records))
+        .groupBy(F.col("purchase_date").alias("day"))
+        .agg(F.ceil(F.sum("size_bytes") / bytes_per_file).alias("parts"))
     )
-    parts = dates.select(F.col("purchase_date").alias("day"), "parts")
-    placed = records.join(parts, F.col("purchase_date").eqNullSafe(F.col("day")))
-    concurrently(
-        target.spark,
-        lambda: target.replace(placed, file_of=F.pmod(F.xxhash64("file_key"), "parts")),
-        lambda: log.reload("skipped_files", skipped_files(audited)),
-    )
-    return dates.drop("parts")
+    records = read_raw_purchases(purchase_files).join(parts, F.col("purchase_date").eqNullSafe(F.col("day")))
+    target.replace(records, file_of=F.pmod(F.xxhash64("file_key"), "parts"))
+
+    # A file with a sound footer can still have damaged data.
+    written = target.read().select("file_key", F.lit(True).alias("written")).distinct()
+    verdict = F.when(has_records & F.col("written").isNull(), "unreadable").otherwise(F.col("verdict"))
+    log.reload("skipped_files", skipped_files(audited.join(written, "file_key", "left").withColumn("verdict", verdict)))
 
 
 def erase_deleted_customers(exports: DataFrame, customers: DataFrame, purchases: DataFrame, store: Store) -> DataFrame:

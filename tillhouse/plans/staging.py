@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import folder_value
+from tillhouse.functions.labels import first_label
 from tillhouse.schemas import DATASETS
 from tillhouse.session import cached, concurrently
 from tillhouse.sources.files import audit_files, committed_files, copy_files, list_files, read_records
@@ -19,15 +20,23 @@ _UNSAFE_KEY = r"/\.{0,2}/|\x00"
 def promote_to_stage(raw_files: DataFrame, stage_root: str, log: Store, log_name: str = "skipped_files") -> int:
     """Copy the passing files of the three datasets to STAGE under their keys, and count them.
 
-    A file that STAGE already has is neither opened nor copied again. Every other file that is not
-    promoted is listed with its reason in the table ``log_name``.
+    A file that has not changed since it was promoted is neither opened nor copied again. Every file
+    that is skipped is listed with its reason in the table ``log_name``.
     """
-    spark = raw_files.sparkSession
-    candidates = raw_files.where(F.substring_index("file_key", "/", 1).isin(*DATASETS))
-    new = candidates.join(list_files(spark, stage_root, list(DATASETS)), "file_key", "left_anti")
-    verdict = F.when(F.col("file_key").rlike(_UNSAFE_KEY), "unsafe_key").otherwise(F.col("verdict"))
-    with cached(audit_files(new).withColumn("verdict", verdict)) as audited:
-        log.reload(log_name, skipped_files(audited))
+    spark, key = raw_files.sparkSession, F.col("file_key")
+    unfit_key = first_label(
+        {
+            "other_dataset": ~key.rlike(rf"\A({'|'.join(DATASETS)})/"),
+            "not_parquet": ~key.endswith(".parquet"),
+            "unsafe_key": key.rlike(_UNSAFE_KEY),
+        }
+    )
+    unopened = raw_files.select("file_key", "size_bytes", unfit_key.alias("reason")).dropna(subset="reason")
+    staged = list_files(spark, stage_root, list(DATASETS)).select("file_key", F.col("modified_at").alias("staged_at"))
+    changed = F.col("staged_at").isNull() | (F.col("staged_at") < F.col("modified_at"))
+    pending = raw_files.where(unfit_key.isNull()).join(staged, "file_key", "left").where(changed)
+    with cached(audit_files(pending.drop("staged_at", "modified_at"))) as audited:
+        log.reload(log_name, skipped_files(audited).unionByName(unopened, allowMissingColumns=True))
         return copy_files(audited.where(_passes()), stage_root)
 
 

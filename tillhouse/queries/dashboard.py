@@ -92,6 +92,11 @@ def hourly_sales_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.hourly_sales_patterns(_measures(spark, data_dir))
 
 
+def aligned_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hourly_sales_patterns`` from the windows that start on the hour, which count each purchase once."""
+    return rollups.hourly_sales_patterns(_measures(spark, data_dir, aligned_only=True))
+
+
 def weekly_sales_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category sells by day of the week."""
     return rollups.weekly_sales_patterns(_measures(spark, data_dir))
@@ -113,8 +118,9 @@ def recent_activity(spark: SparkSession, data_dir: str, now: datetime = EXTRACTE
     return rollups.recent_activity(current, now, hours=24, last=5).withColumnRenamed("is_latest", "in_last_five")
 
 
-def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.window_measures(windows.current_windows(Extract(spark, data_dir).table("window_rows")))
+def _measures(spark: SparkSession, data_dir: str, aligned_only: bool = False) -> DataFrame:
+    current = windows.current_windows(Extract(spark, data_dir).table("window_rows"))
+    return rollups.window_measures(current, aligned_only)
 
 
 def _dated(rows: DataFrame) -> DataFrame:

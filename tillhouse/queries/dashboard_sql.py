@@ -64,6 +64,13 @@ SELECT hour(window_start)::INTEGER AS hour_of_day, product_category, avg(total_a
 FROM windows GROUP BY ALL
 """
 
+ALIGNED_HOURLY_SALES = f"""
+WITH {_WINDOWS}
+SELECT hour(window_start)::INTEGER AS hour_of_day, product_category, avg(total_amount) AS avg_sales,
+       sum(cnt)::BIGINT AS total_cnt
+FROM windows WHERE epoch_us(window_start) % 3600000000 = 0 GROUP BY ALL
+"""
+
 WEEKLY_SALES_PATTERNS = f"""
 WITH {_WINDOWS}
 SELECT isodow(window_start)::INTEGER AS day_of_week, product_category, avg(total_amount) AS avg_sales,

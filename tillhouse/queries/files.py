@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total
-from tillhouse.plans import bulk, maintenance, staging
+from tillhouse.plans import bulk, curation, maintenance, staging
 from tillhouse.queries.workspace import new_lake, new_outputs, new_store
 from tillhouse.schemas import DATASETS
 from tillhouse.session import scratch_folder
 from tillhouse.sources import dumps, files
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import TODAY, Extract
 from tillhouse.sources.tables import FolderTable
 
 
@@ -37,14 +39,23 @@ def read_raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the purchase files. Returns each date's file counts and the control totals of its new files."""
     target = FolderTable(spark, scratch_folder(spark, "compacted"), maintenance.COMPACTED_PURCHASE, ("purchase_date",))
-    before = maintenance.compact_purchase_files(_bucket(spark, data_dir), target, new_store(spark))
-    after = target.read().groupBy(F.col("purchase_date").alias("day")).agg(
+    maintenance.compact_purchase_files(_bucket(spark, data_dir), target, new_store(spark))
+    dates = target.read().groupBy("purchase_date")
+    return dates.agg(
+        F.count_distinct("file_key").alias("files_before"),
         F.count_distinct("_metadata.file_path").alias("files_after"),
         F.count("*").alias("row_count"),
         F.sum("quantity").alias("total_items"),
         F.sum(line_total()).alias("total_revenue"),
     )
-    return before.join(after, F.col("purchase_date").eqNullSafe(F.col("day"))).drop("day")
+
+
+def curate_raw_bucket(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
+    """Promote the bucket and make the curation run on what passed. Returns the category report."""
+    lake = new_lake(Extract(spark, data_dir))
+    staging.promote_to_stage(_bucket(spark, data_dir), lake.stage_root, lake.set_aside)
+    curation.run_curation(lake, run_date)
+    return lake.reports.read("category_sales")
 
 
 def read_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from tillhouse.operators.changes import with_email_clash
 from tillhouse.operators.cleaning import last_snapshot
 from tillhouse.operators.replay import new_product_id
 from tillhouse.operators.uploads import UPLOAD_POSITION
-from tillhouse.plans import bulk, orders, records
+from tillhouse.plans import bulk, landing, orders, records
 from tillhouse.queries.workspace import new_lake, new_outputs, products_of
-from tillhouse.schemas import CATALOGUE, CUSTOMER, FOREIGN_KEYS, PRIMARY_KEYS, PURCHASE_DETAILS
+from tillhouse.schemas import CATALOGUE, CUSTOMER, FOREIGN_KEYS, INT, LONG, PRIMARY_KEYS, PURCHASE_DETAILS, schema
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.tables import FolderTable
 from tillhouse.streaming.catalogue import CatalogueSync, StockAllocation
 
 
@@ -85,10 +86,23 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk.preview_uploads(shop.table("api_requests"), shop.table("db_customers"))
 
 
+def land_json_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the records of all product uploads as Parquet, valid or not, and return what was landed."""
+    uploads = validation.select_requests(Extract(spark, data_dir).table("api_requests"), "products", "bulk")
+    fields = {name: CATALOGUE[name].dataType for name in validation.FIELDS["products"]}
+    raw = FolderTable(spark, scratch_folder(spark, "uploads"), schema(seq=LONG, record_index=INT, **fields))
+    landing.land_json(uploads.select("seq", "body"), "products", raw)
+    return raw.read()
+
+
+def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the requested customers. Returns each request's status and new row."""
+    return _registered(Extract(spark, data_dir), "customers")
+
+
 def register_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the requested sellers. Returns each request's status and new row."""
-    shop = Extract(spark, data_dir)
-    return records.register_accounts(shop.table("api_requests"), new_outputs(spark), "sellers", shop.table("db_sellers"))
+    return _registered(Extract(spark, data_dir), "sellers")
 
 
 def patch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +195,21 @@ def list_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.first_pages(shown, "purchase_id", browse.PURCHASE_FILTERS)
 
 
+def list_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's place in the paged listing of all customers."""
+    return browse.with_pages(Extract(spark, data_dir).table("db_customers").select("customer_id", "email"), "customer_id")
+
+
+def list_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's place in the paged listing of all sellers."""
+    return browse.with_pages(Extract(spark, data_dir).table("db_sellers").select("seller_id", "name"), "seller_id")
+
+
+def _registered(shop: Extract, entity: str) -> DataFrame:
+    requests, accounts = shop.table("api_requests"), shop.table(f"db_{entity}")
+    return records.register_accounts(requests, new_outputs(shop.spark), entity, accounts)
+
+
 def _patched(shop: Extract, entity: str) -> DataFrame:
-    outputs = new_outputs(shop.spark)
-    return with_email_clash(records.patch_accounts(shop.table("api_requests"), outputs, entity, shop.table(f"db_{entity}")))
+    requests, accounts = shop.table("api_requests"), shop.table(f"db_{entity}")
+    return with_email_clash(records.patch_accounts(requests, new_outputs(shop.spark), entity, accounts))

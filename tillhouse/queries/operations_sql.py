@@ -121,24 +121,32 @@ SELECT seq, entity, CASE WHEN items IS NULL THEN 'malformed' WHEN refused THEN '
 FROM uploads LEFT JOIN listed USING (seq) WHERE entity <> 'sellers'
 """
 
-REGISTER_SELLERS = f"""
-WITH {_REQUESTS},
-creates AS (SELECT *, len({_bad_fields("sellers")}) = 0 AS valid FROM requests WHERE entity = 'sellers' AND verb = 'create'),
-judged AS (
-    SELECT *, CASE WHEN NOT valid THEN 'invalid'
-                   WHEN (doc ->> 'email') IN (SELECT email FROM db_sellers) THEN 'duplicate_email'
-                   WHEN seq > min(seq) OVER (PARTITION BY valid, doc ->> 'email') THEN 'duplicate_email'
-                   ELSE 'inserted' END AS status
-    FROM creates
-),
-inserted AS (
-    SELECT seq, row_number() OVER (ORDER BY seq) + (SELECT coalesce(max(seller_id), 0) FROM db_sellers) AS seller_id,
-           doc ->> 'name' AS name, doc ->> 'email' AS email, doc ->> 'phone' AS phone, doc ->> 'address' AS address,
-           received_at AS created_at
-    FROM judged WHERE status = 'inserted'
-)
-FROM (SELECT seq, status FROM judged) LEFT JOIN inserted USING (seq)
-"""
+
+def _registered(entity: str, key: str, fields: list[str]) -> str:
+    return f"""
+    WITH {_REQUESTS},
+    creates AS (
+        SELECT *, len({_bad_fields(entity)}) = 0 AS valid FROM requests WHERE entity = '{entity}' AND verb = 'create'
+    ),
+    judged AS (
+        SELECT *, CASE WHEN NOT valid THEN 'invalid'
+                       WHEN (doc ->> 'email') IN (SELECT email FROM db_{entity}) THEN 'duplicate_email'
+                       WHEN seq > min(seq) OVER (PARTITION BY valid, doc ->> 'email') THEN 'duplicate_email'
+                       ELSE 'inserted' END AS status
+        FROM creates
+    ),
+    inserted AS (
+        SELECT seq, row_number() OVER (ORDER BY seq) + (SELECT coalesce(max({key}), 0) FROM db_{entity}) AS {key},
+               {", ".join(f"doc ->> '{name}' AS {name}" for name in fields)}, received_at AS created_at
+        FROM judged WHERE status = 'inserted'
+    )
+    FROM (SELECT seq, status FROM judged) LEFT JOIN inserted USING (seq)
+    """
+
+
+REGISTER_CUSTOMERS = _registered("customers", "customer_id", ["first_name", "last_name", "email", "phone"])
+
+REGISTER_SELLERS = _registered("sellers", "seller_id", ["name", "email", "phone", "address"])
 
 
 def _patched(entity: str, key: str, fields: list[str], sets_field: str) -> str:
@@ -269,6 +277,16 @@ FROM (
 )
 """
 
+LIST_CUSTOMERS = """
+SELECT customer_id, email, place // 100 + 1 AS page_number, (place % 100 + 1)::INTEGER AS page_position
+FROM (SELECT *, row_number() OVER (ORDER BY customer_id) - 1 AS place FROM db_customers)
+"""
+
+LIST_SELLERS = """
+SELECT seller_id, name, place // 100 + 1 AS page_number, (place % 100 + 1)::INTEGER AS page_position
+FROM (SELECT *, row_number() OVER (ORDER BY seller_id) - 1 AS place FROM db_sellers)
+"""
+
 LIST_PURCHASES = " UNION ALL ".join(
     f"""
     SELECT '{kind}' AS filter_kind, purchase_id, customer_id, product_id, total_price,

@@ -17,6 +17,11 @@ def category_sales(spark: SparkSession, data_dir: str, weighted: bool = False) -
     return stored_report("category_sales", reports.category_sales(history_of(shop), products_of(shop), weighted))
 
 
+def weighted_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``category_sales`` with revenue as price times quantity, as in the daily and monthly statistics."""
+    return category_sales(spark, data_dir, weighted=True)
+
+
 def customer_rfm(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store and return how recently, how often and for how much each customer has bought."""
     shop = Extract(spark, data_dir)

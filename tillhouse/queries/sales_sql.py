@@ -11,6 +11,12 @@ SELECT category, sum(price_at_time) AS total_revenue, count(*) AS total_sales
 FROM purchases JOIN products USING (product_id) GROUP BY ALL
 """
 
+WEIGHTED_CATEGORY_SALES = f"""
+WITH {PURCHASES}, {PRODUCTS}
+SELECT category, sum(paid) AS total_revenue, count(*) AS total_sales
+FROM purchases JOIN products USING (product_id) GROUP BY ALL
+"""
+
 CUSTOMER_RFM = f"""
 WITH {PURCHASES}, {PRODUCTS}
 SELECT customer_id, max(purchased_at) AS last_purchase, count(*) AS frequency, sum(price_at_time) AS monetary,

@@ -17,6 +17,7 @@ from tillhouse.schemas import BOOLEAN, LONG, schema
 from tillhouse.session import cached
 from tillhouse.sources import paths
 from tillhouse.sources.tables import empty_table
+from tillhouse.sources.topics import read_log_stream
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -46,7 +47,8 @@ class BatchLog:
         columns = schema(self.schema, batch_id=LONG)
         if not batch_ids:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batch_ids))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -67,20 +69,33 @@ class UpsertTable:
     keys: tuple[str, ...]
     compact_every: int = 24
 
+    def has_batches(self) -> bool:
+        """Whether anything has been written yet."""
+        return any(self._layers(None))
+
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier start already has."""
-        if not self._snapshots.batches():
+        if not self.has_batches():
             self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
 
-    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Store ``rows`` under their keys, and remove the keys in ``deleted`` that they do not reuse."""
+    def upsert(
+        self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None, retained: Column | None = None
+    ) -> None:
+        """Store ``rows`` under their keys, and remove the keys in ``deleted`` that they do not reuse.
+
+        Rows that fail the condition ``retained`` expire when the table is next written whole.
+        """
         changes = rows.select(*self.schema.names, F.lit(True).alias("present"))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.write(changes, batch_id)
-        if len(self._layers(before=batch_id + 1)[1]) >= self.compact_every:
-            self._snapshots.write(self.read(before=batch_id + 1).sortWithinPartitions(*self.keys), batch_id)
+        if len(self._layers(before=batch_id)[1]) + 1 >= self.compact_every:
+            self._compact(batch_id, retained)
+
+    def upserts(self) -> DataFrame:
+        """A stream of the rows that batches store. A replayed batch appears twice."""
+        return read_log_stream(self.spark, self._changes.path, self._changes.schema).where("present").drop("present")
 
     def accumulate(self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> None:
         """Fold ``rows`` into the stored rows of their keys, each value column with its own aggregate."""
@@ -93,7 +108,14 @@ class UpsertTable:
 
         ``matching`` holds values of key columns. Other rows are then discarded before the merge.
         """
-        snapshot_ids, change_ids = self._layers(before)
+        return self._merge(*self._layers(before), matching)
+
+    def _compact(self, batch_id: int, retained: Column | None) -> None:
+        snapshot_ids, change_ids = self._layers(before=batch_id)
+        rows = self._merge(snapshot_ids, [*change_ids, batch_id])
+        self._snapshots.write((rows if retained is None else rows.where(retained)).hint("rebalance"), batch_id)
+
+    def _merge(self, snapshot_ids: list[int], change_ids: list[int], matching: DataFrame | None = None) -> DataFrame:
         snapshot = self._snapshots.read_batches(snapshot_ids).drop("batch_id")
         changes = self._changes.read_batches(change_ids)
         if matching is not None:

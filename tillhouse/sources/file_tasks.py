@@ -18,7 +18,7 @@ from pyarrow import fs
 Batches = Iterator[pa.RecordBatch]
 
 _OUTPUT_ROWS = 65_536
-_LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64()})
+_LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
 def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
@@ -29,7 +29,7 @@ def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
         for key in batch.filter(batch["size_bytes"].is_null())["file_key"].to_pylist():
             found = store.get_file_info(fs.FileSelector(f"{base}/{key}", allow_not_found=True, recursive=recursive))
             entries = [
-                {"file_key": posixpath.relpath(entry.path, base), "size_bytes": entry.size}
+                {"file_key": posixpath.relpath(entry.path, base), "size_bytes": entry.size, "modified_at": entry.mtime}
                 for entry in found
                 if entry.is_file or not recursive
             ]

@@ -1,7 +1,7 @@
 """Sets of files as DataFrames: listing, auditing, reading and copying them on the executors.
 
-A file set has ``file_key`` and ``size_bytes``, and either the bytes in ``content`` or the folder
-the keys are relative to in ``root``.
+A file set has ``file_key``, ``size_bytes`` and ``modified_at``, and either the bytes in ``content``
+or the folder the keys are relative to in ``root``.
 """
 
 from __future__ import annotations
@@ -17,19 +17,20 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.keys import folder_value
 from tillhouse.functions.labels import first_label
-from tillhouse.schemas import DATASETS, LONG, PURCHASE_DETAILS, REQUIRED_COLUMNS, STRING, schema
+from tillhouse.schemas import DATASETS, LONG, PURCHASE_DETAILS, REQUIRED_COLUMNS, STRING, TIMESTAMP, schema
 from tillhouse.sources import file_tasks, paths
 from tillhouse.sources.tables import empty_table
 
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
 
-_LISTING = schema(file_key=STRING, size_bytes=LONG)
+_LISTING = schema(file_key=STRING, size_bytes=LONG, modified_at=TIMESTAMP)
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def packed_files(table: DataFrame) -> DataFrame:
-    """The file set of a table that holds one file per row in ``file_key`` and ``content``."""
-    files = table.select("file_key", F.octet_length("content").cast("long").alias("size_bytes"), "content")
+    """The file set of a table that holds one file per row with its ``content``."""
+    files = table.withColumn("size_bytes", F.octet_length("content").cast("long")).select(*_LISTING.names, "content")
     idle_cores = table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
     return _spread(files) if idle_cores else files
 
@@ -40,9 +41,8 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     The folders' subfolders are spread over the cluster and walked there.
     """
     root = paths.qualified(spark, root)
-    start = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(folders))).alias("file_key"), F.lit(None).cast("long").alias("size_bytes")
-    )
+    keys = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders))).alias("file_key"))
+    start = empty_table(spark, _LISTING).unionByName(keys, allowMissingColumns=True)
     top = start.mapInArrow(partial(file_tasks.list_folders, root=root, recursive=False), _LISTING)
     found = _spread(top).mapInArrow(partial(file_tasks.list_folders, root=root, recursive=True), _LISTING)
     return found.withColumn("root", F.lit(root))
@@ -59,6 +59,7 @@ def committed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
         .select(
             F.substr("path", F.lit(len(root) + 2)).alias("file_key"),
             F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
             F.lit(root).alias("root"),
         )
     )
@@ -108,11 +109,15 @@ def read_records(files: DataFrame, dataset: str, columns: StructType | None = No
     return _ready_to_open(candidates).mapInArrow(read, schema(schema(file_key=STRING), columns))
 
 
-def read_raw_purchases(files: DataFrame) -> DataFrame:
-    """Purchase files with drifting schemas as one table, dated by their ``purchase_date=`` folder."""
+def with_folder_date(rows: DataFrame) -> DataFrame:
+    """Add the ``purchase_date`` that the folder in ``file_key`` names, or null if it names none."""
     folder = folder_value("file_key", "purchase_date")
-    day = F.when(folder.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), folder.try_cast("date"))
-    return read_records(files, "purchases", PURCHASE_DETAILS).withColumn("purchase_date", day)
+    return rows.withColumn("purchase_date", F.when(folder.rlike(_DATE), folder.try_cast("date")))
+
+
+def read_raw_purchases(files: DataFrame) -> DataFrame:
+    """Purchase files with drifting schemas as one table, dated by their folder."""
+    return with_folder_date(read_records(files, "purchases", PURCHASE_DETAILS))
 
 
 def copy_files(audited: DataFrame, root: str) -> int:

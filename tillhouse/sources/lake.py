@@ -92,9 +92,9 @@ class Lake:
             ("purchase_year", "purchase_month", "purchase_day"),
         )
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream saves its position."""
-        return f"{self.root}/checkpoints/{stream}"
+    def stream_folder(self, stream: str) -> str:
+        """Where a streaming job keeps its position and its own tables."""
+        return f"{self.root}/streams/{stream}"
 
     def _stage_locations(self, dataset: str) -> list[str]:
         candidates = [self.archives.get(dataset), self.stage(dataset).path]

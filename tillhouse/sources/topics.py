@@ -69,7 +69,7 @@ class FolderTopic(Topic):
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append messages under rising offsets with gaps. A delivery that is complete is not repeated."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).scalar()
+        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
         numbered = messages.select(
             (next_offset + F.monotonically_increasing_id()).alias("msg_offset"),
             F.current_timestamp().alias("broker_ts"),

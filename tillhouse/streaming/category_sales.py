@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.joins import HotKeys, enrich_purchases
 from tillhouse.operators.messages import decode_purchases, fill_event_time, non_purchases_of, purchases_of
 from tillhouse.operators.windows import WINDOW_KEY, Windows, sliding_category_sales, watermarked_category_sales
-from tillhouse.schemas import CUSTOMER, INT, PRODUCT, WINDOW, schema
+from tillhouse.schemas import CUSTOMER, INT, PRODUCT, WINDOW, WINDOW_VERSION, schema
 from tillhouse.session import concurrently
 from tillhouse.sources.batch_tables import BatchLog, UpsertTable
 from tillhouse.sources.tables import FolderTable
@@ -18,12 +20,18 @@ from tillhouse.streaming.job import LIVE, Pace, StreamJob, for_each_batch
 from tillhouse.streaming.landing import SET_ASIDE
 
 
+def sales_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The windows that a ``CategorySales`` job keeps in ``folder``."""
+    return UpsertTable(spark, f"{folder}/sales", WINDOW_VERSION, WINDOW_KEY)
+
+
 class CategorySales(StreamJob):
     """The continuous job: decode and enrich purchases, and upsert the windows that they change.
 
     Windows are open in Spark's state store until the watermark closes them. The dimensions have
     one row per id and stay as they were at the start. If they are too large to broadcast, pass the
-    ``hot_keys`` of recent purchases so that the joins spread them.
+    ``hot_keys`` of recent purchases so that the joins spread them. With a ``retention``, stored
+    windows expire that long after their end. ``sales.upserts()`` is the input of ``RollupRefresh``.
     """
 
     default_pace = LIVE
@@ -36,21 +44,27 @@ class CategorySales(StreamJob):
         folder: str,
         windows: Windows = Windows(),
         hot_keys: HotKeys | None = None,
+        retention: timedelta | None = None,
     ) -> None:
         self.topic, self.products, self.customers = topic, products, customers
-        self.windows, self.hot_keys = windows, hot_keys
+        self.windows, self.hot_keys, self.retention = windows, hot_keys, retention
         self.checkpoint = f"{folder}/checkpoint"
-        self.sales = UpsertTable(topic.spark, f"{folder}/sales", WINDOW, WINDOW_KEY)
+        self.sales = sales_table(topic.spark, folder)
         self.set_aside = FolderTable(topic.spark, f"{folder}/set_aside", SET_ASIDE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         decoded = decode_purchases(self.topic.stream(pace.max_messages))
         enriched = enrich_purchases(fill_event_time(purchases_of(decoded)), self.products, self.customers, self.hot_keys)
+        totals = watermarked_category_sales(enriched, self.windows).withColumn("processed_at", F.current_timestamp())
         return {
-            "sales": for_each_batch(watermarked_category_sales(enriched, self.windows), self.sales.upsert),
+            "sales": for_each_batch(totals, self._upsert_windows),
             "set_aside": self.set_aside.stream_writer(non_purchases_of(decoded)),
         }
 
+    def _upsert_windows(self, changed: DataFrame, batch_id: int) -> None:
+        retained = F.col("window_end") > F.current_timestamp() - self.retention if self.retention else None
+        self.sales.upsert(changed, batch_id, retained=retained)
+
 
 class Dimensions:
     """Numbered versions of the product and customer tables.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -42,9 +42,7 @@ class StreamJob(ABC):
 
     def run(self, pace: Pace | None = None) -> None:
         """Run until the backlog is drained or, with an interval, until stopped. Any failure is raised."""
-        with self.started(pace) as queries:
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+        run_together(pace or self.default_pace, self)
 
     @contextmanager
     def started(self, pace: Pace | None = None) -> Iterator[list[StreamingQuery]]:
@@ -61,6 +59,14 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def run_together(pace: Pace, *jobs: StreamJob) -> None:
+    """Run jobs side by side until all have ended. The first failure stops the others and is raised."""
+    with ExitStack() as stack:
+        queries = [query for job in jobs for query in stack.enter_context(job.started(pace))]
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the new and changed rows of every non-empty batch to ``apply``, computing them once."""
 

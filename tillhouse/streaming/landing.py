@@ -33,7 +33,7 @@ class PurchaseLanding(StreamJob):
 
     def __init__(self, topic: Topic, lake: Lake) -> None:
         self.topic = topic
-        self.checkpoint = lake.checkpoint("purchase_landing")
+        self.checkpoint = lake.stream_folder("purchase_landing")
         self.purchases = lake.raw("purchases")
         self.set_aside = FolderTable(lake.spark, f"{lake.set_aside.root}/messages", SET_ASIDE)
 

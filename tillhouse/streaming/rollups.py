@@ -36,6 +36,8 @@ class RollupRefresh(StreamJob):
         self.hours = UpsertTable(store.spark, f"{folder}/hours", MEASURES, HOUR_KEY)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
+        if not self.hours.has_batches():
+            self._reload_rollups(self.hours.read())
         by_hour = self.window_rows.withColumn("hour_start", F.date_trunc("hour", "window_start"))
         return {"rollups": for_each_batch(by_hour, self._apply)}
 
@@ -44,6 +46,9 @@ class RollupRefresh(StreamJob):
         with cached(current_windows(known.unionByName(arrived))) as windows:
             self.windows.upsert(windows, batch_id)
             self.hours.upsert(hourly_measures(window_measures(windows)), batch_id)
-        now = instant(self.clock())
         with cached(self.hours.read(before=batch_id + 1)) as hours:
-            self.store.reload_all(**{name: rollup(hours).withColumn("updated_at", now) for name, rollup in ROLLUPS.items()})
+            self._reload_rollups(hours)
+
+    def _reload_rollups(self, hours: DataFrame) -> None:
+        now = instant(self.clock())
+        self.store.reload_all(**{name: rollup(hours).withColumn("updated_at", now) for name, rollup in ROLLUPS.items()})
