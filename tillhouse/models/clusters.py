@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,9 @@ def _cells(customers: DataFrame, point: list[Column], width: float) -> DataFrame
 
 
 def _best_centres(cells: DataFrame, k: int, starts: int) -> list[list[float]]:
-    if cells.isEmpty():
-        return [[0.0] * len(_MEASURES)]
-    fits = (partial(KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=0.005).fit, cells) for seed in range(starts))
-    best = min(concurrently(cells.sparkSession, *fits), key=lambda model: round(model.summary.trainingCost, 3))
-    return sorted((centre.round(6).tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+    centres = [cell.features.toArray() for cell in cells.take(k + 1)] or [np.zeros(len(_MEASURES))]
+    if len(centres) > k:
+        learners = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=0.005) for seed in range(starts)]
+        models = concurrently(cells.sparkSession, *(partial(learner.fit, cells) for learner in learners))
+        centres = min(models, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters()
+    return sorted((centre.round(6).tolist() for centre in centres), key=lambda centre: centre[::-1])

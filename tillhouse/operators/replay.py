@@ -95,25 +95,29 @@ def settle_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_T
     An owner holds an address from a granted claim until their next one or their deletion, so an
     outcome can hinge on a chain of earlier ones. Each pass first decides, across the cluster, all
     claims whose outcome no open claim can change. That is nearly all of them, however many compete
-    for one address. The earliest of the rest, at most ``max_claims_per_task``, are then served in
-    order, which resolves long chains without a pass per link.
+    for one address. The earliest claims, at most ``max_claims_per_task``, are then served in order,
+    which resolves long chains without a pass per link.
     """
-    is_open = F.col("granted").isNull()
+    undecided = F.col("granted").isNull() & F.col("certain").isNull()
+    # The claims that this pass has granted are served too, as the others do not know of them yet.
+    to_serve = F.col("granted").isNull() & F.coalesce("certain", F.lit(True))
     while True:
-        judged = checkpointed(_decide_certain_claims(claims))
-        open_claims = judged.where(is_open).count()
-        if not open_claims:
-            return judged.select(*claims.columns)
-        earliest = judged.where(is_open).orderBy("seq").limit(max_claims_per_task)
+        judged = checkpointed(_with_certain_outcomes(claims))
+        left, waiting = judged.agg(F.count_if(undecided), F.count_if(to_serve)).first()
+        if not left:
+            return judged.withColumn("granted", F.coalesce("granted", "certain")).select(*claims.columns)
         outcomes = (
-            earliest.select("seq", "owner", "email", "ends_by", "prior")
+            judged.where(to_serve)
+            .select("seq", "owner", "email", "ends_by", "prior")
+            .orderBy("seq")
+            .limit(max_claims_per_task)
             .repartition(1)
             .sortWithinPartitions("seq")
             .mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))
         )
-        decided = judged.join(outcomes, "seq", "left").withColumn("granted", F.coalesce("granted", "outcome"))
+        decided = judged.join(outcomes, "seq", "left").withColumn("granted", F.coalesce("granted", "certain", "outcome"))
         claims = checkpointed(decided.select(*claims.columns))
-        if open_claims <= max_claims_per_task:
+        if waiting <= max_claims_per_task:
             return claims
 
 
@@ -141,8 +145,8 @@ def _email_claims(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return asked.unionByName(held.join(deletions, "owner", "left"))
 
 
-def _decide_certain_claims(claims: DataFrame) -> DataFrame:
-    """Decide the claims that come out the same whichever of the other open claims are granted.
+def _with_certain_outcomes(claims: DataFrame) -> DataFrame:
+    """Add the ``certain`` outcome of the claims that come out the same whichever open ones are granted.
 
     If granted, a claim ``lasts_to`` its owner's next possible move, and ``ends_by`` their next
     certain one.
@@ -169,4 +173,4 @@ def _decide_certain_claims(claims: DataFrame) -> DataFrame:
     free = F.col("free_after").isNull() | (F.col("free_after") < seq)
     still_held = F.col("prior.lasts_to") >= seq
     outcome = F.when(free | unrivalled, True).when(still_held, F.col("prior.owner") == owner)
-    return contested.withColumn("granted", F.coalesce(granted, outcome)).select(*claims.columns, "ends_by", "prior")
+    return contested.select(*claims.columns, "ends_by", "prior", outcome.alias("certain"))
