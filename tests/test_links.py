@@ -11,7 +11,7 @@ from tests.support import at, rows_of, table
 from tillhouse import schemas
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.identity import connected_components
-from tillhouse.operators.joins import find_hot_keys, lookup_join
+from tillhouse.operators.skew import find_hot_keys, salted_left_join
 
 
 def checkouts(spark, baskets):
@@ -52,7 +52,7 @@ def test_components_of_chains_stars_and_random_links(spark):
 def test_hot_keys_are_spread_without_changing_the_join(spark, many_partitions):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     dimension = spark.range(3000).selectExpr("id AS key", "-id AS value").hint("merge")
-    joined = lookup_join(rows, dimension, "key", find_hot_keys(rows, ["key"])["key"])
-    assert rows_of(joined) == rows_of(lookup_join(rows, dimension, "key"))
+    joined = salted_left_join(rows, dimension, "key", find_hot_keys(rows, ["key"])["key"])
+    assert rows_of(joined) == rows_of(rows.join(dimension, "key", "left"))
     tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "value")))
     assert max(tasks.values()) < 1500

@@ -87,5 +87,6 @@ def test_kafka_options_can_be_overridden(spark):
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "purchases",
         "startingOffsets": "latest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "10000",
     }

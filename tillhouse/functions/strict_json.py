@@ -7,24 +7,27 @@ These expressions go through Spark's variant type, which keeps every value's JSO
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: up to the minute, optional seconds and fraction, optional zone.
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 
 
-def parse(text: Column) -> Column:
-    """The value of a JSON text, or null unless the text is exactly one well-formed value."""
+def with_parsed(rows: DataFrame, name: str, text: str, read: Callable[[Column], Column]) -> DataFrame:
+    """Add as ``name`` what ``read`` makes of the JSON in the column ``text``.
+
+    It is given null unless the text is exactly one well-formed value.
+    """
     # The parser ignores whatever follows the first value. Placing the text in a list before its
     # own hash exposes such a tail: the list then fails to parse or has another second element.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
+    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return rows.withColumn("_sealed", once(sealed)).withColumn(name, once(read(value))).drop("_sealed")
 
 
 def once(value: Column) -> Column:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.operators.cleaning import usable_purchases
 from tillhouse.operators.ordering import top_per_group, with_row_number
+from tillhouse.operators.skew import skew_join
 from tillhouse.session import checkpointed
 
+_CANDIDATE = ["customer_id", "products", "candidate", "share"]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -31,69 +34,80 @@ class Settings:
     taste_weight: float = 5.0
 
 
-def product_recommendations(purchases: DataFrame, cutoff: datetime, k: int = 10, settings: Settings = Settings()) -> DataFrame:
+def product_recommendations(
+    purchases: DataFrame, cutoff: datetime, k: int = 10, settings: Settings = Settings()
+) -> DataFrame:
     """The ``k`` best products for each customer that they did not buy before ``cutoff``.
 
     A product's ``score`` is its share of all buyers plus its mean affinity to the customer's own
     products. The ranking is exact over all products without scoring each for everyone: one without
     any affinity can only be among the best if it is among the most popular.
     """
-    firsts = (
-        usable_purchases(purchases)
-        .where(F.col("purchased_at") < instant(cutoff))
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("purchased_at").alias("first_bought"))
-    )
-    owned = checkpointed(with_row_number(firsts, "step", ["first_bought", "product_id"], ["customer_id"]).drop("first_bought"))
-    histories = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
+    owned = _histories(usable_purchases(purchases).where(F.col("purchased_at") < instant(cutoff)))
     popularity = _popularity(owned)
-    related = owned.join(_affinities(owned, settings), "product_id").select(
-        "customer_id", F.col("other_id").alias("product_id"), "affinity"
-    )
-    # A customer who owns n products finds at least k others among the n + k most popular.
-    spare_ranks = histories.select("customer_id", F.explode(F.sequence(F.col("products") + 1, F.col("products") + k)))
-    ranks = owned.select("customer_id", F.col("step").alias("popularity_rank")).union(spare_ranks)
-    popular = ranks.join(popularity, "popularity_rank").select("customer_id", "product_id", F.lit(0).alias("affinity"))
-    taste = F.col("affinity").cast("double") / (F.col("products") + settings.history_prior)
+    affinities = skew_join(_affinities(owned, settings), popularity, "candidate")
+    related = skew_join(owned, affinities, "product_id").select(*_CANDIDATE, "affinity")
+    popular = skew_join(_popularity_ranks(owned, k), popularity, "popularity_rank").select(*_CANDIDATE)
+    taste = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) / (F.max("products") + settings.history_prior)
     scored = (
-        related.unionByName(popular)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
+        related.unionByName(popular, allowMissingColumns=True)
+        .groupBy("customer_id", F.col("candidate").alias("product_id"))
+        .agg((F.max("share") + settings.taste_weight * taste).alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(popularity, "product_id")
-        .join(histories, "customer_id")
-        .select("customer_id", "product_id", (F.col("share") + settings.taste_weight * taste).alias("score"))
     )
     best = top_per_group(scored, "suggestion_rank", k, [F.desc("score"), "product_id"], ["customer_id"])
     return best.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
+def _histories(purchases: DataFrame) -> DataFrame:
+    """Each customer's distinct products, numbered by ``step`` from 1 up to their number of ``products``."""
+    firsts = purchases.groupBy("customer_id", "product_id").agg(F.min("purchased_at").alias("first_bought"))
+    steps = with_row_number(firsts, "step", ["first_bought", "product_id"], ["customer_id"]).drop("first_bought")
+    sizes = steps.groupBy("customer_id").agg(F.max("step").alias("products"))
+    return checkpointed(skew_join(steps, sizes, "customer_id"))
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = with_row_number(buyers, "popularity_rank", [F.desc("buyers"), "product_id"])
-    return ranked.select("product_id", "popularity_rank", F.try_divide("buyers", F.lit(owned.count())).alias("share"))
+    buyers = owned.groupBy(F.col("product_id").alias("candidate")).agg(F.count("*").alias("buyers"))
+    ranked = with_row_number(buyers, "popularity_rank", [F.desc("buyers"), "candidate"])
+    return ranked.select("candidate", "popularity_rank", F.try_divide("buyers", F.lit(owned.count())).alias("share"))
 
 
-def _affinities(owned: DataFrame, settings: Settings) -> DataFrame:
-    """How much more of a product's links go to another product than chance would send there."""
-    later = owned.select("customer_id", "step", F.col("product_id").alias("other_id"))
-    steps_after = F.explode(F.sequence(F.col("step") + 1, F.col("step") + settings.span))
-    both_ways = F.stack(F.lit(2), "product_id", "other_id", "other_id", "product_id").alias("product_id", "other_id")
-    links = checkpointed(
-        owned.withColumn("step", steps_after)
-        .join(later, ["customer_id", "step"])
-        .select(both_ways)
-        .groupBy("product_id", "other_id")
+def _popularity_ranks(owned: DataFrame, k: int) -> DataFrame:
+    """The ranks 1 to n + ``k`` for a customer who owns n products, which leaves at least ``k`` others."""
+    step = F.col("step")
+    ranks = F.sequence(step, F.when(step == F.col("products"), step + k).otherwise(step))
+    return owned.withColumn("popularity_rank", F.explode(ranks))
+
+
+def _links(owned: DataFrame, span: int) -> DataFrame:
+    """How many customers bought two products at most ``span`` steps apart, once per pair."""
+    # A long history is cut into blocks, each of which also gets the first steps of the next.
+    block_size = max(span, 4096)
+    home = F.floor(F.col("step") / block_size)
+    blocks = F.sequence(F.floor(F.greatest(F.col("step") - span, F.lit(0)) / block_size), home)
+    in_order = Window.partitionBy("customer_id", "block").orderBy("step")
+    following = F.array(*(F.lead("product_id", distance).over(in_order) for distance in range(1, span + 1)))
+    return (
+        owned.withColumn("block", F.explode(blocks))
+        .withColumn("following", following)
+        .where(F.col("block") == home)
+        .select("product_id", F.explode("following").alias("next"))
+        .dropna()
+        .groupBy(F.least("product_id", "next").alias("a"), F.greatest("product_id", "next").alias("b"))
         .agg(F.count("*").alias("links"))
     )
-    totals = links.groupBy("product_id").agg(F.sum("links").alias("own_total"))
-    by_chance = F.col("own_total") * (F.col("other_total") / links.agg(F.sum("links")).scalar())
+
+
+def _affinities(owned: DataFrame, settings: Settings) -> DataFrame:
+    """How much more of a product's links go to a candidate than chance would send there."""
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "candidate")
+    links = checkpointed(_links(owned, settings.span)).select(both_ways, "links")
+    totals = checkpointed(links.groupBy("product_id").agg(F.sum("links").alias("own_total")))
+    repeated = skew_join(links.where(F.col("links") > 1), totals, "product_id")
+    compared = skew_join(repeated, totals.toDF("candidate", "candidate_total"), "candidate")
+    by_chance = F.col("own_total") * (F.col("candidate_total") / totals.agg(F.sum("own_total")).scalar())
     affinity = (F.col("links") - by_chance) / (F.col("own_total") + settings.link_prior) - settings.noise_floor
-    return (
-        links.where(F.col("links") > 1)
-        .join(totals, "product_id")
-        .join(totals.toDF("other_id", "other_total"), "other_id")
-        .where(affinity > 0)
-        # Decimals add up to the same in any order, so ties fall the same way in every run.
-        .select("product_id", "other_id", affinity.cast("decimal(8,7)").alias("affinity"))
-    )
+    # Decimals add up to the same in any order, so ties fall the same way in every run.
+    exact_affinity = affinity.cast("decimal(8,7)").alias("affinity")
+    return compared.where(affinity > 0).select("product_id", "candidate", exact_affinity)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.money import line_total
+from tillhouse.operators.skew import skew_join
 from tillhouse.schemas import PURCHASE, PURCHASE_DETAILS
 
 
@@ -46,7 +47,7 @@ def reconcile_ledger(ledger: DataFrame, decoded: DataFrame) -> DataFrame:
 def curation_losses(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Rows and revenue per month and ``outcome``: reported, or the reason why a row is not."""
     distinct = staged.groupBy(*PURCHASE.names).agg(F.count("*").alias("copies"))
-    joined = distinct.join(products.select("product_id", F.lit(True).alias("known")), "product_id", "left")
+    joined = skew_join(distinct, products.select("product_id", F.lit(True).alias("known")), "product_id", "left")
     losses = {
         "no_time": F.col("purchased_at").isNull(),
         "no_customer": F.col("customer_id").isNull(),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import usable_purchases
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.skew import skew_join
 from tillhouse.session import checkpointed
 
 _CHECKOUT = ["customer_id", "purchased_at"]
@@ -23,24 +24,21 @@ def products_bought_together(purchases: DataFrame, min_together: int = 3, large_
     """
     items = checkpointed(usable_purchases(purchases).select(*_CHECKOUT, "product_id").distinct())
     sizes = items.groupBy(*_CHECKOUT).agg(F.count("*").alias("size"))
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= min_together)
-    pairable = checkpointed(
-        items.join(sizes.where(F.col("size") > 1), _CHECKOUT).join(frequent, "product_id", "left_semi")
-    )
+    frequent = checkpointed(items.groupBy("product_id").count().where(F.col("count") >= min_together))
+    accompanied = skew_join(items, sizes.where(F.col("size") > 1), _CHECKOUT)
+    pairable = checkpointed(skew_join(accompanied, frequent, "product_id", "left_semi"))
     pairs = _count_pairs(pairable, min_together, large_checkout).where(F.col("together") >= min_together)
     confidence = F.col("together") / F.col("checkouts_a")
     all_checkouts = sizes.agg(F.count("*")).scalar()
-    return (
-        pairs.join(frequent.toDF("product_a", "checkouts_a"), "product_a")
-        .join(frequent.toDF("product_b", "checkouts_b"), "product_b")
-        .select(
-            *_PAIR,
-            "together",
-            "checkouts_a",
-            "checkouts_b",
-            confidence.alias("confidence"),
-            (confidence * all_checkouts / F.col("checkouts_b")).alias("lift"),
-        )
+    for side in "ab":
+        pairs = skew_join(pairs, frequent.toDF(f"product_{side}", f"checkouts_{side}"), f"product_{side}")
+    return pairs.select(
+        *_PAIR,
+        "together",
+        "checkouts_a",
+        "checkouts_b",
+        confidence.alias("confidence"),
+        (confidence * all_checkouts / F.col("checkouts_b")).alias("lift"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import all_labels, first_label
 from tillhouse.operators.ordering import with_row_number
+from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, is_invalid
 from tillhouse.schemas import REJECTION
 from tillhouse.session import checkpointed
@@ -101,7 +102,8 @@ def with_email_clash(accounts: DataFrame) -> DataFrame:
     """Add whether another row has exactly the same email."""
     counted = accounts.where(F.col("email").isNotNull()).groupBy("email").count()
     shared = counted.where(F.col("count") > 1).select("email", F.lit(True).alias("email_clash"))
-    return accounts.join(shared, "email", "left").fillna({"email_clash": False}).select(*accounts.columns, "email_clash")
+    flagged = skew_join(accounts, shared, "email", "left").fillna({"email_clash": False})
+    return flagged.select(*accounts.columns, "email_clash")
 
 
 def delete_records(table: DataFrame, deletes: DataFrame, key: str) -> Deletion:
@@ -110,11 +112,11 @@ def delete_records(table: DataFrame, deletes: DataFrame, key: str) -> Deletion:
     addressed = F.col(key).cast("string") == F.col("record_key")
     effective = first.join(table.select(key), addressed, "left_semi").withColumnRenamed("seq", "_first")
     reason = first_label({"unknown_key": F.col("_first").isNull(), "repeated_key": F.col("seq") > F.col("_first")})
-    judged = deletes.join(effective, "record_key", "left").select("seq", "entity", "record_key", reason.alias("reason"))
+    judged = skew_join(deletes, effective, "record_key", "left").withColumn("reason", reason)
     return Deletion(
         kept=table.join(first, addressed, "left_anti"),
         removed=table.join(first, addressed, "left_semi"),
-        rejected=judged.where(F.col("reason").isNotNull()),
+        rejected=judged.where(F.col("reason").isNotNull()).select("seq", "entity", "record_key", "reason"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import skew_join
 from tillhouse.session import checkpointed
 
 _MIN_PHONE_DIGITS = 7
@@ -28,17 +29,13 @@ def customer_identity_groups(accounts: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    members = connected_components(contacts.join(shared, "contact").select("customer_id", "first"))
-    members = members.toDF("customer_id", "group_id")
+    links = skew_join(contacts, shared, "contact").select("customer_id", "first")
+    members = connected_components(links).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        accounts.select("customer_id")
-        .distinct()
-        .join(members, "customer_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
-        .join(sizes, "group_id", "left")
-        .select("customer_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    everyone = accounts.select("customer_id").distinct().join(members, "customer_id", "left")
+    grouped = everyone.withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    sized = skew_join(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("customer_id", "group_id", "group_size")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,13 +57,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its lowest one."""
-    handed_on = links.join(_lowest_neighbours(links).toDF("low", "lowest"), "low", "left")
+    handed_on = skew_join(links, _lowest_neighbours(links).toDF("low", "lowest"), "low", "left")
     return handed_on.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node attaches itself and its lesser neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), "high")
+    joined = skew_join(links, _lowest_neighbours(links), "high")
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -13,7 +13,8 @@ from tillhouse.functions.labels import first_label
 from tillhouse.functions.money import line_total
 from tillhouse.operators import arrival_order
 from tillhouse.operators.ordering import sum_before, with_running
-from tillhouse.schemas import LEDGER, LONG, schema
+from tillhouse.operators.skew import broadcast_if_few, skew_join
+from tillhouse.schemas import LONG, schema
 from tillhouse.session import checkpointed
 
 # Task code travels with the job, so executors need no copy of this package.
@@ -57,11 +58,12 @@ def decide_orders(checked: DataFrame) -> DataFrame:
     status = F.when(meets_stock & F.col("stock_after").isNull(), "out_of_stock").otherwise(
         F.coalesce("problem", F.lit("accepted"))
     )
+    stock_type = checked.schema["stock"].dataType
     return (
         allocate_stock(checked.where(meets_stock))
         .unionByName(checked.where(~meets_stock), allowMissingColumns=True)
         .withColumn("status", status)
-        .withColumn("stock_after", F.when(F.col("status") == "accepted", F.col("stock_after").cast("int")))
+        .withColumn("stock_after", F.when(F.col("status") == "accepted", F.col("stock_after").cast(stock_type)))
         .drop("stock", "problem", "takes_stock")
     )
 
@@ -79,11 +81,13 @@ def allocate_stock(orders: DataFrame, max_orders_per_task: int = MAX_ORDERS_PER_
     served = []
     pending = orders.withColumn("stock", F.col("stock").cast("long"))
     while True:
-        crowded = pending.groupBy("product_id").count().where(F.col("count") > max_orders_per_task)
-        if crowded.isEmpty():
+        crowded = checkpointed(pending.groupBy("product_id").count().where(F.col("count") > max_orders_per_task))
+        products = crowded.count()
+        if not products:
             return reduce(DataFrame.unionByName, served, _serve_in_tasks(pending))
+        crowded = broadcast_if_few(crowded, products)
         served.append(_serve_in_tasks(pending.join(crowded, "product_id", "left_anti")))
-        decided, pending = _serve_half_the_stock(pending.join(crowded, "product_id", "left_semi"))
+        decided, pending = _serve_half_the_stock(pending.join(crowded, "product_id", "left_semi"), products)
         served.append(decided)
 
 
@@ -105,8 +109,8 @@ def price_purchases(accepted: DataFrame) -> DataFrame:
 
 def take_stock(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """The catalogue with the purchased quantities subtracted."""
-    moved = _with_quantities(products, purchases)
-    return moved.withColumn("stock", (F.col("stock") - F.col("units")).cast("int")).select(*products.columns)
+    left = (F.col("stock") - F.col("units")).cast(products.schema["stock"].dataType)
+    return _with_quantities(products, purchases).withColumn("stock", left).select(*products.columns)
 
 
 def return_stock(products: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -129,8 +133,8 @@ def _serve_in_tasks(orders: DataFrame) -> DataFrame:
     return in_order.mapInArrow(arrival_order.serve_orders, schema(orders.schema, stock_after=LONG))
 
 
-def _serve_half_the_stock(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split orders into decided ones and ones that meet less than half of the stock.
+def _serve_half_the_stock(orders: DataFrame, products: int) -> tuple[DataFrame, DataFrame]:
+    """Split the orders for so many ``products`` into decided ones and ones that meet less than half of the stock.
 
     Call an order small if it asks for at most half of the stock. While every small order is served
     and every large one refused, a running sum gives what is left. The first order that breaks this
@@ -144,9 +148,9 @@ def _serve_half_the_stock(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     fits = quantity <= left
     turning_point = F.struct("seq", F.when(fits, left - quantity).otherwise(left).alias("stock"))
     turns = summed.where(takes_stock & (fits != small)).groupBy("product_id").agg(F.min(turning_point).alias("turn"))
-    placed = summed.join(turns, "product_id", "left")
+    placed = checkpointed(skew_join(summed, broadcast_if_few(turns, products), "product_id", "left"))
     after_turn = F.col("turn").isNotNull() & (F.col("seq") > F.col("turn.seq"))
     undecided = after_turn & (quantity <= F.col("turn.stock"))
     stock_after = F.when(fits & ~after_turn, left - quantity).alias("stock_after")
     pending = placed.where(undecided).withColumn("stock", F.col("turn.stock")).select(*orders.columns)
-    return placed.where(~undecided).select(*orders.columns, stock_after), checkpointed(pending)
+    return placed.where(~undecided).select(*orders.columns, stock_after), pending

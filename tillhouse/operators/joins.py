@@ -1,40 +1,35 @@
-"""Joining purchases to products and customers, and checking foreign keys.
-
-A best seller can hold a large share of all purchases. In batch jobs adaptive execution splits its
-partition. Stateful streams run without that, so ``lookup_join`` can spread known hot keys itself.
-"""
+"""Joining purchases to products and customers, and checking foreign keys."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import with_purchase_date
+from tillhouse.operators.skew import HotKeys, salted_left_join, skew_join
 from tillhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, PRODUCT, PURCHASE_FACT
 
 UNKNOWN_CATEGORY = "Unknown"
 
-HotKeys = Mapping[str, Sequence]
-
 
 def matched_purchases(purchases: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose product is known, with the named attributes of that product."""
     how = "inner" if attributes else "left_semi"
-    return purchases.join(products.select("product_id", *attributes), "product_id", how)
+    return skew_join(purchases, products.select("product_id", *attributes), "product_id", how)
 
 
 def with_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's ``category``, or 'Unknown' where there is no such product."""
-    joined = purchases.join(products.select("product_id", "category"), "product_id", "left")
+    joined = skew_join(purchases, products.select("product_id", "category"), "product_id", "left")
     return joined.fillna({"category": UNKNOWN_CATEGORY})
 
 
 def purchase_product_facts(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every purchase with the attributes of its product, if any, and the parts of its date."""
-    joined = with_purchase_date(purchases).join(products.select(*PRODUCT.names), "product_id", "left")
+    joined = skew_join(with_purchase_date(purchases), products.select(*PRODUCT.names), "product_id", "left")
     parts = {"purchase_year": F.year, "purchase_month": F.month, "purchase_day": F.dayofmonth}
     return joined.withColumns({name: part("purchase_date") for name, part in parts.items()}).select(
         *PURCHASE_FACT.names
@@ -53,32 +48,13 @@ def enrich_purchases(
         "customer_id": customers.select("customer_id", "email", F.col("created_at").alias("customer_since")),
     }
     for key, dimension in dimensions.items():
-        purchases = lookup_join(purchases, dimension, key, (hot_keys or {}).get(key, ()))
+        if hot_keys:
+            purchases = salted_left_join(purchases, dimension, key, hot_keys.get(key, ()))
+        else:
+            purchases = skew_join(purchases, dimension, key, "left")
     return purchases.fillna({"product_category": UNKNOWN_CATEGORY})
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> HotKeys:
-    """For each column at most ``1 / share`` values, among them all that fill that share of the rows."""
-    return dict(zip(columns, rows.freqItems(list(columns), share).first()))
-
-
-def lookup_join(
-    rows: DataFrame, dimension: DataFrame, key: str, hot_keys: Sequence = (), ways: int = 64
-) -> DataFrame:
-    """Left-join a dimension, spreading the rows of each hot key over ``ways`` tasks.
-
-    Only the dimension rows of the hot keys are repeated.
-    """
-    columns = [*rows.columns, *(name for name in dimension.columns if name != key)]
-    if not hot_keys:
-        return rows.join(dimension, key, "left").select(*columns)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
-    salts = F.when(is_hot, ways).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").select(*columns)
-
-
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that ``stored`` does not hold, comparing all their columns with nulls being equal.
 

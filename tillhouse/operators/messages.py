@@ -31,7 +31,7 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
         "purchased_at": json.as_timestamp(fields["purchased_at"]),
     }
     return (
-        messages.withColumn("_fields", json.once(json.as_object(json.parse(F.col("payload")))))
+        json.with_parsed(messages, "_fields", "payload", json.as_object)
         .withColumn("kind", kind)
         .select(
             *messages.columns,

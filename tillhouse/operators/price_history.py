@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import line_total
 from tillhouse.operators.joins import UNKNOWN_CATEGORY
+from tillhouse.operators.skew import skew_join
 
 
 def product_history(snapshots: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def with_listing(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """Join each purchase to the version of its product in force at the time, if there was one."""
     time = F.col("purchased_at")
     in_force = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
-    return purchases.join(history, "product_id").where(in_force)
+    return skew_join(purchases, history, "product_id").where(in_force)
 
 
 def discount_by_category(purchases: DataFrame, history: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from tillhouse.functions.keys import stable_uuid
 from tillhouse.functions.labels import first_label
 from tillhouse.operators import arrival_order
 from tillhouse.operators.changes import insert_records, patch_records, replace_products, with_serial_ids
-from tillhouse.operators.ordering import max_before, min_before, with_running
+from tillhouse.operators.ordering import max_before, min_before, with_row_number, with_running
+from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, is_invalid, read_bodies, select_requests
 from tillhouse.schemas import BOOLEAN, LONG, schema
 from tillhouse.session import checkpointed
@@ -19,7 +20,7 @@ from tillhouse.session import checkpointed
 cloudpickle.register_pickle_by_value(arrival_order)
 
 CHANGE_VERBS = ("create", "update", "delete")
-MAX_CLAIMS_PER_TASK = 200_000
+MAX_CLAIMS_PER_TASK = 100_000
 
 _BEFORE_ALL = -(2**63)
 _NEVER = 2**63 - 1
@@ -37,7 +38,7 @@ def check_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
             "invalid_body": (F.col("verb") != "delete") & is_invalid(),
         }
     )
-    joined = changes.join(rows.join(deletes, "record_key", "left"), "record_key", "left")
+    joined = skew_join(changes, rows.join(deletes, "record_key", "left"), "record_key", "left")
     return joined.withColumn("reason", reason).drop("_known")
 
 
@@ -106,16 +107,13 @@ def settle_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_T
         left, waiting = judged.agg(F.count_if(undecided), F.count_if(to_serve)).first()
         if not left:
             return judged.withColumn("granted", F.coalesce("granted", "certain")).select(*claims.columns)
-        outcomes = (
-            judged.where(to_serve)
-            .select("seq", "owner", "email", "ends_by", "prior")
-            .orderBy("seq")
-            .limit(max_claims_per_task)
-            .repartition(1)
-            .sortWithinPartitions("seq")
-            .mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))
-        )
-        decided = judged.join(outcomes, "seq", "left").withColumn("granted", F.coalesce("granted", "certain", "outcome"))
+        queue = judged.where(to_serve).select("seq", "owner", "email", "ends_by", "prior")
+        if waiting > max_claims_per_task:
+            queue = with_row_number(queue, "turn", ["seq"]).where(F.col("turn") <= max_claims_per_task)
+        in_order = queue.repartition(1).sortWithinPartitions("seq")
+        outcomes = in_order.mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))
+        outcome = F.coalesce("granted", "certain", "outcome")
+        decided = judged.join(outcomes, "seq", "left").withColumn("granted", outcome)
         claims = checkpointed(decided.select(*claims.columns))
         if waiting <= max_claims_per_task:
             return claims

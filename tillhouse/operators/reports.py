@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
@@ -18,19 +18,26 @@ from tillhouse.operators.joins import matched_purchases
 from tillhouse.operators.ordering import with_row_number
 
 
-def category_sales(purchases: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
-    """Revenue and number of sales per category. Purchases of unknown products are left out."""
-    return (
-        matched_purchases(_product_sales(purchases, weighted), products, "category")
-        .groupBy("category")
-        .agg(F.sum("revenue").alias("total_revenue"), F.sum("purchase_count").alias("total_sales"))
+def product_sales(purchases: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
+    """The ``category``, ``purchase_count`` and ``revenue`` of every known product that sold."""
+    # Summing before the join leaves one row per product, however popular it is.
+    totals = purchases.groupBy("product_id").agg(
+        F.count("*").alias("purchase_count"), F.sum(sale_amount(weighted)).alias("revenue")
+    )
+    return totals.join(products.select("product_id", "category"), "product_id")
+
+
+def category_sales(sales: DataFrame) -> DataFrame:
+    """Revenue and number of sales per category, from ``product_sales``."""
+    return sales.groupBy("category").agg(
+        F.sum("revenue").alias("total_revenue"), F.sum("purchase_count").alias("total_sales")
     )
 
 
-def top_products(purchases: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
-    """Every known product that sold, with its ``revenue_rank``."""
-    sales = matched_purchases(_product_sales(purchases, weighted), products)
-    return with_row_number(sales, "revenue_rank", [to_cents("revenue").desc_nulls_last(), "product_id"])
+def top_products(sales: DataFrame) -> DataFrame:
+    """``product_sales`` with each product's ``revenue_rank``."""
+    order = [to_cents("revenue").desc_nulls_last(), "product_id"]
+    return with_row_number(sales.drop("category"), "revenue_rank", order)
 
 
 def customer_rfm(purchases: DataFrame, products: DataFrame, today: date, weighted: bool = False) -> DataFrame:
@@ -52,28 +59,27 @@ def with_recency(customers: DataFrame, today: date) -> DataFrame:
     return customers.withColumn("recency", F.datediff(F.lit(today), "last_purchase"))
 
 
-def daily_purchase_stats(purchases: DataFrame) -> DataFrame:
-    """Purchases, items, revenue and mean unit price per day. Undated purchases form one row."""
-    return _purchase_stats(purchases, F.to_date("purchased_at").alias("purchase_date"))
+def daily_totals(purchases: DataFrame) -> DataFrame:
+    """The sums per day from which both statistics follow. Undated purchases form one row."""
+    return purchases.groupBy(F.to_date("purchased_at").alias("purchase_date")).agg(
+        F.count("*").alias("total_purchases"),
+        F.sum("quantity").alias("total_items"),
+        F.sum(line_total()).alias("total_revenue"),
+        F.sum("price_at_time").alias("price_sum"),
+        F.count("price_at_time").alias("prices"),
+    )
 
 
-def monthly_purchase_stats(purchases: DataFrame) -> DataFrame:
-    """Purchases, items, revenue and mean unit price per month. Undated purchases form one row."""
-    stats = _purchase_stats(purchases, F.trunc("purchased_at", "month").alias("purchase_month"))
-    return stats.withColumn("purchase_month", month_label("purchase_month"))
+def daily_purchase_stats(totals: DataFrame) -> DataFrame:
+    """Purchases, items, revenue and mean unit price per day, from ``daily_totals``."""
+    return _with_mean_price(totals)
 
 
-def _product_sales(purchases: DataFrame, weighted: bool) -> DataFrame:
-    # Summing before the join leaves one row per product, however popular it is.
-    return purchases.groupBy("product_id").agg(
-        F.count("*").alias("purchase_count"), F.sum(sale_amount(weighted)).alias("revenue")
-    )
+def monthly_purchase_stats(totals: DataFrame) -> DataFrame:
+    """Purchases, items, revenue and mean unit price per month, from ``daily_totals``."""
+    sums = (F.sum(name).alias(name) for name in totals.drop("purchase_date").columns)
+    return _with_mean_price(totals.groupBy(month_label("purchase_date").alias("purchase_month")).agg(*sums))
 
 
-def _purchase_stats(purchases: DataFrame, period: Column) -> DataFrame:
-    return purchases.groupBy(period).agg(
-        F.count("*").alias("total_purchases"),
-        F.sum("quantity").alias("total_items"),
-        F.sum(line_total()).alias("total_revenue"),
-        F.avg("price_at_time").alias("avg_price"),
-    )
+def _with_mean_price(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_price", F.try_divide("price_sum", "prices")).drop("price_sum", "prices")

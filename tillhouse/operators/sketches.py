@@ -12,10 +12,10 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import line_total
 
 
-def buyer_sketches(purchases: DataFrame, precision: int = 15) -> DataFrame:
+def buyer_sketches(purchases: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog ``sketch`` of the buyers of each category and month.
 
-    At the default precision a sketch takes at most 32 KiB and has a standard error of about 0.6%.
+    At the default precision a sketch takes at most 16 KiB and has a standard error of about 0.8%.
     """
     sketches = purchases.groupBy("category", F.trunc("purchased_at", "month").alias("period")).agg(
         F.hll_sketch_agg("customer_id", precision).alias("sketch")

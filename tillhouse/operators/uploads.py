@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import strict_json as json
 from tillhouse.functions.keys import stable_uuid
 from tillhouse.functions.labels import first_label
-from tillhouse.operators.validation import bulk_list, is_invalid, read_fields, select_requests
+from tillhouse.operators.skew import skew_join
+from tillhouse.operators.validation import is_invalid, read_fields, select_requests, with_bulk_list
 from tillhouse.schemas import PURCHASE_DETAILS
 
 UPLOAD_POSITION = ["seq", "record_index"]
@@ -21,10 +21,7 @@ def upload_records(requests: DataFrame, entity: str) -> DataFrame:
 
     An upload without records keeps one row with a null ``record_index``, so that it is reported.
     """
-    listed = select_requests(requests, entity, "bulk").withColumn(
-        "records", json.once(bulk_list(json.parse(F.col("body"))))
-    )
-    records = listed.select(
+    records = with_bulk_list(select_requests(requests, entity, "bulk")).select(
         "seq",
         "received_at",
         "entity",
@@ -34,15 +31,16 @@ def upload_records(requests: DataFrame, entity: str) -> DataFrame:
     error = F.when(F.col("malformed"), "Malformed body").when(
         is_invalid(), F.concat(F.lit("Error at index "), F.col("record_index").cast("string"))
     )
-    typed = read_fields(records, F.col("value"), entity)
-    return typed.withColumn("error", error).drop("value", "bad_fields", "sent_fields")
+    typed = read_fields(records, "value", entity)
+    return typed.withColumn("error", error).drop("bad_fields", "sent_fields")
 
 
 def with_upload_status(records: DataFrame, upload_key: str = "seq") -> DataFrame:
     """Add the ``upload_status`` of each record's upload: malformed, refused or loaded."""
     failed = records.where(F.col("error").isNotNull()).select(upload_key, F.lit(True).alias("_failed")).distinct()
     status = first_label({"malformed": F.col("malformed"), "refused": F.col("_failed")}, "loaded")
-    return records.join(failed, upload_key, "left").withColumn("upload_status", status).drop("_failed", "malformed")
+    flagged = skew_join(records, failed, upload_key, "left")
+    return flagged.withColumn("upload_status", status).drop("_failed", "malformed")
 
 
 def loaded_records(records: DataFrame, position: Sequence[str] = UPLOAD_POSITION) -> DataFrame:
@@ -50,28 +48,28 @@ def loaded_records(records: DataFrame, position: Sequence[str] = UPLOAD_POSITION
     return records.where((F.col("upload_status") == "loaded") & F.col(position[-1]).isNotNull())
 
 
-def load_report(
-    records: DataFrame, position: Sequence[str] = UPLOAD_POSITION, max_errors: int | None = None
-) -> DataFrame:
-    """Successes, failures and the errors in record order for each upload.
+def load_counts(records: DataFrame, position: Sequence[str], *extra: Column) -> DataFrame:
+    """Successes and failures per upload. ``position`` is its key followed by a record's place in it."""
+    failed = F.col("error").isNotNull()
+    succeeded = (F.col("upload_status") == "loaded") & F.col(position[-1]).isNotNull() & ~failed
+    return records.groupBy(position[0], "entity", F.col("upload_status").alias("status")).agg(
+        F.count_if(succeeded).alias("success_count"), F.count_if(failed).alias("error_count"), *extra
+    )
+
+
+def load_report(records: DataFrame, max_errors: int | None = None) -> DataFrame:
+    """The counts of each JSON upload, and its ``errors`` in record order or null if there are none.
 
-    ``position`` is the upload's key followed by a record's place in it. ``errors`` is null if there
-    are none, and lists only the first ``max_errors`` if that is given.
+    The list is no longer than the request that it answers. ``max_errors`` shortens it further.
     """
-    upload_key, *place = position
     failed = F.col("error").isNotNull()
-    succeeded = (F.col("upload_status") == "loaded") & F.col(place[-1]).isNotNull() & ~failed
-    errors = F.array_sort(F.collect_list(F.when(failed, F.struct(*place, "error"))))["error"]
+    errors = F.sort_array(F.collect_list(F.when(failed, F.struct("record_index", "error"))))["error"]
     if max_errors is not None:
         errors = F.slice(errors, 1, max_errors)
-    return records.groupBy(upload_key, "entity", F.col("upload_status").alias("status")).agg(
-        F.count_if(succeeded).alias("success_count"),
-        F.count_if(failed).alias("error_count"),
-        F.when(F.count_if(failed) > 0, errors).alias("errors"),
-    )
+    return load_counts(records, UPLOAD_POSITION, F.when(F.count_if(failed) > 0, errors).alias("errors"))
 
 
-def with_duplicate_errors(records: DataFrame, admitted: DataFrame, position: Sequence[str] = UPLOAD_POSITION) -> DataFrame:
+def with_duplicate_errors(records: DataFrame, admitted: DataFrame, position: Sequence[str]) -> DataFrame:
     """Give an ``error`` to the records that ``admitted`` marks as having a taken email."""
     duplicates = admitted.where(F.col("status") == "duplicate_email").select(
         *position, F.concat(F.lit("Email already exists: "), "email").alias("_taken")

@@ -71,9 +71,9 @@ def select_requests(requests: DataFrame, entity: str, *verbs: str) -> DataFrame:
     return requests.where((F.col("entity") == entity) & F.col("verb").isin(*verbs))
 
 
-def bulk_list(body: Column) -> Column:
-    """The records of a parsed bulk body, or null unless it holds a list named as the row's entity."""
-    return json.as_list(F.try_element_at(json.as_object(body), F.col("entity")))
+def with_bulk_list(requests: DataFrame) -> DataFrame:
+    """Replace ``body`` with its ``records``: null unless it holds a list named as the row's entity."""
+    return json.with_parsed(requests, "records", "body", _bulk_list).drop("body")
 
 
 def bad_fields(record: Column, entity: str, partial: Column | bool = False) -> Column:
@@ -88,20 +88,14 @@ def bad_fields(record: Column, entity: str, partial: Column | bool = False) -> C
     return F.when(record.isNull(), F.array(F.lit("body"))).otherwise(all_labels(failures))
 
 
-def read_fields(rows: DataFrame, value: Column, entity: str, partial: Column | bool = False) -> DataFrame:
-    """Add the typed fields of the JSON ``value``, its ``bad_fields`` and its ``sent_fields``."""
-    record = F.col("_record")
-    return rows.withColumn("_record", json.once(json.as_object(value))).select(
-        *rows.columns,
-        *(field.read(record[name]).alias(name) for name, field in FIELDS[entity].items()),
-        bad_fields(record, entity, partial).alias("bad_fields"),
-        F.map_keys(record).alias("sent_fields"),
-    )
+def read_fields(rows: DataFrame, column: str, entity: str) -> DataFrame:
+    """Replace the JSON value in ``column`` with its typed fields, its ``bad_fields`` and its ``sent_fields``."""
+    return _typed(rows.withColumn("_record", json.once(json.as_object(F.col(column)))).drop(column), entity)
 
 
 def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
-    """``read_fields`` for requests that carry one record in ``body``."""
-    return read_fields(requests, json.parse(F.col("body")), entity, partial).drop("body")
+    """``read_fields`` for requests that carry one record as the text of their ``body``."""
+    return _typed(json.with_parsed(requests, "_record", "body", json.as_object).drop("body"), entity, partial)
 
 
 def is_invalid() -> Column:
@@ -111,13 +105,30 @@ def is_invalid() -> Column:
 
 def validate_records(requests: DataFrame) -> DataFrame:
     """Check the record of every create and each record of every bulk upload, in one pass."""
+
+    def records_in(body: Column) -> Column:
+        return F.when(F.col("verb") == "create", F.array(body)).otherwise(_bulk_list(body))
+
     submitted = requests.where(F.col("verb").isin("create", "bulk") & F.col("entity").isin(*FIELDS))
-    body = json.parse(F.col("body"))
-    records = F.when(F.col("verb") == "create", F.array(body)).otherwise(bulk_list(body))
-    failing = F.coalesce(*(F.when(F.col("entity") == entity, bad_fields(F.col("record"), entity)) for entity in FIELDS))
+    by_entity = (F.when(F.col("entity") == entity, bad_fields(F.col("record"), entity)) for entity in FIELDS)
     return (
-        submitted.select("seq", "entity", F.posexplode(records).alias("record_index", "value"))
+        json.with_parsed(submitted, "records", "body", records_in)
+        .select("seq", "entity", F.posexplode("records").alias("record_index", "value"))
         .withColumn("record", json.once(json.as_object(F.col("value"))))
-        .withColumn("bad_fields", failing)
+        .withColumn("bad_fields", F.coalesce(*by_entity))
         .select("seq", "record_index", "entity", (~is_invalid()).alias("valid"), "bad_fields")
     )
+
+
+def _bulk_list(body: Column) -> Column:
+    return json.as_list(F.try_element_at(json.as_object(body), F.col("entity")))
+
+
+def _typed(rows: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
+    record = F.col("_record")
+    return rows.select(
+        *rows.drop("_record").columns,
+        *(field.read(record[name]).alias(name) for name, field in FIELDS[entity].items()),
+        bad_fields(record, entity, partial).alias("bad_fields"),
+        F.map_keys(record).alias("sent_fields"),
+    )

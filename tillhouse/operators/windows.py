@@ -13,6 +13,7 @@ from tillhouse.functions.dates import floor_time, interval, micros
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.money import sale_amount
 from tillhouse.operators.ordering import latest_per_key, max_before, with_running
+from tillhouse.session import checkpointed
 
 WINDOW_KEY = ("product_category", "window_start")
 
@@ -98,7 +99,7 @@ def late_purchases(purchases: DataFrame, windows: Windows = Windows()) -> DataFr
 
     ``closed_windows`` counts the windows of each that a stream may have given up by then.
     """
-    events = purchases.select("msg_offset", F.col("purchased_at").alias("event_time"))
+    events = checkpointed(purchases.select("msg_offset", F.col("purchased_at").alias("event_time")))
     marked = with_running(events, ["msg_offset"], high_mark=max_before("event_time"))
     watermark = F.col("high_mark") - windows.lateness
     last_end = floor_time("event_time", windows.slide) + windows.size

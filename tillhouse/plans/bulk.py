@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillhouse.operators.changes import admit_accounts, insert_records, with_adm
 from tillhouse.operators.messages import encode
 from tillhouse.operators.validation import FIELDS
 from tillhouse.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, concurrently
 from tillhouse.sources.dumps import DUMP_POSITION, read_sql_dump
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.outputs import Outputs
@@ -39,7 +39,7 @@ def load_customer_uploads(requests: DataFrame, outputs: Outputs, customers: Data
     Each has its ``status``, inserted or duplicate_email, and its new ``customer_id``.
     """
     records = _checked_uploads(requests, "customers")
-    return _load_customers(records, uploads.UPLOAD_POSITION, outputs, customers)
+    return _load_customers(records, uploads.UPLOAD_POSITION, uploads.load_report, outputs, customers)
 
 
 def import_customer_dump(lines: DataFrame, outputs: Outputs, customers: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def import_customer_dump(lines: DataFrame, outputs: Outputs, customers: DataFram
     )
     records = uploads.with_upload_status(checkpointed(checked), "file_key")
     refused = records.where(F.col("upload_status") == "refused").withColumn("status", F.lit("refused"))
-    return _load_customers(records, DUMP_POSITION, outputs, customers).unionByName(refused, allowMissingColumns=True)
+    counts = partial(uploads.load_counts, position=DUMP_POSITION)
+    admitted = _load_customers(records, DUMP_POSITION, counts, outputs, customers)
+    return admitted.unionByName(refused, allowMissingColumns=True)
 
 
 def uploaded_products(lake: Lake) -> FolderTable:
@@ -89,22 +91,29 @@ def publish_purchase_uploads(requests: DataFrame, outputs: Outputs) -> None:
 
 def preview_uploads(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The report that loading all customer, product and purchase uploads would give. Loads nothing."""
-    records = {entity: _checked_uploads(requests, entity) for entity in ("customers", "products", "purchases")}
-    admitted = with_admission_status(customers, uploads.loaded_records(records["customers"]), uploads.UPLOAD_POSITION)
-    records["customers"] = uploads.with_duplicate_errors(records["customers"], admitted)
-    return reduce(DataFrame.union, map(uploads.load_report, records.values()))
+    checks = (partial(_checked_uploads, requests, entity) for entity in ("customers", "products", "purchases"))
+    people, *others = concurrently(requests.sparkSession, *checks)
+    admitted = with_admission_status(customers, uploads.loaded_records(people), uploads.UPLOAD_POSITION)
+    people = uploads.with_duplicate_errors(people, admitted, uploads.UPLOAD_POSITION)
+    return reduce(DataFrame.union, map(uploads.load_report, [people, *others]))
 
 
 def _checked_uploads(requests: DataFrame, entity: str) -> DataFrame:
     return uploads.with_upload_status(checkpointed(uploads.upload_records(requests, entity)))
 
 
-def _load_customers(records: DataFrame, position: Sequence[str], outputs: Outputs, customers: DataFrame) -> DataFrame:
+def _load_customers(
+    records: DataFrame,
+    position: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
+    outputs: Outputs,
+    customers: DataFrame,
+) -> DataFrame:
     admitted = admit_accounts(customers, uploads.loaded_records(records, position), "customer_id", position)
     outputs.commit(
         {
             "customers": insert_records(customers, admitted.where(F.col("status") == "inserted")),
-            "load_report": uploads.load_report(uploads.with_duplicate_errors(records, admitted, position), position),
+            "load_report": report(uploads.with_duplicate_errors(records, admitted, position)),
         }
     )
     return admitted

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import partition_key
 from tillhouse.operators import reports
-from tillhouse.operators.cleaning import clean_customers, clean_products, clean_purchases
+from tillhouse.operators.cleaning import clean_customers, clean_products, clean_purchases, with_purchase_date
 from tillhouse.operators.joins import not_stored
 from tillhouse.operators.messages import decode_purchases, markers_of, purchases_of
+from tillhouse.operators.skew import skew_join
+from tillhouse.schemas import PURCHASE
 from tillhouse.session import cached, checkpointed, concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import CatalogTable, Table, distinct_dates, on_dates
@@ -56,12 +58,15 @@ def read_curated_products(lake: Lake) -> DataFrame:
 def reload_sales_reports(lake: Lake, run_date: date) -> None:
     """Empty and reload ``category_sales``, ``customer_rfm`` and ``top_products``."""
     purchases = lake.curated("purchases").read()
-    with cached(read_curated_products(lake)) as products:
+    with (
+        cached(read_curated_products(lake).select("product_id", "category")) as products,
+        cached(reports.product_sales(purchases, products)) as sales,
+    ):
         concurrently(
             lake.spark,
-            lambda: lake.reports.reload("category_sales", reports.category_sales(purchases, products)),
+            lambda: lake.reports.reload("category_sales", reports.category_sales(sales)),
             lambda: lake.reports.reload("customer_rfm", reports.customer_rfm(purchases, products, run_date)),
-            lambda: lake.reports.reload("top_products", reports.top_products(purchases, products)),
+            lambda: lake.reports.reload("top_products", reports.top_products(sales)),
         )
 
 
@@ -72,12 +77,12 @@ def merge_new_purchases(messages: DataFrame, table: CatalogTable) -> None:
     are rewritten, so merging the same messages again writes nothing.
     """
     stored = table.read()
-    with cached(decode_purchases(messages).drop("payload")) as decoded:
-        cancelled = checkpointed(markers_of(decoded).distinct())
-        arrivals = clean_purchases(purchases_of(decoded)).join(cancelled, "purchase_id", "left_anti")
-        same_days = stored.where(on_dates("purchase_date", distinct_dates(arrivals, "purchase_date")))
-        additions = checkpointed(not_stored(arrivals, same_days))
-    removals = stored.join(cancelled, "purchase_id", "left_semi")
+    decoded = checkpointed(decode_purchases(messages).select("kind", *PURCHASE.names))
+    cancelled = markers_of(decoded).distinct()
+    arrivals = skew_join(clean_purchases(purchases_of(decoded)), cancelled, "purchase_id", "left_anti")
+    same_days = stored.where(on_dates("purchase_date", distinct_dates(with_purchase_date(decoded), "purchase_date")))
+    additions = checkpointed(not_stored(arrivals, same_days))
+    removals = skew_join(stored, cancelled, "purchase_id", "left_semi")
     touched = distinct_dates(additions.unionByName(removals), "purchase_date")
-    kept = stored.where(on_dates("purchase_date", touched)).join(cancelled, "purchase_id", "left_anti")
+    kept = skew_join(stored.where(on_dates("purchase_date", touched)), cancelled, "purchase_id", "left_anti")
     table.rewrite_dates(touched, kept.unionByName(additions))

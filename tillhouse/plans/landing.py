@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import floor_time, instant
-from tillhouse.functions.strict_json import parse
-from tillhouse.operators.validation import bulk_list, read_fields
+from tillhouse.operators.validation import read_fields, with_bulk_list
 from tillhouse.schemas import CUSTOMER, PRODUCT
 from tillhouse.sources.tables import FolderTable
 
@@ -60,7 +59,6 @@ def land_json(documents: DataFrame, entity: str, raw: FolderTable) -> None:
     Nothing is validated yet: a mistyped field lands as null. Besides the entity's fields, the table
     may keep each record's ``record_index`` and any column of ``documents``.
     """
-    listed = documents.withColumn("entity", F.lit(entity)).select(
-        *documents.drop("body").columns, F.posexplode(bulk_list(parse(F.col("body")))).alias("record_index", "value")
-    )
-    raw.append(read_fields(listed, F.col("value"), entity))
+    listed = with_bulk_list(documents.withColumn("entity", F.lit(entity)))
+    records = listed.select("*", F.posexplode("records").alias("record_index", "value"))
+    raw.append(read_fields(records, "value", entity))

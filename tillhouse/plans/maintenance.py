@@ -112,6 +112,6 @@ def erase_deleted_customers(exports: DataFrame, customers: DataFrame, purchases:
     written = store.read("customer_snapshots").select("customer_id").union(store.read("purchases").select("customer_id"))
     receipts = erased
     for name, rows in {"purchases_detached": purchases, "references_left": written}.items():
-        counts = rows.groupBy("customer_id").agg(F.count("*").alias(name))
+        counts = rows.join(erased, "customer_id", "left_semi").groupBy("customer_id").agg(F.count("*").alias(name))
         receipts = receipts.join(counts, "customer_id", "left").fillna({name: 0})
     return receipts

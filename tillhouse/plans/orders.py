@@ -27,8 +27,8 @@ def place_orders(
     Writes the ledger ``purchases``, the catalogue ``products`` with its stock reduced, and
     ``rejected_orders``. Publishes one message per purchase.
     """
-    decided = decide_orders(checkpointed(check_orders(orders, products, customers, sellers)))
-    outcomes = checkpointed(decided)
+    checked = checkpointed(check_orders(orders, products, customers, sellers))
+    outcomes = checkpointed(decide_orders(checked))
     accepted = price_purchases(outcomes.where(F.col("status") == "accepted"))
     rejected = outcomes.where(F.col("status") != "accepted").select(*orders.columns, "status")
     outputs.commit(
@@ -47,6 +47,7 @@ def cancel_purchases(requests: DataFrame, outputs: Outputs, *, products: DataFra
 
     Writes the ledger ``purchases`` without them, the catalogue ``products`` with their quantity
     back in stock, and ``rejected_requests``. Publishes one delete marker per cancelled purchase.
+    Stock is written with 64 bits, since returns can add up to more than 32 hold.
     """
     deletion = delete_records(purchases, select_requests(requests, "purchases", "delete"), "purchase_id")
     cancelled = checkpointed(deletion.removed.select("purchase_id", "product_id", "quantity"))
@@ -54,7 +55,7 @@ def cancel_purchases(requests: DataFrame, outputs: Outputs, *, products: DataFra
     outputs.commit(
         tables={
             "purchases": deletion.kept,
-            "products": restocked.withColumn("stock", F.col("stock_after").cast("int")).select(*products.columns),
+            "products": restocked.withColumn("stock", F.col("stock_after")).select(*products.columns),
             "rejected_requests": deletion.rejected,
         },
         messages={"purchases": delete_markers(cancelled)},

@@ -12,7 +12,7 @@ from tillhouse.operators import reports
 from tillhouse.operators.cleaning import clean_products
 from tillhouse.operators.joins import purchase_product_facts
 from tillhouse.schemas import DATASETS
-from tillhouse.session import concurrently
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -42,16 +42,20 @@ def run_reports(lake: Lake, run_date: date, keep_history: bool = True) -> None:
         logger.warning("STAGE has no %s; outputs that need them are skipped", " and no ".join(sorted(missing)))
     if "purchases" in missing:
         return
-    purchases = lake.read_staged("purchases")
-    writes = [
-        partial(lake.reports.append_run, name, report(purchases), run_date, [key])
-        if keep_history
-        else partial(lake.reports.reload, f"latest_{name}", report(purchases))
-        for name, (report, key) in STATISTICS.items()
-    ]
+    steps = [partial(publish_statistics, lake, run_date, keep_history)]
     if "products" not in missing:
-        writes.append(partial(rebuild_facts, lake, run_date))
-    concurrently(lake.spark, *writes)
+        steps.append(partial(rebuild_facts, lake, run_date))
+    concurrently(lake.spark, *steps)
+
+
+def publish_statistics(lake: Lake, run_date: date, keep_history: bool) -> None:
+    """Write the daily and the monthly statistics from one scan of the staged purchases."""
+    with cached(reports.daily_totals(lake.read_staged("purchases"))) as totals:
+        for name, (report, key) in STATISTICS.items():
+            if keep_history:
+                lake.reports.append_run(name, report(totals), run_date, [key])
+            else:
+                lake.reports.reload(f"latest_{name}", report(totals))
 
 
 def rebuild_facts(lake: Lake, run_date: date) -> None:

@@ -14,7 +14,8 @@ from tillhouse.sources.extract import TODAY, Extract
 def category_sales(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
     """Store and return the number of sales and the revenue of each category."""
     shop = Extract(spark, data_dir)
-    return stored_report("category_sales", reports.category_sales(history_of(shop), products_of(shop), weighted))
+    sales = reports.product_sales(history_of(shop), products_of(shop), weighted)
+    return stored_report("category_sales", reports.category_sales(sales))
 
 
 def weighted_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +32,18 @@ def customer_rfm(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every product that sold, ranked by revenue."""
     shop = Extract(spark, data_dir)
-    return stored_report("top_products", reports.top_products(history_of(shop), products_of(shop)))
+    sales = reports.product_sales(history_of(shop), products_of(shop))
+    return stored_report("top_products", reports.top_products(sales))
 
 
 def daily_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, items, revenue and mean price per day, from the uncleaned history."""
-    return reports.daily_purchase_stats(Extract(spark, data_dir).table("stage_purchases"))
+    return reports.daily_purchase_stats(reports.daily_totals(Extract(spark, data_dir).table("stage_purchases")))
 
 
 def monthly_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, items, revenue and mean price per month, from the uncleaned history."""
-    return reports.monthly_purchase_stats(Extract(spark, data_dir).table("stage_purchases"))
+    return reports.monthly_purchase_stats(reports.daily_totals(Extract(spark, data_dir).table("stage_purchases")))
 
 
 def curation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

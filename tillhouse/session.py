@@ -38,6 +38,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(TUNING_DEFAULTS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Creating a local file is slow, so even a small table with many partitions should use all cores.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64KB"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -52,6 +54,7 @@ def build_session(
         map={
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

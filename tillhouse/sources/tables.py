@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +19,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
-def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
-    """The dates that occur in a column. The calendar bounds their number, not the table's size."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def distinct_dates(rows: DataFrame, column: str) -> set[str | None]:
+    """The dates that occur in a column. The calendar bounds their number, not the table's size.
+
+    They come as text, because Spark has years that Python's dates do not.
+    """
+    return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
+def on_dates(column: str, dates: Collection[str | None]) -> Column:
     """A filter on literal dates, which prunes partitions. ``None`` selects the undated rows."""
-    listed = F.col(column).isin([day for day in dates if day is not None])
+    listed = F.col(column).isin([F.lit(day).cast("date") for day in dates if day is not None])
     return listed | F.col(column).isNull() if None in dates else listed
 
 
@@ -105,7 +107,7 @@ class CatalogTable:
         rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         self._insert(rows, overwrite=True)
 
-    def rewrite_dates(self, dates: Collection[date | None], rows: DataFrame) -> None:
+    def rewrite_dates(self, dates: Collection[str | None], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given date partitions, dropping those left without rows.
 
         ``rows`` may be derived from the table itself: new files replace the old ones only after
@@ -115,7 +117,7 @@ class CatalogTable:
             filled = distinct_dates(rows, self.partition_column)
             if filled:
                 self.overwrite_partitions(rows)
-        emptied = [f"'{day.isoformat()}'" if day else "null" for day in set(dates) - filled]
+        emptied = [f"'{day}'" if day else "null" for day in set(dates) - filled]
         if emptied:
             partitions = ", ".join(f"PARTITION ({self.partition_column} = {day})" for day in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")

@@ -110,7 +110,13 @@ class KafkaTopic(Topic):
 
     def source_options(self, max_messages: int | None = None) -> dict[str, str]:
         """The options handed to Spark's Kafka source."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            # Without this, a topic with one partition would be decoded by one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         if max_messages:
             options["maxOffsetsPerTrigger"] = str(max_messages)
         return {**options, **self.options}

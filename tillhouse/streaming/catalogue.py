@@ -11,6 +11,7 @@ from tillhouse.operators.changes import rejections
 from tillhouse.operators.inventory import allocate_stock, check_orders
 from tillhouse.operators.messages import change_messages
 from tillhouse.operators.replay import CHANGE_VERBS, apply_product_changes, judge_product_requests
+from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, select_requests
 from tillhouse.schemas import CATALOGUE, LONG, ORDER, REJECTION, STRING, schema
 from tillhouse.session import cached, concurrently
@@ -76,7 +77,7 @@ class StockAllocation(StreamJob):
     def _apply(self, checked: DataFrame, batch_id: int) -> None:
         eligible = checked.where("takes_stock")
         live = self.stock.read(before=batch_id, matching=eligible.select("product_id")).select("product_id", "stock_left")
-        orders = eligible.join(live, "product_id", "left").withColumn("stock", F.coalesce("stock_left", "stock"))
+        orders = skew_join(eligible, live, "product_id", "left").withColumn("stock", F.coalesce("stock_left", "stock"))
         refused = F.col("stock_after").isNull()
         with cached(allocate_stock(orders)) as served:
             every_order = served.unionByName(checked.where(~F.col("takes_stock")), allowMissingColumns=True)

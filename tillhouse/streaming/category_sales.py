@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import HotKeys, enrich_purchases
+from tillhouse.operators.joins import enrich_purchases
 from tillhouse.operators.messages import decode_purchases, fill_event_time, non_purchases_of, purchases_of
+from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.windows import WINDOW_KEY, Windows, sliding_category_sales, watermarked_category_sales
 from tillhouse.schemas import CUSTOMER, INT, PRODUCT, WINDOW, WINDOW_VERSION, schema
 from tillhouse.session import concurrently
@@ -29,9 +30,10 @@ class CategorySales(StreamJob):
     """The continuous job: decode and enrich purchases, and upsert the windows that they change.
 
     Windows are open in Spark's state store until the watermark closes them. The dimensions have
-    one row per id and stay as they were at the start. If they are too large to broadcast, pass the
-    ``hot_keys`` of recent purchases so that the joins spread them. With a ``retention``, stored
-    windows expire that long after their end. ``sales.upserts()`` is the input of ``RollupRefresh``.
+    one row per id and are read for every batch, so cache or checkpoint them. If they are too large
+    to broadcast, pass the ``hot_keys`` of recent purchases so that the joins spread them. With a
+    ``retention``, stored windows expire that long after their end. ``sales.upserts()`` is the input
+    of ``RollupRefresh``.
     """
 
     default_pace = LIVE
