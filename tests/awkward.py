@@ -122,20 +122,33 @@ def _awkward_rows(rng: random.Random) -> dict[str, list[dict]]:
         ],
         "window_rows": _window_rows(rng),
         "raw_files": [_dump(rng, number) for number in range(8)],
-        "db_customers": [{**person(), "customer_id": key, "email": email} for key, email in zip(CUSTOMER_IDS[:-2], EMAILS)],
-        "db_sellers": [{"seller_id": key, **draw(name=["Depot", None], email=[*EMAILS[:2], None])} for key in SELLER_IDS],
+        "db_customers": [
+            {**person(), "customer_id": key, "email": email} for key, email in zip(CUSTOMER_IDS[:-2], EMAILS)
+        ],
+        "db_sellers": [
+            {"seller_id": key, **draw(name=["Depot", None], email=[*EMAILS[:2], None])} for key in SELLER_IDS
+        ],
         "db_products": [
-            {"product_id": key, **draw(name=["Pan", None], **listing, stock=[None, -4, 10, 40], seller_id=[9001, 9999, None])}
+            {
+                "product_id": key,
+                **draw(name=["Pan", None], **listing, stock=[None, -4, 10, 40], seller_id=[9001, 9999, None]),
+            }
             for key in PRODUCT_IDS[:-1]
         ],
-        "db_purchases": [{**purchase(), "purchase_id": key, **draw(quantity=[1, -1, None])} for key in PURCHASE_IDS[5:]],
+        "db_purchases": [
+            {**purchase(), "purchase_id": key, **draw(quantity=[1, -1, None])} for key in PURCHASE_IDS[5:]
+        ],
         "purchase_requests": [{**purchase(), "seq": 10**12 - 7 * n, "received_at": TIMES[-1]} for n in range(400)],
-        "api_requests": [{**_request(rng), "seq": 10**12 + 3 * n, "received_at": rng.choice(TIMES)} for n in range(700)],
+        "api_requests": [
+            {**_request(rng), "seq": 10**12 + 3 * n, "received_at": rng.choice(TIMES)} for n in range(700)
+        ],
     }
 
 
 def _record(rng: random.Random, entity: str, error_rate: float, absence_rate: float = 0.0) -> dict:
-    drawn = {name: rng.choice(bad if rng.random() < error_rate else good) for name, (good, bad) in FIELDS[entity].items()}
+    drawn = {
+        name: rng.choice(bad if rng.random() < error_rate else good) for name, (good, bad) in FIELDS[entity].items()
+    }
     return {name: value for name, value in drawn.items() if value is not ABSENT and rng.random() >= absence_rate}
 
 
@@ -143,7 +156,9 @@ def _messages(rng: random.Random, staged: list[dict]) -> list[dict]:
     bodies = [
         {**_record(rng, "purchases", 0.1), "id": rng.choice([*PURCHASE_IDS, 77, 1.5] + [None] * 20)} for _ in range(250)
     ]
-    bodies += [{"id": rng.choice([*PURCHASE_IDS, None]), "deleted": rng.choice([True, True, "true", 1])} for _ in range(20)]
+    bodies += [
+        {"id": rng.choice([*PURCHASE_IDS, None]), "deleted": rng.choice([True, True, "true", 1])} for _ in range(20)
+    ]
     bodies += [{**row, "id": row["purchase_id"]} for row in staged[:30]]
     payloads = [json.dumps(body, default=lambda time: time.isoformat()) for body in bodies + bodies[:40]] + NOT_OBJECTS
     rng.shuffle(payloads)
@@ -156,7 +171,12 @@ def _messages(rng: random.Random, staged: list[dict]) -> list[dict]:
 def _request(rng: random.Random) -> dict:
     entity = rng.choice(list(FIELDS))
     verb = rng.choices(["create", "update", "get", "bulk", "delete"], [10, 16, 4, 6, 1])[0]
-    keys = {"customers": CUSTOMER_IDS, "sellers": SELLER_IDS, "products": PRODUCT_IDS, "purchases": PURCHASE_IDS}[entity]
+    keys = {
+        "customers": CUSTOMER_IDS,
+        "sellers": SELLER_IDS,
+        "products": PRODUCT_IDS,
+        "purchases": PURCHASE_IDS,
+    }[entity]
     if verb == "bulk":
         listed = [_record(rng, entity, 0.03) for _ in range(rng.randrange(5))]
         body = rng.choice([{entity: listed}] * 8 + [{entity: [*listed, None]}, {entity: {}}, {"items": listed}])
@@ -171,7 +191,14 @@ def _request(rng: random.Random) -> dict:
 
 
 def _window_rows(rng: random.Random) -> list[dict]:
-    edges = ["1969-12-31T23:50", "2025-02-05T23:00", "2025-02-05T23:10", "2025-03-06T23:50", "2025-03-07T00:00", "2105-12-31T23:00"]
+    edges = [
+        "1969-12-31T23:50",
+        "2025-02-05T23:00",
+        "2025-02-05T23:10",
+        "2025-03-06T23:50",
+        "2025-03-07T00:00",
+        "2105-12-31T23:00",
+    ]
     versions = [
         {
             "product_category": category,

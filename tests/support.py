@@ -98,7 +98,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Check names, types and rows against DuckDB. Doubles may differ by the order of addition."""
     expected = duckdb_over(data_dir).sql(sql)
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in frame.dtypes] == list(zip(expected.columns, map(str, expected.types)))
+    assert frame.columns == expected.columns
+    assert [_DUCKDB_TYPES[kind] for _, kind in frame.dtypes] == list(map(str, expected.types))
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 

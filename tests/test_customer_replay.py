@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import records_of, request_log, rows_of, sort_rows, table
 from tillhouse import schemas
-from tillhouse.operators.replay import judge_customer_requests
+from tillhouse.operators.replay import decide_customer_requests
 from tillhouse.plans.records import replay_customer_requests
 from tillhouse.queries import operations
 from tillhouse.sources.extract import Extract
@@ -52,7 +52,8 @@ def replay_one_by_one(customers, requests):
             created.append({**row, "customer_id": next_id + len(created), "created_at": request["received_at"]})
         elif request["verb"] == "delete":
             del stored[request["record_key"]]
-    return sort_rows(tuple(row[name] for name in schemas.CUSTOMER.names) for row in [*stored.values(), *created]), accepted
+    final = (tuple(row[name] for name in schemas.CUSTOMER.names) for row in [*stored.values(), *created])
+    return sort_rows(final), accepted
 
 
 def address(number):
@@ -68,7 +69,7 @@ def customers_up_to(spark, count):
 
 
 def accepted_by_replay(customers, requests, **options):
-    return rows_of(judge_customer_requests(customers, requests, **options).where("reason IS NULL"), "seq")
+    return rows_of(decide_customer_requests(customers, requests, **options).where("reason IS NULL"), "seq")
 
 
 def test_replay_of_an_extract(spark, awkward_extract):
@@ -82,7 +83,9 @@ def test_replay_of_an_extract(spark, awkward_extract):
 def test_heavily_contested_addresses(spark, max_claims_per_task):
     rng = random.Random(max_claims_per_task)
     verbs = rng.choices(["update", "create", "delete"], [60, 1, 1], k=300)
-    requests = request_log(spark, "customers", *((verb, rng.randrange(12), person(rng.randrange(24))) for verb in verbs))
+    requests = request_log(
+        spark, "customers", *((verb, rng.randrange(12), person(rng.randrange(24))) for verb in verbs)
+    )
     customers = customers_up_to(spark, 12)
     _, expected = replay_one_by_one(customers, requests)
     assert accepted_by_replay(customers, requests, max_claims_per_task=max_claims_per_task) == expected

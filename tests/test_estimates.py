@@ -1,7 +1,7 @@
 """Sketches against exact answers, and models against purchases they were not shown."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 from itertools import islice
 
@@ -57,9 +57,13 @@ def test_distinct_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    amounts = dict(exact(data_dir, "SELECT category, list(paid ORDER BY paid) FROM categorised WHERE paid NOTNULL GROUP BY 1"))
+    amounts = dict(
+        exact(data_dir, "SELECT category, list(paid ORDER BY paid) FROM categorised WHERE paid NOTNULL GROUP BY 1")
+    )
     quantiles = rows_of(estimates.approx_spend_quantiles(spark, data_dir))
-    assert [row[:2] for row in quantiles] == [(category, p) for category in sorted(amounts) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in quantiles] == [
+        (category, p) for category in sorted(amounts) for p in (25, 50, 75, 90, 99)
+    ]
     for category, percentile, count, amount in quantiles:
         first, last = bisect_left(amounts[category], amount) + 1, bisect_right(amounts[category], amount)
         slack = 0.005 * count + 1
@@ -92,7 +96,9 @@ def test_best_sellers_among_more_products_than_the_sketch_holds(spark):
 
 def test_clusters_are_close_to_the_best_that_many_starts_find(spark, data_dir):
     clustered = estimates.customer_clusters(spark, data_dir)
-    assert_matches_sql(clustered.drop("cluster"), f"SELECT customer_id, recency, frequency, monetary FROM ({CUSTOMER_RFM})", data_dir)
+    assert_matches_sql(
+        clustered.drop("cluster"), f"SELECT customer_id, recency, frequency, monetary FROM ({CUSTOMER_RFM})", data_dir
+    )
     customers = clustered.toPandas()
     logs = np.log1p(customers[["recency", "frequency", "monetary"]].fillna(0).clip(lower=0).to_numpy(float))
     points, labels = (logs - logs.mean(axis=0)) / logs.std(axis=0), customers["cluster"].to_numpy()
@@ -124,9 +130,9 @@ def test_repeat_scores_rank_and_add_up_like_what_happened(spark, data_dir):
 
 
 def test_recommendations_beat_the_most_popular_products(spark, data_dir):
-    owned, later = defaultdict(set), set()
-    for customer, product, is_training in exact(data_dir, "SELECT customer_id, product_id, purchase_month < '2025' FROM purchases"):
-        owned[customer].add(product) if is_training else later.add((customer, product))
+    histories = "SELECT customer_id, list(product_id) FROM purchases WHERE purchase_month < '2025' GROUP BY 1"
+    owned = {customer: set(products) for customer, products in exact(data_dir, histories)}
+    later = set(exact(data_dir, "SELECT customer_id, product_id FROM purchases WHERE purchase_month >= '2025'"))
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = {
@@ -154,16 +160,21 @@ def test_the_forecast_beats_the_recent_mean(spark, data_dir):
     """
     assert_matches_sql(forecast.drop("forecast"), facts, data_dir)
     actual, baseline, predicted = map(np.array, zip(*rows_of(forecast, "actual", "baseline", "forecast")))
-    assert np.abs(predicted - actual).sum() <= (0.9 if actual.sum() >= 10_000 else 1.0) * np.abs(baseline - actual).sum()
+    allowed = 0.9 if actual.sum() >= 10_000 else 1.0
+    assert np.abs(predicted - actual).sum() <= allowed * np.abs(baseline - actual).sum()
 
 
 def test_models_depend_on_neither_later_purchases_nor_the_layout_of_the_rows(spark):
     shop = Extract(spark, extract_dir("sf0.01"))
     cutoff = at("2025-01-01T00:00")
+
+    def forecast(rows):
+        return category_demand_forecast(daily_category_counts(rows, products_of(shop)), cutoff.date())
+
     models = [
         lambda rows: repeat_purchase_scores(rows, cutoff.date()).drop("bought_again"),
         lambda rows: product_recommendations(rows, cutoff),
-        lambda rows: category_demand_forecast(daily_category_counts(rows, products_of(shop)), cutoff.date()).drop("actual"),
+        lambda rows: forecast(rows).drop("actual"),
     ]
     earlier = history_of(shop).where(F.col("purchased_at") < cutoff).repartition(5)
     for model in models:
@@ -178,7 +189,9 @@ def test_models_cope_with_next_to_no_data(spark):
     purchases = clean_purchases(table(spark, schemas.PURCHASE, rows, purchased_at=at("10:00")))
     assert rows_of(product_recommendations(purchases, at("11:00")), "customer_id", "product_id") == [(2, "b")]
     assert rows_of(repeat_purchase_scores(purchases, date(2025, 3, 2)), "score") == [(0.5,), (0.5,)]
-    long_silent = category_demand_forecast(daily_category_counts(purchases, table(spark, schemas.PRODUCT, [])), date(2026, 1, 1))
+    long_silent = category_demand_forecast(
+        daily_category_counts(purchases, table(spark, schemas.PRODUCT, [])), date(2026, 1, 1)
+    )
     assert rows_of(long_silent, "category", "forecast") == [("Unknown", 0.0)] * 28
     twins = spark.createDataFrame([(-1, 1, None), (0, 1, -5.0)], "recency int, frequency long, monetary double")
     assert rows_of(customer_clusters(twins), "cluster") == [(0,), (0,)]

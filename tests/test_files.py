@@ -9,20 +9,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, data_files, extract_dir, rows_of, table
+from tests.support import arrow_table, assert_same_rows, at, data_files, rows_of, table
 from tillhouse import schemas
 from tillhouse.plans.maintenance import COMPACTED_PURCHASE, compact_purchase_files
 from tillhouse.plans.staging import promote_to_stage
-from tillhouse.queries import files as file_queries
-from tillhouse.queries.sales_sql import CATEGORY_SALES
 from tillhouse.sources import dumps, files
-from tillhouse.sources.extract import TABLES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import FolderStore
 from tillhouse.sources.tables import FolderTable
 
 DAY = "purchases/purchase_date=2025-03-01"
-PURCHASE = {"customer_id": 1, "product_id": "7", "seller_id": 2, "quantity": 3, "price_at_time": 4.5, "purchased_at": at("10:00")}
+PURCHASE = {
+    "customer_id": 1,
+    "product_id": "7",
+    "seller_id": 2,
+    "quantity": 3,
+    "price_at_time": 4.5,
+    "purchased_at": at("10:00"),
+}
 
 
 def parquet(records):
@@ -120,14 +124,26 @@ def test_values_that_cannot_take_their_type_are_null(spark):
         ("product_id", pa.array([[1], [], None]), [None] * 3),
         ("price_at_time", pa.array([Decimal("19.99"), Decimal("0.07"), None]), [19.99, 0.07, None]),
         ("price_at_time", pa.array(["1.5", "1,5", None]), [1.5, None, None]),
-        ("purchased_at", pa.array(["2025-03-01 10:00:00", "2025-03-01T13:00:00+03:00", "soon"]), [at("10:00"), at("10:00"), None]),
-        ("purchased_at", pa.array([1740823200_000001_999, None, None], pa.timestamp("ns")), [at("10:00:00.000001"), None, None]),
+        (
+            "purchased_at",
+            pa.array(["2025-03-01 10:00:00", "2025-03-01T13:00:00+03:00", "soon"]),
+            [at("10:00"), at("10:00"), None],
+        ),
+        (
+            "purchased_at",
+            pa.array([1740823200_000001_999, None, None], pa.timestamp("ns")),
+            [at("10:00:00.000001"), None, None],
+        ),
         ("purchased_at", pa.array([datetime(2025, 3, 1, 10)] * 3, pa.timestamp("ms")), [at("10:00")] * 3),
         ("purchased_at", pa.array([1, 2, 3]), [None] * 3),
     ]
-    contents = {f"{DAY}/{n}.parquet": parquet(purchases(3, **{name: values})) for n, (name, values, _) in enumerate(cases)}
+    contents = {
+        f"{DAY}/{n}.parquet": parquet(purchases(3, **{name: values})) for n, (name, values, _) in enumerate(cases)
+    }
     expected = [
-        (key, *{**PURCHASE, name: value}.values()) for key, (name, _, values) in zip(contents, cases) for value in values
+        (key, *{**PURCHASE, name: value}.values())
+        for key, (name, _, values) in zip(contents, cases)
+        for value in values
     ]
     assert_same_rows(rows_of(files.read_raw_purchases(packed(spark, contents)).drop("purchase_date")), expected)
 
@@ -161,80 +177,3 @@ def test_a_dump_split_over_tasks_keeps_its_line_numbers(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(customers, "line_number", "customer_id") == [(n, n) for n in range(1, 301) if n % 3]
-
-
-class TestBucketOfAnExtract:
-    """The queries against a loop that opens every file."""
-
-    @pytest.fixture(scope="class")
-    def data_dir(self):
-        return extract_dir("sf0.01")
-
-    @pytest.fixture(scope="class")
-    def opened(self, data_dir):
-        """For each Parquet file its audit row and its records."""
-        found = []
-        for file in pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist():
-            key, content, entity = file["file_key"], file["content"], file["file_key"].split("/")[0]
-            try:
-                records = pq.read_table(io.BytesIO(content))
-                missing = sorted(set(schemas.REQUIRED_COLUMNS.get(entity, [])) - set(records.column_names))
-                verdict, records = "missing_columns" if missing else "ok", records.to_pylist()
-            except pa.ArrowInvalid:
-                verdict, missing, records = "unreadable" if content else "empty", [], []
-            if key.endswith(".parquet"):
-                found.append(((key, entity, len(content), verdict, missing), records))
-        return found
-
-    def usable(self, opened, dataset):
-        return [
-            {**record, "file_key": key, "product_id": None if record["product_id"] is None else str(record["product_id"])}
-            for (key, entity, _, verdict, _), records in opened
-            if (entity, verdict) == (dataset, "ok")
-            for record in records
-        ]
-
-    def day_of(self, record):
-        folder = record["file_key"].split("/")[1].removeprefix("purchase_date=")
-        return date.fromisoformat(folder) if folder[0].isdigit() else None
-
-    def test_audit(self, spark, data_dir, opened):
-        assert_same_rows(rows_of(file_queries.audit_files(spark, data_dir)), [audit for audit, _ in opened])
-
-    def test_promotion(self, spark, data_dir, opened):
-        expected = [
-            (key, entity, len(records))
-            for (key, entity, _, verdict, _), records in opened
-            if verdict == "ok" and entity in schemas.DATASETS
-        ]
-        assert_same_rows(rows_of(file_queries.promote_to_stage(spark, data_dir)), expected)
-
-    def test_reading(self, spark, data_dir, opened):
-        expected = [
-            (record["file_key"], *(record[name] for name in PURCHASE), self.day_of(record))
-            for record in self.usable(opened, "purchases")
-        ]
-        assert_same_rows(rows_of(file_queries.read_raw_purchases(spark, data_dir)), expected)
-
-    def test_compaction(self, spark, data_dir, opened):
-        days = {}
-        for record in self.usable(opened, "purchases"):
-            days.setdefault(self.day_of(record), []).append(record)
-        expected = [
-            (
-                day,
-                len({record["file_key"] for record in records}),
-                1,
-                len(records),
-                sum(record["quantity"] or 0 for record in records),
-                sum((record["quantity"] or 0) * (record["price_at_time"] or 0.0) for record in records),
-            )
-            for day, records in days.items()
-        ]
-        assert_same_rows(rows_of(file_queries.compact_raw_files(spark, data_dir)), expected)
-
-    def test_curation(self, spark, data_dir, opened, tmp_path):
-        unpacked = {"stage_purchases": self.usable(opened, "purchases"), "product_snapshots": self.usable(opened, "products")}
-        for name, columns in TABLES.items():
-            pq.write_table(arrow_table(columns, unpacked.get(name, [])), tmp_path / f"{name}.parquet")
-        assert_matches_sql(file_queries.curate_raw_bucket(spark, data_dir), CATEGORY_SALES, str(tmp_path))

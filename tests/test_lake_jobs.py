@@ -10,7 +10,7 @@ import pytest
 from tests.support import at, data_files, rows_of, table
 from tillhouse import schemas
 from tillhouse.cli import main
-from tillhouse.plans import curation, landing, reporting, scheduled
+from tillhouse.plans import curation, landing, maintenance, reporting, scheduled
 from tillhouse.schemas import INT, STRING, schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
@@ -36,7 +36,11 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def sources(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    bodies = [purchase("2025-03-01T10:00:00"), purchase("2025-03-01T23:59:00", price_at_time=20, quantity=1), purchase(None)]
+    bodies = [
+        purchase("2025-03-01T10:00:00"),
+        purchase("2025-03-01T23:59:00", price_at_time=20, quantity=1),
+        purchase(None),
+    ]
     topic.publish(payloads(spark, *bodies, {"id": "x", "deleted": True}, "noise"), "first")
     customers = table(spark, schemas.CUSTOMER, [{"customer_id": 1, "email": "ada@shop.example"}])
     return scheduled.Sources(customers, table(spark, schemas.PRODUCT_SNAPSHOT, [PAN]), topic)
@@ -52,7 +56,11 @@ def test_the_daily_run_doubles_nothing_after_a_stop_or_a_rerun(lake, sources):
             (None, 1, 3, 30.0, 10.0),
             (date(2025, 3, 1), 2, 4, 50.0, 15.0),
         ]
-        assert rows_of(lake.facts().read(), "category", "purchase_day") == [("Kitchen", None), ("Kitchen", 1), ("Kitchen", 1)]
+        assert rows_of(lake.facts().read(), "category", "purchase_day") == [
+            ("Kitchen", None),
+            ("Kitchen", 1),
+            ("Kitchen", 1),
+        ]
         assert rows_of(lake.set_aside.read("messages"), "kind") == [("corrupt",), ("delete",)]
 
 
@@ -64,7 +72,12 @@ def test_the_incremental_run_promotes_only_new_committed_files(spark, tmp_path,
     sources.purchases.publish(payloads(spark, purchase("2025-03-01T08:00:00")), "late")
     scheduled.run_incremental(lake, sources.purchases)
     assert staged.items() < data_files(lake.stage_root).items()
-    assert rows_of(lake.read_staged("purchases"), "purchased_at") == [(None,), (at("08:00"),), (at("10:00"),), (at("23:59"),)]
+    assert rows_of(lake.read_staged("purchases"), "purchased_at") == [
+        (None,),
+        (at("08:00"),),
+        (at("10:00"),),
+        (at("23:59"),),
+    ]
 
 
 def test_the_command_line_runs_the_jobs_on_one_lake(spark, tmp_path, lake, sources, capsys):
@@ -72,7 +85,8 @@ def test_the_command_line_runs_the_jobs_on_one_lake(spark, tmp_path, lake, sourc
     sources.products.drop("snapshot_ts").write.parquet(str(tmp_path / "products"))
     place = ["--lake", lake.root, "--now", "2025-03-02T02:00"]
     topic = ["--topic", sources.purchases.path]
-    main(["initial-load", *place, *topic, "--customers", str(tmp_path / "customers"), "--products", str(tmp_path / "products")])
+    inputs = ["--customers", str(tmp_path / "customers"), "--products", str(tmp_path / "products")]
+    main(["initial-load", *place, *topic, *inputs])
     main(["curate", *place])
     assert rows_of(lake.reports.read("category_sales")) == [("Kitchen", 30.0, 2)]
     assert rows_of(lake.reports.read("customer_rfm")) == [(1, at("23:59"), 2, 30.0, 1)]
@@ -114,7 +128,9 @@ def test_the_latest_file_of_a_minute_stays_whichever_lands_last(spark, lake):
 
 
 def test_json_documents_land_in_record_order(spark, tmp_path):
-    (tmp_path / "upload.json").write_text(json.dumps({"products": [{"name": "Pan", "stock": "few"}, {"stock": 2}]}, indent=2))
+    (tmp_path / "upload.json").write_text(
+        json.dumps({"products": [{"name": "Pan", "stock": "few"}, {"stock": 2}]}, indent=2)
+    )
     raw = FolderTable(spark, str(tmp_path / "raw"), schema(record_index=INT, name=STRING, stock=INT))
     landing.land_json(landing.read_documents(spark, str(tmp_path / "upload.json")), "products", raw)
     assert rows_of(raw.read()) == [(0, "Pan", None), (1, None, 2)]
@@ -156,3 +172,20 @@ def test_a_merge_rewrites_only_the_dates_it_changes(spark, lake):
     assert sorted(name.split("/")[-2] for name in after) == ["purchase_date=2025-03-01", "purchase_date=2025-03-03"]
     assert ["2025-03-01" in name for name, _ in before.items() & after.items()] == [True]
     assert data_files(lake.root) == after
+
+
+def test_a_merge_takes_times_at_the_ends_of_the_calendar(spark, lake):
+    stored = lake.curated("purchases")
+    extremes = [purchase("9999-12-31T23:00:00-05:00", id="late"), purchase("0001-01-01T00:00:00+05:00", id="early")]
+    curation.merge_new_purchases(payloads(spark, *extremes), stored)
+    assert rows_of(stored.read().selectExpr("year(purchase_date)")) == [(0,), (10_000,)]
+    curation.merge_new_purchases(payloads(spark, {"id": "late", "deleted": True}), stored)
+    assert rows_of(stored.read(), "purchase_id") == [("early",)]
+
+
+def test_erasure_keeps_every_purchase_and_the_other_users_of_an_email(spark, lake):
+    exports = table(spark, schemas.CUSTOMER_SNAPSHOT, [{"customer_id": 1}, {"customer_id": 2}], email="a@shop.example")
+    purchases = table(spark, schemas.PURCHASE, [purchase(None, customer_id=key) for key in (1, 1, 2, 3)])
+    maintenance.erase_deleted_customers(exports, exports.where("customer_id = 2"), purchases, lake.reports)
+    assert rows_of(lake.reports.read("customer_snapshots"), "customer_id", "email") == [(2, "a@shop.example")]
+    assert rows_of(lake.reports.read("purchases"), "customer_id", "quantity") == [(None, 3), (None, 3), (2, 3), (3, 3)]

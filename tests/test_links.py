@@ -15,7 +15,9 @@ from tillhouse.operators.skew import find_hot_keys, salted_left_join
 
 
 def checkouts(spark, baskets):
-    items = [{"customer_id": number, "product_id": product} for number, basket in enumerate(baskets) for product in basket]
+    items = [
+        {"customer_id": number, "product_id": product} for number, basket in enumerate(baskets) for product in basket
+    ]
     return table(spark, schemas.PURCHASE, items, purchased_at=at("10:00"))
 
 
@@ -33,7 +35,8 @@ def test_pairs_are_exact_whichever_checkouts_are_held_back(spark, min_together,
 def test_huge_checkouts_are_not_expanded_into_pairs(spark):
     everything = [str(number) for number in range(40_000)]
     baskets = [everything, everything, ["1", "2"], *([product] for product in everything)]
-    assert rows_of(products_bought_together(checkouts(spark, baskets)), "product_a", "product_b", "together") == [("1", "2", 3)]
+    pairs = products_bought_together(checkouts(spark, baskets))
+    assert rows_of(pairs, "product_a", "product_b", "together") == [("1", "2", 3)]
 
 
 def test_components_of_chains_stars_and_random_links(spark):

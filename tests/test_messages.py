@@ -23,7 +23,9 @@ def test_only_one_well_formed_object_is_a_message(spark):
         '{"deleted": "true"}': "purchase",
         '{"inner": {"deleted": true}, "Deleted": true}': "purchase",
         '{"deleted": false, "deleted": true}': "delete",
-        **dict.fromkeys([None, "", "null", "[{}]", '"{}"', "{", "{},{}", "{}]", "{},0]", '{"a": NaN}', '{"a": 1,}'], "corrupt"),
+        **dict.fromkeys(
+            [None, "", "null", "[{}]", '"{}"', "{", "{},{}", "{}]", "{},0]", '{"a": NaN}', '{"a": 1,}'], "corrupt"
+        ),
     }
     assert dict(rows_of(decode(spark, kinds), "payload", "kind")) == kinds
 
@@ -33,16 +35,30 @@ def test_ids_are_strings_or_the_digits_of_integers(spark):
     assert_field_reads(
         spark,
         "product_id",
-        {'" a "': " a ", '""': "", "456": "456", "-4": "-4", huge: huge, "4.0": None, "4e2": None, "true": None, "[4]": None},
+        {
+            '" a "': " a ",
+            '""': "",
+            "456": "456",
+            "-4": "-4",
+            huge: huge,
+            "4.0": None,
+            "4e2": None,
+            "true": None,
+            "[4]": None,
+        },
     )
 
 
 def test_integers_must_be_integers_that_fit(spark):
-    assert_field_reads(spark, "quantity", {"2": 2, "-2": -2, "2147483647": 2**31 - 1, "2147483648": None, "2.0": None, '"2"': None})
+    assert_field_reads(
+        spark, "quantity", {"2": 2, "-2": -2, "2147483647": 2**31 - 1, "2147483648": None, "2.0": None, '"2"': None}
+    )
 
 
 def test_prices_are_any_number(spark):
-    assert_field_reads(spark, "price_at_time", {"2": 2.0, "0.1": 0.1, "1e3": 1000.0, '"2"': None, "true": None, "{}": None})
+    assert_field_reads(
+        spark, "price_at_time", {"2": 2.0, "0.1": 0.1, "1e3": 1000.0, '"2"': None, "true": None, "{}": None}
+    )
 
 
 def test_times_are_iso_date_times_in_utc_unless_zoned(spark):
@@ -69,14 +85,21 @@ def test_a_missing_time_is_filled_from_the_broker(spark):
 
 
 def test_encoding_and_decoding_is_a_round_trip(spark):
-    odd = {"product_id": '007\n"😀"', "customer_id": 2**63 - 1, "price_at_time": 0.1 + 0.2, "purchased_at": at("10:00:00.000001")}
+    odd = {
+        "product_id": '007\n"😀"',
+        "customer_id": 2**63 - 1,
+        "price_at_time": 0.1 + 0.2,
+        "purchased_at": at("10:00:00.000001"),
+    }
     purchases = table(spark, schemas.PURCHASE_DETAILS, [odd, {"price_at_time": 1e-30}, {}])
     assert rows_of(decode_purchases(encode(purchases)), *purchases.columns) == rows_of(purchases)
 
 
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     records = [(0, 5, at("10:00"), "é".encode()), (1, 5, at("10:00"), None), (0, 6, at("10:01"), b"{}")]
-    messages = from_kafka_records(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    messages = from_kafka_records(
+        spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary")
+    )
     assert messages.schema == schemas.MESSAGE
     assert list(dict(rows_of(messages, "msg_offset", "payload")).values()) == ["é", None, "{}"]
 

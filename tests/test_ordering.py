@@ -41,9 +41,8 @@ def test_row_numbers_continue_across_slices(frame, rows, partition_by):
 
 @pytest.mark.parametrize("partition_by", [[], ["group"]])
 def test_running_aggregates_continue_across_slices(frame, rows, partition_by):
-    running = with_running(
-        frame, [F.desc("place")], partition_by, total=sum_before("value"), low=min_before("value"), high=max_before("value")
-    )
+    aggregates = {"total": sum_before("value"), "low": min_before("value"), "high": max_before("value")}
+    running = with_running(frame, [F.desc("place")], partition_by, **aggregates)
     expected = []
     for row in rows:
         values = [value for value in earlier_values(rows, row, partition_by) if value is not None]
@@ -65,5 +64,7 @@ def test_top_per_group_keeps_the_first_rows_of_each_group(frame, rows):
 
 def test_latest_per_key_breaks_ties_by_the_other_columns(spark):
     versions = [("k", 1, "z"), ("k", 2, None), ("k", 2, "a"), ("j", 2, None), ("j", 1, "z"), (None, 1, "n")]
-    latest = latest_per_key(spark.createDataFrame(versions, "key string, version int, value string"), ["key"], ["version"])
+    latest = latest_per_key(
+        spark.createDataFrame(versions, "key string, version int, value string"), ["key"], ["version"]
+    )
     assert rows_of(latest) == [(None, 1, "n"), ("j", 2, None), ("k", 2, "a")]

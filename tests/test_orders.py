@@ -41,7 +41,9 @@ def test_allocation_equals_serving_one_by_one(spark, max_orders_per_task):
 @pytest.fixture
 def shop(spark):
     return {
-        "products": table(spark, schemas.CATALOGUE, [{"product_id": "pan", "stock": 10, "price": 50.0}, {"product_id": "lid"}]),
+        "products": table(
+            spark, schemas.CATALOGUE, [{"product_id": "pan", "stock": 10, "price": 50.0}, {"product_id": "lid"}]
+        ),
         "customers": table(spark, schemas.CUSTOMER, [{"customer_id": 1}]),
         "sellers": table(spark, schemas.SELLER, [{"seller_id": 1}]),
         "purchases": table(spark, schemas.LEDGER, [{"purchase_id": "old", "product_id": "gone", "quantity": 2}]),
@@ -95,9 +97,13 @@ def test_cancelling_returns_stock_once(spark, tmp_path, shop, orders):
     placed, cancelled, again = (Outputs.in_folder(spark, str(tmp_path), run) for run in ("place", "cancel", "again"))
     place_orders(orders, placed, **shop)
     [(largest,)] = rows_of(placed.store.read("purchases").where("quantity = 6"), "purchase_id")
-    requests = request_log(spark, "purchases", *(("delete", key, None) for key in (largest, largest, "old", "nope", None)))
+    requests = request_log(
+        spark, "purchases", *(("delete", key, None) for key in (largest, largest, "old", "nope", None))
+    )
     for before, after in ((placed, cancelled), (cancelled, again)):
-        cancel_purchases(requests, after, products=before.store.read("products"), purchases=before.store.read("purchases"))
+        cancel_purchases(
+            requests, after, products=before.store.read("products"), purchases=before.store.read("purchases")
+        )
         assert rows_of(after.store.read("products"), "product_id", "stock") == [("lid", None), ("pan", 7)]
         assert rows_of(after.store.read("purchases"), "quantity") == [(1,), (2,)]
 

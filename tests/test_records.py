@@ -59,10 +59,14 @@ def test_a_new_seller_gets_an_id_and_can_be_fetched(spark, outputs):
     assert (message["key"], message["operation"], message["record"]["name"]) == ("1", "create", "Depot")
 
 
-@pytest.mark.parametrize(("entity", "columns", "phone"), [("customers", schemas.CUSTOMER, "555"), ("sellers", schemas.SELLER, None)])
+@pytest.mark.parametrize(
+    ("entity", "columns", "phone"), [("customers", schemas.CUSTOMER, "555"), ("sellers", schemas.SELLER, None)]
+)
 def test_an_explicit_null_clears_only_a_sellers_field(spark, outputs, entity, columns, phone):
     accounts = table(spark, columns, [{schemas.PRIMARY_KEYS[entity]: 1, "phone": "555", "email": "a@shop.example"}])
-    requests = request_log(spark, entity, ("update", 1, {"phone": None}), ("update", "01", {}), ("update", 1, {"email": "a"}))
+    requests = request_log(
+        spark, entity, ("update", 1, {"phone": None}), ("update", "01", {}), ("update", 1, {"email": "a"})
+    )
     records.patch_accounts(requests, outputs, entity, accounts)
     assert rows_of(outputs.store.read(entity), "phone", "email") == [(phone, "a@shop.example")]
     assert rows_of(outputs.store.read("rejected_requests"), "seq", "reason", "bad_fields") == [
@@ -73,8 +77,11 @@ def test_an_explicit_null_clears_only_a_sellers_field(spark, outputs, entity, co
 
 def test_a_full_update_clears_an_omitted_image_and_never_inserts(spark, outputs):
     products = table(spark, schemas.CATALOGUE, [{"product_id": "p", "image": "old.jpg", "seller_id": 4}])
-    records.update_products(request_log(spark, "products", ("update", "p", PAN), ("update", "q", PAN)), outputs, products)
-    assert rows_of(outputs.store.read("products"), "product_id", "name", "image", "seller_id") == [("p", "Pan", None, 4)]
+    records.update_products(
+        request_log(spark, "products", ("update", "p", PAN), ("update", "q", PAN)), outputs, products
+    )
+    stored = outputs.store.read("products")
+    assert rows_of(stored, "product_id", "name", "image", "seller_id") == [("p", "Pan", None, 4)]
     assert rows_of(outputs.store.read("rejected_requests"), "record_key", "reason") == [("q", "unknown_key")]
 
 
@@ -83,13 +90,18 @@ def test_deleting_a_seller_detaches_products_and_purchases(spark, outputs):
         "customers": table(spark, schemas.CUSTOMER, [{"customer_id": 1}]),
         "sellers": table(spark, schemas.SELLER, [{"seller_id": 1}, {"seller_id": 2}]),
         "products": table(spark, schemas.CATALOGUE, [{"product_id": "p", "seller_id": 1}]),
-        "purchases": table(spark, schemas.LEDGER, [{"purchase_id": str(n), "seller_id": n, "customer_id": 1} for n in (1, 2, 3)]),
+        "purchases": table(
+            spark, schemas.LEDGER, [{"purchase_id": str(n), "seller_id": n, "customer_id": 1} for n in (1, 2, 3)]
+        ),
     }
-    records.delete_records(request_log(spark, "sellers", *(("delete", key, None) for key in (1, 1, 3))), outputs, tables)
+    records.delete_records(
+        request_log(spark, "sellers", *(("delete", key, None) for key in (1, 1, 3))), outputs, tables
+    )
     assert all(outputs.store.read(entity).columns == stored.columns for entity, stored in tables.items())
     assert rows_of(outputs.store.read("products"), "product_id", "seller_id") == [("p", None)]
     assert rows_of(outputs.store.read("purchases"), "seller_id", "customer_id") == [(None, 1), (2, 1), (3, 1)]
-    assert rows_of(outputs.store.read("rejected_requests"), "seq", "reason") == [(2, "repeated_key"), (3, "unknown_key")]
+    rejected = outputs.store.read("rejected_requests")
+    assert rows_of(rejected, "seq", "reason") == [(2, "repeated_key"), (3, "unknown_key")]
     assert published(outputs, "sellers") == [{"key": "1", "operation": "delete", "record": None}]
 
 
@@ -97,7 +109,9 @@ def test_change_messages_carry_the_new_values(spark, outputs):
     def phones(by_id):
         return table(spark, schemas.CUSTOMER, [{"customer_id": key, "phone": phone} for key, phone in by_id.items()])
 
-    records.publish_changes(phones({1: None, 2: None, 3: None}), phones({2: "", 3: None, 4: None}), outputs, "customers", ["phone"])
+    records.publish_changes(
+        phones({1: None, 2: None, 3: None}), phones({2: "", 3: None, 4: None}), outputs, "customers", ["phone"]
+    )
     assert published(outputs, "customers") == [
         {"key": "1", "operation": "delete", "record": None},
         {"key": "2", "operation": "update", "record": {"phone": ""}},
@@ -131,7 +145,9 @@ def test_a_report_can_list_fewer_errors_than_it_counts(spark):
 def test_uploaded_products_pass_the_stage_check_once(spark, tmp_path, outputs):
     lake = Lake(spark, str(tmp_path / "lake"))
     for _ in range(2):
-        bulk.land_product_uploads(request_log(spark, "products", ("bulk", None, {"products": [PAN, PAN]})), outputs, lake)
+        bulk.land_product_uploads(
+            request_log(spark, "products", ("bulk", None, {"products": [PAN, PAN]})), outputs, lake
+        )
         promote_snapshots(lake, "products")
     staged = lake.read_staged("products")
     assert rows_of(staged, "product_name", "stock_quantity") == [("Pan", 10)] * 2
@@ -139,9 +155,8 @@ def test_uploaded_products_pass_the_stage_check_once(spark, tmp_path, outputs):
 
 
 def test_listings_filter_on_zero_and_empty_text(spark):
-    ledger = table(
-        spark, schemas.LEDGER, [{"purchase_id": f"{n:02}", "customer_id": n % 2, "product_id": "p" * (n % 3)} for n in range(30)]
-    )
+    purchases = [{"purchase_id": f"{n:02}", "customer_id": n % 2, "product_id": "p" * (n % 3)} for n in range(30)]
+    ledger = table(spark, schemas.LEDGER, purchases)
 
     def page(**options):
         return [row.purchase_id for row in browse.list_records(ledger, "purchase_id", **options).collect()]

@@ -52,10 +52,13 @@ class Feed:
             pq.write_table(rows.slice(part * size, size), self.log / f"{part}.parquet")
             job.run(DRAIN)
             if part == 1:
-                commits = [path for path in Path(job.checkpoint.removeprefix("file:")).glob("*/commits/*") if "1" in path.name]
-                assert commits
-                for commit in commits:
-                    commit.unlink()
+                self.forget_commit(job, batch_id=1)
+
+    def forget_commit(self, job, batch_id):
+        commits = list(Path(job.checkpoint.removeprefix("file:")).glob(f"*/commits/*{batch_id}*"))
+        assert commits
+        for commit in commits:
+            commit.unlink()
 
     def check(self, frame, sql):
         assert_matches_sql(frame, sql, self.data_dir)
@@ -124,7 +127,9 @@ def test_catalogue_sync(spark, feed, tmp_path):
 
 def test_rollups_with_versions_out_of_order(spark, feed, tmp_path):
     store = FolderStore(spark, str(tmp_path / "rollups"))
-    feed.run(RollupRefresh(feed.stream("window_rows"), store, feed.folder, clock=lambda: at("12:00")), "window_rows", "cnt")
+    feed.run(
+        RollupRefresh(feed.stream("window_rows"), store, feed.folder, clock=lambda: at("12:00")), "window_rows", "cnt"
+    )
     for name in ROLLUPS:
         feed.check(store.read(name).drop("updated_at"), getattr(dashboard_sql, name.upper()))
         assert set(rows_of(store.read(name), "updated_at")) == {(at("12:00"),)}

@@ -87,7 +87,13 @@ def test_customers_are_exported_from_a_database_in_ranges(spark, tmp_path, datab
 
 def test_retention_rewrites_only_dates_with_expired_rows(spark, tmp_path):
     stored = Lake(spark, str(tmp_path)).catalog_table("events", schema(time=TIMESTAMP, day=DATE), "day")
-    times = [None, at("2025-03-01T10:00"), at("2025-03-02T12:00"), at("2025-03-02T12:00:00.000001"), at("2025-03-03T10:00")]
+    times = [
+        None,
+        at("2025-03-01T10:00"),
+        at("2025-03-02T12:00"),
+        at("2025-03-02T12:00:00.000001"),
+        at("2025-03-03T10:00"),
+    ]
     stored.append(table(spark, stored.schema, [{"time": time, "day": time and time.date()} for time in times]))
     before = data_files(tmp_path)
     maintenance.apply_retention(stored, "time", 30, at("2025-04-01T12:00"))
@@ -113,7 +119,9 @@ def test_monthly_trends_outlive_the_other_rollups(spark, store):
 
 def test_good_rows_land_whatever_they_came_with(spark, tmp_path):
     rows = [{}, {}, {"total_amount": None, "cnt": -1}, {"cnt": -1}, {"window_end": at("2106-01-01T00:00")}]
-    windows = table(spark, schemas.WINDOW, rows, window_start=at("10:00"), window_end=at("11:00"), cnt=0, total_amount=0.0)
+    windows = table(
+        spark, schemas.WINDOW, rows, window_start=at("10:00"), window_end=at("11:00"), cnt=0, total_amount=0.0
+    )
     landed = FolderTable(spark, str(tmp_path / "table"), schemas.WINDOW)
     quarantine = FolderTable(spark, str(tmp_path / "quarantine"), schema(schemas.WINDOW, reason=STRING))
     assert maintenance.write_with_quarantine(windows, window_defect(), landed, quarantine) == landed.read().count() == 2

@@ -23,8 +23,8 @@ def category_demand_forecast(daily_counts: DataFrame, cutoff: date, horizon_days
     category's week differs from the shop's. Later counts only fill ``actual``.
     """
     counts = checkpointed(daily_counts)
-    age = F.datediff(F.lit(cutoff), "purchase_date")
-    past = counts.where(age > 0).select("category", "purchases", age.alias("age"), F.weekday("purchase_date").alias("weekday"))
+    calendar = {"age": F.datediff(F.lit(cutoff), "purchase_date"), "weekday": F.weekday("purchase_date")}
+    past = counts.where(F.col("purchase_date") < cutoff).withColumns(calendar)
     baselines = past.groupBy("category").agg(
         (F.sum(F.when(F.col("age") <= _LEVEL_DAYS, F.col("purchases")).otherwise(0)) / _LEVEL_DAYS).alias("baseline")
     )
@@ -51,8 +51,9 @@ def _shop_factors(recent: DataFrame) -> DataFrame:
     """For each weekday, a typical day of the whole shop as a multiple of its recent mean."""
     days = recent.groupBy("age", "weekday").agg(F.sum("purchases").alias("purchases"))
     usual = days.withColumn("usual", F.median("purchases").over(Window.partitionBy("weekday")))
-    level = usual.where(F.col("age") <= _LEVEL_DAYS).agg(F.median(F.col("purchases") / F.col("usual")) / F.avg("purchases"))
-    return usual.select("weekday", (F.col("usual") * level.scalar()).alias("shop_factor")).distinct()
+    typical_over_mean = F.median(F.col("purchases") / F.col("usual")) / F.avg("purchases")
+    level = usual.where(F.col("age") <= _LEVEL_DAYS).agg(typical_over_mean).scalar()
+    return usual.select("weekday", (F.col("usual") * level).alias("shop_factor")).distinct()
 
 
 def _category_factors(recent: DataFrame) -> DataFrame:

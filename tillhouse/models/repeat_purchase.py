@@ -54,7 +54,8 @@ def _learn(examples: DataFrame) -> Column:
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     inputs = [F.log1p(name) for name in _FEATURES]
-    training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), F.col("bought_again").cast("double"))
+    features = array_to_vector(F.array(*inputs))
+    training = examples.select(features.alias("features"), F.col("bought_again").cast("double"))
     model = LogisticRegression(labelCol="bought_again", regParam=0.01, maxIter=50).fit(training)
     # Rounding removes the noise that comes from the order in which tasks finish.
     weights = model.coefficients.toArray().round(6).tolist()

@@ -92,5 +92,5 @@ def first_pages(
     listings = F.array(*(listing(kind, names) for kind, names in filters.items()))
     listed = table.withColumn("_listing", F.explode(listings)).where(F.col("_listing").isNotNull())
     totals = listed.groupBy("_listing").agg(F.count("*").alias("total_matches"))
-    pages = top_per_group(listed, "page_position", page_size, [key], ["_listing"])
-    return pages.join(totals, "_listing").select("_listing.filter_kind", *table.columns, "page_position", "total_matches")
+    pages = top_per_group(listed, "page_position", page_size, [key], ["_listing"]).join(totals, "_listing")
+    return pages.select("_listing.filter_kind", *table.columns, "page_position", "total_matches")

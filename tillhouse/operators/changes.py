@@ -43,9 +43,9 @@ def with_admission_status(existing: DataFrame, incoming: DataFrame, position: Se
 
 def admit_accounts(existing: DataFrame, incoming: DataFrame, key: str, position: Sequence[str]) -> DataFrame:
     """``with_admission_status``, with the new id and ``created_at`` of the records that are inserted."""
-    judged = checkpointed(with_admission_status(existing, incoming, position))
-    inserted = with_serial_ids(existing, judged.where(F.col("status") == "inserted"), key, position)
-    return inserted.unionByName(judged.where(F.col("status") != "inserted"), allowMissingColumns=True)
+    decided = checkpointed(with_admission_status(existing, incoming, position))
+    inserted = with_serial_ids(existing, decided.where(F.col("status") == "inserted"), key, position)
+    return inserted.unionByName(decided.where(F.col("status") != "inserted"), allowMissingColumns=True)
 
 
 def with_serial_ids(table: DataFrame, new: DataFrame, key: str, position: Sequence[str]) -> DataFrame:
@@ -112,11 +112,11 @@ def delete_records(table: DataFrame, deletes: DataFrame, key: str) -> Deletion:
     addressed = F.col(key).cast("string") == F.col("record_key")
     effective = first.join(table.select(key), addressed, "left_semi").withColumnRenamed("seq", "_first")
     reason = first_label({"unknown_key": F.col("_first").isNull(), "repeated_key": F.col("seq") > F.col("_first")})
-    judged = skew_join(deletes, effective, "record_key", "left").withColumn("reason", reason)
+    decided = skew_join(deletes, effective, "record_key", "left").withColumn("reason", reason)
     return Deletion(
         kept=table.join(first, addressed, "left_anti"),
         removed=table.join(first, addressed, "left_semi"),
-        rejected=judged.where(F.col("reason").isNotNull()).select("seq", "entity", "record_key", "reason"),
+        rejected=decided.where(F.col("reason").isNotNull()).select("seq", "entity", "record_key", "reason"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
@@ -59,28 +59,22 @@ def rfm_segments(rfm: DataFrame, levels: int = 5) -> DataFrame:
         "f_score": F.col("frequency"),
         "m_score": F.coalesce(to_cents("monetary"), F.lit(0.0)),
     }
-    customers = checkpointed(rfm.select("customer_id", *(v.cast("double").alias(k) for k, v in merits.items())))
-    histogram = customers.unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
-    ranked = with_running(histogram, ["merit"], ["measure"], worse=sum_before("count"))
-    total = customers.count()
-    steps = ranked.agg(
-        *(
-            F.array(
-                *(
-                    F.min(F.when((F.col("measure") == name) & (F.col("worse") * levels >= step * total), F.col("merit")))
-                    for step in range(1, levels)
-                )
-            ).alias(name)
-            for name in merits
-        )
-    ).first()
-    scores = {
-        name: sum(((F.col(name) >= step).cast("int") for step in steps[name] if step is not None), F.lit(1))
-        for name in merits
-    }
+    measures = (merit.cast("double").alias(name) for name, merit in merits.items())
+    customers = checkpointed(rfm.select("customer_id", *measures))
+    scores = dict.fromkeys(merits, F.lit(1))
+    for name, score, least_merit in _score_thresholds(customers.select(*merits), levels):
+        scores[name] = F.when(F.col(name) >= least_merit, score).otherwise(scores[name])
     return customers.withColumns(scores).withColumn("segment", F.concat_ws("", *merits))
 
 
+def _score_thresholds(merits: DataFrame, levels: int) -> list[Row]:
+    """The least value of each column that earns each score, by rising score. At most ``levels`` per column."""
+    histogram = merits.unpivot([], merits.columns, "measure", "merit").groupBy("measure", "merit").count()
+    ranked = with_running(histogram, ["merit"], ["measure"], worse=sum_before("count"))
+    score = F.floor(F.try_divide(F.col("worse") * levels, F.lit(merits.count()))) + 1
+    return sorted(ranked.groupBy("measure", score).agg(F.min("merit")).collect())
+
+
 def _customer_months(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id", F.trunc("purchase_date", "month").alias("month")).agg(
         F.count("*").alias("purchases"), F.sum(line_total()).alias("revenue")

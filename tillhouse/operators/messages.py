@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import strict_json as json
 from tillhouse.functions.labels import first_label
-from tillhouse.schemas import LEDGER
+from tillhouse.schemas import LEDGER, SET_ASIDE
 
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
@@ -54,7 +54,7 @@ def markers_of(decoded: DataFrame) -> DataFrame:
 
 def non_purchases_of(decoded: DataFrame) -> DataFrame:
     """Delete markers and corrupt messages with their original text, to be set aside."""
-    return decoded.where(F.col("kind") != "purchase").select("msg_offset", "broker_ts", "kind", "purchase_id", "payload")
+    return decoded.where(F.col("kind") != "purchase").select(*SET_ASIDE.names)
 
 
 def fill_event_time(purchases: DataFrame) -> DataFrame:

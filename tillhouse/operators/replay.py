@@ -47,7 +47,7 @@ def new_product_id() -> Column:
     return stable_uuid("product", "received_at", "seq")
 
 
-def judge_product_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
+def decide_product_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Product changes with their ``reason`` for refusal, null if accepted, and their ``product_id``."""
     changes = read_bodies(select_requests(requests, "products", *CHANGE_VERBS), "products")
     product_id = F.when(F.col("verb") == "create", new_product_id()).otherwise(F.col("record_key"))
@@ -55,13 +55,13 @@ def judge_product_requests(products: DataFrame, requests: DataFrame) -> DataFram
 
 
 def apply_product_changes(products: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The products after the accepted changes of ``judge_product_requests``."""
+    """The products after the accepted changes of ``decide_product_requests``."""
     remaining = products.join(_of(accepted, "delete"), "product_id", "left_anti")
     updated = replace_products(remaining, _of(accepted, "update")).select(*products.columns)
     return insert_records(updated, _of(accepted, "create").withColumn("created_at", F.col("received_at")))
 
 
-def judge_customer_requests(
+def decide_customer_requests(
     customers: DataFrame, requests: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_TASK
 ) -> DataFrame:
     """Customer changes with their ``reason`` for refusal, null if accepted.
@@ -103,17 +103,17 @@ def settle_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_T
     # The claims that this pass has granted are served too, as the others do not know of them yet.
     to_serve = F.col("granted").isNull() & F.coalesce("certain", F.lit(True))
     while True:
-        judged = checkpointed(_with_certain_outcomes(claims))
-        left, waiting = judged.agg(F.count_if(undecided), F.count_if(to_serve)).first()
+        examined = checkpointed(_with_certain_outcomes(claims))
+        left, waiting = examined.agg(F.count_if(undecided), F.count_if(to_serve)).first()
         if not left:
-            return judged.withColumn("granted", F.coalesce("granted", "certain")).select(*claims.columns)
-        queue = judged.where(to_serve).select("seq", "owner", "email", "ends_by", "prior")
+            return examined.withColumn("granted", F.coalesce("granted", "certain")).select(*claims.columns)
+        queue = examined.where(to_serve).select("seq", "owner", "email", "ends_by", "prior")
         if waiting > max_claims_per_task:
             queue = with_row_number(queue, "turn", ["seq"]).where(F.col("turn") <= max_claims_per_task)
         in_order = queue.repartition(1).sortWithinPartitions("seq")
         outcomes = in_order.mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))
         outcome = F.coalesce("granted", "certain", "outcome")
-        decided = judged.join(outcomes, "seq", "left").withColumn("granted", outcome)
+        decided = examined.join(outcomes, "seq", "left").withColumn("granted", outcome)
         claims = checkpointed(decided.select(*claims.columns))
         if waiting <= max_claims_per_task:
             return claims

@@ -52,7 +52,8 @@ def window_measures(windows: DataFrame, aligned_only: bool = False) -> DataFrame
 
 def hourly_measures(measures: DataFrame) -> DataFrame:
     """Measures added up per category and hour."""
-    return measures.groupBy(*HOUR_KEY).agg(*(F.sum(name).alias(name) for name in MEASURES.names if name not in HOUR_KEY))
+    sums = (F.sum(name).alias(name) for name in MEASURES.names if name not in HOUR_KEY)
+    return measures.groupBy(*HOUR_KEY).agg(*sums)
 
 
 def top_categories(measures: DataFrame, k: int = 5) -> DataFrame:

@@ -52,7 +52,7 @@ def best_sellers(purchases: DataFrame, min_share: float = 0.005, max_error: floa
     # The frequent-items sketch errs by less than 3.5 / tracked of its input: half the allowance.
     tracked = ceil(7 / max_error)
     threshold = min_share - max_error / 2
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(ceil(1 / (min_share - max_error))), F.lit(tracked))
+    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(ceil(2 / min_share)), F.lit(tracked))
     return (
         purchases.where(F.col("product_id").isNotNull() & F.col("purchased_at").isNotNull())
         .groupBy(F.trunc("purchased_at", "month").alias("month"))

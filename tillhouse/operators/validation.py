@@ -81,10 +81,10 @@ def bad_fields(record: Column, entity: str, partial: Column | bool = False) -> C
 
     In a ``partial`` record every field may be absent or null.
     """
-    failures = {
-        name: ~field.allows(field.read(record[name])) & (json.is_given(record[name]) | ~F.lit(field.optional or partial))
-        for name, field in FIELDS[entity].items()
-    }
+    failures = {}
+    for name, field in FIELDS[entity].items():
+        left_out = F.lit(field.optional or partial) & ~json.is_given(record[name])
+        failures[name] = ~left_out & ~field.allows(field.read(record[name]))
     return F.when(record.isNull(), F.array(F.lit("body"))).otherwise(all_labels(failures))
 
 

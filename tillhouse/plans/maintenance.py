@@ -58,12 +58,12 @@ def write_with_quarantine(rows: DataFrame, defect: Column, table: Table, quarant
     All other rows go to ``quarantine`` with the defect as their ``reason``, so a bad row never
     holds back the good ones it came with.
     """
-    judged = rows.withColumn("reason", defect)
+    decided = rows.withColumn("reason", defect)
     inserted = Observation()
     concurrently(
         rows.sparkSession,
-        lambda: table.append(judged.where(F.col("reason").isNull()).observe(inserted, F.count("*").alias("rows"))),
-        lambda: quarantine.append(judged.where(F.col("reason").isNotNull())),
+        lambda: table.append(decided.where(F.col("reason").isNull()).observe(inserted, F.count("*").alias("rows"))),
+        lambda: quarantine.append(decided.where(F.col("reason").isNotNull())),
     )
     return inserted.get["rows"]
 
@@ -109,7 +109,7 @@ def erase_deleted_customers(exports: DataFrame, customers: DataFrame, purchases:
         customer_snapshots=exports.join(erased, "customer_id", "left_anti"),
         purchases=detach(purchases, erased, "customer_id"),
     )
-    written = store.read("customer_snapshots").select("customer_id").union(store.read("purchases").select("customer_id"))
+    written = store.read("customer_snapshots").unionByName(store.read("purchases"), allowMissingColumns=True)
     receipts = erased
     for name, rows in {"purchases_detached": purchases, "references_left": written}.items():
         counts = rows.join(erased, "customer_id", "left_semi").groupBy("customer_id").agg(F.count("*").alias(name))

@@ -66,14 +66,15 @@ def replay_customer_requests(requests: DataFrame, outputs: Outputs, customers: D
 
     Writes ``customers`` and ``rejected_requests``, and publishes the accepted changes in order.
     """
-    judged = replay.judge_customer_requests(customers, requests)
-    accepted = checkpointed(replay.identify_customers(customers, judged.where(F.col("reason").isNull())))
+    decided = replay.decide_customer_requests(customers, requests)
+    accepted = checkpointed(replay.identify_customers(customers, decided.where(F.col("reason").isNull())))
+    messages = change_messages(accepted.orderBy("seq"), "customer_id", F.col("verb"), list(FIELDS["customers"]))
     outputs.commit(
         tables={
             "customers": replay.apply_customer_changes(customers, accepted),
-            "rejected_requests": changes.rejections(judged),
+            "rejected_requests": changes.rejections(decided),
         },
-        messages={"customers": change_messages(accepted.orderBy("seq"), "customer_id", F.col("verb"), list(FIELDS["customers"]))},
+        messages={"customers": messages},
     )
 
 
@@ -82,26 +83,23 @@ def delete_records(requests: DataFrame, outputs: Outputs, tables: Mapping[str, D
 
     Writes all four tables and ``rejected_requests``, and publishes one message per deletion.
     """
-    deletions = {
-        entity: changes.delete_records(tables[entity], select_requests(requests, entity, "delete"), PRIMARY_KEYS[entity])
-        for entity in ("customers", "products", "sellers")
-    }
-    removed = {
-        entity: checkpointed(deletion.removed.select(PRIMARY_KEYS[entity])) for entity, deletion in deletions.items()
-    }
-    remaining = {**tables, **{entity: deletion.kept for entity, deletion in deletions.items()}}
-    for child, parent in FOREIGN_KEYS.values():
-        remaining[child] = changes.detach(remaining[child], removed[parent], PRIMARY_KEYS[parent])
-    rejected = reduce(DataFrame.union, (deletion.rejected for deletion in deletions.values()))
-    outputs.commit(
-        tables={**remaining, "rejected_requests": rejected},
-        messages={
-            entity: change_messages(keys, PRIMARY_KEYS[entity], F.lit("delete"), keys.columns) for entity, keys in removed.items()
-        },
-    )
-
-
-def publish_changes(before: DataFrame, after: DataFrame, outputs: Outputs, entity: str, fields: Sequence[str]) -> DataFrame:
+    remaining, rejected, messages = dict(tables), [], {}
+    for entity in ("customers", "products", "sellers"):
+        key = PRIMARY_KEYS[entity]
+        deletion = changes.delete_records(remaining[entity], select_requests(requests, entity, "delete"), key)
+        removed = checkpointed(deletion.removed.select(key))
+        remaining[entity] = deletion.kept
+        for child, parent in FOREIGN_KEYS.values():
+            if parent == entity:
+                remaining[child] = changes.detach(remaining[child], removed, key)
+        rejected.append(deletion.rejected)
+        messages[entity] = change_messages(removed, key, F.lit("delete"), [key])
+    outputs.commit({**remaining, "rejected_requests": reduce(DataFrame.union, rejected)}, messages)
+
+
+def publish_changes(
+    before: DataFrame, after: DataFrame, outputs: Outputs, entity: str, fields: Sequence[str]
+) -> DataFrame:
     """Publish and return the creates, updates and deletes between two versions of an entity's table."""
     events = checkpointed(changes.change_events(before, after, PRIMARY_KEYS[entity], fields))
     outputs.commit(tables={}, messages={entity: change_messages(events, "record_key", F.col("operation"), fields)})

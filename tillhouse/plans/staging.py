@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import folder_value
 from tillhouse.functions.labels import first_label
 from tillhouse.schemas import DATASETS
-from tillhouse.session import cached, concurrently
+from tillhouse.session import cached
 from tillhouse.sources.files import audit_files, committed_files, copy_files, list_files, read_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import Store
@@ -57,26 +57,19 @@ def promote_snapshots(lake: Lake, dataset: str) -> None:
         "folder", F.regexp_replace("file_key", "[^/]*$", "")
     )
     changed = landed.join(stage.read().select("file_key").distinct(), "file_key", "left_anti").select("folder")
-    partitions = {name: folder_value("file_key", name).try_cast(stage.schema[name].dataType) for name in stage.partition_by}
+    partitions = {
+        name: folder_value("file_key", name).try_cast(stage.schema[name].dataType) for name in stage.partition_by
+    }
     with cached(audit_files(landed.join(changed, "folder", "left_semi"))) as audited:
         records = read_records(audited.where(_passes()), dataset).withColumns(partitions)
         lake.set_aside.reload(f"skipped_{dataset}_files", skipped_files(audited))
         stage.overwrite_partitions(records)
 
 
-def promote_all(lake: Lake) -> None:
-    """Bring all three datasets of STAGE up to date."""
-    concurrently(
-        lake.spark,
-        lambda: promote_snapshots(lake, "customers"),
-        lambda: promote_snapshots(lake, "products"),
-        lambda: promote_purchases(lake),
-    )
-
-
 def skipped_files(audited: DataFrame) -> DataFrame:
     """The audited files that do not pass, with the reason."""
-    return audited.where(~_passes()).select("file_key", "size_bytes", F.col("verdict").alias("reason"), "missing_columns")
+    failed = audited.where(~_passes()).withColumnRenamed("verdict", "reason")
+    return failed.select("file_key", "size_bytes", "reason", "missing_columns")
 
 
 def _passes() -> Column:

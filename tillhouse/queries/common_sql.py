@@ -88,4 +88,5 @@ decoded AS (
     FROM classified
 )"""
 
-STREAMED = "streamed AS (SELECT *, coalesce(purchased_at, broker_ts) AS event_time FROM decoded WHERE kind = 'purchase')"
+STREAMED = """
+streamed AS (SELECT *, coalesce(purchased_at, broker_ts) AS event_time FROM decoded WHERE kind = 'purchase')"""

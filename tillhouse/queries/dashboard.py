@@ -56,7 +56,8 @@ def load_windows_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     inserted = maintenance.write_with_quarantine(rows, windows.window_defect(), table, quarantine)
     logger.info("Inserted %d window rows", inserted)
     landed = table.read().withColumn("destination", F.lit("table"))
-    return landed.unionByName(quarantine.read().withColumn("destination", F.lit("quarantine")), allowMissingColumns=True)
+    set_aside = quarantine.read().withColumn("destination", F.lit("quarantine"))
+    return landed.unionByName(set_aside, allowMissingColumns=True)
 
 
 def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,16 @@ SELECT *, window_start::DATE AS window_date FROM versions WHERE window_end + INT
 
 LOAD_WINDOWS_WITH_QUARANTINE = f"""
 WITH {_VERSIONS},
-judged AS (
+decided AS (
     SELECT *, CASE WHEN total_amount IS NULL THEN 'null_amount' WHEN cnt < 0 THEN 'negative_count'
                    WHEN least(window_start, window_end) < TIMESTAMP '1970-01-01'
-                     OR greatest(window_start, window_end) >= TIMESTAMP '2106-01-01' THEN 'time_out_of_range' END AS reason
+                     OR greatest(window_start, window_end) >= TIMESTAMP '2106-01-01' THEN 'time_out_of_range'
+              END AS reason
     FROM versions
 )
 SELECT product_category, window_start, window_end, cnt, total_amount,
        CASE WHEN reason IS NULL THEN 'table' ELSE 'quarantine' END AS destination, reason
-FROM judged
+FROM decided
 """
 
 TOP_CATEGORIES = f"""

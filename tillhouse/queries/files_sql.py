@@ -9,7 +9,9 @@ _STATEMENT = (
 _CREATED_AT = r"'\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?'"
 
 READ_SQL_DUMP = f"""
-WITH dumps AS (SELECT file_key, string_split(decode(content), chr(10)) AS texts FROM raw_files WHERE file_key LIKE '%.sql'),
+WITH dumps AS (
+    SELECT file_key, string_split(decode(content), chr(10)) AS texts FROM raw_files WHERE file_key LIKE '%.sql'
+),
 lines AS (
     SELECT file_key, generate_subscripts(texts, 1)::INTEGER AS line_number,
            regexp_extract_all(unnest(texts), {_STATEMENT}) AS found
@@ -22,7 +24,8 @@ statements AS (
 )
 SELECT file_key, line_number, match_number, try_cast(part.id AS BIGINT) AS customer_id, part.given AS first_name,
        part.family AS last_name, part.email AS email,
-       CASE WHEN regexp_full_match(part.created, {_CREATED_AT}) THEN try_cast(part.created AS TIMESTAMP) END AS created_at
+       CASE WHEN regexp_full_match(part.created, {_CREATED_AT}) THEN try_cast(part.created AS TIMESTAMP)
+       END AS created_at
 FROM statements
 """
 
@@ -33,7 +36,7 @@ WITH checked AS (
            row_number() OVER (ORDER BY file_key, line_number, match_number) AS place
     FROM ({READ_SQL_DUMP})
 ),
-judged AS (
+decided AS (
     SELECT *, CASE WHEN refused THEN 'refused'
                    WHEN place > min(place) OVER (PARTITION BY email, refused) THEN 'duplicate_email'
                    WHEN email IN (SELECT email FROM db_customers) THEN 'duplicate_email' ELSE 'inserted' END AS status
@@ -42,5 +45,5 @@ judged AS (
 SELECT file_key, line_number, match_number, email, status,
        CASE WHEN status = 'inserted' THEN row_number() OVER (PARTITION BY status ORDER BY place) END
            + (SELECT coalesce(max(customer_id), 0) FROM db_customers) AS customer_id
-FROM judged
+FROM decided
 """

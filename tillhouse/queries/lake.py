@@ -9,9 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import line_total
 from tillhouse.operators import audits
 from tillhouse.operators.cleaning import clean_products, last_snapshot
-from tillhouse.functions.money import line_total
 from tillhouse.plans import curation, landing, maintenance, reporting, scheduled
 from tillhouse.queries.workspace import new_lake, new_store
 from tillhouse.schemas import CUSTOMER_SNAPSHOT, DATASETS, DATE, INT, PRODUCT, STRING, schema
@@ -38,7 +38,8 @@ def initial_load_job(spark: SparkSession, data_dir: str, run_time: datetime = NI
     shop = Extract(spark, data_dir)
     lake = new_lake(shop)
     current_file = last_snapshot(shop.table("product_snapshots"))
-    scheduled.run_initial_load(lake, scheduled.Sources(shop.table("db_customers"), current_file, shop.purchase_topic()), run_time)
+    sources = scheduled.Sources(shop.table("db_customers"), current_file, shop.purchase_topic())
+    scheduled.run_initial_load(lake, sources, run_time)
     return lake.reports.read("category_sales").select("category", "total_sales", "total_revenue")
 
 
@@ -96,7 +97,8 @@ def snapshot_customers(
     raw = new_lake(shop).raw("customers")
     for export_time in export_times:
         landing.snapshot_customers(shop.table("db_customers"), raw, export_time)
-    return raw.read().select(F.col("year").alias("export_year"), F.col("month").alias("export_month"), *CUSTOMER_SNAPSHOT.names)
+    exports = raw.read().withColumnsRenamed({"year": "export_year", "month": "export_month"})
+    return exports.select("export_year", "export_month", *CUSTOMER_SNAPSHOT.names)
 
 
 def land_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,8 @@ def land_products(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Extract(spark, data_dir)
     raw = new_lake(shop).raw("products")
     landing.land_products(shop.table("product_snapshots"), raw)
-    return raw.read().groupBy("snapshot_name").agg(
+    snapshots = raw.read().groupBy("snapshot_name")
+    return snapshots.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("product_id").alias("product_count"),
         F.sum("stock_quantity").alias("stock_total"),
@@ -175,9 +178,14 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_snapshots": F.to_date("snapshot_ts"),
     }
     root = scratch_folder(spark, "tables")
-    tables = {name: FolderTable(spark, f"{root}/{name}", schema(TABLES[name], period=DATE), ("period",)) for name in periods}
-    concurrently(spark, *(partial(tables[name].replace, shop.table(name).withColumn("period", period)) for name, period in periods.items()))
-    return audits.table_stats({name: table.read() for name, table in tables.items()})
+
+    def store(name: str) -> DataFrame:
+        table = FolderTable(spark, f"{root}/{name}", schema(TABLES[name], period=DATE), ("period",))
+        table.replace(shop.table(name).withColumn("period", periods[name]))
+        return table.read()
+
+    scans = concurrently(spark, *(partial(store, name) for name in periods))
+    return audits.table_stats(dict(zip(periods, scans)))
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:

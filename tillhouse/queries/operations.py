@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,15 @@ from tillhouse.schemas import CATALOGUE, CUSTOMER, FOREIGN_KEYS, INT, LONG, PRIM
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import FolderTable
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.catalogue import CatalogueSync, StockAllocation
 
+# The fields whose changes are announced. Stock moves with every order, so it is not among them.
+_WATCHED_FIELDS = {
+    "customers": ["first_name", "last_name", "email", "phone"],
+    "products": ["name", "category", "price"],
+}
+
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submitted record is valid, and which of its fields are not."""
@@ -50,9 +57,8 @@ def stream_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancel_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel the purchases that requests delete. Returns each product's stock before and after."""
     shop = Extract(spark, data_dir)
-    restocked = orders.cancel_purchases(
-        shop.table("api_requests"), new_outputs(spark), products=shop.table("db_products"), purchases=shop.table("db_purchases")
-    )
+    tables = {"products": shop.table("db_products"), "purchases": shop.table("db_purchases")}
+    restocked = orders.cancel_purchases(shop.table("api_requests"), new_outputs(spark), **tables)
     return restocked.select(
         "product_id", F.col("stock").alias("stock_before"), "cancelled_purchases", "returned_quantity", "stock_after"
     )
@@ -131,13 +137,15 @@ def replay_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the product requests into the catalogue, and return it with each product's ``origin``."""
     shop = Extract(spark, data_dir)
-    topic = new_outputs(spark).topic("products")
-    job = CatalogueSync(shop.stream("api_requests"), shop.table("db_products"), topic, scratch_folder(spark, "catalogue"))
+    folder = scratch_folder(spark, "catalogue")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    job = CatalogueSync(shop.stream("api_requests"), shop.table("db_products"), topic, folder)
     job.run()
-    creates = validation.select_requests(shop.table("api_requests"), "products", "create")
-    traced = job.catalogue.read().join(creates.select(new_product_id().alias("product_id"), "seq"), "product_id", "left")
-    origin = F.coalesce(F.concat(F.lit("created:"), F.col("seq").cast("string")), F.concat(F.lit("stored:"), "product_id"))
-    return traced.select(origin.alias("origin"), *CATALOGUE.names)
+    created = validation.select_requests(shop.table("api_requests"), "products", "create").select(
+        new_product_id().alias("product_id"), F.concat_ws(":", F.lit("created"), "seq").alias("origin")
+    )
+    origin = F.coalesce("origin", F.concat(F.lit("stored:"), "product_id"))
+    return job.catalogue.read().join(created, "product_id", "left").select(origin.alias("origin"), *CATALOGUE.names)
 
 
 def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,22 +161,22 @@ def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
         for entity, key in PRIMARY_KEYS.items()
     )
     listed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
-    return listed.select(
-        "entity", "record_key", *(F.col(f"{name}_id").alias(f"{name}_ref") for name in ("product", "customer", "seller"))
-    )
+    links = (F.col(f"{name}_id").alias(f"{name}_ref") for name in ("product", "customer", "seller"))
+    return listed.select("entity", "record_key", *links)
 
 
 def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return how the operational customers and products differ from their last export."""
     shop, outputs = Extract(spark, data_dir), new_outputs(spark)
-    customers = last_snapshot(shop.table("customer_snapshots")), shop.table("db_customers")
-    products = products_of(shop).withColumnRenamed("product_name", "name"), shop.table("db_products")
-    events = concurrently(
-        spark,
-        lambda: records.publish_changes(*customers, outputs, "customers", ["first_name", "last_name", "email", "phone"]),
-        lambda: records.publish_changes(*products, outputs, "products", ["name", "category", "price"]),
+    exported = {
+        "customers": last_snapshot(shop.table("customer_snapshots")),
+        "products": products_of(shop).withColumnRenamed("product_name", "name"),
+    }
+    publications = (
+        partial(records.publish_changes, before, shop.table(f"db_{entity}"), outputs, entity, _WATCHED_FIELDS[entity])
+        for entity, before in exported.items()
     )
-    return reduce(DataFrame.union, events)
+    return reduce(DataFrame.union, concurrently(spark, *publications))
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,12 +205,14 @@ def list_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's place in the paged listing of all customers."""
-    return browse.with_pages(Extract(spark, data_dir).table("db_customers").select("customer_id", "email"), "customer_id")
+    customers = Extract(spark, data_dir).table("db_customers").select("customer_id", "email")
+    return browse.with_pages(customers, "customer_id")
 
 
 def list_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's place in the paged listing of all sellers."""
-    return browse.with_pages(Extract(spark, data_dir).table("db_sellers").select("seller_id", "name"), "seller_id")
+    sellers = Extract(spark, data_dir).table("db_sellers").select("seller_id", "name")
+    return browse.with_pages(sellers, "seller_id")
 
 
 def _registered(shop: Extract, entity: str) -> DataFrame:

@@ -50,6 +50,8 @@ requests AS (
     FROM api_requests
 )"""
 
+_CHECK_BY_ENTITY = " ".join(f"WHEN '{entity}' THEN {_bad_fields(entity)}" for entity in _RULES)
+
 _RECORDS = f"""{_REQUESTS},
 uploads AS (
     SELECT *, CASE WHEN json_type(doc -> entity) = 'ARRAY' THEN json_extract(doc -> entity, '$[*]') END AS items
@@ -61,12 +63,22 @@ submitted AS (
     SELECT seq, received_at, entity, verb, generate_subscripts(items, 1)::INTEGER - 1, unnest(items) FROM uploads
 ),
 records AS (
-    SELECT *, CASE entity {" ".join(f"WHEN '{entity}' THEN {_bad_fields(entity)}" for entity in _RULES)} END AS bad_fields
+    SELECT *, CASE entity {_CHECK_BY_ENTITY} END AS bad_fields
     FROM submitted WHERE entity IN {list(_RULES)}
 ),
 loaded AS (FROM records WHERE verb = 'bulk' QUALIFY max(len(bad_fields)) OVER (PARTITION BY seq) = 0)"""
 
-VALIDATE_RECORDS = f"WITH {_RECORDS} SELECT seq, record_index, entity, len(bad_fields) = 0 AS valid, bad_fields FROM records"
+VALIDATE_RECORDS = f"""
+WITH {_RECORDS} SELECT seq, record_index, entity, len(bad_fields) = 0 AS valid, bad_fields FROM records
+"""
+
+LAND_JSON_PRODUCTS = f"""
+WITH {_RECORDS}
+SELECT seq, record_index, {json_text("name")} AS name, {json_text("description")} AS description,
+       {json_text("category")} AS category, {json_number("price")} AS price,
+       {json_integer("stock", "INTEGER")} AS stock, {json_text("image")} AS image
+FROM records WHERE entity = 'products' AND verb = 'bulk'
+"""
 
 _ADMITTED = """
 admitted AS (
@@ -114,7 +126,9 @@ failures AS (
     FROM admitted WHERE status = 'duplicate_email'
     UNION ALL SELECT seq, 0, 'Malformed body', true FROM uploads WHERE items IS NULL
 ),
-listed AS (SELECT seq, list(message ORDER BY record_index) AS errors, bool_or(refuses) AS refused FROM failures GROUP BY seq)
+listed AS (
+    SELECT seq, list(message ORDER BY record_index) AS errors, bool_or(refuses) AS refused FROM failures GROUP BY seq
+)
 SELECT seq, entity, CASE WHEN items IS NULL THEN 'malformed' WHEN refused THEN 'refused' ELSE 'loaded' END AS status,
        CASE WHEN refused THEN 0 ELSE len(items) - coalesce(len(errors), 0) END AS success_count,
        coalesce(len(errors), 0) AS error_count, errors
@@ -128,7 +142,7 @@ def _registered(entity: str, key: str, fields: list[str]) -> str:
     creates AS (
         SELECT *, len({_bad_fields(entity)}) = 0 AS valid FROM requests WHERE entity = '{entity}' AND verb = 'create'
     ),
-    judged AS (
+    decided AS (
         SELECT *, CASE WHEN NOT valid THEN 'invalid'
                        WHEN (doc ->> 'email') IN (SELECT email FROM db_{entity}) THEN 'duplicate_email'
                        WHEN seq > min(seq) OVER (PARTITION BY valid, doc ->> 'email') THEN 'duplicate_email'
@@ -138,9 +152,9 @@ def _registered(entity: str, key: str, fields: list[str]) -> str:
     inserted AS (
         SELECT seq, row_number() OVER (ORDER BY seq) + (SELECT coalesce(max({key}), 0) FROM db_{entity}) AS {key},
                {", ".join(f"doc ->> '{name}' AS {name}" for name in fields)}, received_at AS created_at
-        FROM judged WHERE status = 'inserted'
+        FROM decided WHERE status = 'inserted'
     )
-    FROM (SELECT seq, status FROM judged) LEFT JOIN inserted USING (seq)
+    FROM (SELECT seq, status FROM decided) LEFT JOIN inserted USING (seq)
     """
 
 
@@ -151,7 +165,8 @@ REGISTER_SELLERS = _registered("sellers", "seller_id", ["name", "email", "phone"
 
 def _patched(entity: str, key: str, fields: list[str], sets_field: str) -> str:
     values = ", ".join(
-        f"coalesce(arg_max([doc ->> '{name}'], seq) FILTER (json_type(doc, '{name}') {sets_field}), [t.{name}])[1] AS {name}"
+        f"coalesce(arg_max([doc ->> '{name}'], seq) FILTER (json_type(doc, '{name}') {sets_field}), "
+        f"[t.{name}])[1] AS {name}"
         for name in fields
     )
     return f"""
@@ -194,8 +209,8 @@ SELECT 'stored:' || product_id AS origin, * EXCLUDE (updates_applied) FROM ({REP
 ANTI JOIN api_requests ON entity = 'products' AND verb = 'delete' AND record_key = product_id
 UNION ALL (
     WITH {_PRODUCT_BODIES}
-    SELECT 'created:' || seq, {_uuid("product", "received_at", "seq")}, name, description, category, price, stock, image,
-           NULL, NULL, received_at
+    SELECT 'created:' || seq, {_uuid("product", "received_at", "seq")}, name, description, category, price, stock,
+           image, NULL, NULL, received_at
     FROM bodies WHERE verb = 'create'
 )
 """
@@ -231,18 +246,22 @@ links AS (
     UNION ALL SELECT 'products', product_id, NULL, NULL, seller_id FROM db_products
 )
 SELECT entity, record_key, {_unless_removed("products", "product_id")} AS product_ref,
-       {_unless_removed("customers", "customer_id")} AS customer_ref, {_unless_removed("sellers", "seller_id")} AS seller_ref
+       {_unless_removed("customers", "customer_id")} AS customer_ref,
+       {_unless_removed("sellers", "seller_id")} AS seller_ref
 FROM stored ANTI JOIN removed USING (entity, record_key) LEFT JOIN links USING (entity, record_key)
 """
 
 
 def _changes(entity: str, key: str, fields: list[str]) -> str:
-    differing = " || ".join(f"CASE WHEN b.{name} IS DISTINCT FROM a.{name} THEN ['{name}'] ELSE [] END" for name in fields)
+    differing = " || ".join(
+        f"CASE WHEN b.{name} IS DISTINCT FROM a.{name} THEN ['{name}'] ELSE [] END" for name in fields
+    )
     return f"""
     SELECT '{entity}' AS entity, {key}::VARCHAR AS record_key,
            CASE WHEN b.{key} IS NULL THEN 'create' WHEN a.{key} IS NULL THEN 'delete' ELSE 'update' END AS operation,
            CASE WHEN operation = 'update' THEN {differing} ELSE [] END AS changed_fields
-    FROM exported_{entity} b FULL JOIN db_{entity} a USING ({key}) WHERE operation <> 'update' OR len(changed_fields) > 0
+    FROM exported_{entity} b FULL JOIN db_{entity} a USING ({key})
+    WHERE operation <> 'update' OR len(changed_fields) > 0
     """
 
 
@@ -272,7 +291,8 @@ SELECT product_id, name, category, place // 100 + 1 AS page_number, (place % 100
        own_place // 100 + 1 AS category_page_number, (own_place % 100 + 1)::INTEGER AS category_page_position
 FROM (
     SELECT *, row_number() OVER (ORDER BY product_id) - 1 AS place,
-           CASE WHEN category IS NOT NULL THEN row_number() OVER (PARTITION BY category ORDER BY product_id) - 1 END AS own_place
+           CASE WHEN category IS NOT NULL THEN row_number() OVER (PARTITION BY category ORDER BY product_id) - 1
+           END AS own_place
     FROM db_products
 )
 """
@@ -331,7 +351,7 @@ served AS (FROM queue JOIN levels USING (product_id, turn))"""
 
 PROCESS_PURCHASE_REQUESTS = f"""
 WITH RECURSIVE {_SERVED},
-judged AS (
+decided AS (
     SELECT seq, r.quantity, on_hand, coalesce(nullif(price_at_time, 0), price) AS unit_price,
            coalesce(purchased_at, received_at)::TIMESTAMP AS moment,
            CASE WHEN r.product_id IS NULL OR customer_id IS NULL OR seller_id IS NULL OR coalesce(r.quantity, 0) < 1
@@ -341,10 +361,10 @@ judged AS (
                 ELSE 'accepted' END AS status
     FROM purchase_requests r LEFT JOIN served USING (seq)
 )
-FROM (SELECT seq, status FROM judged) LEFT JOIN (
+FROM (SELECT seq, status FROM decided) LEFT JOIN (
     SELECT seq, (on_hand - quantity)::INTEGER AS stock_after, unit_price AS price_at_time,
            unit_price * quantity AS total_price, moment AS purchased_at
-    FROM judged WHERE status = 'accepted'
+    FROM decided WHERE status = 'accepted'
 ) USING (seq)
 """
 

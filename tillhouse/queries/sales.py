@@ -80,7 +80,8 @@ def stock_cover(spark: SparkSession, data_dir: str, today: date = TODAY) -> Data
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of each category, flagged if it sold far more or less than in the four weeks before."""
     shop = Extract(spark, data_dir)
-    return sales_insights.daily_sales_anomalies(sales_insights.daily_category_counts(history_of(shop), products_of(shop)))
+    daily_counts = sales_insights.daily_category_counts(history_of(shop), products_of(shop))
+    return sales_insights.daily_sales_anomalies(daily_counts)
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,8 +176,8 @@ SELECT *, concat(r_score, f_score, m_score) AS segment FROM (
     SELECT customer_id,
            (1 + 5 * (rank() OVER (ORDER BY recency DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
            (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INTEGER AS f_score,
-           (1 + 5 * (rank() OVER (ORDER BY coalesce(round(monetary, 2), 0)) - 1) // count(*) OVER ())::INTEGER AS m_score
-    FROM ({CUSTOMER_RFM})
+           (1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER ())::INTEGER AS m_score
+    FROM (SELECT *, coalesce(round(monetary, 2), 0) AS spend FROM ({CUSTOMER_RFM}))
 )
 """
 

@@ -42,7 +42,9 @@ FROM db_purchases l FULL JOIN sent s USING (purchase_id) LEFT JOIN marked USING
 
 ENRICH_PURCHASES = f"""
 WITH {DECODED}, {STREAMED}, {PRODUCTS},
-customers AS (FROM customer_snapshots QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_ts DESC) = 1)
+customers AS (
+    FROM customer_snapshots QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_ts DESC) = 1
+)
 SELECT msg_offset, customer_id, product_id, quantity, price_at_time, event_time AS purchased_at,
        streamed.purchased_at IS NULL AS time_filled, product_name, coalesce(category, 'Unknown') AS product_category,
        email, created_at::TIMESTAMP AS customer_since
@@ -86,7 +88,8 @@ WHERE {IS_USABLE} GROUP BY customer_id
 STREAM_CUSTOMER_SESSIONS = f"""
 WITH {DECODED}, {STREAMED},
 gaps AS (
-    SELECT *, event_time - INTERVAL 30 MINUTE > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS opens
+    SELECT *, event_time - INTERVAL 30 MINUTE
+              > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS opens
     FROM streamed WHERE customer_id IS NOT NULL
 ),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_time) AS nth FROM gaps)

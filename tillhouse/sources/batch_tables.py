@@ -101,7 +101,8 @@ class UpsertTable:
         """Fold ``rows`` into the stored rows of their keys, each value column with its own aggregate."""
         with cached(rows.select(*self.schema.names)) as added:
             both = self.read(before=batch_id, matching=added.select(*self.keys)).union(added)
-            self.upsert(both.groupBy(*self.keys).agg(*(how(name).alias(name) for name, how in combine.items())), batch_id)
+            aggregates = (how(name).alias(name) for name, how in combine.items())
+            self.upsert(both.groupBy(*self.keys).agg(*aggregates), batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from.

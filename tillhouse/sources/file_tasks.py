@@ -124,8 +124,8 @@ def _read_whole(file: dict) -> pa.Table | None:
 
 def _copy(file: dict, sink: pa.NativeFile, schema: pa.Schema) -> None:
     with _open(file) as source:
-        found = pq.read_schema(source)
-        drifted = {field.name for field in found if field.name in schema.names and field.type != schema.field(field.name).type}
+        found = {field.name: field.type for field in pq.read_schema(source)}
+        drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
         records = _read_whole(file) if drifted else None
         if records is None:
             source.seek(0)

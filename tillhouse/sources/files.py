@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     start = empty_table(spark, _LISTING).unionByName(keys, allowMissingColumns=True)
     top = start.mapInArrow(partial(file_tasks.list_folders, root=root, recursive=False), _LISTING)
     found = _spread(top).mapInArrow(partial(file_tasks.list_folders, root=root, recursive=True), _LISTING)
-    # Spark would judge the listing's size by the few folders it starts from, and broadcast it.
+    # Spark would estimate the listing's size from the few folders it starts from, and broadcast it.
     return found.withColumn("root", F.lit(root)).hint("merge")
 
 

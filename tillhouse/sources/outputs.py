@@ -34,5 +34,6 @@ class Outputs:
     def commit(self, tables: Mapping[str, DataFrame], messages: Mapping[str, DataFrame] | None = None) -> None:
         """Write the tables and only then publish, so that no message announces an unsaved change."""
         self.store.reload_all(**tables)
-        publications = (partial(self.topic(entity).publish, rows, self.run_id) for entity, rows in (messages or {}).items())
-        concurrently(self.store.spark, *publications)
+        if messages:
+            publications = (partial(self.topic(entity).publish, rows, self.run_id) for entity, rows in messages.items())
+            concurrently(self.store.spark, *publications)

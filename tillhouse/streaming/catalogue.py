@@ -10,7 +10,7 @@ from tillhouse.functions.labels import first_label
 from tillhouse.operators.changes import rejections
 from tillhouse.operators.inventory import allocate_stock, check_orders
 from tillhouse.operators.messages import change_messages
-from tillhouse.operators.replay import CHANGE_VERBS, apply_product_changes, judge_product_requests
+from tillhouse.operators.replay import CHANGE_VERBS, apply_product_changes, decide_product_requests
 from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, select_requests
 from tillhouse.schemas import CATALOGUE, LONG, ORDER, REJECTION, STRING, schema
@@ -19,7 +19,10 @@ from tillhouse.sources.batch_tables import BatchLog, UpsertTable
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
 
-_STOCK = schema(product_id=STRING, accepted=LONG, refused=LONG, units_sold=LONG, stock_left=LONG, first_refused_seq=LONG)
+_DECISION = schema(ORDER, decision=STRING, stock_after=LONG)
+_STOCK = schema(
+    product_id=STRING, accepted=LONG, refused=LONG, units_sold=LONG, stock_left=LONG, first_refused_seq=LONG
+)
 
 
 class CatalogueSync(StreamJob):
@@ -42,14 +45,14 @@ class CatalogueSync(StreamJob):
         keys = requests.select(F.col("record_key").alias("product_id"))
         with (
             cached(self.catalogue.read(before=batch_id, matching=keys)) as addressed,
-            cached(judge_product_requests(addressed, requests)) as judged,
+            cached(decide_product_requests(addressed, requests)) as decided,
         ):
-            accepted = judged.where(F.col("reason").isNull())
+            accepted = decided.where(F.col("reason").isNull())
             deleted = accepted.where(F.col("verb") == "delete")
             concurrently(
                 self.topic.spark,
                 lambda: self.catalogue.upsert(apply_product_changes(addressed, accepted), batch_id, deleted),
-                lambda: self.rejected.write(rejections(judged), batch_id),
+                lambda: self.rejected.write(rejections(decided), batch_id),
             )
             messages = change_messages(accepted.orderBy("seq"), "product_id", F.col("verb"), list(FIELDS["products"]))
             self.topic.publish(messages, f"catalogue-batch-{batch_id}")
@@ -67,7 +70,7 @@ class StockAllocation(StreamJob):
     ) -> None:
         self.orders, self.products, self.customers, self.sellers = orders, products, customers, sellers
         self.checkpoint = f"{folder}/checkpoint"
-        self.decisions = BatchLog(orders.sparkSession, f"{folder}/decisions", schema(ORDER, decision=STRING, stock_after=LONG))
+        self.decisions = BatchLog(orders.sparkSession, f"{folder}/decisions", _DECISION)
         self.stock = UpsertTable(orders.sparkSession, f"{folder}/stock", _STOCK, ("product_id",))
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
@@ -76,10 +79,10 @@ class StockAllocation(StreamJob):
 
     def _apply(self, checked: DataFrame, batch_id: int) -> None:
         eligible = checked.where("takes_stock")
-        live = self.stock.read(before=batch_id, matching=eligible.select("product_id")).select("product_id", "stock_left")
-        orders = skew_join(eligible, live, "product_id", "left").withColumn("stock", F.coalesce("stock_left", "stock"))
+        live = self.stock.read(before=batch_id, matching=eligible.select("product_id"))
+        orders = skew_join(eligible, live.select("product_id", "stock_left"), "product_id", "left")
         refused = F.col("stock_after").isNull()
-        with cached(allocate_stock(orders)) as served:
+        with cached(allocate_stock(orders.withColumn("stock", F.coalesce("stock_left", "stock")))) as served:
             every_order = served.unionByName(checked.where(~F.col("takes_stock")), allowMissingColumns=True)
             decision = first_label({"ignored": ~F.col("takes_stock"), "refused": refused}, "accepted")
             self.decisions.write(every_order.withColumn("decision", decision), batch_id)
@@ -90,6 +93,5 @@ class StockAllocation(StreamJob):
                 F.min(F.coalesce("stock_after", "stock")).alias("stock_left"),
                 F.min(F.when(refused, F.col("seq"))).alias("first_refused_seq"),
             )
-            self.stock.accumulate(
-                movements, batch_id, accepted=F.sum, refused=F.sum, units_sold=F.sum, stock_left=F.min, first_refused_seq=F.min
-            )
+            counters = dict.fromkeys(["accepted", "refused", "units_sold"], F.sum)
+            self.stock.accumulate(movements, batch_id, **counters, stock_left=F.min, first_refused_seq=F.min)

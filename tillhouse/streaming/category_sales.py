@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import enrich_purchases
-from tillhouse.operators.messages import decode_purchases, fill_event_time, non_purchases_of, purchases_of
+from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
 from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.windows import WINDOW_KEY, Windows, sliding_category_sales, watermarked_category_sales
-from tillhouse.schemas import CUSTOMER, INT, PRODUCT, WINDOW, WINDOW_VERSION, schema
+from tillhouse.schemas import CUSTOMER, INT, PRODUCT, SET_ASIDE, WINDOW, WINDOW_VERSION, schema
 from tillhouse.session import concurrently
 from tillhouse.sources.batch_tables import BatchLog, UpsertTable
 from tillhouse.sources.tables import FolderTable
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import LIVE, Pace, StreamJob, for_each_batch
-from tillhouse.streaming.landing import SET_ASIDE
+from tillhouse.streaming.job import LIVE, Pace, StreamJob, for_each_batch, read_message_stream
 
 
 def sales_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -55,8 +54,9 @@ class CategorySales(StreamJob):
         self.set_aside = FolderTable(topic.spark, f"{folder}/set_aside", SET_ASIDE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        decoded = decode_purchases(self.topic.stream(pace.max_messages))
-        enriched = enrich_purchases(fill_event_time(purchases_of(decoded)), self.products, self.customers, self.hot_keys)
+        decoded = read_message_stream(self.topic, pace)
+        purchases = fill_event_time(purchases_of(decoded))
+        enriched = enrich_purchases(purchases, self.products, self.customers, self.hot_keys)
         totals = watermarked_category_sales(enriched, self.windows).withColumn("processed_at", F.current_timestamp())
         return {
             "sales": for_each_batch(totals, self._upsert_windows),
@@ -87,7 +87,9 @@ class Dimensions:
         """Store the next version. Both tables must have one row per id."""
         version = self.latest() + 1
         concurrently(
-            self.spark, lambda: self._products.write(products, version), lambda: self._customers.write(customers, version)
+            self.spark,
+            lambda: self._products.write(products, version),
+            lambda: self._customers.write(customers, version),
         )
 
     def read(self, version: int) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +116,7 @@ class RefreshingCategorySales(StreamJob):
         self.set_aside = BatchLog(topic.spark, f"{folder}/set_aside", SET_ASIDE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        return {"sales": for_each_batch(decode_purchases(self.topic.stream(pace.max_messages)), self._apply)}
+        return {"sales": for_each_batch(read_message_stream(self.topic, pace), self._apply)}
 
     def _apply(self, decoded: DataFrame, batch_id: int) -> None:
         version = self.dimensions.latest()

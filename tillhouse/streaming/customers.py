@@ -12,7 +12,7 @@ from tillhouse.functions.dates import floor_time
 from tillhouse.functions.money import line_total
 from tillhouse.operators.cleaning import clean_purchases, usable_purchases, with_purchase_date
 from tillhouse.operators.joins import matched_purchases, not_stored
-from tillhouse.operators.messages import decode_purchases, fill_event_time, purchases_of
+from tillhouse.operators.messages import fill_event_time, purchases_of
 from tillhouse.operators.reports import customer_totals, with_recency
 from tillhouse.schemas import DOUBLE, LONG, PURCHASE, STREAMED_PURCHASE, TIMESTAMP, schema
 from tillhouse.session import cached
@@ -20,7 +20,7 @@ from tillhouse.sources.batch_tables import UpsertTable
 from tillhouse.sources.tables import distinct_dates, on_dates
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.dedup import first_copies
-from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
 
 _TOTALS = schema(customer_id=LONG, last_purchase=TIMESTAMP, frequency=LONG, monetary=DOUBLE)
 _SESSION = schema(customer_id=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, purchases=LONG, revenue=DOUBLE)
@@ -45,7 +45,7 @@ class CustomerRfm(StreamJob):
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         self.totals.seed(customer_totals(matched_purchases(clean_purchases(self.history), self.products)))
-        purchases = usable_purchases(purchases_of(decode_purchases(self.topic.stream(pace.max_messages))))
+        purchases = usable_purchases(purchases_of(read_message_stream(self.topic, pace)))
         distinct = first_copies(purchases.select(*STREAMED_PURCHASE.names), F.struct(*PURCHASE.names))
         return {"totals": for_each_batch(distinct.drop("msg_offset"), self._apply)}
 
@@ -70,9 +70,9 @@ class CustomerSessions(StreamJob):
         self.sessions = UpsertTable(topic.spark, f"{folder}/sessions", _SESSION, ("customer_id", "session_start"))
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        purchases = fill_event_time(purchases_of(decode_purchases(self.topic.stream(pace.max_messages))))
-        visits = purchases.where(F.col("customer_id").isNotNull())
-        return {"sessions": for_each_batch(visits.select("customer_id", "purchased_at", line_total().alias("paid")), self._apply)}
+        purchases = fill_event_time(purchases_of(read_message_stream(self.topic, pace)))
+        visits = purchases.select("customer_id", "purchased_at", line_total().alias("paid"))
+        return {"sessions": for_each_batch(visits.where(F.col("customer_id").isNotNull()), self._apply)}
 
     def _apply(self, purchases: DataFrame, batch_id: int) -> None:
         # Purchases in one slot of the gap's length share a session, so even the busiest customer

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.messages import decode_purchases, purchases_of
+from tillhouse.operators.messages import purchases_of
 from tillhouse.schemas import PURCHASE_DETAILS, STREAMED_PURCHASE
 from tillhouse.sources.batch_tables import BatchLog
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
 
 
 def first_copies(stream: DataFrame, identity: Column) -> DataFrame:
@@ -37,6 +37,6 @@ class PurchaseDeduplication(StreamJob):
         self.purchases = BatchLog(topic.spark, f"{folder}/purchases", STREAMED_PURCHASE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        purchases = purchases_of(decode_purchases(self.topic.stream(pace.max_messages))).select(*STREAMED_PURCHASE.names)
-        details = F.when(F.col("purchase_id").isNull(), F.struct(*PURCHASE_DETAILS.names))
-        return {"purchases": for_each_batch(first_copies(purchases, F.struct("purchase_id", details)), self.purchases.write)}
+        purchases = purchases_of(read_message_stream(self.topic, pace)).select(*STREAMED_PURCHASE.names)
+        identity = F.struct("purchase_id", F.when(F.col("purchase_id").isNull(), F.struct(*PURCHASE_DETAILS.names)))
+        return {"purchases": for_each_batch(first_copies(purchases, identity), self.purchases.write)}

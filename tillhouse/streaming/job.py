@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.dates import interval
+from tillhouse.operators.messages import decode_purchases
 from tillhouse.session import cached
+from tillhouse.sources.topics import Topic
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,11 @@ def run_together(pace: Pace, *jobs: StreamJob) -> None:
             queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def read_message_stream(topic: Topic, pace: Pace) -> DataFrame:
+    """The purchase topic as a stream of decoded messages."""
+    return decode_purchases(topic.stream(pace.max_messages))
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the new and changed rows of every non-empty batch to ``apply``, computing them once."""
 

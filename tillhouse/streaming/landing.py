@@ -7,14 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.cleaning import with_purchase_date
 from tillhouse.operators.joins import enrich_purchases
-from tillhouse.operators.messages import decode_purchases, fill_event_time, non_purchases_of, purchases_of
-from tillhouse.schemas import BOOLEAN, MESSAGE, STREAMED_PURCHASE, STRING, TIMESTAMP, schema
+from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
+from tillhouse.schemas import BOOLEAN, SET_ASIDE, STREAMED_PURCHASE, STRING, TIMESTAMP, schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob
+from tillhouse.streaming.job import Pace, StreamJob, read_message_stream
 
-SET_ASIDE = schema(MESSAGE, kind=STRING, purchase_id=STRING)
 _ENRICHED = schema(
     STREAMED_PURCHASE,
     time_filled=BOOLEAN,
@@ -38,7 +37,7 @@ class PurchaseLanding(StreamJob):
         self.set_aside = FolderTable(lake.spark, f"{lake.set_aside.root}/messages", SET_ASIDE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        decoded = decode_purchases(self.topic.stream(pace.max_messages))
+        decoded = read_message_stream(self.topic, pace)
         return {
             "purchases": self.purchases.stream_writer(with_purchase_date(purchases_of(decoded))),
             "set_aside": self.set_aside.stream_writer(non_purchases_of(decoded)),
@@ -54,5 +53,5 @@ class PurchaseEnrichment(StreamJob):
         self.purchases = FolderTable(topic.spark, f"{folder}/purchases", _ENRICHED)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        purchases = fill_event_time(purchases_of(decode_purchases(self.topic.stream(pace.max_messages))))
+        purchases = fill_event_time(purchases_of(read_message_stream(self.topic, pace)))
         return {"purchases": self.purchases.stream_writer(enrich_purchases(purchases, self.products, self.customers))}

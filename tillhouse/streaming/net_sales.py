@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import line_total
-from tillhouse.operators.messages import decode_purchases, fill_event_time
+from tillhouse.operators.messages import fill_event_time
 from tillhouse.schemas import DATE, DOUBLE, LONG, schema
 from tillhouse.sources.batch_tables import UpsertTable
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
 
 _TOTALS = {"purchases": LONG, "cancelled": LONG, "gross_revenue": DOUBLE, "net_revenue": DOUBLE}
+_DAY = schema(purchase_date=DATE, **_TOTALS)
 
 
 class NetSales(StreamJob):
@@ -26,10 +27,10 @@ class NetSales(StreamJob):
     def __init__(self, topic: Topic, folder: str) -> None:
         self.topic = topic
         self.checkpoint = f"{folder}/checkpoint"
-        self.days = UpsertTable(topic.spark, f"{folder}/days", schema(purchase_date=DATE, **_TOTALS), ("purchase_date",))
+        self.days = UpsertTable(topic.spark, f"{folder}/days", _DAY, ("purchase_date",))
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        decoded = decode_purchases(self.topic.stream(pace.max_messages))
+        decoded = read_message_stream(self.topic, pace)
         return {"days": for_each_batch(_corrections(_purchase_states(decoded)), self._apply)}
 
     def _apply(self, corrections: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,9 @@ class RollupRefresh(StreamJob):
     derived from the small table of hours.
     """
 
-    def __init__(self, window_rows: DataFrame, store: Store, folder: str, clock: Callable[[], datetime] = utc_now) -> None:
+    def __init__(
+        self, window_rows: DataFrame, store: Store, folder: str, clock: Callable[[], datetime] = utc_now
+    ) -> None:
         self.window_rows, self.store, self.clock = window_rows, store, clock
         self.checkpoint = f"{folder}/checkpoint"
         self.windows = UpsertTable(
