@@ -69,7 +69,7 @@ def test_promotion(spark, data_dir, opened):
 
 def test_reading(spark, data_dir, opened):
     expected = [
-        (record["file_key"], *(record[name] for name in PURCHASE), day_of(record))
+        (record["file_key"], *(record[name] for name in schemas.PURCHASE_DETAILS.names), day_of(record))
         for record in usable(opened, "purchases")
     ]
     assert_same_rows(rows_of(file_queries.read_raw_purchases(spark, data_dir)), expected)
