@@ -25,13 +25,14 @@ def plan_of(frame):
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def test_the_partition_of_a_best_seller_is_split_when_products_cannot_be_broadcast(spark):
@@ -41,7 +42,6 @@ def test_the_partition_of_a_best_seller_is_split_when_products_cannot_be_broadca
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     }
     with settings(spark, as_on_a_large_table):
         joined = with_category(purchases, clean_products(snapshots))

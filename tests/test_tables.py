@@ -1,5 +1,6 @@
 import uuid
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,14 +118,15 @@ def test_monthly_trends_outlive_the_other_rollups(spark, store):
         assert rows_of(store.read(name), "age") == [(89,)]
 
 
-def test_good_rows_land_whatever_they_came_with(spark, tmp_path):
+def test_good_rows_land_whatever_they_came_with(spark, tmp_path, database):
     rows = [{}, {}, {"total_amount": None, "cnt": -1}, {"cnt": -1}, {"window_end": at("2106-01-01T00:00")}]
     windows = table(
         spark, schemas.WINDOW, rows, window_start=at("10:00"), window_end=at("11:00"), cnt=0, total_amount=0.0
     )
-    landed = FolderTable(spark, str(tmp_path / "table"), schemas.WINDOW)
+    insert = partial(database.append, "windows")
     quarantine = FolderTable(spark, str(tmp_path / "quarantine"), schema(schemas.WINDOW, reason=STRING))
-    assert maintenance.write_with_quarantine(windows, window_defect(), landed, quarantine) == landed.read().count() == 2
+    assert maintenance.write_with_quarantine(windows, window_defect(), insert, quarantine.append) == 2
+    assert database.read("windows").count() == 2
     assert rows_of(quarantine.read(), "reason") == [("negative_count",), ("null_amount",), ("time_out_of_range",)]
 
 

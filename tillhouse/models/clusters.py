@@ -16,7 +16,7 @@ from tillhouse.session import checkpointed, concurrently
 _MEASURES = ("recency", "frequency", "monetary")
 
 
-def customer_clusters(rfm: DataFrame, k: int = 5, starts: int = 6, cell_width: float = 0.05) -> DataFrame:
+def customer_clusters(rfm: DataFrame, k: int = 5, starts: int = 4, cell_width: float = 0.05) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``, numbered by rising spend, to each customer.
 
     Customers are points in the standardised logarithms of the three measures. One pass condenses

@@ -20,7 +20,7 @@ from tillhouse.session import checkpointed
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(arrival_order)
 
-MAX_ORDERS_PER_TASK = 250_000
+MAX_ORDERS_PER_TASK = 50_000
 
 
 def check_orders(orders: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -81,11 +81,11 @@ def allocate_stock(orders: DataFrame, max_orders_per_task: int = MAX_ORDERS_PER_
     served = []
     pending = orders.withColumn("stock", F.col("stock").cast("long"))
     while True:
-        crowded = checkpointed(pending.groupBy("product_id").count().where(F.col("count") > max_orders_per_task))
+        crowded = pending.groupBy("product_id").count().where(F.col("count") > max_orders_per_task)
         products = crowded.count()
         if not products:
             return reduce(DataFrame.unionByName, served, _serve_in_tasks(pending))
-        crowded = broadcast_if_few(crowded, products)
+        crowded = broadcast_if_few(checkpointed(crowded), products)
         served.append(_serve_in_tasks(pending.join(crowded, "product_id", "left_anti")))
         decided, pending = _serve_half_the_stock(pending.join(crowded, "product_id", "left_semi"), products)
         served.append(decided)

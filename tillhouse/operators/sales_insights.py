@@ -83,7 +83,8 @@ def stock_cover(purchases: DataFrame, catalogue: DataFrame, last_day: date) -> D
 
 def daily_category_counts(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The number of ``purchases`` per category and date that has any."""
-    return with_category(purchases, products).groupBy("category", "purchase_date").agg(F.count("*").alias("purchases"))
+    per_product = with_category(purchases.groupBy("product_id", "purchase_date").count(), products)
+    return per_product.groupBy("category", "purchase_date").agg(F.sum("count").alias("purchases"))
 
 
 def daily_sales_anomalies(daily_counts: DataFrame, days: int = 28, threshold: float = 3.0) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import floor_time, instant
+from tillhouse.operators.skew import broadcast_if_few
 from tillhouse.operators.validation import read_fields, with_bulk_list
 from tillhouse.schemas import CUSTOMER, PRODUCT
+from tillhouse.session import checkpointed
 from tillhouse.sources.tables import FolderTable
 
 
@@ -44,8 +46,9 @@ def land_products(delivered: DataFrame, raw: FolderTable) -> None:
     """
     named = delivered.withColumn("snapshot_name", F.date_format("snapshot_ts", "'products_'yyyyMMdd_HHmm"))
     file = ["snapshot_name", "snapshot_ts"]
-    latest = named.select(file).union(raw.read().select(file)).groupBy("snapshot_name").agg(F.max("snapshot_ts"))
-    raw.overwrite_partitions(named.join(latest.toDF(*file), file, "left_semi"))
+    known = named.select(file).union(raw.read().select(file))
+    latest = checkpointed(known.groupBy("snapshot_name").agg(F.max("snapshot_ts").alias("snapshot_ts")))
+    raw.overwrite_partitions(named.join(broadcast_if_few(latest, latest.count()), file, "left_semi"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

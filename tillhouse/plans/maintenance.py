@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
@@ -14,7 +15,9 @@ from tillhouse.schemas import DATE, PURCHASE_DETAILS, STRING, schema
 from tillhouse.session import checkpointed, concurrently
 from tillhouse.sources.files import audit_files, read_raw_purchases, with_folder_date
 from tillhouse.sources.stores import Store
-from tillhouse.sources.tables import CatalogTable, FolderTable, Table, distinct_dates, on_dates
+from tillhouse.sources.tables import CatalogTable, FolderTable, distinct_dates, on_dates
+
+Sink = Callable[[DataFrame], None]
 
 WINDOW_RETENTION_DAYS = 30
 ROLLUP_RETENTION_DAYS = {
@@ -52,20 +55,15 @@ def expire_rollups(store: Store, now: datetime) -> None:
     )
 
 
-def write_with_quarantine(rows: DataFrame, defect: Column, table: Table, quarantine: Table) -> int:
-    """Append the rows whose ``defect`` is null to ``table``, and return their number.
+def write_with_quarantine(rows: DataFrame, defect: Column, insert: Sink, quarantine: Sink) -> int:
+    """Hand the rows whose ``defect`` is null to ``insert``, and return their number.
 
     All other rows go to ``quarantine`` with the defect as their ``reason``, so a bad row never
     holds back the good ones it came with.
     """
-    decided = rows.withColumn("reason", defect)
-    inserted = Observation()
-    concurrently(
-        rows.sparkSession,
-        lambda: table.append(decided.where(F.col("reason").isNull()).observe(inserted, F.count("*").alias("rows"))),
-        lambda: quarantine.append(decided.where(F.col("reason").isNotNull())),
-    )
-    return inserted.get["rows"]
+    good, bad = rows.where(defect.isNull()), rows.where(defect.isNotNull()).withColumn("reason", defect)
+    inserted, *_ = concurrently(rows.sparkSession, good.count, lambda: insert(good), lambda: quarantine(bad))
+    return inserted
 
 
 def compact_purchase_files(
@@ -112,6 +110,6 @@ def erase_deleted_customers(exports: DataFrame, customers: DataFrame, purchases:
     written = store.read("customer_snapshots").unionByName(store.read("purchases"), allowMissingColumns=True)
     receipts = erased
     for name, rows in {"purchases_detached": purchases, "references_left": written}.items():
-        counts = rows.join(erased, "customer_id", "left_semi").groupBy("customer_id").agg(F.count("*").alias(name))
+        counts = rows.groupBy("customer_id").agg(F.count("*").alias(name))
         receipts = receipts.join(counts, "customer_id", "left").fillna({name: 0})
     return receipts

@@ -53,7 +53,7 @@ def load_windows_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     root = scratch_folder(spark, "windows")
     table = FolderTable(spark, f"{root}/table", WINDOW)
     quarantine = FolderTable(spark, f"{root}/quarantine", schema(WINDOW, reason=STRING))
-    inserted = maintenance.write_with_quarantine(rows, windows.window_defect(), table, quarantine)
+    inserted = maintenance.write_with_quarantine(rows, windows.window_defect(), table.append, quarantine.append)
     logger.info("Inserted %d window rows", inserted)
     landed = table.read().withColumn("destination", F.lit("table"))
     set_aside = quarantine.read().withColumn("destination", F.lit("quarantine"))

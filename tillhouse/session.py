@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
 TUNING_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,11 +37,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(TUNING_DEFAULTS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Creating a local file is slow, so even a small table with many partitions should use all cores.
-        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64KB"
+    defaults = TUNING_DEFAULTS | (_local_defaults(spark) if _is_local(spark) else {})
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -97,6 +95,16 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Creating a local file is slow, so even a small table with many partitions should use all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    }
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,6 +17,7 @@ from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 
+_DAMAGE = (ValueError, OSError, NotImplementedError)
 _OUTPUT_ROWS = 65_536
 _LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
@@ -42,9 +43,9 @@ def read_footers(batches: Batches) -> Batches:
         names, counts = [], []
         for file in batch.to_pylist():
             with _open(file) as source:
-                parquet = _parse(source)
-                names.append(parquet.schema_arrow.names if parquet else None)
-                counts.append(parquet.metadata.num_rows if parquet else None)
+                column_names, row_count = _read_footer(source)
+            names.append(column_names)
+            counts.append(row_count)
         with_names = batch.append_column("column_names", pa.array(names, pa.list_(pa.string())))
         yield with_names.append_column("row_count", pa.array(counts, pa.int64()))
 
@@ -104,21 +105,21 @@ def _open(file: dict) -> pa.NativeFile:
     return store.open_input_file(f"{base}/{file['file_key']}")
 
 
-def _parse(source: pa.NativeFile) -> pq.ParquetFile | None:
+def _read_footer(source: pa.NativeFile) -> tuple[list[str], int] | tuple[None, None]:
     try:
-        parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-        return parquet if parquet.schema_arrow is not None else None
-    except (pa.ArrowException, OSError):
-        return None
+        parquet = pq.ParquetFile(source)
+        return parquet.schema_arrow.names, parquet.metadata.num_rows
+    except _DAMAGE:
+        return None, None
 
 
 def _read_whole(file: dict) -> pa.Table | None:
     # The bytes are fetched first, so that a storage failure fails the task and is retried.
     with _open(file) as source:
-        parquet = _parse(pa.BufferReader(source.read_buffer()))
+        content = pa.BufferReader(source.read_buffer())
     try:
-        return parquet.read(use_threads=False) if parquet else None
-    except (pa.ArrowInvalid, OSError):
+        return pq.ParquetFile(content, coerce_int96_timestamp_unit="us").read(use_threads=False)
+    except _DAMAGE:
         return None
 
 
