@@ -1,5 +1,10 @@
 """Decoding and encoding. The broken payloads are made up for the tests."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 from tests.support import at, records_of, rows_of, table
 from tillhouse import schemas
 from tillhouse.operators.messages import decode_purchases, encode, fill_event_time
@@ -95,6 +100,21 @@ def test_encoding_and_decoding_is_a_round_trip(spark):
     assert rows_of(decode_purchases(encode(purchases)), *purchases.columns) == rows_of(purchases)
 
 
+def test_text_survives_a_jvm_whose_default_charset_is_ascii():
+    script = """
+from tillhouse.operators.messages import decode_purchases, encode
+from tillhouse.session import build_session
+
+spark = build_session(master="local[1]", settings={"spark.ui.enabled": "false"})
+sent = spark.sql("SELECT decode(X'C3A9D096F09F9880', 'UTF-8') AS product_id")
+assert decode_purchases(encode(sent)).first().product_id == sent.first().product_id
+"""
+    environment = {**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"}
+    subprocess.run(
+        [sys.executable, "-c", script], cwd=Path(__file__).parents[1], env=environment, check=True, timeout=300
+    )
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     records = [(0, 5, at("10:00"), "é".encode()), (1, 5, at("10:00"), None), (0, 6, at("10:01"), b"{}")]
     messages = from_kafka_records(

@@ -120,7 +120,7 @@ def test_change_messages_carry_the_new_values(spark, outputs):
 
 
 def test_customer_uploads_are_reported_and_never_inserted_twice(spark, tmp_path, outputs):
-    lists = [[person("a"), person("b"), person("b")], [person("c"), {}, 5], [], "none"]
+    lists = [[person("a"), person("b"), person("b")], [person("c"), {}, json.dumps(person("d"))], [], "none"]
     requests = request_log(spark, "customers", *(("bulk", None, {"customers": listed}) for listed in lists))
     bulk.load_customer_uploads(requests, outputs, table(spark, schemas.CUSTOMER, [{**person("a"), "customer_id": 7}]))
     customers = outputs.store.read("customers")

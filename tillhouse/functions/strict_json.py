@@ -1,82 +1,104 @@
-"""Reading JSON without coercion.
+"""Reading JSON objects without coercion.
 
-``from_json`` turns the number 12 into the text "12" and cannot tell an absent field from a null.
-These expressions go through Spark's variant type, which keeps every value's JSON type. Each
-``as_*`` function takes such a value and gives null unless it is of the expected type.
+``from_json`` turns the number 12 into the text "12", cannot tell an absent field from a null, and
+salvages parts of broken texts. Spark's variant type keeps every value's JSON type instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: up to the minute, optional seconds and fraction, optional zone.
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_FIELDS = "map<string,variant>"
 
 
-def with_parsed(rows: DataFrame, name: str, text: str, read: Callable[[Column], Column]) -> DataFrame:
-    """Add as ``name`` what ``read`` makes of the JSON in the column ``text``.
+class JsonObject:
+    """The JSON object in a text column. Its expressions apply to the rows that ``parse`` returns.
 
-    It is given null unless the text is exactly one well-formed value.
+    Each ``as_*`` method gives null unless the named field has the expected JSON type.
     """
-    # The parser ignores whatever follows the first value. Placing the text in a list before its
-    # own hash exposes such a tail: the list then fails to parse or has another second element.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return rows.withColumn("_sealed", once(sealed)).withColumn(name, once(read(value))).drop("_sealed")
-
 
-def once(value: Column) -> Column:
+    def __init__(self, column: str) -> None:
+        self._text = column
+        self._fields = f"_{column}_fields"
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the parsed form of the text. No text makes this fail."""
+        # The parser ignores whatever follows the first value. Placing the text in a list before its
+        # own hash exposes such a tail: the list then fails to parse or has another second element.
+        seal = F.xxhash64(self._text)
+        sealed = F.try_parse_json(F.concat(F.lit("["), self._text, F.lit(","), seal.cast("string"), F.lit("]")))
+        is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
+        fields = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", _FIELDS))
+        return rows.withColumn("_sealed", _once(sealed)).withColumn(self._fields, _once(fields)).drop("_sealed")
+
+    def is_malformed(self) -> Column:
+        """Whether the text is anything but exactly one well-formed object."""
+        return F.col(self._fields).isNull()
+
+    def names(self) -> Column:
+        """The names of the fields that are present, null ones included."""
+        return F.map_keys(self._fields)
+
+    def is_given(self, name: str) -> Column:
+        """Whether a field is present with a value other than null."""
+        return self._value(name).isNotNull() & ~F.is_variant_null(self._value(name))
+
+    def as_text(self, name: str) -> Column:
+        return F.when(self._type(name) == "STRING", self._string(name))
+
+    def as_boolean(self, name: str) -> Column:
+        return F.when(self._type(name) == "BOOLEAN", self._value(name).try_cast("boolean"))
+
+    def as_long(self, name: str) -> Column:
+        """An integer that fits 64 bits. ``2.0`` is not an integer."""
+        return F.when(self._type(name) == "BIGINT", self._value(name).try_cast("long"))
+
+    def as_int(self, name: str) -> Column:
+        """An integer that fits 32 bits."""
+        return self.as_long(name).try_cast("int")
+
+    def as_number(self, name: str) -> Column:
+        return F.when(~self._type(name).isin("STRING", "BOOLEAN"), self._value(name).try_cast("double"))
+
+    def as_identifier(self, name: str) -> Column:
+        """A string, or the digits of an integer of any size."""
+        # A variant stores both 2.0 and integers beyond 64 bits as decimals. Only the text tells them apart.
+        long_integer = F.regexp_substr(self._reread(name, "string"), F.lit(r"\A-?\d+\z"))
+        is_plain = self._type(name).isin("STRING", "BIGINT")
+        return F.when(is_plain, self._string(name)).when(self.is_given(name), long_integer)
+
+    def as_timestamp(self, name: str) -> Column:
+        """An ISO 8601 date-time string, in UTC if it names no zone."""
+        text = self._value(name).cast("string")
+        with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+        return F.when(text.rlike(_DATE_TIME), with_seconds.try_cast("timestamp"))
+
+    def as_object_texts(self, name: str) -> Column:
+        """A list, as the JSON text of each element that is an object and null for each that is not."""
+        return F.zip_with(
+            F.try_variant_get(self._value(name), "$", f"array<{_FIELDS}>"),
+            self._reread(name, "array<string>"),
+            lambda fields, text: F.when(fields.isNotNull(), text),
+        )
+
+    def _value(self, name: str) -> Column:
+        return F.col(self._fields)[name]
+
+    def _type(self, name: str) -> Column:
+        return F.schema_of_variant(self._value(name))
+
+    def _string(self, name: str) -> Column:
+        # A variant decodes strings in the JVM's default charset, which need not be UTF-8.
+        text = self._value(name).cast("string")
+        return F.when(F.octet_length(text) == F.length(text), text).otherwise(self._reread(name, "string"))
+
+    def _reread(self, name: str, kind: str) -> Column:
+        return F.from_json(self._text, f"`{name}` {kind}")[name]
+
+
+def _once(value: Column) -> Column:
     """Evaluate ``value`` once per row. Otherwise each later filter gets its own copy of the parser."""
     return F.explode(F.array(value))
-
-
-def as_object(value: Column) -> Column:
-    """A JSON object as a map. Looking up an absent field gives null; a JSON null stays a value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def as_list(value: Column) -> Column:
-    """A JSON list as an array of values."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def as_text(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_boolean(value: Column) -> Column:
-    """JSON ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
-def as_long(value: Column) -> Column:
-    """A JSON integer that fits 64 bits. ``2.0`` is not an integer."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-
-
-def as_int(value: Column) -> Column:
-    """A JSON integer that fits 32 bits."""
-    return as_long(value).try_cast("int")
-
-
-def as_number(value: Column) -> Column:
-    """Any JSON number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def as_timestamp(value: Column) -> Column:
-    """An ISO 8601 date-time string, in UTC if it names no zone."""
-    text = value.cast("string")
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return F.when(text.rlike(_DATE_TIME), with_seconds.try_cast("timestamp"))
-
-
-def is_given(value: Column) -> Column:
-    """Whether a field is present with a value other than JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import strict_json as json
 from tillhouse.functions.labels import first_label
+from tillhouse.functions.strict_json import JsonObject
 from tillhouse.schemas import LEDGER, SET_ASIDE
 
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
@@ -20,26 +20,19 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     A field that is absent or of the wrong JSON type is null and leaves the others intact. A delete
     marker has only its ``purchase_id``. No payload fails the job.
     """
-    fields = F.col("_fields")
-    kind = first_label({"corrupt": fields.isNull(), "delete": json.as_boolean(fields["deleted"])}, "purchase")
-    details = {
-        "customer_id": json.as_long(fields["customer_id"]),
-        "product_id": _identifier(fields, "product_id"),
-        "seller_id": json.as_long(fields["seller_id"]),
-        "quantity": json.as_int(fields["quantity"]),
-        "price_at_time": json.as_number(fields["price_at_time"]),
-        "purchased_at": json.as_timestamp(fields["purchased_at"]),
+    payload = JsonObject("payload")
+    kind = first_label({"corrupt": payload.is_malformed(), "delete": payload.as_boolean("deleted")}, "purchase")
+    readers = {
+        "customer_id": payload.as_long,
+        "product_id": payload.as_identifier,
+        "seller_id": payload.as_long,
+        "quantity": payload.as_int,
+        "price_at_time": payload.as_number,
+        "purchased_at": payload.as_timestamp,
     }
-    return (
-        json.with_parsed(messages, "_fields", "payload", json.as_object)
-        .withColumn("kind", kind)
-        .select(
-            *messages.columns,
-            "kind",
-            _identifier(fields, "id").alias("purchase_id"),
-            *(F.when(F.col("kind") == "purchase", value).alias(name) for name, value in details.items()),
-        )
-    )
+    details = (F.when(F.col("kind") == "purchase", read(name)).alias(name) for name, read in readers.items())
+    classified = payload.parse(messages).withColumn("kind", kind)
+    return classified.select(*messages.columns, "kind", payload.as_identifier("id").alias("purchase_id"), *details)
 
 
 def purchases_of(decoded: DataFrame) -> DataFrame:
@@ -82,12 +75,3 @@ def change_messages(changes: DataFrame, key: str, operation: Column, fields: Seq
     """One message per change with its ``key``, its ``operation`` and, unless a delete, the ``record``."""
     record = F.when(operation != "delete", F.struct(*fields))
     return encode(changes.select(F.col(key).cast("string"), operation, record).toDF("key", "operation", "record"))
-
-
-def _identifier(fields: Column, name: str) -> Column:
-    # A variant stores both 2.0 and integers beyond 64 bits as decimals. Only the text tells them apart.
-    long_integer = F.regexp_substr(F.get_json_object("payload", f"$.{name}"), F.lit(r"\A-?\d+\z"))
-    value = fields[name]
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string")).when(
-        json.is_given(value), long_integer
-    )

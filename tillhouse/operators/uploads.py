@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import stable_uuid
 from tillhouse.functions.labels import first_label
 from tillhouse.operators.skew import skew_join
-from tillhouse.operators.validation import is_invalid, read_fields, select_requests, with_bulk_list
+from tillhouse.operators.validation import is_invalid, read_bodies, select_requests, with_bulk_list
 from tillhouse.schemas import PURCHASE_DETAILS
 
 UPLOAD_POSITION = ["seq", "record_index"]
@@ -21,18 +21,17 @@ def upload_records(requests: DataFrame, entity: str) -> DataFrame:
 
     An upload without records keeps one row with a null ``record_index``, so that it is reported.
     """
-    records = with_bulk_list(select_requests(requests, entity, "bulk")).select(
+    records = with_bulk_list(select_requests(requests, entity, "bulk"), entity).select(
         "seq",
         "received_at",
         "entity",
         F.col("records").isNull().alias("malformed"),
-        F.posexplode_outer("records").alias("record_index", "value"),
+        F.posexplode_outer("records").alias("record_index", "body"),
     )
     error = F.when(F.col("malformed"), "Malformed body").when(
         is_invalid(), F.concat(F.lit("Error at index "), F.col("record_index").cast("string"))
     )
-    typed = read_fields(records, "value", entity)
-    return typed.withColumn("error", error).drop("bad_fields", "sent_fields")
+    return read_bodies(records, entity).withColumn("error", error).drop("bad_fields", "sent_fields")
 
 
 def with_upload_status(records: DataFrame, upload_key: str = "seq") -> DataFrame:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import strict_json as json
 from tillhouse.functions.labels import all_labels
+from tillhouse.functions.strict_json import JsonObject
 
+_BODY = JsonObject("body")
 _EMAIL = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
@@ -18,7 +19,7 @@ _EMAIL = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 class Field:
     """How a field is read from JSON, and what its value must satisfy."""
 
-    read: Callable[[Column], Column] = json.as_text
+    read: Callable[[JsonObject, str], Column] = JsonObject.as_text
     optional: bool = False
     max_length: int | None = None
     pattern: str | None = None
@@ -51,17 +52,17 @@ FIELDS = {
         "name": Field(),
         "description": Field(),
         "category": Field(),
-        "price": Field(json.as_number, above=0),
-        "stock": Field(json.as_int, at_least=0),
+        "price": Field(JsonObject.as_number, above=0),
+        "stock": Field(JsonObject.as_int, at_least=0),
         "image": Field(optional=True),
     },
     "purchases": {
-        "customer_id": Field(json.as_long),
+        "customer_id": Field(JsonObject.as_long),
         "product_id": Field(),
-        "seller_id": Field(json.as_long),
-        "quantity": Field(json.as_int, above=0),
-        "price_at_time": Field(json.as_number, optional=True),
-        "purchased_at": Field(json.as_timestamp, optional=True),
+        "seller_id": Field(JsonObject.as_long),
+        "quantity": Field(JsonObject.as_int, above=0),
+        "price_at_time": Field(JsonObject.as_number, optional=True),
+        "purchased_at": Field(JsonObject.as_timestamp, optional=True),
     },
 }
 
@@ -71,64 +72,47 @@ def select_requests(requests: DataFrame, entity: str, *verbs: str) -> DataFrame:
     return requests.where((F.col("entity") == entity) & F.col("verb").isin(*verbs))
 
 
-def with_bulk_list(requests: DataFrame) -> DataFrame:
-    """Replace ``body`` with its ``records``: null unless it holds a list named as the row's entity."""
-    return json.with_parsed(requests, "records", "body", _bulk_list).drop("body")
+def with_bulk_list(requests: DataFrame, entity: str) -> DataFrame:
+    """Replace ``body`` with the texts of its ``records``: null unless it holds a list named as the entity."""
+    return _BODY.parse(requests).select(*requests.drop("body").columns, _BODY.as_object_texts(entity).alias("records"))
 
 
-def bad_fields(record: Column, entity: str, partial: Column | bool = False) -> Column:
-    """The failing fields of a JSON object in alphabetical order, or ``['body']`` if it is no object.
+def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
+    """Replace the record in ``body`` with its typed fields, its ``bad_fields`` and its ``sent_fields``.
 
     In a ``partial`` record every field may be absent or null.
     """
-    failures = {}
-    for name, field in FIELDS[entity].items():
-        left_out = F.lit(field.optional or partial) & ~json.is_given(record[name])
-        failures[name] = ~left_out & ~field.allows(field.read(record[name]))
-    return F.when(record.isNull(), F.array(F.lit("body"))).otherwise(all_labels(failures))
-
-
-def read_fields(rows: DataFrame, column: str, entity: str) -> DataFrame:
-    """Replace the JSON value in ``column`` with its typed fields, its ``bad_fields`` and its ``sent_fields``."""
-    return _typed(rows.withColumn("_record", json.once(json.as_object(F.col(column)))).drop(column), entity)
-
-
-def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
-    """``read_fields`` for requests that carry one record as the text of their ``body``."""
-    return _typed(json.with_parsed(requests, "_record", "body", json.as_object).drop("body"), entity, partial)
+    return _BODY.parse(requests).select(
+        *requests.drop("body").columns,
+        *(field.read(_BODY, name).alias(name) for name, field in FIELDS[entity].items()),
+        _bad_fields(entity, partial).alias("bad_fields"),
+        _BODY.names().alias("sent_fields"),
+    )
 
 
 def is_invalid() -> Column:
-    """Whether a row of ``read_fields`` has any failing field."""
+    """Whether a row of ``read_bodies`` has any failing field."""
     return F.size("bad_fields") > 0
 
 
 def validate_records(requests: DataFrame) -> DataFrame:
     """Check the record of every create and each record of every bulk upload, in one pass."""
-
-    def records_in(body: Column) -> Column:
-        return F.when(F.col("verb") == "create", F.array(body)).otherwise(_bulk_list(body))
-
-    submitted = requests.where(F.col("verb").isin("create", "bulk") & F.col("entity").isin(*FIELDS))
-    by_entity = (F.when(F.col("entity") == entity, bad_fields(F.col("record"), entity)) for entity in FIELDS)
-    return (
-        json.with_parsed(submitted, "records", "body", records_in)
-        .select("seq", "entity", F.posexplode("records").alias("record_index", "value"))
-        .withColumn("record", json.once(json.as_object(F.col("value"))))
-        .withColumn("bad_fields", F.coalesce(*by_entity))
-        .select("seq", "record_index", "entity", (~is_invalid()).alias("valid"), "bad_fields")
-    )
+    submitted = requests.where(F.col("entity").isin(*FIELDS))
+    single = submitted.where(F.col("verb") == "create").select("seq", "entity", F.lit(0).alias("record_index"), "body")
+    uploads = _BODY.parse(submitted.where(F.col("verb") == "bulk"))
+    listed = uploads.select("seq", "entity", F.posexplode(_by_entity(_BODY.as_object_texts)))
+    checked = _BODY.parse(single.union(listed)).withColumn("bad_fields", _by_entity(_bad_fields))
+    return checked.select("seq", "record_index", "entity", (~is_invalid()).alias("valid"), "bad_fields")
 
 
-def _bulk_list(body: Column) -> Column:
-    return json.as_list(F.try_element_at(json.as_object(body), F.col("entity")))
+def _bad_fields(entity: str, partial: Column | bool = False) -> Column:
+    """The failing fields in alphabetical order, or ``['body']`` if the record is no JSON object."""
+    failures = {}
+    for name, field in FIELDS[entity].items():
+        left_out = F.lit(field.optional or partial) & ~_BODY.is_given(name)
+        failures[name] = ~left_out & ~field.allows(field.read(_BODY, name))
+    return F.when(_BODY.is_malformed(), F.array(F.lit("body"))).otherwise(all_labels(failures))
 
 
-def _typed(rows: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
-    record = F.col("_record")
-    return rows.select(
-        *rows.drop("_record").columns,
-        *(field.read(record[name]).alias(name) for name, field in FIELDS[entity].items()),
-        bad_fields(record, entity, partial).alias("bad_fields"),
-        F.map_keys(record).alias("sent_fields"),
-    )
+def _by_entity(expression: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("entity") == entity, expression(entity)) for entity in FIELDS))

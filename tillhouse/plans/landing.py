@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import floor_time, instant
 from tillhouse.operators.skew import broadcast_if_few
-from tillhouse.operators.validation import read_fields, with_bulk_list
+from tillhouse.operators.validation import read_bodies, with_bulk_list
 from tillhouse.schemas import CUSTOMER, PRODUCT
 from tillhouse.session import checkpointed
 from tillhouse.sources.tables import FolderTable
@@ -62,6 +62,5 @@ def land_json(documents: DataFrame, entity: str, raw: FolderTable) -> None:
     Nothing is validated yet: a mistyped field lands as null. Besides the entity's fields, the table
     may keep each record's ``record_index`` and any column of ``documents``.
     """
-    listed = with_bulk_list(documents.withColumn("entity", F.lit(entity)))
-    records = listed.select("*", F.posexplode("records").alias("record_index", "value"))
-    raw.append(read_fields(records, "value", entity))
+    records = with_bulk_list(documents, entity).select("*", F.posexplode("records").alias("record_index", "body"))
+    raw.append(read_bodies(records, entity))
