@@ -19,4 +19,5 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The names of all conditions that hold, in alphabetical order."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    # Unlike array_compact, array_remove stays in generated code.
+    return F.array_remove(F.array(*(F.when(conditions[name], name).otherwise("") for name in sorted(conditions))), "")

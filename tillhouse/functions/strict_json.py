@@ -47,7 +47,7 @@ class JsonObject:
         return self._value(name).isNotNull() & ~F.is_variant_null(self._value(name))
 
     def as_text(self, name: str) -> Column:
-        return F.when(self._type(name) == "STRING", self._string(name))
+        return self._string(name, "STRING")
 
     def as_boolean(self, name: str) -> Column:
         return F.when(self._type(name) == "BOOLEAN", self._value(name).try_cast("boolean"))
@@ -66,9 +66,8 @@ class JsonObject:
     def as_identifier(self, name: str) -> Column:
         """A string, or the digits of an integer of any size."""
         # A variant stores both 2.0 and integers beyond 64 bits as decimals. Only the text tells them apart.
-        long_integer = F.regexp_substr(self._reread(name, "string"), F.lit(r"\A-?\d+\z"))
-        is_plain = self._type(name).isin("STRING", "BIGINT")
-        return F.when(is_plain, self._string(name)).when(self.is_given(name), long_integer)
+        long_integer = F.regexp_substr(self._from_text(name), F.lit(r"\A-?\d+\z"))
+        return self._string(name, "STRING", "BIGINT").when(self.is_given(name), long_integer)
 
     def as_timestamp(self, name: str) -> Column:
         """An ISO 8601 date-time string, in UTC if it names no zone."""
@@ -80,7 +79,7 @@ class JsonObject:
         """A list, as the JSON text of each element that is an object and null for each that is not."""
         return F.zip_with(
             F.try_variant_get(self._value(name), "$", f"array<{_FIELDS}>"),
-            self._reread(name, "array<string>"),
+            F.from_json(self._text, f"`{name}` array<string>")[name],
             lambda fields, text: F.when(fields.isNotNull(), text),
         )
 
@@ -90,13 +89,14 @@ class JsonObject:
     def _type(self, name: str) -> Column:
         return F.schema_of_variant(self._value(name))
 
-    def _string(self, name: str) -> Column:
-        # A variant decodes strings in the JVM's default charset, which need not be UTF-8.
-        text = self._value(name).cast("string")
-        return F.when(F.octet_length(text) == F.length(text), text).otherwise(self._reread(name, "string"))
+    def _string(self, name: str, *types: str) -> Column:
+        text, is_expected = self._value(name).cast("string"), self._type(name).isin(*types)
+        # A variant decodes strings in the JVM's default charset, so only ASCII can be trusted.
+        is_ascii = F.octet_length(text) == F.length(text)
+        return F.when(is_ascii & is_expected, text).when(is_expected, self._from_text(name))
 
-    def _reread(self, name: str, kind: str) -> Column:
-        return F.from_json(self._text, f"`{name}` {kind}")[name]
+    def _from_text(self, name: str) -> Column:
+        return F.get_json_object(self._text, f"$.{name}")
 
 
 def _once(value: Column) -> Column:
