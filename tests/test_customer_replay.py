@@ -109,7 +109,7 @@ def test_refusals_are_written_and_changes_published_in_order(spark, tmp_path):
         ("update", 7, {}),
         ("create", None, {"email": address(5)}),
     )
-    outputs = Outputs.in_folder(spark, str(tmp_path))
+    outputs = Outputs.in_folder(spark, str(tmp_path), "first")
     replay_customer_requests(requests, outputs, customers_up_to(spark, 2))
     assert rows_of(outputs.store.read("customers"), "customer_id", "first_name", "email", "phone") == [
         (0, "Ada", address(0), "555"),

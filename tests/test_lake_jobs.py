@@ -10,7 +10,7 @@ import pytest
 from tests.support import at, data_files, rows_of, table
 from tillhouse import schemas
 from tillhouse.cli import main
-from tillhouse.plans import curation, landing, maintenance, reporting, scheduled
+from tillhouse.plans import curation, landing, maintenance, reporting, scheduled, staging
 from tillhouse.schemas import INT, STRING, schema
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
@@ -189,3 +189,12 @@ def test_erasure_keeps_every_purchase_and_the_other_users_of_an_email(spark, lak
     maintenance.erase_deleted_customers(exports, exports.where("customer_id = 2"), purchases, lake.reports)
     assert rows_of(lake.reports.read("customer_snapshots"), "customer_id", "email") == [(2, "a@shop.example")]
     assert rows_of(lake.reports.read("purchases"), "customer_id", "quantity") == [(None, 3), (None, 3), (2, 3), (3, 3)]
+
+
+def test_foreign_files_and_landed_snapshots_share_stage(spark, tmp_path, lake, sources):
+    table(spark, schemas.PRODUCT, [{**PAN, "product_id": "lid"}]).write.parquet(str(tmp_path / "bucket/products"))
+    main(["promote", "--lake", lake.root, "--bucket", str(tmp_path / "bucket")])
+    for _ in range(2):
+        landing.land_products(sources.products, lake.raw("products"))
+        staging.promote_snapshots(lake, "products")
+    assert rows_of(lake.read_staged("products"), "product_id") == [("lid",), ("pan",)]

@@ -67,7 +67,7 @@ def orders(spark):
 
 
 def test_orders_reach_ledger_catalogue_and_topic_once(spark, tmp_path, shop, orders):
-    outputs = Outputs.in_folder(spark, str(tmp_path))
+    outputs = Outputs.in_folder(spark, str(tmp_path), "first")
     place_orders(orders, outputs, **shop)
     first_ledger = rows_of(outputs.store.read("purchases"))
     place_orders(orders, outputs, **shop)

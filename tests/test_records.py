@@ -27,7 +27,7 @@ def published(outputs, entity):
 
 @pytest.fixture
 def outputs(spark, tmp_path):
-    return Outputs.in_folder(spark, str(tmp_path))
+    return Outputs.in_folder(spark, str(tmp_path), "first")
 
 
 def test_validation_names_the_failing_fields(spark):

@@ -35,7 +35,7 @@ def new_store(spark: SparkSession) -> FolderStore:
 
 def new_outputs(spark: SparkSession) -> Outputs:
     """An empty store with empty topics."""
-    return Outputs.in_folder(spark, scratch_folder(spark, "outputs"))
+    return Outputs.in_folder(spark, scratch_folder(spark, "outputs"), run_id="query")
 
 
 def stored_report(name: str, rows: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class BatchLog:
 class UpsertTable:
     """A table with one row per non-null key, to which each batch writes only the rows it changes.
 
-    After ``compact_every`` batches the whole table is written instead, so a reader never merges
+    After ``compact_every`` batches the whole table is written as well, so a reader never merges
     more than that many. Folders older than the last two full copies are no longer read and can be
     left to the storage's expiry rules.
     """
@@ -95,7 +95,9 @@ class UpsertTable:
 
     def upserts(self) -> DataFrame:
         """A stream of the rows that batches store. A replayed batch appears twice."""
-        return read_log_stream(self.spark, self._changes.path, self._changes.schema).where("present").drop("present")
+        # A replay replaces its batch's files, and the stream then reads the new ones.
+        changes = read_log_stream(self.spark, self._changes.path, self._changes.schema, ignoreMissingFiles=True)
+        return changes.where("present").drop("present")
 
     def accumulate(self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> None:
         """Fold ``rows`` into the stored rows of their keys, each value column with its own aggregate."""

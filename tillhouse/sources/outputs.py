@@ -19,6 +19,7 @@ class Outputs:
 
     Jobs read the old version of a table and write the new one here, never over their input. Running
     a job again under the same ``run_id`` therefore gives the same tables and the same messages.
+    Every run of every job needs an id of its own.
     """
 
     store: Store
@@ -26,7 +27,7 @@ class Outputs:
     run_id: str
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, root: str, run_id: str = "run") -> Outputs:
+    def in_folder(cls, spark: SparkSession, root: str, run_id: str) -> Outputs:
         """Tables in ``root/runs/<run_id>``, and topics that all runs share in ``root/topics``."""
         store = FolderStore(spark, f"{root}/runs/{run_id}")
         return cls(store, lambda entity: FolderTopic(spark, f"{root}/topics/{entity}"), run_id)

@@ -17,14 +17,14 @@ from tillhouse.sources.tables import empty_table
 _MAX_KAFKA_PARTITIONS = 65_536
 
 
-def read_log_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files as a stream, oldest file first. The folder is created if absent."""
+def read_log_stream(spark: SparkSession, path: str, schema: StructType, **options: int | bool) -> DataFrame:
+    """Follow a folder of Parquet files as a stream, oldest file first. The folder is created if absent.
+
+    ``options`` go to Spark's file source, where ``maxFilesPerTrigger`` limits the size of a batch.
+    """
     if not paths.exists(spark, path):
         empty_table(spark, schema).write.parquet(path, mode="append")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
 
 
 class Topic(ABC):
@@ -64,8 +64,10 @@ class FolderTopic(Topic):
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, max_messages: int | None = None) -> DataFrame:
-        max_files = max(max_messages // self.segment_size, 1) if max_messages and self.segment_size else None
-        return read_log_stream(self.spark, self.path, MESSAGE, max_files)
+        if not (max_messages and self.segment_size):
+            return read_log_stream(self.spark, self.path, MESSAGE)
+        segments = max(max_messages // self.segment_size, 1)
+        return read_log_stream(self.spark, self.path, MESSAGE, maxFilesPerTrigger=segments)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append messages under rising offsets with gaps. A delivery that is complete is not repeated."""

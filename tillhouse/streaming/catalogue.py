@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -55,7 +57,7 @@ class CatalogueSync(StreamJob):
                 lambda: self.rejected.write(rejections(decided), batch_id),
             )
             messages = change_messages(accepted.orderBy("seq"), "product_id", F.col("verb"), list(FIELDS["products"]))
-            self.topic.publish(messages, f"catalogue-batch-{batch_id}")
+            self.topic.publish(messages, f"catalogue-{uuid.uuid5(uuid.NAMESPACE_URL, self.checkpoint)}-{batch_id}")
 
 
 class StockAllocation(StreamJob):

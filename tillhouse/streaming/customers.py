@@ -45,9 +45,9 @@ class CustomerRfm(StreamJob):
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         self.totals.seed(customer_totals(matched_purchases(clean_purchases(self.history), self.products)))
-        purchases = usable_purchases(purchases_of(read_message_stream(self.topic, pace)))
+        purchases = purchases_of(read_message_stream(self.topic, pace))
         distinct = first_copies(purchases.select(*STREAMED_PURCHASE.names), F.struct(*PURCHASE.names))
-        return {"totals": for_each_batch(distinct.drop("msg_offset"), self._apply)}
+        return {"totals": for_each_batch(usable_purchases(distinct).drop("msg_offset"), self._apply)}
 
     def _apply(self, purchases: DataFrame, batch_id: int) -> None:
         days = distinct_dates(with_purchase_date(purchases), "purchase_date")
