@@ -28,10 +28,10 @@ def serve_orders(batches: Batches) -> Batches:
 
 
 def grant_claims(batches: Batches) -> Batches:
-    """Decide claims on email addresses, sorted by arrival: ``granted`` unless someone else holds it.
+    """The ``outcome`` of claims on email addresses, sorted by arrival: true unless another owner holds it.
 
     ``prior`` is the last claim on the same address known to be granted, and ``ends_by`` the moment
-    by which a granted claim is known to be given up again.
+    by which a granted claim is known to be given up again. A ``certain`` claim is only recorded.
     """
     last_grant, last_move = {}, {}
     for batch in batches:
@@ -40,7 +40,8 @@ def grant_claims(batches: Batches) -> Batches:
             grants = [grant for grant in (claim["prior"], last_grant.get(claim["email"])) if grant]
             holder = max(grants, key=lambda grant: grant["seq"], default=None)
             granted = (
-                holder is None
+                claim["certain"]
+                or holder is None
                 or holder["owner"] == claim["owner"]
                 or holder["ends_by"] < claim["seq"]
                 or last_move.get(holder["owner"], holder["seq"]) > holder["seq"]

@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import stable_uuid
 from tillhouse.functions.labels import first_label
-from tillhouse.operators import arrival_order
 from tillhouse.operators.changes import insert_records, patch_records, replace_products, with_serial_ids
-from tillhouse.operators.ordering import max_before, min_before, with_row_number, with_running
+from tillhouse.operators.claims import MAX_CLAIMS_PER_TASK, refused_claims
 from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, is_invalid, read_bodies, select_requests
-from tillhouse.schemas import BOOLEAN, LONG, schema
 from tillhouse.session import checkpointed
 
-# Task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(arrival_order)
-
 CHANGE_VERBS = ("create", "update", "delete")
-MAX_CLAIMS_PER_TASK = 100_000
 
 _BEFORE_ALL = -(2**63)
-_NEVER = 2**63 - 1
 
 
 def check_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -71,8 +63,8 @@ def decide_customer_requests(
     log = select_requests(requests, "customers", *CHANGE_VERBS)
     changes = read_bodies(log, "customers", partial=F.col("verb") == "update")
     checked = checkpointed(check_changes(customers, changes, "customer_id"))
-    claims = settle_claims(_email_claims(customers, checked.where(F.col("reason").isNull())), max_claims_per_task)
-    taken = claims.where(~F.col("granted")).select("seq", F.lit("duplicate_email").alias("_taken"))
+    claims = _email_claims(customers, checked.where(F.col("reason").isNull()))
+    taken = refused_claims(claims, max_claims_per_task).withColumn("_taken", F.lit("duplicate_email"))
     return checked.join(taken, "seq", "left").withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken")
 
 
@@ -90,35 +82,6 @@ def apply_customer_changes(customers: DataFrame, identified: DataFrame) -> DataF
     return insert_records(patched.select(*customers.columns), _of(identified, "create"))
 
 
-def settle_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_TASK) -> DataFrame:
-    """Fill in ``granted`` for every claim of an ``owner`` on an ``email``.
-
-    An owner holds an address from a granted claim until their next one or their deletion, so an
-    outcome can hinge on a chain of earlier ones. Each pass first decides, across the cluster, all
-    claims whose outcome no open claim can change. That is nearly all of them, however many compete
-    for one address. The earliest claims, at most ``max_claims_per_task``, are then served in order,
-    which resolves long chains without a pass per link.
-    """
-    undecided = F.col("granted").isNull() & F.col("certain").isNull()
-    # The claims that this pass has granted are served too, as the others do not know of them yet.
-    to_serve = F.col("granted").isNull() & F.coalesce("certain", F.lit(True))
-    while True:
-        examined = checkpointed(_with_certain_outcomes(claims))
-        left, waiting = examined.agg(F.count_if(undecided), F.count_if(to_serve)).first()
-        if not left:
-            return examined.withColumn("granted", F.coalesce("granted", "certain")).select(*claims.columns)
-        queue = examined.where(to_serve).select("seq", "owner", "email", "ends_by", "prior")
-        if waiting > max_claims_per_task:
-            queue = with_row_number(queue, "turn", ["seq"]).where(F.col("turn") <= max_claims_per_task)
-        in_order = queue.repartition(1).sortWithinPartitions("seq")
-        outcomes = in_order.mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))
-        outcome = F.coalesce("granted", "certain", "outcome")
-        decided = examined.join(outcomes, "seq", "left").withColumn("granted", outcome)
-        claims = checkpointed(decided.select(*claims.columns))
-        if waiting <= max_claims_per_task:
-            return claims
-
-
 def _of(changes: DataFrame, verb: str) -> DataFrame:
     return changes.where(F.col("verb") == verb)
 
@@ -131,44 +94,13 @@ def _email_claims(customers: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(creates, F.concat_ws(":", F.lit("new"), "seq")).otherwise(F.col("record_key")).alias("owner"),
         "email",
         F.when(~creates, F.col("deleted_at")).alias("deleted_at"),
-        F.lit(None).cast("boolean").alias("granted"),
+        F.lit(False).alias("granted"),
     )
     deletions = _of(changes, "delete").select(F.col("record_key").alias("owner"), "deleted_at")
-    held = customers.join(asked, "email", "left_semi").select(
+    held = customers.join(asked.select("email").distinct(), "email", "left_semi").select(
         F.lit(_BEFORE_ALL).alias("seq"),
         F.col("customer_id").cast("string").alias("owner"),
         "email",
         F.lit(True).alias("granted"),
     )
     return asked.unionByName(held.join(deletions, "owner", "left"))
-
-
-def _with_certain_outcomes(claims: DataFrame) -> DataFrame:
-    """Add the ``certain`` outcome of the claims that come out the same whichever open ones are granted.
-
-    If granted, a claim ``lasts_to`` its owner's next possible move, and ``ends_by`` their next
-    certain one.
-    """
-    seq, owner, granted = F.col("seq"), F.col("owner"), F.col("granted")
-    possible = F.coalesce(granted, F.lit(True))
-    spans = with_running(
-        claims,
-        [seq.desc()],
-        ["owner"],
-        lasts_to=min_before(F.when(possible, seq)),
-        ends_by=min_before(F.when(granted, seq)),
-    ).withColumns({end: F.least(end, "deleted_at", F.lit(_NEVER)) for end in ("lasts_to", "ends_by")})
-    contested = with_running(
-        spans,
-        ["seq"],
-        ["email"],
-        prior=max_before(F.when(granted, F.struct("seq", "owner", "lasts_to", "ends_by"))),
-        free_after=max_before(F.when(possible, F.col("ends_by"))),
-        least_rival=min_before(F.when(possible, owner)),
-        greatest_rival=max_before(F.when(possible, owner)),
-    )
-    unrivalled = (F.col("least_rival") == owner) & (F.col("greatest_rival") == owner)
-    free = F.col("free_after").isNull() | (F.col("free_after") < seq)
-    still_held = F.col("prior.lasts_to") >= seq
-    outcome = F.when(free | unrivalled, True).when(still_held, F.col("prior.owner") == owner)
-    return contested.select(*claims.columns, "ends_by", "prior", outcome.alias("certain"))
