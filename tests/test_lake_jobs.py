@@ -13,7 +13,7 @@ from tillhouse.cli import main
 from tillhouse.plans import curation, landing, maintenance, reporting, scheduled, staging
 from tillhouse.schemas import INT, STRING, schema
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import FolderTable
+from tillhouse.sources.tables import CatalogTable, FolderTable
 from tillhouse.sources.topics import FolderTopic
 
 RUN_TIME = at("2025-03-08T02:00")
@@ -174,6 +174,21 @@ def test_a_merge_rewrites_only_the_dates_it_changes(spark, lake):
     assert data_files(lake.root) == after
 
 
+def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, lake):
+    stored = lake.curated("purchases")
+    curation.curate_purchases(table(spark, schemas.PURCHASE, [purchase(at("10:00"), purchase_id="old")]), stored)
+    messages = payloads(spark, purchase("2025-03-01T11:00:00", id="new"))
+
+    def stop_with_the_old_files_gone(*_, **__):
+        spark.sql(f"ALTER TABLE {stored.name} DROP PARTITION (purchase_date = '2025-03-01')")
+        raise OSError
+
+    with patch.object(CatalogTable, "_insert", stop_with_the_old_files_gone), pytest.raises(OSError):
+        curation.merge_new_purchases(messages, stored)
+    curation.merge_new_purchases(messages, stored)
+    assert rows_of(stored.read(), "purchase_id") == [("new",), ("old",)]
+
+
 def test_a_merge_takes_times_at_the_ends_of_the_calendar(spark, lake):
     stored = lake.curated("purchases")
     extremes = [purchase("9999-12-31T23:00:00-05:00", id="late"), purchase("0001-01-01T00:00:00+05:00", id="early")]

@@ -17,11 +17,19 @@ def statement_of(query):
     return None
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_extract):
+    """The selected queries, started a few at a time because one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.originalname == test_query_matches_its_sql.__name__]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(all_queries()[name], spark, awkward_extract) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in all_queries().items() if statement_of(query)])
-def test_query_matches_its_sql(spark, awkward_extract, name):
-    query = all_queries()[name]
-    result = query(spark, awkward_extract)
-    assert_matches_sql(result, statement_of(query), awkward_extract)
+def test_query_matches_its_sql(results, awkward_extract, name):
+    assert_matches_sql(results[name].result(), statement_of(all_queries()[name]), awkward_extract)
 
 
 def test_published_messages_carry_the_whole_ledger(spark, awkward_extract):

@@ -76,7 +76,7 @@ def merge_new_purchases(messages: DataFrame, table: CatalogTable) -> None:
     A marker wins whether it comes before or after its purchase. Only dates that gain or lose a row
     are rewritten, so merging the same messages again writes nothing.
     """
-    stored = table.read()
+    stored = table.read_for_rewrite()
     decoded = checkpointed(decode_purchases(messages).select("kind", *PURCHASE.names))
     cancelled = markers_of(decoded).distinct()
     arrivals = skew_join(clean_purchases(purchases_of(decoded)), cancelled, "purchase_id", "left_anti")

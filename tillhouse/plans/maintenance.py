@@ -40,7 +40,7 @@ def apply_retention(table: CatalogTable, column: str, days: int, now: datetime)
 
     Dates without expired rows are not touched. A row without a time counts as expired.
     """
-    stored, retained = table.read(), is_retained(column, days, now)
+    stored, retained = table.read_for_rewrite(), is_retained(column, days, now)
     touched = distinct_dates(stored.where(~retained | F.col(column).isNull()), table.partition_column)
     table.rewrite_dates(touched, stored.where(on_dates(table.partition_column, touched) & retained))
 

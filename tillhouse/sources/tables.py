@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.session import cached
+from tillhouse.session import scratch_folder
 from tillhouse.sources import paths
 
 
@@ -99,29 +99,44 @@ class CatalogTable:
         return self._table().select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        self._finish_rewrite()
         self._insert(rows, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others as they are."""
-        # Inserts into a catalog table take this mode from the session only.
-        rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        self._finish_rewrite()
         self._insert(rows, overwrite=True)
 
+    def read_for_rewrite(self) -> DataFrame:
+        """The rows to derive a ``rewrite_dates`` from, after completing one that was interrupted."""
+        self._finish_rewrite()
+        return self.read()
+
     def rewrite_dates(self, dates: Collection[str | None], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given date partitions, dropping those left without rows.
 
-        ``rows`` may be derived from the table itself: new files replace the old ones only after
-        every task has succeeded.
+        A stop while partitions are being swapped could lose rows that exist nowhere else, so
+        ``rows`` are first saved as a table of their own, from which the swap can be repeated.
         """
-        with cached(rows):
-            filled = distinct_dates(rows, self.partition_column)
-            if filled:
-                self.overwrite_partitions(rows)
+        if not dates:
+            return
+        rows.write.saveAsTable(self._pending, "parquet", path=scratch_folder(self.spark, "rewrite"))
+        filled = distinct_dates(self.spark.table(self._pending), self.partition_column)
+        self._finish_rewrite()
         emptied = [f"'{day}'" if day else "null" for day in set(dates) - filled]
         if emptied:
             partitions = ", ".join(f"PARTITION ({self.partition_column} = {day})" for day in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
+    def _finish_rewrite(self) -> None:
+        if self.spark.catalog.tableExists(self._pending):
+            self._insert(self.spark.table(self._pending), overwrite=True)
+            self.spark.sql(f"DROP TABLE {self._pending}")
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}__pending_rewrite"
+
     def _table(self) -> DataFrame:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
@@ -130,6 +145,8 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # Inserts into a catalog table take this mode from the session only.
+        rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         arranged = _arranged(rows, self._table().columns, (self.partition_column,))
         arranged.write.insertInto(self.name, overwrite=overwrite)
 

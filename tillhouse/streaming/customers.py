@@ -60,8 +60,8 @@ class CustomerSessions(StreamJob):
     """Groups each customer's purchases into sessions that end after a quiet spell longer than ``gap``.
 
     Nothing is dropped for lateness: a late purchase extends a stored session or joins two, and the
-    sessions it supersedes are removed. Spark's session windows cannot do that, as they need a
-    watermark to emit anything.
+    sessions it supersedes are removed. Spark's session windows would either drop such a purchase
+    or rewrite every session in every batch.
     """
 
     def __init__(self, topic: Topic, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:

@@ -18,7 +18,8 @@ def first_copies(stream: DataFrame, identity: Column) -> DataFrame:
 
     ``dropDuplicates`` would keep an arbitrary copy of a batch and shuffle all copies to one task.
     An aggregate does neither. It is emitted again with every later copy, so it carries the time of
-    its batch to tell whether it is new. The result must be written in update mode.
+    its batch, which rises from batch to batch, to tell whether it is new. The result must be
+    written in update mode.
     """
     timed = stream.withColumn("_batch_time", F.current_timestamp())
     others = [name for name in stream.columns if name != "msg_offset"]
