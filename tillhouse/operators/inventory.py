@@ -82,12 +82,12 @@ def allocate_stock(orders: DataFrame, max_orders_per_task: int = MAX_ORDERS_PER_
     pending = orders.withColumn("stock", F.col("stock").cast("long"))
     while True:
         crowded = pending.groupBy("product_id").count().where(F.col("count") > max_orders_per_task)
-        products = crowded.count()
-        if not products:
+        crowded_count = crowded.count()
+        if not crowded_count:
             return reduce(DataFrame.unionByName, served, _serve_in_tasks(pending))
-        crowded = broadcast_if_few(checkpointed(crowded), products)
+        crowded = broadcast_if_few(checkpointed(crowded), crowded_count)
         served.append(_serve_in_tasks(pending.join(crowded, "product_id", "left_anti")))
-        decided, pending = _serve_half_the_stock(pending.join(crowded, "product_id", "left_semi"), products)
+        decided, pending = _serve_half_the_stock(pending.join(crowded, "product_id", "left_semi"), crowded_count)
         served.append(decided)
 
 
@@ -133,8 +133,8 @@ def _serve_in_tasks(orders: DataFrame) -> DataFrame:
     return in_order.mapInArrow(arrival_order.serve_orders, schema(orders.schema, stock_after=LONG))
 
 
-def _serve_half_the_stock(orders: DataFrame, products: int) -> tuple[DataFrame, DataFrame]:
-    """Split the orders for so many ``products`` into decided ones and ones that meet less than half of the stock.
+def _serve_half_the_stock(orders: DataFrame, product_count: int) -> tuple[DataFrame, DataFrame]:
+    """Decide orders until less than half of each product's stock is left. Returns those and the rest.
 
     Call an order small if it asks for at most half of the stock. While every small order is served
     and every large one refused, a running sum gives what is left. The first order that breaks this
@@ -148,7 +148,7 @@ def _serve_half_the_stock(orders: DataFrame, products: int) -> tuple[DataFrame,
     fits = quantity <= left
     turning_point = F.struct("seq", F.when(fits, left - quantity).otherwise(left).alias("stock"))
     turns = summed.where(takes_stock & (fits != small)).groupBy("product_id").agg(F.min(turning_point).alias("turn"))
-    placed = checkpointed(skew_join(summed, broadcast_if_few(turns, products), "product_id", "left"))
+    placed = checkpointed(skew_join(summed, broadcast_if_few(turns, product_count), "product_id", "left"))
     after_turn = F.col("turn").isNotNull() & (F.col("seq") > F.col("turn.seq"))
     undecided = after_turn & (quantity <= F.col("turn.stock"))
     stock_after = F.when(fits & ~after_turn, left - quantity).alias("stock_after")

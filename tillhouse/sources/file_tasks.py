@@ -21,6 +21,9 @@ _DAMAGE = (ValueError, OSError, NotImplementedError)
 _OUTPUT_ROWS = 65_536
 _LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
+# Connecting to remote storage costs a request, which a task should not pay for every file.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
     """Replace each folder row, marked by a null size, with its entries. File rows pass through."""
@@ -95,7 +98,9 @@ def _connect(root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
+    if root not in _connections:
+        _connections[root] = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
+    return _connections[root]
 
 
 def _open(file: dict) -> pa.NativeFile:
