@@ -55,7 +55,7 @@ def test_components_of_chains_stars_and_random_links(spark):
 def test_hot_keys_are_spread_without_changing_the_join(spark, many_partitions):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     dimension = spark.range(3000).selectExpr("id AS key", "-id AS value").hint("merge")
-    joined = salted_left_join(rows, dimension, "key", find_hot_keys(rows, ["key"])["key"])
+    joined = salted_left_join(rows, dimension, "key", find_hot_keys(rows.select("key"))["key"])
     assert rows_of(joined) == rows_of(rows.join(dimension, "key", "left"))
     tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "value")))
     assert max(tasks.values()) < 1500

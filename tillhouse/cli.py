@@ -9,11 +9,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date, utc_now
+from tillhouse.functions.dates import instant, utc_date, utc_now
 from tillhouse.operators.audits import table_stats
 from tillhouse.operators.cleaning import clean_products, current_customers
 from tillhouse.operators.rollups import category_activity, recent_activity, window_measures
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import curation, maintenance, reporting, scheduled, staging
 from tillhouse.plans.landing import read_product_file
 from tillhouse.queries.directory import all_queries
@@ -74,11 +76,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the sliding category sales and the dashboard rollups current."""
     lake = _lake(spark, args)
+    last_week = lake.read_staged("purchases").where(F.col("purchased_at") > instant(args.now - timedelta(days=7)))
     sales = CategorySales(
         _topic(spark, args.topic),
         checkpointed(clean_products(lake.read_staged("products"))),
         checkpointed(current_customers(lake.read_staged("customers"))),
         lake.stream_folder("category_sales"),
+        hot_keys=find_hot_keys(last_week.select("product_id", "customer_id")),
         retention=timedelta(days=args.retention_days),
     )
     rollups = RollupRefresh(sales.sales.upserts(), lake.reports, lake.stream_folder("rollups"))

@@ -35,6 +35,12 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     return classified.select(*messages.columns, "kind", payload.as_identifier("id").alias("purchase_id"), *details)
 
 
+def peek_keys(messages: DataFrame) -> DataFrame:
+    """The ``product_id`` and ``customer_id`` that messages seem to hold: cheap, but not type-checked."""
+    keys = messages.select(F.json_tuple("payload", "product_id", "customer_id").alias("product_id", "customer_id"))
+    return keys.withColumn("customer_id", F.col("customer_id").try_cast("long"))
+
+
 def purchases_of(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are purchases."""
     return decoded.where(F.col("kind") == "purchase").drop("kind", "payload")

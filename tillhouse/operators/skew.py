@@ -29,9 +29,9 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> HotKeys:
+def find_hot_keys(keys: DataFrame, share: float = 0.01) -> HotKeys:
     """For each column at most ``1 / share`` values, among them all that fill that share of the rows."""
-    return dict(zip(columns, rows.freqItems(list(columns), share).first()))
+    return dict(zip(keys.columns, keys.freqItems(keys.columns, share).first()))
 
 
 def salted_left_join(rows: DataFrame, dimension: DataFrame, key: str, hot_keys: Sequence, ways: int = 64) -> DataFrame:

@@ -55,7 +55,7 @@ class CategorySales(StreamJob):
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         decoded = read_message_stream(self.topic, pace)
-        purchases = fill_event_time(purchases_of(decoded))
+        purchases = fill_event_time(purchases_of(decoded)).drop("purchase_id", "seller_id", "time_filled")
         enriched = enrich_purchases(purchases, self.products, self.customers, self.hot_keys)
         totals = watermarked_category_sales(enriched, self.windows).withColumn("processed_at", F.current_timestamp())
         return {
