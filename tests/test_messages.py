@@ -84,6 +84,14 @@ def test_times_are_iso_date_times_in_utc_unless_zoned(spark):
     )
 
 
+def test_the_last_of_repeated_fields_counts(spark):
+    assert_field_reads(spark, "product_id", {'"é", "product_id": "ж"': "ж", '4, "product_id": null': None})
+
+
+def test_half_an_emoji_leaves_the_other_fields_intact(spark):
+    assert_field_reads(spark, "product_id", {r'"a\ud83d\ude00"': "a😀", r'"a\ud83d"': "a?"})
+
+
 def test_a_missing_time_is_filled_from_the_broker(spark):
     filled = fill_event_time(decode(spark, ["{}", '{"purchased_at": "2025-03-01T10:00:00"}']))
     assert rows_of(filled, "purchased_at", "time_filled") == [(at("10:00"), False), (at("12:00"), True)]

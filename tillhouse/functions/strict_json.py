@@ -1,102 +1,102 @@
 """Reading JSON objects without coercion.
 
 ``from_json`` turns the number 12 into the text "12", cannot tell an absent field from a null, and
-salvages parts of broken texts. Spark's variant type keeps every value's JSON type instead.
+salvages parts of broken texts. Spark's variant type has none of these faults, so it decides what is
+well-formed and which type a value has. The values themselves come from ``json_tuple``: casting a
+variant is slow, and decodes strings in the JVM's default charset, which need not be UTF-8.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time: up to the minute, optional seconds and fraction, optional zone.
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_FIELDS = "map<string,variant>"
+_WITHOUT_SECONDS = r"\A.{16}(?!:)"
+_INTEGER = r"\A-?\d+\z"
 
 
 class JsonObject:
-    """The JSON object in a text column. Its expressions apply to the rows that ``parse`` returns.
+    """Some fields of the JSON object in a text column. Its expressions apply to the rows of ``parse``.
 
     Each ``as_*`` method gives null unless the named field has the expected JSON type.
     """
 
-    def __init__(self, column: str) -> None:
-        self._text = column
-        self._fields = f"_{column}_fields"
+    def __init__(self, column: str, names: Iterable[str]) -> None:
+        self._column, self._names = column, list(names)
+        self._values = f"_{column}"
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add the parsed form of the text. No text makes this fail."""
         # The parser ignores whatever follows the first value. Placing the text in a list before its
         # own hash exposes such a tail: the list then fails to parse or has another second element.
-        seal = F.xxhash64(self._text)
-        sealed = F.try_parse_json(F.concat(F.lit("["), self._text, F.lit(","), seal.cast("string"), F.lit("]")))
+        seal = F.xxhash64(self._column)
+        sealed = F.try_parse_json(F.concat(F.lit("["), self._column, F.lit(","), seal.cast("string"), F.lit("]")))
         is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-        fields = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", _FIELDS))
-        return rows.withColumn("_sealed", _once(sealed)).withColumn(self._fields, _once(fields)).drop("_sealed")
+        layout = ", ".join(f"`{name}`: variant" for name in self._names)
+        values = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", f"struct<{layout}>"))
+        texts = F.json_tuple(self._column, *self._names).alias(*(f"{self._values}_{name}" for name in self._names))
+        return rows.withColumn("_sealed", _once(sealed)).withColumn(self._values, _once(values)).select("*", texts)
 
     def is_malformed(self) -> Column:
         """Whether the text is anything but exactly one well-formed object."""
-        return F.col(self._fields).isNull()
+        return F.col(self._values).isNull()
 
-    def names(self) -> Column:
-        """The names of the fields that are present, null ones included."""
-        return F.map_keys(self._fields)
+    def has(self, name: str) -> Column:
+        """Whether a field is present, if only as null."""
+        return self._value(name).isNotNull()
 
     def is_given(self, name: str) -> Column:
         """Whether a field is present with a value other than null."""
-        return self._value(name).isNotNull() & ~F.is_variant_null(self._value(name))
+        return self.has(name) & ~F.is_variant_null(self._value(name))
 
     def as_text(self, name: str) -> Column:
-        return self._string(name, "STRING")
+        return F.when(self._type(name) == "STRING", self._text(name))
 
     def as_boolean(self, name: str) -> Column:
         return F.when(self._type(name) == "BOOLEAN", self._value(name).try_cast("boolean"))
 
     def as_long(self, name: str) -> Column:
         """An integer that fits 64 bits. ``2.0`` is not an integer."""
-        return F.when(self._type(name) == "BIGINT", self._value(name).try_cast("long"))
+        return F.when(self._type(name) == "BIGINT", self._text(name).try_cast("long"))
 
     def as_int(self, name: str) -> Column:
         """An integer that fits 32 bits."""
         return self.as_long(name).try_cast("int")
 
     def as_number(self, name: str) -> Column:
-        return F.when(~self._type(name).isin("STRING", "BOOLEAN"), self._value(name).try_cast("double"))
+        return F.when(self._type(name) != "STRING", self._text(name).try_cast("double"))
 
     def as_identifier(self, name: str) -> Column:
         """A string, or the digits of an integer of any size."""
-        # A variant stores both 2.0 and integers beyond 64 bits as decimals. Only the text tells them apart.
-        long_integer = F.regexp_substr(self._from_text(name), F.lit(r"\A-?\d+\z"))
-        return self._string(name, "STRING", "BIGINT").when(self.is_given(name), long_integer)
+        is_integer = self.is_given(name) & self._text(name).rlike(_INTEGER)
+        return F.when((self._type(name) == "STRING") | is_integer, self._text(name))
 
     def as_timestamp(self, name: str) -> Column:
         """An ISO 8601 date-time string, in UTC if it names no zone."""
-        text = self._value(name).cast("string")
-        with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-        return F.when(text.rlike(_DATE_TIME), with_seconds.try_cast("timestamp"))
+        text = F.regexp_extract(self.as_text(name), _DATE_TIME, 0)
+        return F.regexp_replace(text, _WITHOUT_SECONDS, "$0:00").try_cast("timestamp")
 
     def as_object_texts(self, name: str) -> Column:
         """A list, as the JSON text of each element that is an object and null for each that is not."""
         return F.zip_with(
-            F.try_variant_get(self._value(name), "$", f"array<{_FIELDS}>"),
-            F.from_json(self._text, f"`{name}` array<string>")[name],
-            lambda fields, text: F.when(fields.isNotNull(), text),
+            F.try_variant_get(self._value(name), "$", "array<struct<>>"),
+            F.from_json(self._text(name), "array<string>"),
+            lambda element, text: F.when(element.isNotNull(), text),
         )
 
     def _value(self, name: str) -> Column:
-        return F.col(self._fields)[name]
+        return F.col(self._values)[name]
 
     def _type(self, name: str) -> Column:
         return F.schema_of_variant(self._value(name))
 
-    def _string(self, name: str, *types: str) -> Column:
-        text, is_expected = self._value(name).cast("string"), self._type(name).isin(*types)
-        # A variant decodes strings in the JVM's default charset, so only ASCII can be trusted.
-        is_ascii = F.octet_length(text) == F.length(text)
-        return F.when(is_ascii & is_expected, text).when(is_expected, self._from_text(name))
-
-    def _from_text(self, name: str) -> Column:
-        return F.get_json_object(self._text, f"$.{name}")
+    def _text(self, name: str) -> Column:
+        # json_tuple gives up on all fields if one string holds half of a surrogate pair.
+        return F.coalesce(f"{self._values}_{name}", self._value(name).cast("string"))
 
 
 def _once(value: Column) -> Column:

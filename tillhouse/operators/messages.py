@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.strict_json import JsonObject
-from tillhouse.schemas import LEDGER, SET_ASIDE
+from tillhouse.schemas import LEDGER, PURCHASE_DETAILS, SET_ASIDE
 
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
@@ -20,7 +20,7 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     A field that is absent or of the wrong JSON type is null and leaves the others intact. A delete
     marker has only its ``purchase_id``. No payload fails the job.
     """
-    payload = JsonObject("payload")
+    payload = JsonObject("payload", ["id", "deleted", *PURCHASE_DETAILS.names])
     kind = first_label({"corrupt": payload.is_malformed(), "delete": payload.as_boolean("deleted")}, "purchase")
     readers = {
         "customer_id": payload.as_long,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import all_labels
 from tillhouse.functions.strict_json import JsonObject
 
-_BODY = JsonObject("body")
 _EMAIL = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
@@ -74,7 +73,8 @@ def select_requests(requests: DataFrame, entity: str, *verbs: str) -> DataFrame:
 
 def with_bulk_list(requests: DataFrame, entity: str) -> DataFrame:
     """Replace ``body`` with the texts of its ``records``: null unless it holds a list named as the entity."""
-    return _BODY.parse(requests).select(*requests.drop("body").columns, _BODY.as_object_texts(entity).alias("records"))
+    body = JsonObject("body", [entity])
+    return body.parse(requests).select(*requests.drop("body").columns, body.as_object_texts(entity).alias("records"))
 
 
 def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
@@ -82,11 +82,12 @@ def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False
 
     In a ``partial`` record every field may be absent or null.
     """
-    return _BODY.parse(requests).select(
+    body = JsonObject("body", FIELDS[entity])
+    return body.parse(requests).select(
         *requests.drop("body").columns,
-        *(field.read(_BODY, name).alias(name) for name, field in FIELDS[entity].items()),
-        _bad_fields(entity, partial).alias("bad_fields"),
-        _BODY.names().alias("sent_fields"),
+        *(field.read(body, name).alias(name) for name, field in FIELDS[entity].items()),
+        _bad_fields(body, entity, partial).alias("bad_fields"),
+        all_labels({name: body.has(name) for name in FIELDS[entity]}).alias("sent_fields"),
     )
 
 
@@ -96,22 +97,25 @@ def is_invalid() -> Column:
 
 
 def validate_records(requests: DataFrame) -> DataFrame:
-    """Check the record of every create and each record of every bulk upload, in one pass."""
+    """Check the record of every create and each record of every bulk upload."""
+    upload = JsonObject("body", FIELDS)
+    record = JsonObject("body", sorted({name for fields in FIELDS.values() for name in fields}))
     submitted = requests.where(F.col("entity").isin(*FIELDS))
     single = submitted.where(F.col("verb") == "create").select("seq", "entity", F.lit(0).alias("record_index"), "body")
-    uploads = _BODY.parse(submitted.where(F.col("verb") == "bulk"))
-    listed = uploads.select("seq", "entity", F.posexplode(_by_entity(_BODY.as_object_texts)))
-    checked = _BODY.parse(single.union(listed)).withColumn("bad_fields", _by_entity(_bad_fields))
+    uploads = upload.parse(submitted.where(F.col("verb") == "bulk"))
+    listed = uploads.select("seq", "entity", F.posexplode(_by_entity(upload.as_object_texts)))
+    failing = _by_entity(lambda entity: _bad_fields(record, entity))
+    checked = record.parse(single.union(listed)).withColumn("bad_fields", failing)
     return checked.select("seq", "record_index", "entity", (~is_invalid()).alias("valid"), "bad_fields")
 
 
-def _bad_fields(entity: str, partial: Column | bool = False) -> Column:
+def _bad_fields(body: JsonObject, entity: str, partial: Column | bool = False) -> Column:
     """The failing fields in alphabetical order, or ``['body']`` if the record is no JSON object."""
     failures = {}
     for name, field in FIELDS[entity].items():
-        left_out = F.lit(field.optional or partial) & ~_BODY.is_given(name)
-        failures[name] = ~left_out & ~field.allows(field.read(_BODY, name))
-    return F.when(_BODY.is_malformed(), F.array(F.lit("body"))).otherwise(all_labels(failures))
+        left_out = F.lit(field.optional or partial) & ~body.is_given(name)
+        failures[name] = ~left_out & ~field.allows(field.read(body, name))
+    return F.when(body.is_malformed(), F.array(F.lit("body"))).otherwise(all_labels(failures))
 
 
 def _by_entity(expression: Callable[[str], Column]) -> Column:
