@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # ISO 8601 date-time: up to the minute, optional seconds and fraction, optional zone.
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_WITHOUT_SECONDS = r"\A.{16}(?!:)"
 _INTEGER = r"\A-?\d+\z"
 
 
@@ -77,8 +76,10 @@ class JsonObject:
 
     def as_timestamp(self, name: str) -> Column:
         """An ISO 8601 date-time string, in UTC if it names no zone."""
-        text = F.regexp_extract(self.as_text(name), _DATE_TIME, 0)
-        return F.regexp_replace(text, _WITHOUT_SECONDS, "$0:00").try_cast("timestamp")
+        text = self._text(name)
+        is_date_time = (self._type(name) == "STRING") & text.rlike(_DATE_TIME)
+        missing_seconds = F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00")
+        return F.when(is_date_time, F.overlay(text, missing_seconds, 17, 0).try_cast("timestamp"))
 
     def as_object_texts(self, name: str) -> Column:
         """A list, as the JSON text of each element that is an object and null for each that is not."""
