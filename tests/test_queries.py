@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,8 @@ def test_table_stats_measure_what_is_stored(spark, awkward_extract):
         assert [(row["row_count"], row["partition_count"])] == duckdb_over(awkward_extract).sql(counts).fetchall()
         assert row["file_count"] >= row["partition_count"]
         assert row["size_bytes"] > 0 and row["last_modified"] is not None
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

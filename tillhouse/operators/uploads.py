@@ -31,7 +31,9 @@ def upload_records(requests: DataFrame, entity: str) -> DataFrame:
     error = F.when(F.col("malformed"), "Malformed body").when(
         is_invalid(), F.concat(F.lit("Error at index "), F.col("record_index").cast("string"))
     )
-    return read_bodies(records, entity).withColumn("error", error).drop("bad_fields", "sent_fields")
+    # Rebalancing lets many tasks check the records of one very large upload.
+    checked = read_bodies(records.hint("rebalance"), entity)
+    return checked.withColumn("error", error).drop("bad_fields", "sent_fields")
 
 
 def with_upload_status(records: DataFrame, upload_key: str = "seq") -> DataFrame:

@@ -105,7 +105,8 @@ def validate_records(requests: DataFrame) -> DataFrame:
     uploads = upload.parse(submitted.where(F.col("verb") == "bulk"))
     listed = uploads.select("seq", "entity", F.posexplode(_by_entity(upload.as_object_texts)))
     failing = _by_entity(lambda entity: _bad_fields(record, entity))
-    checked = record.parse(single.union(listed)).withColumn("bad_fields", failing)
+    # Rebalancing lets many tasks check the records of one very large upload.
+    checked = record.parse(single.union(listed).hint("rebalance")).withColumn("bad_fields", failing)
     return checked.select("seq", "record_index", "entity", (~is_invalid()).alias("valid"), "bad_fields")
 
 
