@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import with_leaks
 from tillhouse.llm.language_id import LanguageModel
+from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.scratch import stored
 from tillhouse.llm.secret_scan import RANDOM, SHAPES, scan_secrets
 from tillhouse.llm.tasks import prepare
@@ -62,6 +66,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates by five-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -74,6 +94,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the lines that repeat an earlier one but for at most a word."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mix as large as the corpus, with each source weighted by the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
@@ -85,3 +110,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article, without the site around it."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
