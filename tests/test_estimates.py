@@ -164,6 +164,25 @@ def test_the_forecast_beats_the_recent_mean(spark, data_dir):
     assert np.abs(predicted - actual).sum() <= allowed * np.abs(baseline - actual).sum()
 
 
+@pytest.mark.parametrize("cutoff", [date(2024, 7, 1), date(2024, 10, 1)])
+def test_the_forecast_beats_the_recent_mean_at_earlier_cutoffs_too(spark, data_dir, cutoff):
+    shop = Extract(spark, data_dir)
+    forecast = category_demand_forecast(daily_category_counts(history_of(shop), products_of(shop)), cutoff)
+    actual, baseline, predicted = map(np.array, zip(*rows_of(forecast, "actual", "baseline", "forecast")))
+    allowed = 0.9 if actual.sum() >= 10_000 else 1.0
+    assert np.abs(predicted - actual).sum() <= allowed * np.abs(baseline - actual).sum()
+
+
+def test_the_oldest_days_still_shape_the_forecast(spark):
+    days = spark.range(400).selectExpr(
+        "'Toys' AS category", "date_add(date'2024-01-01', int(id)) AS purchase_date", "id"
+    )
+    busy_mondays = days.withColumn("purchases", F.expr("if(id < 100 AND id % 7 = 0, 90L, 10L)"))
+    counts = busy_mondays.union(days.withColumns({"category": F.lit("Books"), "purchases": F.lit(10)})).drop("id")
+    forecast = category_demand_forecast(counts, date(2025, 2, 4)).where("category = 'Toys'")
+    assert max(rows_of(forecast, "forecast", "forecast_date"))[1].weekday() == 0
+
+
 def test_models_depend_on_neither_later_purchases_nor_the_layout_of_the_rows(spark):
     shop = Extract(spark, extract_dir("sf0.01"))
     cutoff = at("2025-01-01T00:00")

@@ -14,19 +14,18 @@ from tillhouse.functions.money import to_cents
 from tillhouse.session import checkpointed, concurrently
 
 _MEASURES = ("recency", "frequency", "monetary")
+_POINTS_PER_TASK = 500_000
 
 
-def customer_clusters(rfm: DataFrame, k: int = 5, starts: int = 4, cell_width: float = 0.05) -> DataFrame:
+def customer_clusters(rfm: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``, numbered by rising spend, to each customer.
 
-    Customers are points in the standardised logarithms of the three measures. One pass condenses
-    them to weighted grid cells ``cell_width`` standard deviations wide, whose number does not grow
-    with the data. That makes it cheap to run k-means to convergence from several ``starts`` and to
-    keep the best.
+    Customers are points in the standardised logarithms of the three measures. k-means runs on the
+    distinct points, each weighted by its customers, from several ``starts``, and the best fit is kept.
     """
     customers = checkpointed(rfm)
     point = _standardised(customers)
-    centres = _best_centres(_cells(customers, point, cell_width), k, starts)
+    centres = _best_centres(_distinct_points(customers, point), k, starts)
     distances = [
         F.struct(sum((x - c) * (x - c) for x, c in zip(point, centre)).alias("distance"), F.lit(label).alias("label"))
         for label, centre in enumerate(centres)
@@ -40,18 +39,17 @@ def _standardised(customers: DataFrame) -> list[Column]:
     return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
 
 
-def _cells(customers: DataFrame, point: list[Column], width: float) -> DataFrame:
-    cells = customers.groupBy(F.array(*(F.floor(x / width) for x in point)).alias("cell")).agg(
-        array_to_vector(F.array(*(F.round(F.avg(x), 6) for x in point))).alias("features"), F.count("*").alias("weight")
-    )
-    # Seeding samples by position, so a fixed layout makes every run start from the same cells.
-    return checkpointed(cells.repartition(2, "cell").sortWithinPartitions("cell"))
+def _distinct_points(customers: DataFrame, point: list[Column]) -> DataFrame:
+    points = customers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
+    # Seeding samples by position, so a layout that follows from the points alone gives the same starts.
+    laid_out = points.repartition(customers.count() // _POINTS_PER_TASK + 2, "point").sortWithinPartitions("point")
+    return checkpointed(laid_out.select(array_to_vector("point").alias("features"), "weight"))
 
 
-def _best_centres(cells: DataFrame, k: int, starts: int) -> list[list[float]]:
-    centres = [cell.features.toArray() for cell in cells.take(k + 1)] or [np.zeros(len(_MEASURES))]
+def _best_centres(points: DataFrame, k: int, starts: int) -> list[list[float]]:
+    centres = [row.features.toArray() for row in points.take(k + 1)] or [np.zeros(len(_MEASURES))]
     if len(centres) > k:
         learners = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=0.005) for seed in range(starts)]
-        models = concurrently(cells.sparkSession, *(partial(learner.fit, cells) for learner in learners))
+        models = concurrently(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
         centres = min(models, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters()
     return sorted((centre.round(6).tolist() for centre in centres), key=lambda centre: centre[::-1])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.session import checkpointed
 
 _LEVEL_DAYS = 28
-_PATTERN_DAYS = 182
+# Every past day shapes the weekly patterns, with a weight that has halved at this age and falls off slowly.
+_HALF_WEIGHT_DAYS = 91
 # A category's own weekday pattern counts as much as the shop's at this many purchases on a weekday.
 _PATTERN_PRIOR = 200
 
@@ -20,7 +21,8 @@ def category_demand_forecast(daily_counts: DataFrame, cutoff: date, horizon_days
 
     The ``baseline`` is the category's mean of the last four weeks. The ``forecast`` scales it to a
     typical day of the shop on that weekday, which leaves out peak days and outages, and by how the
-    category's week differs from the shop's. Later counts only fill ``actual``.
+    category's week differs from the shop's. Both patterns are learned from all earlier days. Later counts
+    only fill ``actual``.
     """
     counts = checkpointed(daily_counts)
     calendar = {"age": F.datediff(F.lit(cutoff), "purchase_date"), "weekday": F.weekday("purchase_date")}
@@ -28,13 +30,13 @@ def category_demand_forecast(daily_counts: DataFrame, cutoff: date, horizon_days
     baselines = past.groupBy("category").agg(
         (F.sum(F.when(F.col("age") <= _LEVEL_DAYS, F.col("purchases")).otherwise(0)) / _LEVEL_DAYS).alias("baseline")
     )
-    recent = past.where(F.col("age") <= _PATTERN_DAYS)
+    weighted = past.withColumn("weight", 1 / (1 + F.col("age") / _HALF_WEIGHT_DAYS))
     dates = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=horizon_days - 1))))
     return (
         baselines.withColumn("purchase_date", dates)
         .withColumn("weekday", F.weekday("purchase_date"))
-        .join(_shop_factors(recent), "weekday", "left")
-        .join(_category_factors(recent), ["category", "weekday"], "left")
+        .join(_shop_factors(weighted), "weekday", "left")
+        .join(_category_factors(weighted), ["category", "weekday"], "left")
         .join(counts, ["category", "purchase_date"], "left")
         .fillna({"shop_factor": 1.0, "category_factor": 1.0, "purchases": 0})
         .select(
@@ -47,18 +49,19 @@ def category_demand_forecast(daily_counts: DataFrame, cutoff: date, horizon_days
     )
 
 
-def _shop_factors(recent: DataFrame) -> DataFrame:
+def _shop_factors(past: DataFrame) -> DataFrame:
     """For each weekday, a typical day of the whole shop as a multiple of its recent mean."""
-    days = recent.groupBy("age", "weekday").agg(F.sum("purchases").alias("purchases"))
-    usual = days.withColumn("usual", F.median("purchases").over(Window.partitionBy("weekday")))
+    days = past.groupBy("age", "weekday", "weight").agg(F.sum("purchases").alias("purchases"))
+    weighted_median = F.percentile("purchases", 0.5, F.ceil(1000 * F.col("weight")))
+    usual = days.withColumn("usual", weighted_median.over(Window.partitionBy("weekday")))
     typical_over_mean = F.median(F.col("purchases") / F.col("usual")) / F.avg("purchases")
     level = usual.where(F.col("age") <= _LEVEL_DAYS).agg(typical_over_mean).scalar()
     return usual.select("weekday", (F.col("usual") * level).alias("shop_factor")).distinct()
 
 
-def _category_factors(recent: DataFrame) -> DataFrame:
+def _category_factors(past: DataFrame) -> DataFrame:
     """For each category and weekday, its purchases over those that the shop's pattern would give."""
-    cells = recent.groupBy("category", "weekday").agg(F.sum("purchases").alias("purchases"))
+    cells = past.groupBy("category", "weekday").agg(F.sum(F.col("purchases") * F.col("weight")).alias("purchases"))
     weekday_shares = cells.groupBy("weekday").agg(F.sum("purchases").alias("on_weekday"))
     share = F.col("on_weekday") / cells.agg(F.sum("purchases")).scalar()
     expected = F.sum("purchases").over(Window.partitionBy("category")) * share

@@ -1,11 +1,16 @@
-"""Product suggestions from what other customers bought shortly before or after the same products."""
+"""Product suggestions from what customers of the same taste have bought.
+
+A taste is a distribution over products, and every customer has the one that best explains their whole
+history. Tastes and customers are fitted to each other in turns. A turn costs at most one row per
+purchased product and taste: no two products are ever paired.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
@@ -14,24 +19,21 @@ from tillhouse.operators.ordering import top_per_group, with_row_number
 from tillhouse.operators.skew import skew_join
 from tillhouse.session import checkpointed
 
-_CANDIDATE = ["customer_id", "products", "candidate", "share"]
-
 
 @dataclass(frozen=True)
 class Settings:
     """The model's parameters.
 
-    Two products are linked when a customer first bought them at most ``span`` products apart. A
-    product's links count for half at ``link_prior`` of them, and a customer's history at
-    ``history_prior`` products. ``noise_floor`` is taken off every affinity, and ``taste_weight``
-    weighs what remains against popularity.
+    There is a taste for every ``customers_per_taste`` customers, up to ``max_tastes``. Each is blended with
+    ``prior`` purchases of the shop as a whole. ``taste_odds`` is how likely a purchase is to follow its
+    buyer's taste rather than general popularity.
     """
 
-    span: int = 6
-    link_prior: int = 100
-    history_prior: int = 3
-    noise_floor: float = 0.005
-    taste_weight: float = 5.0
+    customers_per_taste: int = 10
+    max_tastes: int = 256
+    turns: int = 3
+    prior: int = 50
+    taste_odds: float = 0.5
 
 
 def product_recommendations(
@@ -39,75 +41,74 @@ def product_recommendations(
 ) -> DataFrame:
     """The ``k`` best products for each customer that they did not buy before ``cutoff``.
 
-    A product's ``score`` is its share of all buyers plus its mean affinity to the customer's own
-    products. The ranking is exact over all products without scoring each for everyone: one without
-    any affinity can only be among the best if it is among the most popular.
+    The ``score`` is the product's probability under the customer's taste. Products are ranked once per
+    taste, and a customer who owns n of them only needs the first n + ``k``.
     """
-    owned = _histories(usable_purchases(purchases).where(F.col("purchased_at") < instant(cutoff)))
-    popularity = _popularity(owned)
-    affinities = skew_join(_affinities(owned, settings), popularity, "candidate")
-    related = skew_join(owned, affinities, "product_id").select(*_CANDIDATE, "affinity")
-    popular = skew_join(_popularity_ranks(owned, k), popularity, "popularity_rank").select(*_CANDIDATE)
-    taste = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) / (F.max("products") + settings.history_prior)
-    scored = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .groupBy("customer_id", F.col("candidate").alias("product_id"))
-        .agg((F.max("share") + settings.taste_weight * taste).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+    training = usable_purchases(purchases).where(F.col("purchased_at") < instant(cutoff))
+    histories = training.select("customer_id", "product_id").distinct()
+    owned = with_row_number(histories, "place", ["product_id"], ["customer_id"])
+    buyers = owned.groupBy("product_id").count()
+    popularity = with_row_number(buyers, "place", [F.desc("count"), "product_id"]).select(
+        "product_id", "place", F.try_divide("count", F.lit(owned.count())).alias("share")
     )
-    best = top_per_group(scored, "suggestion_rank", k, [F.desc("score"), "product_id"], ["customer_id"])
+    tastes = _fit_tastes(checkpointed(skew_join(owned.drop("place"), popularity, "product_id")), settings)
+    members = skew_join(owned, tastes, "customer_id")
+    rankings = _rankings(_taste_counts(members), popularity, k, settings)
+    places = _with_more_places(members, "customer_id", k).drop("product_id")
+    candidates = skew_join(places, rankings, ["taste", "place"])
+    new = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
+    best = top_per_group(new, "suggestion_rank", k, ["place"], ["customer_id"])
     return best.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
-def _histories(purchases: DataFrame) -> DataFrame:
-    """Each customer's distinct products, numbered by ``step`` from 1 up to their number of ``products``."""
-    firsts = purchases.groupBy("customer_id", "product_id").agg(F.min("purchased_at").alias("first_bought"))
-    steps = with_row_number(firsts, "step", ["first_bought", "product_id"], ["customer_id"]).drop("first_bought")
-    sizes = steps.groupBy("customer_id").agg(F.max("step").alias("products"))
-    return checkpointed(skew_join(steps, sizes, "customer_id"))
-
-
-def _popularity(owned: DataFrame) -> DataFrame:
-    buyers = owned.groupBy(F.col("product_id").alias("candidate")).agg(F.count("*").alias("buyers"))
-    ranked = with_row_number(buyers, "popularity_rank", [F.desc("buyers"), "candidate"])
-    return ranked.select("candidate", "popularity_rank", F.try_divide("buyers", F.lit(owned.count())).alias("share"))
-
-
-def _popularity_ranks(owned: DataFrame, k: int) -> DataFrame:
-    """The ranks 1 to n + ``k`` for a customer who owns n products, which leaves at least ``k`` others."""
-    step = F.col("step")
-    ranks = F.sequence(step, F.when(step == F.col("products"), step + k).otherwise(step))
-    return owned.withColumn("popularity_rank", F.explode(ranks))
-
-
-def _links(owned: DataFrame, span: int) -> DataFrame:
-    """How many customers bought two products at most ``span`` steps apart, once per pair."""
-    # A long history is cut into blocks, each of which also gets the first steps of the next.
-    block_size = max(span, 4096)
-    home = F.floor(F.col("step") / block_size)
-    blocks = F.sequence(F.floor(F.greatest(F.col("step") - span, F.lit(0)) / block_size), home)
-    in_order = Window.partitionBy("customer_id", "block").orderBy("step")
-    following = F.array(*(F.lead("product_id", distance).over(in_order) for distance in range(1, span + 1)))
-    return (
-        owned.withColumn("block", F.explode(blocks))
-        .withColumn("following", following)
-        .where(F.col("block") == home)
-        .select("product_id", F.explode("following").alias("next"))
-        .dropna()
-        .groupBy(F.least("product_id", "next").alias("a"), F.greatest("product_id", "next").alias("b"))
-        .agg(F.count("*").alias("links"))
+def _fit_tastes(owned: DataFrame, settings: Settings) -> DataFrame:
+    """Each customer's ``taste``. They start grouped by the least popular of the best sellers that they own."""
+    customers = owned.select("customer_id").distinct().count()
+    number = min(settings.max_tastes, customers // settings.customers_per_taste)
+    seed = F.when(F.col("place") <= number, F.col("place")).otherwise(1)
+    tastes = owned.groupBy("customer_id").agg(F.max(seed).alias("taste"))
+    for _ in range(settings.turns):
+        members = skew_join(owned, tastes, "customer_id")
+        # A customer's own purchase is no evidence for the taste that they already have.
+        others = F.col("buyers") - (F.col("taste") == F.col("own")).cast("int")
+        lift = others / (F.col("size") + settings.prior) / F.col("share")
+        # Whole numbers add up to the same in any order, so ties fall the same way in every run.
+        evidence = F.sum((F.log1p(settings.taste_odds * lift) * 1e6).cast("long"))
+        tastes = checkpointed(
+            skew_join(members.withColumnRenamed("taste", "own"), _taste_counts(members), "product_id")
+            .groupBy("customer_id", "taste")
+            .agg(evidence.alias("evidence"))
+            .groupBy("customer_id")
+            .agg(F.max(F.struct("evidence", "taste"))["taste"].alias("taste"))
+        )
+    return tastes
+
+
+def _taste_counts(members: DataFrame) -> DataFrame:
+    """The ``buyers`` of each product within each taste, and the taste's ``size`` in purchased products."""
+    counts = members.groupBy("taste", "product_id").agg(F.count("*").alias("buyers"))
+    sizes = counts.groupBy("taste").agg(F.sum("buyers").alias("size"))
+    # There are at most max_tastes sizes.
+    return counts.join(F.broadcast(sizes), "taste")
+
+
+def _rankings(counts: DataFrame, popularity: DataFrame, k: int, settings: Settings) -> DataFrame:
+    """Rank each taste's own products together with at least the ``k`` most popular of all others."""
+    own = with_row_number(counts, "place", ["product_id"], ["taste"])
+    popular = skew_join(_with_more_places(own, "taste", k).select("taste", "size", "place"), popularity, "place")
+    buyers = F.coalesce(F.max("buyers"), F.lit(0))
+    scored = (
+        own.join(popularity.drop("place"), "product_id")
+        .unionByName(popular, allowMissingColumns=True)
+        .groupBy("taste", "product_id")
+        .agg(((buyers + settings.prior * F.max("share")) / (F.max("size") + settings.prior)).alias("score"))
     )
+    return with_row_number(scored, "place", [F.desc("score"), "product_id"], ["taste"])
 
 
-def _affinities(owned: DataFrame, settings: Settings) -> DataFrame:
-    """How much more of a product's links go to a candidate than chance would send there."""
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "candidate")
-    links = checkpointed(_links(owned, settings.span)).select(both_ways, "links")
-    totals = checkpointed(links.groupBy("product_id").agg(F.sum("links").alias("own_total")))
-    repeated = skew_join(links.where(F.col("links") > 1), totals, "product_id")
-    compared = skew_join(repeated, totals.toDF("candidate", "candidate_total"), "candidate")
-    by_chance = F.col("own_total") * (F.col("candidate_total") / totals.agg(F.sum("own_total")).scalar())
-    affinity = (F.col("links") - by_chance) / (F.col("own_total") + settings.link_prior) - settings.noise_floor
-    # Decimals add up to the same in any order, so ties fall the same way in every run.
-    exact_affinity = affinity.cast("decimal(8,7)").alias("affinity")
-    return compared.where(affinity > 0).select("product_id", "candidate", exact_affinity)
+def _with_more_places(rows: DataFrame, group: str, extra: int) -> DataFrame:
+    """Repeat the last of each group's rows, which have the places 1 to n, for the places up to n + ``extra``."""
+    sized = skew_join(rows, rows.groupBy(group).agg(F.max("place").alias("last")), group)
+    place = F.col("place")
+    up_to = F.when(place == F.col("last"), place + extra).otherwise(place)
+    return sized.withColumn("place", F.explode(F.sequence(place, up_to)))
