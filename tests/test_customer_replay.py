@@ -3,11 +3,13 @@
 import json
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import records_of, request_log, rows_of, sort_rows, table
 from tillhouse import schemas
+from tillhouse.operators import claims
 from tillhouse.operators.replay import decide_customer_requests
 from tillhouse.plans.records import replay_customer_requests
 from tillhouse.queries import operations
@@ -127,3 +129,13 @@ def test_refusals_are_written_and_changes_published_in_order(spark, tmp_path):
         ("create", "2"),
         ("update", "0"),
     ]
+
+
+def test_independent_conflicts_add_no_passes(spark):
+    # In each of many conflicts, every owner moves on to the address that the one before has just left.
+    held = [(-(2**63), f"{group}/{n}", f"{group}/{n + 1}", None, True) for group in range(40) for n in range(4)]
+    moves = [(40 * n + group, f"{group}/{n}", f"{group}/{n}", None, False) for group in range(40) for n in range(4)]
+    rows = spark.createDataFrame(held + moves, "seq long, owner string, email string, deleted_at long, granted boolean")
+    with patch.object(claims, "_serve_in_order", wraps=claims._serve_in_order) as passes:
+        assert claims.refused_claims(rows, max_claims_per_task=4).isEmpty()
+    assert passes.call_count == 1

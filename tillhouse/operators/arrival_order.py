@@ -12,24 +12,27 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 
 
-def serve_orders(batches: Batches) -> Batches:
-    """Add ``stock_after`` to orders sorted by product and arrival. It is null if stock was short."""
-    product, left = None, 0
+def serve_orders(batches: Batches, queue: str) -> Batches:
+    """Add ``stock_after`` to orders and returns sorted by ``queue`` and arrival. It is null if stock was short."""
+    current, left = None, 0
     for batch in batches:
         outcomes = []
-        columns = (batch[name].to_pylist() for name in ("product_id", "stock", "quantity", "takes_stock"))
-        for product_id, stock, quantity, takes_stock in zip(*columns):
-            if product_id != product:
-                product, left = product_id, stock
-            outcomes.append(left - quantity if quantity <= left else None)
-            if takes_stock and quantity <= left:
+        columns = (batch[name].to_pylist() for name in (queue, "stock", "quantity", "takes_stock", "returned"))
+        for key, stock, quantity, takes_stock, returned in zip(*columns):
+            if key != current:
+                current, left = key, stock
+            left += returned
+            fits = quantity is not None and quantity <= left
+            outcomes.append(left - quantity if fits else None)
+            if takes_stock and fits:
                 left -= quantity
         yield batch.append_column("stock_after", pa.array(outcomes, pa.int64()))
 
 
 def grant_claims(batches: Batches) -> Batches:
-    """The ``outcome`` of claims on email addresses, sorted by arrival: true unless another owner holds it.
+    """The ``outcome`` of claims on email addresses: true unless another owner holds it.
 
+    Claims that share an owner or an address must come in order of arrival.
     ``prior`` is the last claim on the same address known to be granted, and ``ends_by`` the moment
     by which a granted claim is known to be given up again. A ``certain`` claim is only recorded.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import arrival_order
+from tillhouse.operators.identity import connected_components
 from tillhouse.operators.ordering import max_before, min_before, with_row_number, with_running
 from tillhouse.operators.skew import skew_join
 from tillhouse.schemas import BOOLEAN, LONG, schema
@@ -34,19 +35,19 @@ def refused_claims(claims: DataFrame, max_claims_per_task: int = MAX_CLAIMS_PER_
     it is already known to be ``granted``.
 
     Each pass first decides, across the cluster, all claims whose outcome no open claim can change.
-    That is nearly all of them, however many compete for one address. Of the claims that bear on the
-    rest, the earliest ``max_claims_per_task`` are then served in order, which resolves long chains
-    without a pass per link. Only what is still open goes into the next pass.
+    That is nearly all of them, however many compete for one address. The claims that bear on the rest
+    fall into conflicts, linked by owners and addresses, which are served side by side and each in order.
+    Only a conflict of more than ``max_claims_per_task`` claims leaves anything for another pass.
     """
     refused = []
     while True:
         examined = checkpointed(_with_certain_outcomes(claims))
         refused.append(examined.where(~F.col("certain")).select("seq"))
         involved = checkpointed(_bearing_on_open_claims(examined.where(F.coalesce("certain", F.lit(True)))))
-        queue = involved.where(~F.col("granted"))
-        is_last_pass = queue.count() <= max_claims_per_task
+        queue = checkpointed(_with_conflict(involved).where(~F.col("granted")))
+        is_last_pass = queue.groupBy("conflict").count().where(F.col("count") > max_claims_per_task).isEmpty()
         if not is_last_pass:
-            queue = with_row_number(queue, "turn", ["seq"]).where(F.col("turn") <= max_claims_per_task)
+            queue = with_row_number(queue, "turn", ["seq"], ["conflict"]).where(F.col("turn") <= max_claims_per_task)
         outcomes = checkpointed(_serve_in_order(queue))
         refused.append(outcomes.where(~F.col("outcome")).select("seq"))
         if is_last_pass:
@@ -89,6 +90,13 @@ def _bearing_on_open_claims(claims: DataFrame) -> DataFrame:
     return skew_join(claims, owners, "owner", "left_semi")
 
 
+def _with_conflict(claims: DataFrame) -> DataFrame:
+    """Add the ``conflict``: the least of the owners that shared addresses connect with the claim's own."""
+    firsts = claims.groupBy("email").agg(F.min("owner").alias("first"))
+    rivals = connected_components(skew_join(claims, firsts, "email").select("owner", "first")).toDF("owner", "conflict")
+    return skew_join(claims, rivals, "owner", "left").withColumn("conflict", F.coalesce("conflict", "owner"))
+
+
 def _serve_in_order(queue: DataFrame) -> DataFrame:
-    in_order = queue.repartition(1).sortWithinPartitions("seq")
+    in_order = queue.repartition("conflict").sortWithinPartitions("seq")
     return in_order.mapInArrow(arrival_order.grant_claims, schema(seq=LONG, outcome=BOOLEAN))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import stable_uuid
@@ -49,21 +49,25 @@ def check_orders(orders: DataFrame, products: DataFrame, customers: DataFrame, s
 
 
 def decide_orders(checked: DataFrame) -> DataFrame:
-    """Add each checked order's ``status``, and ``stock_after`` if it is accepted.
+    """Add each checked order's ``status``, and ``stock_after`` if it is accepted."""
+    served = allocate_stock(checked.where(meets_stock()))
+    decided = with_order_status(served.unionByName(checked.where(~meets_stock()), allowMissingColumns=True))
+    return decided.withColumn("stock_after", F.col("stock_after").cast(checked.schema["stock"].dataType))
 
-    The shop looks at the stock before it looks at customer and seller, so out_of_stock goes before
-    those two problems. Only accepted orders take stock.
-    """
-    meets_stock = F.col("takes_stock") | F.col("problem").isin("unknown_customer", "unknown_seller")
-    status = F.when(meets_stock & F.col("stock_after").isNull(), "out_of_stock").otherwise(
+
+def meets_stock() -> Column:
+    """Whether a checked order gets as far as the stock, which is looked at before customer and seller."""
+    return F.col("takes_stock") | F.col("problem").isin("unknown_customer", "unknown_seller")
+
+
+def with_order_status(served: DataFrame) -> DataFrame:
+    """Turn each order's ``problem`` and ``stock_after`` into its ``status``. Only accepted orders keep the latter."""
+    status = F.when(meets_stock() & F.col("stock_after").isNull(), "out_of_stock").otherwise(
         F.coalesce("problem", F.lit("accepted"))
     )
-    stock_type = checked.schema["stock"].dataType
     return (
-        allocate_stock(checked.where(meets_stock))
-        .unionByName(checked.where(~meets_stock), allowMissingColumns=True)
-        .withColumn("status", status)
-        .withColumn("stock_after", F.when(F.col("status") == "accepted", F.col("stock_after").cast(stock_type)))
+        served.withColumn("status", status)
+        .withColumn("stock_after", F.when(F.col("status") == "accepted", F.col("stock_after")))
         .drop("stock", "problem", "takes_stock")
     )
 
@@ -91,6 +95,33 @@ def allocate_stock(orders: DataFrame, max_orders_per_task: int = MAX_ORDERS_PER_
         served.append(decided)
 
 
+def serve_queues(rows: DataFrame, queue: str, order: str) -> DataFrame:
+    """Add ``stock_after`` to the orders of queues that each fit a task. Rows may also bring ``returned`` units.
+
+    A running sum accepts a queue's orders up to the first that does not fit, and refuses later ones that
+    exceed all that can be left. Only the orders in between are served one by one.
+    """
+    so_far = Window.partitionBy(queue).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    quantity, returned = F.col("quantity"), F.col("returned")
+    taken = F.when(F.col("takes_stock"), quantity).otherwise(0)
+    summed = rows.repartition(queue).withColumn("_left", F.col("stock") + F.sum(returned - taken).over(so_far) + taken)
+    shortage = F.first(F.when(F.col("takes_stock") & (quantity > F.col("_left")), F.col("_left")), ignorenulls=True)
+    marked = summed.withColumns({"_short": shortage.over(so_far), "_back": F.sum(F.abs(returned)).over(so_far)})
+    may_fit = F.coalesce(quantity <= F.col("_short") + F.col("_back"), F.lit(True))
+    is_open = F.col("_short").isNotNull() & may_fit
+    stock_after = F.when(F.col("_short").isNull() & (quantity <= F.col("_left")), F.col("_left") - quantity)
+    rest = marked.where(is_open).withColumn("stock", F.col("_short")).select(*rows.columns)
+    served = rest.sortWithinPartitions(queue, order).mapInArrow(
+        partial(arrival_order.serve_orders, queue=queue), schema(rest.schema, stock_after=LONG)
+    )
+    return marked.where(~is_open).select(*rows.columns, stock_after.alias("stock_after")).union(served)
+
+
+def new_purchase_id() -> Column:
+    """The id of the purchase that an order becomes."""
+    return stable_uuid("purchase", "received_at", "seq")
+
+
 def price_purchases(accepted: DataFrame) -> DataFrame:
     """Complete accepted orders to ledger rows.
 
@@ -99,7 +130,7 @@ def price_purchases(accepted: DataFrame) -> DataFrame:
     """
     return accepted.withColumns(
         {
-            "purchase_id": stable_uuid("purchase", "received_at", "seq"),
+            "purchase_id": new_purchase_id(),
             "price_at_time": F.coalesce(F.nullif("price_at_time", F.lit(0.0)), "price"),
             "purchase_ts": F.col("received_at"),
             "purchased_at": F.coalesce("purchased_at", "received_at"),
@@ -129,8 +160,7 @@ def _with_quantities(products: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _serve_in_tasks(orders: DataFrame) -> DataFrame:
-    in_order = orders.repartition("product_id").sortWithinPartitions("product_id", "seq")
-    return in_order.mapInArrow(arrival_order.serve_orders, schema(orders.schema, stock_after=LONG))
+    return serve_queues(orders.withColumn("returned", F.lit(0)), "product_id", "seq").drop("returned")
 
 
 def _serve_half_the_stock(orders: DataFrame, product_count: int) -> tuple[DataFrame, DataFrame]:
