@@ -136,10 +136,10 @@ def test_customer_uploads_are_reported_and_never_inserted_twice(spark, tmp_path,
     assert rows_of(again.store.read("customers")) == rows_of(customers)
 
 
-def test_a_report_can_list_fewer_errors_than_it_counts(spark):
+def test_a_report_lists_every_error_in_record_order(spark):
     requests = request_log(spark, "products", ("bulk", None, {"products": [{}] * 12}))
-    report = uploads.load_report(uploads.with_upload_status(uploads.upload_records(requests, "products")), max_errors=2)
-    assert rows_of(report, "error_count", "errors") == [(12, ["Error at index 0", "Error at index 1"])]
+    report = uploads.load_report(uploads.with_upload_status(uploads.upload_records(requests, "products")))
+    assert rows_of(report, "error_count", "errors") == [(12, [f"Error at index {index}" for index in range(12)])]
 
 
 def test_uploaded_products_pass_the_stage_check_once(spark, tmp_path, outputs):

@@ -13,10 +13,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ISO 8601 date-time: up to the minute, optional seconds and fraction, optional zone.
+# ISO 8601 date-times. The usual form: up to the minute, optional seconds and fraction, optional zone.
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+# The other forms: without separators, with the hour alone, or with a decimal comma.
+_ANY_DATE_TIME = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 _INTEGER = r"\A-?\d+\z"
 
+# Spark's parser stops at these sizes, and has no setting for them.
+_MAX_TEXT_BYTES = 16 << 20
+_MAX_DEPTH = 998
+_OVERLONG_TOKEN = r"(?<![\d.])[\d.]{1000}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+
 
 class JsonObject:
     """Some fields of the JSON object in a text column. Its expressions apply to the rows of ``parse``.
@@ -44,6 +54,17 @@ class JsonObject:
         """Whether the text is anything but exactly one well-formed object."""
         return F.col(self._values).isNull()
 
+    def is_oversized(self) -> Column:
+        """Whether the text could not be judged, because it is too long or too deeply nested for the parser."""
+        size, skeleton = F.octet_length(self._column), F.regexp_replace(self._column, _STRING, "")
+        brackets = F.translate(F.regexp_replace(skeleton, r"[^\[\]{}]+", ""), "{}", "[]")
+        # Without the innermost pairs, a long flat list is gone while a deep one still opens again and again.
+        for _ in range(3):
+            brackets = F.replace(brackets, F.lit("[]"))
+        too_deep = brackets.contains("[" * (_MAX_DEPTH - 3))
+        too_large = (size > _MAX_TEXT_BYTES) | too_deep | skeleton.rlike(_OVERLONG_TOKEN)
+        return self.is_malformed() & (size > _MAX_DEPTH) & too_large
+
     def has(self, name: str) -> Column:
         """Whether a field is present, if only as null."""
         return self._value(name).isNotNull()
@@ -77,9 +98,11 @@ class JsonObject:
     def as_timestamp(self, name: str) -> Column:
         """An ISO 8601 date-time string, in UTC if it names no zone."""
         text = self._text(name)
-        is_date_time = (self._type(name) == "STRING") & text.rlike(_DATE_TIME)
-        missing_seconds = F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00")
-        return F.when(is_date_time, F.overlay(text, missing_seconds, 17, 0).try_cast("timestamp"))
+        usual = F.overlay(text, F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00"), 17, 0)
+        separated = F.regexp_replace(text, _ANY_DATE_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+        respelt = F.regexp_replace(separated, ":(?=[:.])", ":00")
+        spelt = F.when(text.rlike(_DATE_TIME), usual).when(text.rlike(_ANY_DATE_TIME), respelt)
+        return F.when(self._type(name) == "STRING", spelt.try_cast("timestamp"))
 
     def as_object_texts(self, name: str) -> Column:
         """A list, as the JSON text of each element that is an object and null for each that is not."""

@@ -25,15 +25,17 @@ def upload_records(requests: DataFrame, entity: str) -> DataFrame:
         "seq",
         "received_at",
         "entity",
+        "oversized",
         F.col("records").isNull().alias("malformed"),
         F.posexplode_outer("records").alias("record_index", "body"),
     )
-    error = F.when(F.col("malformed"), "Malformed body").when(
+    unread = F.when(F.col("oversized"), "Oversized body").otherwise("Malformed body")
+    error = F.when(F.col("malformed"), unread).when(
         is_invalid(), F.concat(F.lit("Error at index "), F.col("record_index").cast("string"))
     )
     # Rebalancing lets many tasks check the records of one very large upload.
     checked = read_bodies(records.hint("rebalance"), entity)
-    return checked.withColumn("error", error).drop("bad_fields", "sent_fields")
+    return checked.withColumn("error", error).drop("oversized", "bad_fields", "sent_fields")
 
 
 def with_upload_status(records: DataFrame, upload_key: str = "seq") -> DataFrame:
@@ -58,15 +60,13 @@ def load_counts(records: DataFrame, position: Sequence[str], *extra: Column) ->
     )
 
 
-def load_report(records: DataFrame, max_errors: int | None = None) -> DataFrame:
+def load_report(records: DataFrame) -> DataFrame:
     """The counts of each JSON upload, and its ``errors`` in record order or null if there are none.
 
-    The list is no longer than the request that it answers. ``max_errors`` shortens it further.
+    The list is no longer than the request that it answers.
     """
     failed = F.col("error").isNotNull()
     errors = F.sort_array(F.collect_list(F.when(failed, F.struct("record_index", "error"))))["error"]
-    if max_errors is not None:
-        errors = F.slice(errors, 1, max_errors)
     return load_counts(records, UPLOAD_POSITION, F.when(F.count_if(failed) > 0, errors).alias("errors"))
 
 

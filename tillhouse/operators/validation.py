@@ -72,9 +72,13 @@ def select_requests(requests: DataFrame, entity: str, *verbs: str) -> DataFrame:
 
 
 def with_bulk_list(requests: DataFrame, entity: str) -> DataFrame:
-    """Replace ``body`` with the texts of its ``records``: null unless it holds a list named as the entity."""
+    """Replace ``body`` with the texts of its ``records``: null unless it holds a list named as the entity.
+
+    ``oversized`` says that they are null because the body is beyond the limits of the parser.
+    """
     body = JsonObject("body", [entity])
-    return body.parse(requests).select(*requests.drop("body").columns, body.as_object_texts(entity).alias("records"))
+    found = body.as_object_texts(entity).alias("records"), body.is_oversized().alias("oversized")
+    return body.parse(requests).select(*requests.drop("body").columns, *found)
 
 
 def read_bodies(requests: DataFrame, entity: str, partial: Column | bool = False) -> DataFrame:
@@ -111,12 +115,16 @@ def validate_records(requests: DataFrame) -> DataFrame:
 
 
 def _bad_fields(body: JsonObject, entity: str, partial: Column | bool = False) -> Column:
-    """The failing fields in alphabetical order, or ``['body']`` if the record is no JSON object."""
+    """The failing fields in alphabetical order, or ``['body']`` if the record is no JSON object.
+
+    A record beyond the limits of the parser fails with ``['body_size']``.
+    """
     failures = {}
     for name, field in FIELDS[entity].items():
         left_out = F.lit(field.optional or partial) & ~body.is_given(name)
         failures[name] = ~left_out & ~field.allows(field.read(body, name))
-    return F.when(body.is_malformed(), F.array(F.lit("body"))).otherwise(all_labels(failures))
+    whole = F.when(body.is_oversized(), "body_size").otherwise("body")
+    return F.when(body.is_malformed(), F.array(whole)).otherwise(all_labels(failures))
 
 
 def _by_entity(expression: Callable[[str], Column]) -> Column:
