@@ -80,9 +80,10 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
-    """The Parquet files below a local folder, with their modification times."""
+    """The Parquet and ORC files below a local folder, with their modification times."""
     root = Path(str(folder).removeprefix("file:"))
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet") if path.is_file()}
+    files = (path for path in root.rglob("*") if path.suffix in (".parquet", ".orc") and path.is_file())
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,40 +1,31 @@
 """Properties of the physical plans that matter on a large cluster, and of the session helpers."""
 
 import re
-from contextlib import contextmanager
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, extract_dir, rows_of
-from tillhouse.operators.cleaning import clean_products
+from tillhouse.operators import arrival_order
+from tillhouse.operators.cleaning import clean_products, with_purchase_date
+from tillhouse.operators.inventory import allocate_stock
 from tillhouse.operators.joins import with_category
 from tillhouse.operators.windows import Windows, sliding_category_sales, watermarked_category_sales
 from tillhouse.queries import dashboard, operations, sales, topic
-from tillhouse.session import checkpointed, concurrently, scratch_folder
+from tillhouse.session import checkpointed, concurrently, scratch_folder, with_settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.files import list_files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import on_dates
+from tillhouse.streaming.customers import CustomerRfm
 
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def test_the_partition_of_a_best_seller_is_split_when_products_cannot_be_broadcast(spark):
     snapshots = Extract(spark, extract_dir("sf0.01")).table("product_snapshots")
     purchases = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "string(if(id % 2 = 0, 1, id)) AS product_id")
@@ -43,12 +34,38 @@ def test_the_partition_of_a_best_seller_is_split_when_products_cannot_be_broadca
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
     }
-    with settings(spark, as_on_a_large_table):
+    with with_settings(spark, as_on_a_large_table):
         joined = with_category(purchases, clean_products(snapshots))
         tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("category"), F.max("id")))
     assert max(task[1] for task in tasks) < 60_000
 
 
+def test_a_batch_of_the_customer_report_prunes_its_history_and_splits_its_best_seller(spark, tmp_path):
+    shop = Extract(spark, extract_dir("sf0.001"))
+    products = spark.range(30_000).select(F.col("id").cast("string").alias("product_id"))
+    job = CustomerRfm(shop.purchase_topic(), with_purchase_date(shop.table("stage_purchases")), products, str(tmp_path))
+    batch = spark.range(30_000).selectExpr(
+        "id AS customer_id", "string(if(id % 3 = 0, 0, id)) AS product_id", "timestamp'2025-03-01' AS purchased_at"
+    )
+    as_in_a_stateful_stream = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings(spark, as_in_a_stateful_stream):
+        counted = job.countable(batch)
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(purchased_at", plan_of(counted))
+        assert max(count for _, count in rows_of(counted.groupBy(F.spark_partition_id()).count())) < 6000
+
+
+def test_orders_that_fit_the_stock_never_reach_python(spark):
+    def refuse_work(batches, queue):
+        assert not any(len(batch) for batch in batches)
+        yield from ()
+
+    orders = spark.range(100).selectExpr(
+        "id AS seq", "string(id % 5) AS product_id", "30 AS stock", "2 AS quantity", "true AS takes_stock"
+    )
+    with patch.object(arrival_order, "serve_orders", refuse_work):
+        assert allocate_stock(orders).where("stock_after >= 0").count() == 75
+
+
 def test_filters_and_projections_reach_the_scan(spark):
     recent = plan_of(dashboard.recent_activity(spark, extract_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(window_start", recent)
@@ -62,10 +79,10 @@ def test_a_list_of_dates_prunes_partitions(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[purchase_date#\d+ IN", plan)
 
 
-def test_each_message_is_parsed_once_and_in_the_jvm(spark):
+def test_filters_repeat_neither_of_the_two_parsers_of_a_message(spark):
     decoded = topic.decode_purchases(spark, extract_dir("sf0.001"))
     plan = plan_of(decoded.where("kind = 'purchase' AND quantity > 1"))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("parseJson") == plan.count("json_tuple") == 1 and "Python" not in plan
 
 
 def test_first_pages_are_cut_before_the_shuffle(spark):

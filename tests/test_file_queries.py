@@ -28,7 +28,8 @@ def opened(data_dir):
         try:
             records = pq.read_table(io.BytesIO(content))
             missing = sorted(set(schemas.REQUIRED_COLUMNS.get(entity, [])) - set(records.column_names))
-            verdict, records = "missing_columns" if missing else "ok", records.to_pylist()
+            verdict = "missing_columns" if missing else "ok"
+            records = [{**record, "snapshot_ts": file["modified_at"]} for record in records.to_pylist()]
         except pa.ArrowInvalid:
             verdict, missing, records = "unreadable" if content else "empty", [], []
         if key.endswith(".parquet"):

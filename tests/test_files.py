@@ -4,17 +4,22 @@ import io
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, at, data_files, rows_of, table
+from tests.support import arrow_table, assert_same_rows, at, data_files, extract_dir, rows_of, table
 from tillhouse import schemas
+from tillhouse.operators.cleaning import clean_products
+from tillhouse.plans.bulk import import_customer_dump
 from tillhouse.plans.maintenance import COMPACTED_PURCHASE, compact_purchase_files
 from tillhouse.plans.staging import promote_to_stage
-from tillhouse.sources import dumps, files
+from tillhouse.sources import dumps, file_tasks, files
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.outputs import Outputs
 from tillhouse.sources.stores import FolderStore
 from tillhouse.sources.tables import FolderTable
 
@@ -107,6 +112,39 @@ def test_a_replaced_raw_file_is_promoted_again(spark, tmp_path):
         assert lake.read_staged("purchases").count() == count
 
 
+def test_the_newer_product_file_wins_even_if_its_values_sort_lower(spark, tmp_path):
+    def product_file(category, day):
+        content = parquet(
+            arrow_table(schemas.PRODUCT, [{"product_id": "1", "product_name": "Pan", "category": category}])
+        )
+        return {"file_key": f"products/{category}.parquet", "modified_at": at(f"{day}T00:00"), "content": content}
+
+    bucket = table(
+        spark, schemas.PACKED_FILE, [product_file("Toys", "2025-01-01"), product_file("Kitchen", "2025-03-01")]
+    )
+    lake = Lake(spark, str(tmp_path))
+    promote_to_stage(files.packed_files(bucket), lake.stage_root, lake.set_aside)
+    assert rows_of(clean_products(lake.read_staged("products")), "category") == [("Kitchen",)]
+
+
+def test_a_storage_timeout_is_no_verdict():
+    class SlowStorage(io.BytesIO):
+        def read(self, size=-1):
+            raise TimeoutError
+
+    listing = pa.record_batch({"file_key": ["purchases/good.parquet"]})
+    source = pa.PythonFile(SlowStorage(parquet(purchases())), mode="r")
+    with patch.object(file_tasks, "_open", return_value=source), pytest.raises(TimeoutError):
+        list(file_tasks.read_footers(iter([listing])))
+
+
+def test_the_dates_in_a_dump_change_no_stored_row(spark, tmp_path):
+    lines = dumps.packed_dump_lines(Extract(spark, extract_dir("sf0.01")).table("raw_files"))
+    outputs = Outputs.in_folder(spark, str(tmp_path), "import")
+    import_customer_dump(lines, outputs, table(spark, schemas.CUSTOMER, []), at("12:00"))
+    assert set(rows_of(outputs.store.read("customers"), "created_at")) == {(at("12:00"),)}
+
+
 def test_a_key_cannot_lead_out_of_stage(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     raw = packed(spark, {"purchases/../../escaped.parquet": parquet(purchases())})

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -127,13 +128,35 @@ def test_the_latest_file_of_a_minute_stays_whichever_lands_last(spark, lake):
     ]
 
 
-def test_json_documents_land_in_record_order(spark, tmp_path):
+def test_json_documents_land_once_in_record_order_and_broken_ones_are_kept(spark, tmp_path, lake):
     (tmp_path / "upload.json").write_text(
         json.dumps({"products": [{"name": "Pan", "stock": "few"}, {"stock": 2}]}, indent=2)
     )
-    raw = FolderTable(spark, str(tmp_path / "raw"), schema(record_index=INT, name=STRING, stock=INT))
-    landing.land_json(landing.read_documents(spark, str(tmp_path / "upload.json")), "products", raw)
-    assert rows_of(raw.read()) == [(0, "Pan", None), (1, None, 2)]
+    (tmp_path / "cut-off.json").write_text('{"products": [')
+    columns = schema(record_index=INT, name=STRING, stock=INT, delivery=STRING)
+    raw = FolderTable(spark, str(tmp_path / "raw"), columns, ("delivery",))
+    for _ in range(2):
+        landing.land_json(
+            landing.read_documents(spark, f"{tmp_path}/*.json"), "products", raw, "monday", lake.set_aside
+        )
+    assert rows_of(raw.read()) == [(0, "Pan", None, "monday"), (1, None, 2, "monday")]
+    assert rows_of(lake.set_aside.read("malformed_monday"), "document") == [('{"products": [',)]
+
+
+def test_a_later_ingest_neither_lists_nor_opens_earlier_files(spark, tmp_path, lake, sources):
+    scheduled.ingest(lake, sources, RUN_TIME)
+    # Everything stored so far is damaged on purpose, so that opening it would fail or be reported.
+    earlier = [tmp_path / "lake" / name for name in data_files(lake.root) if name.startswith(("raw/", "stage/"))]
+    for file in earlier:
+        file.write_bytes(b"damaged")
+    sources.purchases.publish(payloads(spark, purchase("2025-04-01T08:00:00")), "april")
+    april = table(spark, schemas.PRODUCT_SNAPSHOT, [{**PAN, "snapshot_ts": at("2025-04-01T02:00")}])
+
+    scheduled.ingest(lake, replace(sources, products=april), at("2025-04-02T02:00"))
+
+    assert len(data_files(lake.stage_root)) == len(earlier) // 2 + 3
+    assert all(lake.set_aside.read(f"skipped_{dataset}_files").isEmpty() for dataset in schemas.DATASETS)
+    assert rows_of(lake.staged_purchases(["2025-04-01"]), "purchased_at") == [(at("2025-04-01T08:00"),)]
 
 
 def test_a_product_that_empties_its_category_is_reported_once(spark, lake):

@@ -35,6 +35,35 @@ def test_only_one_well_formed_object_is_a_message(spark):
     assert dict(rows_of(decode(spark, kinds), "payload", "kind")) == kinds
 
 
+def test_payloads_beyond_the_parser_have_a_kind_of_their_own(spark):
+    def with_extra(value):
+        return f'{{"quantity": 1, "extra": {value}}}'
+
+    kinds = {
+        with_extra("[" * 900 + "]" * 900): "purchase",
+        with_extra("[" * 1100 + "]" * 1100): "oversized",
+        with_extra("7" * 1500): "oversized",
+        with_extra('"' + "x" * 21_000_000 + '"'): "oversized",
+        with_extra('"' + "[7" * 3000): "corrupt",
+        with_extra("[" + "{}, " * 3000): "corrupt",
+    }
+    assert [row.kind for row in decode(spark, kinds).select("kind").collect()] == list(kinds.values())
+
+
+def test_times_may_lack_separators_or_have_a_decimal_comma(spark):
+    assert_field_reads(
+        spark,
+        "purchased_at",
+        {
+            '"20250301T100500Z"': at("10:05"),
+            '"20250301T1305+0300"': at("10:05"),
+            '"2025-03-01T10:05:00,5Z"': at("10:05:00.5"),
+            '"2025-03-01T10"': at("10:00"),
+            '"20250231T100500Z"': None,
+        },
+    )
+
+
 def test_ids_are_strings_or_the_digits_of_integers(spark):
     huge = "9" * 45
     assert_field_reads(

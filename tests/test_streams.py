@@ -1,6 +1,7 @@
 """Streams give the same result in several batches, across restarts, and when a batch is replayed."""
 
 import json
+import re
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -9,19 +10,23 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_matches_sql, at, duckdb_over, rows_of, table
 from tillhouse import schemas
 from tillhouse.operators.cleaning import clean_products, current_customers, with_purchase_date
 from tillhouse.operators.rollups import ROLLUPS
+from tillhouse.plans.curation import run_curation
+from tillhouse.plans.dashboard import WINDOWS
 from tillhouse.queries import dashboard_sql, operations_sql, topic_sql
 from tillhouse.sources.batch_tables import UpsertTable
+from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.extract import TABLES, Extract
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import FolderStore
 from tillhouse.sources.topics import FolderTopic, read_log_stream
 from tillhouse.streaming.catalogue import CatalogueSync, StockAllocation
-from tillhouse.streaming.category_sales import CategorySales, Dimensions, RefreshingCategorySales
+from tillhouse.streaming.category_sales import CategorySales
 from tillhouse.streaming.customers import CustomerRfm, CustomerSessions
 from tillhouse.streaming.dedup import PurchaseDeduplication
 from tillhouse.streaming.job import DRAIN, Pace
@@ -45,15 +50,27 @@ class Feed:
         return read_log_stream(self.shop.spark, str(self.log), TABLES[name])
 
     def run(self, job, name="purchase_messages", order="msg_offset"):
-        """Restart the job for each third of the table. The second batch is written but not committed."""
+        """Restart the job for each third of the table.
+
+        The clock steps back after the first batch, and the second is written but not committed.
+        """
         rows = pq.read_table(self.shop.path(name)).sort_by(order)
         size = len(rows) // 3 + 1
         for part in range(3):
             pq.write_table(rows.slice(part * size, size), self.log / f"{part}.parquet")
             job.run(DRAIN)
+            if part == 0:
+                self.date_ahead(job, batch_id=0)
             if part == 1:
                 self.forget_commit(job, batch_id=1)
 
+    def date_ahead(self, job, batch_id):
+        """Have a batch run again under a time in the year 2100."""
+        for entry in Path(job.checkpoint.removeprefix("file:")).glob(f"*/offsets/{batch_id}"):
+            entry.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "4102444800000", entry.read_text()))
+            entry.with_name(f".{batch_id}.crc").unlink()
+        self.forget_commit(job, batch_id)
+
     def forget_commit(self, job, batch_id):
         commits = list(Path(job.checkpoint.removeprefix("file:")).glob(f"*/commits/*{batch_id}*"))
         assert commits
@@ -127,23 +144,46 @@ def test_catalogue_sync(spark, feed, tmp_path):
 
 def test_rollups_with_versions_out_of_order(spark, feed, tmp_path):
     store = FolderStore(spark, str(tmp_path / "rollups"))
-    feed.run(
-        RollupRefresh(feed.stream("window_rows"), store, feed.folder, clock=lambda: at("12:00")), "window_rows", "cnt"
-    )
+    feed.run(RollupRefresh(feed.stream("window_rows"), store, feed.folder), "window_rows", "cnt")
+    newest = dict(rows_of(feed.shop.table("window_rows").groupBy("product_category").agg(F.max("processed_at"))))
     for name in ROLLUPS:
         feed.check(store.read(name).drop("updated_at"), getattr(dashboard_sql, name.upper()))
-        assert set(rows_of(store.read(name), "updated_at")) == {(at("12:00"),)}
+        assert set(rows_of(store.read(name).groupBy("product_category").agg(F.max("updated_at")))) <= newest.items()
+
+
+def test_a_half_written_delivery_is_not_seen_and_lands_once(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    job = PurchaseLanding(topic, Lake(spark, str(tmp_path / "lake")))
+    messages = spark.range(2).select(F.lit("{}").alias("payload"))
+    topic.publish(messages, "first")
+    with patch("tillhouse.sources.paths.put_in_place", side_effect=OSError), pytest.raises(OSError):
+        topic.publish(messages, "second")
+    job.run()
+    assert job.purchases.read().count() == topic.read().count() == 2
+    for delivery in ("second", "second", "third"):
+        topic.publish(messages, delivery)
+    job.run()
+    assert rows_of(job.purchases.read(), "msg_offset") == rows_of(topic.read().select("msg_offset").distinct())
+    assert topic.read().count() == 6
+
+    # The first delivery is damaged on purpose: publishing must not read it.
+    for file in (tmp_path / "topic/first").glob("*.parquet"):
+        file.write_bytes(b"damaged")
+    topic.publish(messages, "fourth")
 
 
 class TestCategorySales:
     @pytest.fixture
     def topic(self, spark, tmp_path):
         (tmp_path / "topic").mkdir()
-        return FolderTopic(spark, str(tmp_path / "topic"), segment_size=2)
+        return FolderTopic(spark, str(tmp_path / "topic"))
 
-    def dimensions(self, spark, category):
-        products = table(spark, schemas.PRODUCT, [{"product_id": "pan", "category": category}])
-        return products, table(spark, schemas.CUSTOMER, [])
+    @pytest.fixture
+    def job(self, spark, tmp_path, topic):
+        dimensions = Dimensions(spark, str(tmp_path / "dimensions"))
+        products = table(spark, schemas.PRODUCT, [{"product_id": "pan", "category": "Kitchen"}])
+        dimensions.publish(products, table(spark, schemas.CUSTOMER, []))
+        return CategorySales(topic, dimensions, str(tmp_path / "job"))
 
     def send(self, topic, *times):
         """Add a segment with one purchase per time."""
@@ -156,12 +196,12 @@ class TestCategorySales:
         # Segments are read in the order of their modification times.
         time.sleep(0.02)
 
-    def test_a_late_purchase_counts_only_in_windows_that_are_still_open(self, spark, tmp_path, topic):
-        for times in (["10:05"], ["10:06", "13:00"], ["13:01"], ["10:07", "12:20"]):
-            self.send(topic, *times)
-        job = CategorySales(topic, *self.dimensions(spark, "Kitchen"), str(tmp_path / "job"))
-        with job.started(Pace(max_messages=2)) as (sales, _):
-            sales.awaitTermination()
+    def test_a_late_purchase_counts_only_in_windows_that_are_still_open(self, topic, job):
+        with job.started(Pace(timedelta(milliseconds=50), max_messages=2)) as (enriched, sales):
+            for times in (["10:05"], ["10:06", "13:00"], ["13:01"], ["10:07", "12:20"]):
+                self.send(topic, *times)
+                enriched.processAllAvailable()
+                sales.processAllAvailable()
             open_windows = sales.lastProgress["stateOperators"][0]["numRowsTotal"]
         counts = {start.strftime("%H:%M"): count for start, count in rows_of(job.sales.read(), "window_start", "cnt")}
         assert counts == {
@@ -172,22 +212,36 @@ class TestCategorySales:
         }
         assert open_windows == 7
 
-    def test_a_failed_write_fails_the_batch_and_loses_nothing(self, spark, tmp_path, topic):
+    def test_a_failed_write_fails_the_batch_and_loses_nothing(self, spark, topic, job):
         self.send(topic, "10:05")
-        job = CategorySales(topic, *self.dimensions(spark, "Kitchen"), str(tmp_path / "job"))
         with patch.object(UpsertTable, "upsert", side_effect=OSError), pytest.raises(StreamingQueryException):
             job.run(DRAIN)
         assert not spark.streams.active
         job.run(DRAIN)
         assert rows_of(job.sales.read(), "product_category", "cnt", "total_amount") == [("Kitchen", 1, 2.0)] * 6
 
-    def test_a_running_stream_picks_up_new_dimensions(self, spark, tmp_path, topic):
-        dimensions = Dimensions(spark, str(tmp_path / "dimensions"))
-        job = RefreshingCategorySales(topic, dimensions, str(tmp_path / "job"))
-        with job.started(Pace(interval=timedelta(milliseconds=50))) as (query,):
-            for category in ("Kitchen", "Cookware", "Kitchen"):
-                dimensions.publish(*self.dimensions(spark, category))
+    def test_the_batch_size_is_honoured_or_refused(self, topic, job):
+        for _ in range(3):
+            self.send(topic, "10:05", "10:06")
+        with pytest.raises(ValueError, match="files of 2 messages"):
+            job.run(Pace(max_messages=1))
+        job.run(Pace(max_messages=2))
+        assert job.set_aside.batches() == [0, 1, 2]
+        assert set(rows_of(job.sales.read(), "cnt")) == {(6,)}
+
+    def test_a_running_stream_follows_the_curation_into_the_reports(self, spark, tmp_path, topic):
+        lake = Lake(spark, str(tmp_path / "lake"))
+        job = CategorySales(topic, lake.dimensions, str(tmp_path / "job"), lake.reports)
+        with job.started(Pace(interval=timedelta(milliseconds=50))) as queries:
+            for minute, category in enumerate(("Kitchen", "Cookware", "Kitchen")):
+                pan = {
+                    "product_id": "pan", "product_name": "Pan", "category": category, "snapshot_ts": at(f"02:0{minute}")
+                }
+                table(spark, schemas.PRODUCT_SNAPSHOT, [pan]).write.parquet(lake.stage("products").path, mode="append")
+                run_curation(lake, at("02:00").date())
                 self.send(topic, "10:05")
-                query.processAllAvailable()
+                for query in queries:
+                    query.processAllAvailable()
         stored = rows_of(job.sales.read(), "product_category", "cnt", "dimension_version")
         assert stored == [("Cookware", 1, 2)] * 6 + [("Kitchen", 2, 3)] * 6
+        assert rows_of(lake.reports.read(WINDOWS), "product_category", "cnt") == [row[:2] for row in stored]

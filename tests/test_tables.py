@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, data_files, rows_of, table
 from tillhouse import schemas
 from tillhouse.operators.windows import window_defect
-from tillhouse.plans import maintenance
+from tillhouse.plans import curation, dashboard, maintenance
 from tillhouse.plans.landing import snapshot_customers
 from tillhouse.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 from tillhouse.sources.batch_tables import UpsertTable
@@ -35,11 +35,11 @@ def store(request, spark, tmp_path):
     return FolderStore(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")
 
 
-@pytest.fixture(params=["folder", "catalog"])
+@pytest.fixture(params=["folder", "parquet", "orc"])
 def by_key(request, spark, tmp_path):
     if request.param == "folder":
         return FolderTable(spark, str(tmp_path / "pairs"), PAIR, ("key",))
-    return Lake(spark, str(tmp_path)).catalog_table("pairs", PAIR, "key")
+    return Lake(spark, str(tmp_path), table_format=request.param).catalog_table("pairs", PAIR, "key")
 
 
 def test_overwriting_partitions_leaves_the_others_untouched(spark, tmp_path, by_key):
@@ -50,6 +50,42 @@ def test_overwriting_partitions_leaves_the_others_untouched(spark, tmp_path, by_
     by_key.overwrite_partitions(pairs(spark))
     assert rows_of(by_key.read()) == [("a", 3), ("b", 2)]
     assert ["key=b" in name for name, _ in before.items() & data_files(tmp_path).items()] == [True]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+@pytest.mark.parametrize("partition_by", [(), ("key",)])
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path, partition_by):
+    stored = FolderTable(spark, str(tmp_path / "pairs"), PAIR, partition_by)
+    stored.replace(pairs(spark, a=1))
+    with pytest.raises(Exception, match="no value"):
+        stored.replace(
+            spark.range(1).select(F.lit("a").alias("key"), F.raise_error("no value").cast("long").alias("value"))
+        )
+    assert rows_of(stored.read()) == [("a", 1)]
+
+
+def test_replacing_dates_can_empty_one_and_leaves_the_others(spark, store):
+    first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
+
+    def days(*rows):
+        return table(spark, schema(value=LONG, day=DATE), [{"day": day, "value": value} for day, value in rows])
+
+    assert not store.has("days")
+    store.replace_dates(
+        "days", days((first, 1), (second, 2), (third, 3)), "day", ["2025-03-01", "2025-03-02", "2025-03-03"]
+    )
+    store.replace_dates("days", days((first, 9)), "day", ["2025-03-01", "2025-03-02"])
+    assert store.has("days")
+    assert rows_of(store.read("days"), "day", "value") == [(first, 9), (third, 3)]
+
+
+def test_a_category_is_read_from_its_own_partition(spark, tmp_path):
+    stored = Lake(spark, str(tmp_path)).curated("products")
+    products = [{"product_id": name, "category": name} for name in ("Toys", "toys", "A/B: 100%")]
+    curation.store_by_category(table(spark, schemas.PRODUCT_SNAPSHOT, products), stored)
+    chosen = curation.read_categories(stored, "toys", "A/B: 100%")
+    assert rows_of(chosen, "category") == [("A/B: 100%",), ("toys",)]
+    assert len(chosen.inputFiles()) == 2
 
 
 def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
@@ -110,9 +146,9 @@ def test_retention_rewrites_only_dates_with_expired_rows(spark, tmp_path):
 def test_monthly_trends_outlive_the_other_rollups(spark, store):
     now = at("12:00")
     ages = [{"age": age, "updated_at": now - timedelta(days=age)} for age in (89, 90, 364, 365)]
-    for name in maintenance.ROLLUP_RETENTION_DAYS:
+    for name in dashboard.ROLLUP_RETENTION_DAYS:
         store.reload(name, table(spark, schema(age=LONG, updated_at=TIMESTAMP), ages))
-    maintenance.expire_rollups(store, now)
+    dashboard.expire_rollups(store, now)
     assert rows_of(store.read("monthly_sales_trends"), "age") == [(89,), (90,), (364,)]
     for name in ("top_categories", "hourly_sales_patterns", "weekly_sales_patterns"):
         assert rows_of(store.read(name), "age") == [(89,)]
@@ -130,8 +166,9 @@ def test_good_rows_land_whatever_they_came_with(spark, tmp_path, database):
     assert rows_of(quarantine.read(), "reason") == [("negative_count",), ("null_amount",), ("time_out_of_range",)]
 
 
-def test_upserts_survive_compaction_and_replay(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), PAIR, ("key",), compact_every=2)
+@pytest.mark.parametrize("compact_every", [1, 2, 24])
+def test_upserts_survive_compaction_and_replay(spark, tmp_path, compact_every):
+    stored = UpsertTable(spark, str(tmp_path), PAIR, ("key",), compact_every=compact_every)
     stored.seed(pairs(spark, a=1, b=1, c=1))
     stored.seed(pairs(spark, z=1))
     stored.upsert(pairs(spark, a=None), 0, deleted=pairs(spark, a=0, b=0))
@@ -140,15 +177,24 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
         stored.accumulate(pairs(spark, b=5, c=5), batch_id, value=F.sum)
     assert rows_of(stored.read()) == [("a", None), ("b", 10), ("c", 11)]
     assert rows_of(stored.read(before=3, matching=pairs(spark, c=0).select("key"))) == [("c", 6)]
-    assert {name.split("/")[-2] for name in stored.read().inputFiles()} == {"batch_id=1", "batch_id=3"}
+    assert len({name.split("/")[-2] for name in stored.read().inputFiles() if "/changes/" in name}) <= compact_every
+
+
+def test_a_batch_reads_and_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), PAIR, ("key",), partition=F.ascii("key"), compact_every=1)
+    stored.seed(pairs(spark, a=1, b=1, c=1))
+    stored.upsert(pairs(spark, a=2), 0, deleted=pairs(spark, b=0))
+    stored.upsert(pairs(spark, a=3), 1)
 
-    stored.upsert(pairs(spark, d=20), 4, retained=F.col("value") > 10)
-    assert rows_of(stored.read()) == [("c", 11), ("d", 20)]
+    assert {path.name for path in (tmp_path / "snapshots/before=1").glob("part=*")} == {"part=97", "part=98"}
+    files = stored.read(matching=pairs(spark, c=0).select("key")).inputFiles()
+    assert {name.split("/")[-2] for name in files} == {"part=99", "batch_id=1"}
+    assert rows_of(stored.read()) == [("a", 3), ("c", 1)]
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), PAIR, ("key",))
     stored.upsert(pairs(spark, a=1), 0)
     stored.upsert(pairs(spark, a=2), 1)
-    (tmp_path / "changes/batch_id=1/_SUCCESS").unlink()
+    (tmp_path / "changes/since=0/batch_id=1/_SUCCESS").unlink()
     assert rows_of(stored.read()) == [("a", 1)]

@@ -9,25 +9,24 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant, utc_date, utc_now
+from tillhouse.functions.dates import utc_date, utc_now
 from tillhouse.operators.audits import table_stats
-from tillhouse.operators.cleaning import clean_products, current_customers
 from tillhouse.operators.rollups import category_activity, recent_activity, window_measures
-from tillhouse.operators.skew import find_hot_keys
-from tillhouse.plans import curation, maintenance, reporting, scheduled, staging
+from tillhouse.plans import curation, dashboard, reporting, scheduled, staging, trading
 from tillhouse.plans.landing import read_product_file
 from tillhouse.queries.directory import all_queries
-from tillhouse.schemas import CUSTOMER, DATASETS
-from tillhouse.session import build_session, checkpointed
+from tillhouse.schemas import CUSTOMER, DATASETS, DATED_WINDOW, ORDER, REQUEST
+from tillhouse.session import build_session
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.files import list_files
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.operational import OperationalTables
 from tillhouse.sources.stores import JdbcStore
+from tillhouse.sources.tables import empty_table
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillhouse.streaming.category_sales import CategorySales, sales_table
-from tillhouse.streaming.job import LIVE, Pace, run_together
-from tillhouse.streaming.rollups import RollupRefresh
+from tillhouse.streaming.category_sales import CategorySales
+from tillhouse.streaming.job import LIVE, Pace
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -74,34 +73,32 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the sliding category sales and the dashboard rollups current."""
-    lake = _lake(spark, args)
-    last_week = lake.read_staged("purchases").where(F.col("purchased_at") > instant(args.now - timedelta(days=7)))
-    sales = CategorySales(
-        _topic(spark, args.topic),
-        checkpointed(clean_products(lake.read_staged("products"))),
-        checkpointed(current_customers(lake.read_staged("customers"))),
-        lake.stream_folder("category_sales"),
-        hot_keys=find_hot_keys(last_week.select("product_id", "customer_id")),
-        retention=timedelta(days=args.retention_days),
-    )
-    rollups = RollupRefresh(sales.sales.upserts(), lake.reports, lake.stream_folder("rollups"))
-    if args.drain:
-        sales.run(Pace(max_messages=args.max_messages))
-        rollups.run()
-    else:
-        run_together(Pace(timedelta(seconds=args.interval), args.max_messages), sales, rollups)
+    """Keep the reporting store's sales windows and rollups current, following the curated products."""
+    lake, topic = _lake(spark, args), _topic(spark, args.topic)
+    clock = (lambda: args.now) if args.drain else utc_now
+    job = CategorySales(topic, lake.dimensions, lake.stream_folder("category_sales"), lake.reports, clock=clock)
+    job.run(Pace(None if args.drain else timedelta(seconds=args.interval), args.max_messages))
+
+
+def _trade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply catalogue changes, orders and cancellations to the current operational tables."""
+    shop = OperationalTables(spark, args.shop, Extract(spark, args.initial).operational_tables())
+    requests, orders = spark.read.schema(REQUEST).parquet(args.requests), spark.read.schema(ORDER).parquet(args.orders)
+    trading.run_trading(shop, args.run_id, requests, orders)
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove the rollup rows that have outlived their retention."""
-    maintenance.expire_rollups(_lake(spark, args).reports, args.now)
+    """Remove the windows and rollup rows that have outlived their retention."""
+    reports = _lake(spark, args).reports
+    dashboard.expire_windows(reports, args.now, args.window_days)
+    dashboard.expire_rollups(reports, args.now)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the leading categories, the latest hours of sales and the size of the curated tables."""
     lake = _lake(spark, args)
-    windows = sales_table(spark, lake.stream_folder("category_sales")).read()
+    has_streamed = lake.reports.has(dashboard.WINDOWS)
+    windows = lake.reports.read(dashboard.WINDOWS) if has_streamed else empty_table(spark, DATED_WINDOW)
     category_activity(window_measures(windows)).orderBy("amount_rank").show(5, truncate=False)
     recent_activity(windows, args.now).where("is_latest").drop("is_latest").orderBy("hour_start").show(truncate=False)
     table_stats({dataset: lake.curated(dataset).read() for dataset in DATASETS}).show(truncate=False)
@@ -128,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     lake, topic, sources = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--database", help="catalog database of the curated tables")
+    lake.add_argument("--table-format", default="parquet", help="format of the curated tables")
     lake.add_argument("--reports", metavar="JDBC_URL", help="database for the reports (default: a folder of the lake)")
     lake.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="run time; repeat it for a retry")
     topic.add_argument("--topic", required=True, help="kafka://SERVERS/NAME, or the folder of a topic")
@@ -142,10 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, lake)
     stream = add("stream", _stream, lake, topic)
     stream.add_argument("--interval", type=float, default=LIVE.interval.total_seconds(), help="seconds between batches")
-    stream.add_argument("--max-messages", type=int, default=LIVE.max_messages, help="messages per batch")
-    stream.add_argument("--retention-days", type=int, default=maintenance.WINDOW_RETENTION_DAYS)
+    stream.add_argument("--max-messages", type=int, default=LIVE.max_messages, help="messages per batch, 0 for all")
     stream.add_argument("--drain", action="store_true", help="stop when the backlog is done")
-    add("expire", _expire, lake)
+    trade = add("trade", _trade)
+    trade.add_argument("--shop", required=True, help="folder in which the operational tables are kept")
+    trade.add_argument("--initial", required=True, help="extract with the tables as they were before the first run")
+    trade.add_argument("--requests", required=True, help="Parquet table of requests")
+    trade.add_argument("--orders", required=True, help="Parquet table of orders")
+    trade.add_argument("--run-id", required=True, help="name of the run; repeat it for a retry")
+    add("expire", _expire, lake).add_argument("--window-days", type=int, default=dashboard.WINDOW_RETENTION_DAYS)
     add("monitor", _monitor, lake)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
@@ -156,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     reports = _database(spark, args.reports, "REPORTS") if args.reports else None
-    return Lake(spark, args.lake, database=args.database, reports=reports)
+    return Lake(spark, args.lake, database=args.database, reports=reports, table_format=args.table_format)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> scheduled.Sources:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from tillhouse.schemas import PRIMARY_KEYS
 
 PAGE_SIZE = 100
 
+NO_FILTER = {"none": []}
 PURCHASE_FILTERS = {
-    "none": [],
+    **NO_FILTER,
     "customer": ["customer_id"],
     "product": ["product_id"],
     "both": ["customer_id", "product_id"],
@@ -30,6 +31,13 @@ _SUMMARY_COLUMNS = {
 }
 
 
+class Paging(NamedTuple):
+    """Pages of ``limit`` rows, the first of which leaves out ``skip`` rows."""
+
+    skip: int = 0
+    limit: int = PAGE_SIZE
+
+
 def lookup(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of ``wanted`` with the table's row for its key, and whether one was ``found``."""
     return wanted.join(table.withColumn("found", F.lit(True)), list(keys), "left").fillna({"found": False})
@@ -82,6 +90,41 @@ def first_pages(
     table: DataFrame, key: str, filters: Mapping[str, Sequence[str]], page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """The first page of every listing that the named filters can produce, with its ``total_matches``."""
+    listed = _in_listings(table, filters)
+    totals = listed.groupBy("_listing").agg(F.count("*").alias("total_matches"))
+    pages = top_per_group(listed, "page_position", page_size, [key], ["_listing"]).join(totals, "_listing")
+    return pages.select("_listing.filter_kind", *table.columns, "page_position", "total_matches")
+
+
+def all_pages(
+    table: DataFrame, key: str, filters: Mapping[str, Sequence[str]] = NO_FILTER, passes: Sequence[Paging] = (Paging(),)
+) -> DataFrame:
+    """Page through every listing of the named filters to its end, once for each of the ``passes``.
+
+    Each served row has its page's ``page_limit`` and ``page_skip``, and its ``page_position`` from 1.
+    The listings are numbered once, in ranges, however many passes and pages there are.
+    """
+    if any(paging.skip < 0 or paging.limit < 1 for paging in passes):
+        raise ValueError("A page needs a skip of at least 0 and a limit of at least 1")
+    numbered = with_row_number(_in_listings(table, filters), "_number", [key], ["_listing"])
+    starts = F.array(*(F.struct(F.lit(skip).cast("long"), F.lit(limit)) for skip, limit in passes))
+    index = F.col("_number") - 1
+    on_page = (index - F.col("_skip")) % F.col("page_limit")
+    return (
+        numbered.select("*", F.inline(starts).alias("_skip", "page_limit"))
+        .where(index >= F.col("_skip"))
+        .select(
+            "_listing.filter_kind",
+            "page_limit",
+            (index - on_page).alias("page_skip"),
+            (on_page + 1).cast("int").alias("page_position"),
+            *table.columns,
+        )
+    )
+
+
+def _in_listings(table: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row once for every listing it is in. Null is no filter value."""
     columns = sorted({name for names in filters.values() for name in names})
 
     def listing(kind: str, names: Sequence[str]) -> Column:
@@ -90,7 +133,4 @@ def first_pages(
         return F.when(applies, F.struct(F.lit(kind).alias("filter_kind"), *values))
 
     listings = F.array(*(listing(kind, names) for kind, names in filters.items()))
-    listed = table.withColumn("_listing", F.explode(listings)).where(F.col("_listing").isNotNull())
-    totals = listed.groupBy("_listing").agg(F.count("*").alias("total_matches"))
-    pages = top_per_group(listed, "page_position", page_size, [key], ["_listing"]).join(totals, "_listing")
-    return pages.select("_listing.filter_kind", *table.columns, "page_position", "total_matches")
+    return table.withColumn("_listing", F.explode(listings)).where(F.col("_listing").isNotNull())

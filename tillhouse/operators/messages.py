@@ -18,10 +18,12 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     """Add ``kind`` (purchase, delete or corrupt) and the typed fields of each message.
 
     A field that is absent or of the wrong JSON type is null and leaves the others intact. A delete
-    marker has only its ``purchase_id``. No payload fails the job.
+    marker has only its ``purchase_id``. No payload fails the job. One that is beyond the parser's limits,
+    16 MB or a thousand levels or digits, may well be sound, so its kind is ``oversized``.
     """
     payload = JsonObject("payload", ["id", "deleted", *PURCHASE_DETAILS.names])
-    kind = first_label({"corrupt": payload.is_malformed(), "delete": payload.as_boolean("deleted")}, "purchase")
+    unread = {"oversized": payload.is_oversized(), "corrupt": payload.is_malformed()}
+    kind = first_label({**unread, "delete": payload.as_boolean("deleted")}, "purchase")
     readers = {
         "customer_id": payload.as_long,
         "product_id": payload.as_identifier,
@@ -35,12 +37,6 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     return classified.select(*messages.columns, "kind", payload.as_identifier("id").alias("purchase_id"), *details)
 
 
-def peek_keys(messages: DataFrame) -> DataFrame:
-    """The ``product_id`` and ``customer_id`` that messages seem to hold: cheap, but not type-checked."""
-    keys = messages.select(F.json_tuple("payload", "product_id", "customer_id").alias("product_id", "customer_id"))
-    return keys.withColumn("customer_id", F.col("customer_id").try_cast("long"))
-
-
 def purchases_of(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are purchases."""
     return decoded.where(F.col("kind") == "purchase").drop("kind", "payload")
@@ -52,7 +48,7 @@ def markers_of(decoded: DataFrame) -> DataFrame:
 
 
 def non_purchases_of(decoded: DataFrame) -> DataFrame:
-    """Delete markers and corrupt messages with their original text, to be set aside."""
+    """Delete markers and unread messages with their original text, to be set aside."""
     return decoded.where(F.col("kind") != "purchase").select(*SET_ASIDE.names)
 
 

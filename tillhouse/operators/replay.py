@@ -39,11 +39,15 @@ def new_product_id() -> Column:
     return stable_uuid("product", "received_at", "seq")
 
 
-def decide_product_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Product changes with their ``reason`` for refusal, null if accepted, and their ``product_id``."""
+def decide_product_requests(products: DataFrame, requests: DataFrame, order: Column | None = None) -> DataFrame:
+    """Product changes with their ``reason`` for refusal, null if accepted, and their ``product_id``.
+
+    They are served in ``seq`` order. Another ``order`` takes the place of ``seq`` in the result.
+    """
     changes = read_bodies(select_requests(requests, "products", *CHANGE_VERBS), "products")
     product_id = F.when(F.col("verb") == "create", new_product_id()).otherwise(F.col("record_key"))
-    return check_changes(products, changes, "product_id").withColumn("product_id", product_id)
+    ordered = changes.withColumns({"product_id": product_id, "seq": F.col("seq") if order is None else order})
+    return check_changes(products, ordered, "product_id")
 
 
 def apply_product_changes(products: DataFrame, accepted: DataFrame) -> DataFrame:

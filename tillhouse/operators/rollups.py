@@ -2,7 +2,8 @@
 
 They all take *measures*: sums and counts that can be added up further. ``window_measures`` gives
 them for single windows and ``hourly_measures`` condenses them, so a rollup can be rebuilt from one
-row per category and hour long after the windows themselves have expired.
+row per category and hour long after the windows themselves have expired. Each rollup row has the
+``updated_at`` of its most recently processed window.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MEASURES = schema(
     amount=DOUBLE,
     aligned_cnt=LONG,
     aligned_amount=DOUBLE,
+    updated_at=TIMESTAMP,
 )
 
 
@@ -47,20 +49,21 @@ def window_measures(windows: DataFrame, aligned_only: bool = False) -> DataFrame
         F.col("total_amount").alias("amount"),
         F.when(aligned, F.col("cnt")).otherwise(0).alias("aligned_cnt"),
         F.when(aligned, F.col("total_amount")).alias("aligned_amount"),
+        F.col("processed_at").alias("updated_at"),
     )
 
 
 def hourly_measures(measures: DataFrame) -> DataFrame:
     """Measures added up per category and hour."""
-    sums = (F.sum(name).alias(name) for name in MEASURES.names if name not in HOUR_KEY)
-    return measures.groupBy(*HOUR_KEY).agg(*sums)
+    sums = (F.sum(name).alias(name) for name in MEASURES.names if name not in (*HOUR_KEY, "updated_at"))
+    return measures.groupBy(*HOUR_KEY).agg(*sums, _last_update())
 
 
 def top_categories(measures: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` categories with the most purchases, with their ``category_rank``."""
     order = [F.desc("total_cnt"), "product_category"]
-    best = measures.groupBy("product_category").agg(F.sum("cnt").alias("total_cnt")).orderBy(*order).limit(k)
-    return best.withColumn("category_rank", F.row_number().over(Window.orderBy(*order)))
+    totals = measures.groupBy("product_category").agg(F.sum("cnt").alias("total_cnt"), _last_update())
+    return totals.orderBy(*order).limit(k).withColumn("category_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def hourly_sales_patterns(measures: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def monthly_sales_trends(measures: DataFrame) -> DataFrame:
         F.sum("cnt").alias("total_cnt"),
         F.sum("aligned_amount").alias("aligned_amount"),
         F.sum("aligned_cnt").alias("aligned_cnt"),
+        _last_update(),
     )
 
 
@@ -106,10 +110,16 @@ def recent_activity(windows: DataFrame, now: datetime, hours: int = 24, last: in
 
 def _sales_patterns(measures: DataFrame, bucket: Column) -> DataFrame:
     return measures.groupBy(bucket, "product_category").agg(
-        F.try_divide(F.sum("amount"), F.sum("priced_windows")).alias("avg_sales"), F.sum("cnt").alias("total_cnt")
+        F.try_divide(F.sum("amount"), F.sum("priced_windows")).alias("avg_sales"),
+        F.sum("cnt").alias("total_cnt"),
+        _last_update(),
     )
 
 
+def _last_update() -> Column:
+    return F.max("updated_at").alias("updated_at")
+
+
 # The tables behind the dashboard.
 ROLLUPS = {
     "top_categories": top_categories,

@@ -51,8 +51,10 @@ def sliding_category_sales(purchases: DataFrame, windows: Windows = Windows(), w
     return _flattened(totals)
 
 
-def watermarked_category_sales(stream: DataFrame, windows: Windows = Windows(), weighted: bool = False) -> DataFrame:
-    """The running totals of ``sliding_category_sales`` on a stream.
+def watermarked_category_sales(
+    stream: DataFrame, windows: Windows = Windows(), weighted: bool = False, **extra: Column
+) -> DataFrame:
+    """The running totals of ``sliding_category_sales`` on a stream, and any ``extra`` aggregates.
 
     A window's state is released, and purchases for it are dropped, once the stream has seen a time
     ``lateness`` past its end.
@@ -60,11 +62,16 @@ def watermarked_category_sales(stream: DataFrame, windows: Windows = Windows(),
     totals = (
         stream.withWatermark("purchased_at", interval(windows.lateness))
         .groupBy("product_category", windows.of("purchased_at"))
-        .agg(*(measure.alias(name) for name, measure in _measures(weighted).items()))
+        .agg(*(measure.alias(name) for name, measure in (_measures(weighted) | extra).items()))
     )
     return _flattened(totals)
 
 
+def with_window_date(windows: DataFrame) -> DataFrame:
+    """Add the UTC date on which each window starts."""
+    return windows.withColumn("window_date", F.to_date("window_start"))
+
+
 def current_windows(versions: DataFrame) -> DataFrame:
     """The newest version of each window in a log of running totals."""
     return latest_per_key(versions, WINDOW_KEY, ["processed_at"])
@@ -120,7 +127,5 @@ def _flattened(totals: DataFrame) -> DataFrame:
         "product_category",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        "cnt",
-        "total_amount",
-        "total_quantity",
+        *totals.drop("product_category", "window").columns,
     )

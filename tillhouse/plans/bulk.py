@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import instant
 from tillhouse.operators import uploads
 from tillhouse.operators.changes import admit_accounts, insert_records, with_admission_status
 from tillhouse.operators.messages import encode
 from tillhouse.operators.validation import FIELDS
+from tillhouse.plans.landing import land_snapshots
 from tillhouse.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from tillhouse.session import checkpointed, concurrently
 from tillhouse.sources.dumps import DUMP_POSITION, read_sql_dump
@@ -42,18 +45,19 @@ def load_customer_uploads(requests: DataFrame, outputs: Outputs, customers: Data
     return _load_customers(records, uploads.UPLOAD_POSITION, uploads.load_report, outputs, customers)
 
 
-def import_customer_dump(lines: DataFrame, outputs: Outputs, customers: DataFrame) -> DataFrame:
+def import_customer_dump(lines: DataFrame, outputs: Outputs, customers: DataFrame, imported_at: datetime) -> DataFrame:
     """Add the customers of SQL dumps to ``customers``, each file being one upload.
 
-    They get new ids and keep their sign-up time. Returns every record with its ``status``: refused,
-    duplicate_email or inserted.
+    They get new ids and ``imported_at`` as their sign-up time; the dump's own ids and dates have no
+    effect. Returns every record with its ``status``: refused, duplicate_email or inserted.
     """
     allowed = F.lit(True)
     for name in ("first_name", "last_name", "email"):
         allowed &= FIELDS["customers"][name].allows(F.col(name))
-    extracted = read_sql_dump(lines).drop("customer_id").withColumnRenamed("created_at", "received_at")
+    extracted = read_sql_dump(lines).drop("customer_id", "created_at")
     checked = extracted.withColumns(
         {
+            "received_at": instant(imported_at),
             "entity": F.lit("customers"),
             "malformed": F.lit(False),
             "error": F.when(~allowed, F.concat_ws(" ", F.lit("Error at line"), "line_number")),
@@ -76,7 +80,7 @@ def land_product_uploads(requests: DataFrame, outputs: Outputs, lake: Lake) -> N
     """Land uploaded products in RAW, as a snapshot named after the run."""
     records = _checked_uploads(requests, "products")
     products = uploads.conform_bulk_products(uploads.loaded_records(records))
-    uploaded_products(lake).overwrite_partitions(products.withColumn("snapshot_name", F.lit(f"bulk_{outputs.run_id}")))
+    land_snapshots(products.withColumn("snapshot_name", F.lit(f"bulk_{outputs.run_id}")), uploaded_products(lake))
     outputs.commit({"load_report": uploads.load_report(records)})
 
 

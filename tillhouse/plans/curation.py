@@ -6,10 +6,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import partition_key
 from tillhouse.operators import reports
-from tillhouse.operators.cleaning import clean_customers, clean_products, clean_purchases, with_purchase_date
+from tillhouse.operators.cleaning import (
+    clean_customers,
+    clean_products,
+    clean_purchases,
+    current_customers,
+    with_purchase_date,
+)
 from tillhouse.operators.joins import not_stored
 from tillhouse.operators.messages import decode_purchases, markers_of, purchases_of
 from tillhouse.operators.skew import skew_join
@@ -20,11 +27,16 @@ from tillhouse.sources.tables import CatalogTable, Table, distinct_dates, on_dat
 
 
 def run_curation(lake: Lake, run_date: date) -> None:
-    """The nightly job: curate the three datasets, then reload the reports from the stored tables."""
+    """The nightly job: curate the three datasets, then reload the reports and publish the dimensions."""
     jobs = {"products": curate_products, "customers": curate_customers, "purchases": curate_purchases}
     inputs = [(job, lake.read_staged(dataset), lake.curated(dataset)) for dataset, job in jobs.items()]
     concurrently(lake.spark, *(partial(*arguments) for arguments in inputs))
-    reload_sales_reports(lake, run_date)
+    concurrently(lake.spark, partial(reload_sales_reports, lake, run_date), partial(publish_dimensions, lake))
+
+
+def publish_dimensions(lake: Lake) -> None:
+    """Hand running streams the curated products and the newest row of each customer id."""
+    lake.dimensions.publish(read_curated_products(lake), current_customers(lake.read_staged("customers")))
 
 
 def curate_products(snapshots: DataFrame, table: Table) -> None:
@@ -47,6 +59,12 @@ def store_by_category(products: DataFrame, table: Table) -> None:
     table.overwrite_partitions(products.withColumn("category_key", partition_key("category")))
 
 
+def read_categories(table: Table, *categories: str) -> DataFrame:
+    """The stored products of some categories. Only their partitions are read."""
+    keys = [partition_key(F.lit(category)) for category in categories]
+    return table.read().where(F.col("category_key").isin(keys)).drop("category_key")
+
+
 def read_curated_products(lake: Lake) -> DataFrame:
     """The curated products, each once.
 

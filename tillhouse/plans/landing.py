@@ -11,8 +11,19 @@ from tillhouse.functions.dates import floor_time, instant
 from tillhouse.operators.skew import broadcast_if_few
 from tillhouse.operators.validation import read_bodies, with_bulk_list
 from tillhouse.schemas import CUSTOMER, PRODUCT
-from tillhouse.session import checkpointed
-from tillhouse.sources.tables import FolderTable
+from tillhouse.session import cached, checkpointed
+from tillhouse.sources.arrivals import note_arrival
+from tillhouse.sources.stores import Store
+from tillhouse.sources.tables import FolderTable, partition_folder
+
+# Patterns that name a product snapshot after the time of its file.
+BY_MINUTE = "'products_'yyyyMMdd_HHmm"
+BY_INSTANT = "'products_'yyyyMMdd_HHmmss_SSSSSS"
+
+
+def land_snapshots(rows: DataFrame, raw: FolderTable) -> None:
+    """Replace the RAW snapshots that ``rows`` belong to, and queue them for promotion."""
+    note_arrival(raw, raw.overwrite_partitions(rows))
 
 
 def snapshot_customers(customers: DataFrame, raw: FolderTable, export_time: datetime) -> None:
@@ -22,7 +33,7 @@ def snapshot_customers(customers: DataFrame, raw: FolderTable, export_time: date
     """
     moment = instant(export_time)
     declared = customers.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in CUSTOMER))
-    raw.overwrite_partitions(
+    land_snapshots(
         declared.withColumns(
             {
                 "created_at": floor_time("created_at", timedelta(milliseconds=1)),
@@ -30,7 +41,8 @@ def snapshot_customers(customers: DataFrame, raw: FolderTable, export_time: date
                 "year": F.year(moment),
                 "month": F.month(moment),
             }
-        )
+        ),
+        raw,
     )
 
 
@@ -39,16 +51,18 @@ def read_product_file(spark: SparkSession, path: str, delivered_at: datetime) ->
     return spark.read.schema(PRODUCT).parquet(path).withColumn("snapshot_ts", instant(delivered_at))
 
 
-def land_products(delivered: DataFrame, raw: FolderTable) -> None:
-    """Store each delivered file, the rows sharing a ``snapshot_ts``, as a snapshot named by its minute.
+def land_products(delivered: DataFrame, raw: FolderTable, naming: str = BY_MINUTE) -> None:
+    """Store each delivered file, the rows sharing a ``snapshot_ts``, as a snapshot named after that time.
 
-    Snapshots accumulate. Of several files in one minute the latest stays, whichever lands last.
+    Snapshots accumulate. Of several files with one name the latest stays, whichever lands last.
     """
-    named = delivered.withColumn("snapshot_name", F.date_format("snapshot_ts", "'products_'yyyyMMdd_HHmm"))
+    named = delivered.withColumn("snapshot_name", F.date_format("snapshot_ts", naming))
     file = ["snapshot_name", "snapshot_ts"]
-    known = named.select(file).union(raw.read().select(file))
+    names = [row.snapshot_name for row in named.select("snapshot_name").distinct().collect()]
+    namesakes = raw.read_partitions([partition_folder("snapshot_name", name) for name in names])
+    known = named.select(file).union(namesakes.select(file))
     latest = checkpointed(known.groupBy("snapshot_name").agg(F.max("snapshot_ts").alias("snapshot_ts")))
-    raw.overwrite_partitions(named.join(broadcast_if_few(latest, latest.count()), file, "left_semi"))
+    land_snapshots(named.join(broadcast_if_few(latest, len(names)), file, "left_semi"), raw)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -56,11 +70,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).toDF("body")
 
 
-def land_json(documents: DataFrame, entity: str, raw: FolderTable) -> None:
-    """Append the records of every ``body`` of the form ``{"<entity>": [records]}`` to a RAW table.
+def land_json(documents: DataFrame, entity: str, raw: FolderTable, delivery: str, log: Store) -> None:
+    """Land the records of every ``body`` of the form ``{"<entity>": [records]}`` as one delivery.
 
-    Nothing is validated yet: a mistyped field lands as null. Besides the entity's fields, the table
-    may keep each record's ``record_index`` and any column of ``documents``.
+    ``raw`` is partitioned by ``delivery``, so landing the same one again replaces it. Nothing is validated
+    yet: a mistyped field lands as null. Besides the entity's fields, the table may keep each record's
+    ``record_index`` and any column of ``documents``. Documents of another form go, whole, to the table
+    ``malformed_<delivery>`` of ``log``.
     """
-    records = with_bulk_list(documents, entity).select("*", F.posexplode("records").alias("record_index", "body"))
-    raw.append(read_bodies(records, entity))
+    listed = with_bulk_list(documents.withColumn("document", F.col("body")), entity)
+    with cached(listed.withColumn("document", F.when(F.col("records").isNull(), F.col("document")))) as parsed:
+        log.reload(f"malformed_{delivery}", parsed.where(F.col("records").isNull()).drop("records"))
+        records = parsed.select("*", F.posexplode("records").alias("record_index", "body"))
+        landed = read_bodies(records, entity).withColumn("delivery", F.lit(delivery))
+        raw.replace_partitions([partition_folder("delivery", delivery)], landed)

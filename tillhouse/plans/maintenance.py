@@ -19,14 +19,6 @@ from tillhouse.sources.tables import CatalogTable, FolderTable, distinct_dates,
 
 Sink = Callable[[DataFrame], None]
 
-WINDOW_RETENTION_DAYS = 30
-ROLLUP_RETENTION_DAYS = {
-    "top_categories": 90,
-    "hourly_sales_patterns": 90,
-    "weekly_sales_patterns": 90,
-    "monthly_sales_trends": 365,
-}
-
 COMPACTED_PURCHASE = schema(PURCHASE_DETAILS, file_key=STRING, purchase_date=DATE)
 
 
@@ -45,16 +37,6 @@ def apply_retention(table: CatalogTable, column: str, days: int, now: datetime)
     table.rewrite_dates(touched, stored.where(on_dates(table.partition_column, touched) & retained))
 
 
-def expire_rollups(store: Store, now: datetime) -> None:
-    """Expire the rows of the dashboard rollups that have not been updated within their retention."""
-    store.reload_all(
-        **{
-            name: checkpointed(store.read(name).where(is_retained("updated_at", days, now)))
-            for name, days in ROLLUP_RETENTION_DAYS.items()
-        }
-    )
-
-
 def write_with_quarantine(rows: DataFrame, defect: Column, insert: Sink, quarantine: Sink) -> int:
     """Hand the rows whose ``defect`` is null to ``insert``, and return their number.
 

@@ -7,24 +7,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import in_utc, utc_date
+from tillhouse.plans import bulk
 from tillhouse.plans.curation import run_curation
-from tillhouse.plans.landing import land_products, snapshot_customers
+from tillhouse.plans.landing import BY_INSTANT, BY_MINUTE, land_products, snapshot_customers
+from tillhouse.plans.orders import place_orders
 from tillhouse.plans.reporting import run_reports
 from tillhouse.plans.staging import promote_purchases, promote_snapshots
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.operational import OperationalTables
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.landing import PurchaseLanding
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The operational customer table, the delivered product files and the purchase topic."""
+    """The operational customer table, the delivered product files and the purchase topic.
+
+    ``product_naming`` decides how close in time two product files must be for one to replace the other.
+    """
 
     customers: DataFrame
     products: DataFrame
     purchases: Topic
+    product_naming: str = BY_MINUTE
 
 
 def run_incremental(lake: Lake, purchases: Topic) -> None:
@@ -45,6 +52,27 @@ def run_initial_load(lake: Lake, sources: Sources, run_time: datetime) -> None:
     run_curation(lake, utc_date(run_time))
 
 
+def run_requests_to_reports(
+    shop: OperationalTables, lake: Lake, orders: DataFrame, requests: DataFrame, products: DataFrame, run_time: datetime
+) -> None:
+    """Carry a day's ``orders`` and the bulk uploads among its ``requests`` through to the reports.
+
+    The orders and uploads change the operational tables and fill the purchase topic. That topic, the
+    resulting customers, the uploaded products and the delivered ``products`` files then go through RAW and
+    STAGE to the curated tables. Each step is named after ``run_time``, so a rerun skips those that are done.
+    """
+    steps = {
+        "orders": lambda outputs, tables: place_orders(orders, outputs, **tables),
+        "customers": lambda outputs, tables: bulk.load_customer_uploads(requests, outputs, tables["customers"]),
+        "products": lambda outputs, _: bulk.land_product_uploads(requests, outputs, lake),
+        "purchases": lambda outputs, _: bulk.publish_purchase_uploads(requests, outputs),
+    }
+    for name, step in steps.items():
+        shop.apply(f"{in_utc(run_time):%Y%m%d_%H%M%S}_{name}", step)
+    sources = Sources(shop.current()["customers"], products, shop.topic("purchases"), BY_INSTANT)
+    run_initial_load(lake, sources, run_time)
+
+
 def ingest(lake: Lake, sources: Sources, run_time: datetime) -> None:
     """Land the three sources in RAW and promote them to STAGE, side by side."""
 
@@ -53,7 +81,7 @@ def ingest(lake: Lake, sources: Sources, run_time: datetime) -> None:
         promote_snapshots(lake, "customers")
 
     def products() -> None:
-        land_products(sources.products, lake.raw("products"))
+        land_products(sources.products, lake.raw("products"), sources.product_naming)
         promote_snapshots(lake, "products")
 
     concurrently(lake.spark, customers, products, lambda: run_incremental(lake, sources.purchases))

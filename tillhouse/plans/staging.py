@@ -1,15 +1,15 @@
-"""Checking RAW files and admitting those that pass to STAGE. RAW is never changed."""
+"""Checking RAW files and admitting those that pass to STAGE. RAW's data is never changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import folder_value
 from tillhouse.functions.labels import first_label
 from tillhouse.schemas import DATASETS
 from tillhouse.session import cached
-from tillhouse.sources.files import audit_files, committed_files, copy_files, list_files, read_records
+from tillhouse.sources.arrivals import new_arrivals
+from tillhouse.sources.files import audit_files, copy_files, files_at, not_copied_yet
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import Store
 
@@ -21,9 +21,10 @@ def promote_to_stage(raw_files: DataFrame, stage_root: str, log: Store, log_name
     """Copy the passing files of the three datasets to STAGE under their keys, and count them.
 
     A file that has not changed since it was promoted is neither opened nor copied again. Every file
-    that is skipped is listed with its reason in the table ``log_name``.
+    that is skipped is listed with its reason in the table ``log_name``. Each task looks up, checks and
+    copies its own files, so STAGE is not listed and no file's bytes are shuffled or cached for it.
     """
-    spark, key = raw_files.sparkSession, F.col("file_key")
+    key = F.col("file_key")
     unfit_key = first_label(
         {
             "other_dataset": ~key.rlike(rf"\A({'|'.join(DATASETS)})/"),
@@ -32,38 +33,40 @@ def promote_to_stage(raw_files: DataFrame, stage_root: str, log: Store, log_name
         }
     )
     unopened = raw_files.select("file_key", "size_bytes", unfit_key.alias("reason")).dropna(subset="reason")
-    staged = list_files(spark, stage_root, list(DATASETS)).select("file_key", F.col("modified_at").alias("staged_at"))
-    changed = F.col("staged_at").isNull() | (F.col("staged_at") < F.col("modified_at"))
-    pending = raw_files.where(unfit_key.isNull()).join(staged, "file_key", "left").where(changed)
-    with cached(audit_files(pending.drop("staged_at", "modified_at"))) as audited:
-        log.reload(log_name, skipped_files(audited).unionByName(unopened, allowMissingColumns=True))
-        return copy_files(audited.where(_passes()), stage_root)
+    pending = not_copied_yet(raw_files.where(unfit_key.isNull()), stage_root)
+    with cached(copy_files(audit_files(pending), stage_root)) as verdicts:
+        log.reload(log_name, skipped_files(verdicts).unionByName(unopened, allowMissingColumns=True))
+        return verdicts.where(_passes()).count()
 
 
 def promote_purchases(lake: Lake) -> int:
-    """Promote the purchase files that the landing stream has committed, and count the new ones."""
-    landed = committed_files(lake.spark, lake.raw_root, "purchases")
-    return promote_to_stage(landed, lake.stage_root, lake.set_aside, "skipped_purchases_files")
+    """Promote the purchase files that have landed since the last run, and count them."""
+    with new_arrivals(lake.raw("purchases")) as keys:
+        if not keys:
+            return 0
+        landed = files_at(lake.spark, lake.raw_root, [f"purchases/{key}" for key in keys])
+        return promote_to_stage(landed, lake.stage_root, lake.set_aside, "skipped_purchases_files")
 
 
 def promote_snapshots(lake: Lake, dataset: str) -> None:
-    """Bring the staged product or customer snapshots up to date.
+    """Promote the product or customer snapshots that have landed since the last run.
 
-    A snapshot can be landed again under new file names, so it is promoted as a whole: each RAW
-    folder with a file that STAGE lacks replaces the same folder there.
+    A snapshot can be landed again under new file names, so it replaces its folder in STAGE as a whole.
+    Only the footers are checked. The records then go through Spark's reader, which splits large files
+    and fails the run on damaged pages.
     """
-    stage = lake.stage(dataset)
-    landed = committed_files(lake.spark, lake.raw_root, dataset).withColumn(
-        "folder", F.regexp_replace("file_key", "[^/]*$", "")
-    )
-    changed = landed.join(stage.read().select("file_key").distinct(), "file_key", "left_anti").select("folder")
-    partitions = {
-        name: folder_value("file_key", name).try_cast(stage.schema[name].dataType) for name in stage.partition_by
-    }
-    with cached(audit_files(landed.join(changed, "folder", "left_semi"))) as audited:
-        records = read_records(audited.where(_passes()), dataset).withColumns(partitions)
-        lake.set_aside.reload(f"skipped_{dataset}_files", skipped_files(audited))
-        stage.overwrite_partitions(records)
+    raw = lake.raw(dataset)
+    with new_arrivals(raw) as folders:
+        if not folders:
+            return
+        with cached(audit_files(files_at(lake.spark, lake.raw_root, [f"{dataset}/{key}" for key in folders]))) as files:
+            lake.set_aside.reload(f"skipped_{dataset}_files", skipped_files(files))
+            passing = [
+                f"{lake.raw_root}/{file.file_key}" for file in files.where(_passes()).select("file_key").collect()
+            ]
+        if passing:
+            records = lake.spark.read.schema(raw.schema).option("basePath", raw.path).parquet(*passing)
+            lake.stage(dataset).overwrite_partitions(records)
 
 
 def skipped_files(audited: DataFrame) -> DataFrame:

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import instant
 from tillhouse.operators import rollups, windows
 from tillhouse.operators.joins import with_category
-from tillhouse.plans import maintenance
+from tillhouse.plans import dashboard, maintenance
 from tillhouse.queries.workspace import new_lake, new_store, products_of
-from tillhouse.schemas import DATE, LONG, STRING, WINDOW, WINDOW_VERSION, schema
-from tillhouse.session import scratch_folder
+from tillhouse.schemas import DATE, DATED_WINDOW, LONG, STRING, WINDOW, WINDOW_VERSION, schema
+from tillhouse.session import checkpointed, concurrently, scratch_folder
 from tillhouse.sources.extract import EXTRACTED_AT, Extract
 from tillhouse.sources.tables import FolderTable
 from tillhouse.streaming.rollups import RollupRefresh
 
 logger = logging.getLogger(__name__)
 
+# Now, and two later moments by which some of the 90-day and of the 365-day rows have run out.
+_EXPIRY_CLOCKS = (EXTRACTED_AT, datetime(2025, 6, 5, 12), datetime(2026, 2, 15))
+
 
 def sliding_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the one-hour sales windows of each category over the whole history."""
@@ -34,19 +39,38 @@ def latest_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = windows.compact_window_log(Extract(spark, data_dir).table("window_rows"))
     columns = schema(WINDOW_VERSION, versions=LONG, window_date=DATE)
     table = FolderTable(spark, scratch_folder(spark, "windows"), columns, ("window_date",))
-    table.replace(_dated(compacted))
+    table.replace(windows.with_window_date(compacted))
     return table.read().drop("window_date")
 
 
 def apply_retention(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT) -> DataFrame:
-    """Store the window log by date, expire the rows that ended 30 days ago, and return what is left."""
+    """Store the window log by date and its rollups, expire both, and return the windows that are left."""
     shop = Extract(spark, data_dir)
-    table = new_lake(shop).catalog_table("window_rows", schema(WINDOW_VERSION, window_date=DATE), "window_date")
-    table.append(_dated(shop.table("window_rows")))
-    maintenance.apply_retention(table, "window_end", maintenance.WINDOW_RETENTION_DAYS, now)
+    lake = new_lake(shop)
+    table = lake.catalog_table("window_rows", DATED_WINDOW, "window_date")
+
+    def keep_windows() -> None:
+        table.append(windows.with_window_date(shop.table("window_rows")))
+        maintenance.apply_retention(table, "window_end", dashboard.WINDOW_RETENTION_DAYS, now)
+
+    def keep_rollups() -> None:
+        dashboard.load_rollups(lake.reports, rollups.hourly_measures(_measures(spark, data_dir)))
+        dashboard.expire_rollups(lake.reports, now)
+
+    concurrently(spark, keep_windows, keep_rollups)
     return table.read()
 
 
+def expire_rollups(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = _EXPIRY_CLOCKS) -> DataFrame:
+    """Store the four rollups, expire them as of each of the ``clocks``, and return what each pass left."""
+    store, passes = new_store(spark), []
+    dashboard.load_rollups(store, rollups.hourly_measures(_measures(spark, data_dir)))
+    for now in clocks:
+        dashboard.expire_rollups(store, now)
+        passes.append(checkpointed(dashboard.listed_rollups(store).select(instant(now).alias("as_of"), "*")))
+    return reduce(DataFrame.union, passes)
+
+
 def load_windows_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the window log into a strictly typed table. Returns every row with where it went and why."""
     rows = Extract(spark, data_dir).table("window_rows")
@@ -64,48 +88,32 @@ def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the window log into the four rollup tables, and return them as one list."""
     store = new_store(spark)
     RollupRefresh(Extract(spark, data_dir).stream("window_rows"), store, scratch_folder(spark, "rollups")).run()
-    layout = {
-        "top": ("top_categories", "category_rank", F.lit(None)),
-        "hourly": ("hourly_sales_patterns", "hour_of_day", F.col("avg_sales")),
-        "weekly": ("weekly_sales_patterns", "day_of_week", F.col("avg_sales")),
-        "monthly": ("monthly_sales_trends", "year_month", F.col("total_amount")),
-    }
-    parts = (
-        store.read(table).select(
-            F.lit(name).alias("rollup_name"),
-            F.col(bucket).cast("string").alias("bucket"),
-            "product_category",
-            "total_cnt",
-            amount.cast("double").alias("amount"),
-        )
-        for name, (table, bucket, amount) in layout.items()
-    )
-    return reduce(DataFrame.union, parts)
+    return dashboard.listed_rollups(store).drop("updated_at")
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories with the most purchases in the stored windows."""
-    return rollups.top_categories(_measures(spark, data_dir))
+    return rollups.top_categories(_measures(spark, data_dir)).drop("updated_at")
 
 
 def hourly_sales_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category sells by hour of the day."""
-    return rollups.hourly_sales_patterns(_measures(spark, data_dir))
+    return rollups.hourly_sales_patterns(_measures(spark, data_dir)).drop("updated_at")
 
 
 def aligned_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """``hourly_sales_patterns`` from the windows that start on the hour, which count each purchase once."""
-    return rollups.hourly_sales_patterns(_measures(spark, data_dir, aligned_only=True))
+    return rollups.hourly_sales_patterns(_measures(spark, data_dir, aligned_only=True)).drop("updated_at")
 
 
 def weekly_sales_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category sells by day of the week."""
-    return rollups.weekly_sales_patterns(_measures(spark, data_dir))
+    return rollups.weekly_sales_patterns(_measures(spark, data_dir)).drop("updated_at")
 
 
 def monthly_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per category, with and without the overlap of the windows."""
-    return rollups.monthly_sales_trends(_measures(spark, data_dir))
+    return rollups.monthly_sales_trends(_measures(spark, data_dir)).drop("updated_at")
 
 
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +130,3 @@ def recent_activity(spark: SparkSession, data_dir: str, now: datetime = EXTRACTE
 def _measures(spark: SparkSession, data_dir: str, aligned_only: bool = False) -> DataFrame:
     current = windows.current_windows(Extract(spark, data_dir).table("window_rows"))
     return rollups.window_measures(current, aligned_only)
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("window_date", F.to_date("window_start"))

@@ -110,3 +110,20 @@ UNION ALL SELECT 'hourly', hour_of_day::VARCHAR, product_category, total_cnt, av
 UNION ALL SELECT 'weekly', day_of_week::VARCHAR, product_category, total_cnt, avg_sales FROM ({WEEKLY_SALES_PATTERNS})
 UNION ALL SELECT 'monthly', year_month, product_category, total_cnt, total_amount FROM ({MONTHLY_SALES_TRENDS})
 """
+
+EXPIRE_ROLLUPS = f"""
+WITH {_WINDOWS},
+updates AS (
+    SELECT unnest(['top', 'hourly', 'weekly', 'monthly']) AS rollup_name, product_category, processed_at,
+           unnest([NULL, hour(window_start)::VARCHAR, isodow(window_start)::VARCHAR, strftime(window_start, '%Y-%m')])
+               AS covered
+    FROM windows
+),
+stamped AS (
+    SELECT rollup_name, bucket, product_category, total_cnt, amount, max(processed_at) AS updated_at
+    FROM ({REFRESH_ROLLUPS}) JOIN updates USING (rollup_name, product_category)
+    WHERE coalesce(covered, bucket) = bucket GROUP BY ALL
+)
+FROM (VALUES (TIMESTAMP '2025-03-08'), (TIMESTAMP '2025-06-05 12:00'), (TIMESTAMP '2026-02-15')) clocks(as_of), stamped
+WHERE updated_at + to_days(if(rollup_name = 'monthly', 365, 90)) > as_of
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillhouse.queries.workspace import new_lake, new_outputs, new_store
 from tillhouse.schemas import DATASETS
 from tillhouse.session import scratch_folder
 from tillhouse.sources import dumps, files
-from tillhouse.sources.extract import TODAY, Extract
+from tillhouse.sources.extract import EXTRACTED_AT, TODAY, Extract
 from tillhouse.sources.tables import FolderTable
 
 
@@ -63,11 +63,11 @@ def read_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.read_sql_dump(dumps.packed_dump_lines(Extract(spark, data_dir).table("raw_files")))
 
 
-def import_customer_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_customer_dump(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT) -> DataFrame:
     """Add the dumps' customers to the customer table. Returns each record's status and new id."""
     shop = Extract(spark, data_dir)
     lines = dumps.packed_dump_lines(shop.table("raw_files"))
-    records = bulk.import_customer_dump(lines, new_outputs(spark), shop.table("db_customers"))
+    records = bulk.import_customer_dump(lines, new_outputs(spark), shop.table("db_customers"), now)
     return records.select(*dumps.DUMP_POSITION, "email", "status", "customer_id")
 
 

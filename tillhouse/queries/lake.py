@@ -9,14 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import line_total
 from tillhouse.operators import audits
 from tillhouse.operators.cleaning import clean_products, last_snapshot
 from tillhouse.plans import curation, landing, maintenance, reporting, scheduled
-from tillhouse.queries.workspace import new_lake, new_store
+from tillhouse.queries.workspace import new_lake, new_operational_tables, new_store
 from tillhouse.schemas import CUSTOMER_SNAPSHOT, DATASETS, DATE, INT, PRODUCT, STRING, schema
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.extract import EXTRACTED_AT, TABLES, TODAY, Extract
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
 
 NIGHTLY_RUN = EXTRACTED_AT + timedelta(hours=2)
@@ -33,6 +35,29 @@ def daily_etl_job(spark: SparkSession, data_dir: str, run_time: datetime = NIGHT
     return report.join(facts, F.col("purchase_date").eqNullSafe(F.col("day")), "left").drop("day")
 
 
+def requests_to_reports_job(
+    spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN + timedelta(
+        days=1
+    ), table_format: str = "parquet"
+) -> DataFrame:
+    """Carry the day's orders and uploads through to the reports. Returns control totals of the stored tables."""
+    shop = Extract(spark, data_dir)
+    lake = Lake(spark, scratch_folder(spark, "lake"), table_format=table_format)
+    inputs = map(shop.table, ("purchase_requests", "api_requests", "product_snapshots"))
+    scheduled.run_requests_to_reports(new_operational_tables(shop), lake, *inputs, run_time)
+    layout = {
+        "products": (F.col("category"), F.col("price")),
+        "customers": (month_label("created_at"), F.lit(None).cast("double")),
+        "purchases": (F.date_format("purchased_at", "yyyy-MM-dd"), line_total()),
+    }
+    totals = lake.reports.read("category_sales").select(
+        F.lit("category_sales"), "category", "total_sales", "total_revenue"
+    )
+    for name, (bucket, amount) in layout.items():
+        totals = totals.union(lake.curated(name).read().groupBy(F.lit(name), bucket).agg(F.count("*"), F.sum(amount)))
+    return totals.toDF("table_name", "bucket", "row_count", "amount")
+
+
 def initial_load_job(spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN) -> DataFrame:
     """Fill an empty lake from the current product file, the customers and the topic. Returns its category report."""
     shop = Extract(spark, data_dir)

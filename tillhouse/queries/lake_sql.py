@@ -10,6 +10,12 @@ from tillhouse.queries.common_sql import (
     STREAMED,
     newest_products,
 )
+from tillhouse.queries.operations_sql import (
+    BULK_LOAD_CUSTOMERS,
+    BULK_LOAD_PRODUCTS,
+    BULK_PUBLISH_PURCHASES,
+    PROCESS_PURCHASE_REQUESTS,
+)
 from tillhouse.queries.sales_sql import CATEGORY_SALES, CUSTOMER_RFM, STATISTICS, TOP_PRODUCTS
 
 _NEWEST_FILE = "(FROM product_snapshots WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM product_snapshots))"
@@ -105,3 +111,27 @@ SELECT customer_id, max(snapshot_ts)::TIMESTAMP AS last_exported, count(*) AS sn
        0::BIGINT AS references_left
 FROM customer_snapshots s ANTI JOIN db_customers USING (customer_id) GROUP BY customer_id
 """
+
+REQUESTS_TO_REPORTS_JOB = f"""
+WITH {PRODUCTS},
+offered AS (
+    SELECT product_id, category, price FROM products
+    UNION ALL SELECT product_id, category, price FROM ({BULK_LOAD_PRODUCTS})
+),
+people AS (
+    SELECT created_at::TIMESTAMP AS created_at FROM db_customers
+    UNION ALL SELECT created_at FROM ({BULK_LOAD_CUSTOMERS}) WHERE status = 'inserted'
+),
+sold AS (
+    SELECT product_id, quantity, outcome.price_at_time, outcome.purchased_at
+    FROM ({PROCESS_PURCHASE_REQUESTS}) outcome JOIN purchase_requests USING (seq) WHERE status = 'accepted'
+    UNION ALL
+    SELECT product_id, quantity, price_at_time, purchased_at FROM (SELECT DISTINCT * FROM ({BULK_PUBLISH_PURCHASES}))
+)
+SELECT 'products' AS table_name, category AS bucket, count(*) AS row_count, sum(price) AS amount FROM offered GROUP BY 2
+UNION ALL SELECT 'customers', strftime(created_at, '%Y-%m'), count(*), NULL FROM people GROUP BY 2
+UNION ALL
+SELECT 'purchases', strftime(purchased_at, '%Y-%m-%d'), count(*), sum(price_at_time * quantity) FROM sold GROUP BY 2
+UNION ALL
+SELECT 'category_sales', category, count(*), sum(price_at_time) FROM sold JOIN offered USING (product_id) GROUP BY 2
+"""

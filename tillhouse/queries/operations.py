@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import instant
 from tillhouse.operators import browse, joins, messages, validation
 from tillhouse.operators.changes import with_email_clash
 from tillhouse.operators.cleaning import last_snapshot
+from tillhouse.operators.inventory import new_purchase_id
 from tillhouse.operators.replay import new_product_id
 from tillhouse.operators.uploads import UPLOAD_POSITION
 from tillhouse.plans import bulk, landing, orders, records
-from tillhouse.queries.workspace import new_lake, new_outputs, products_of
-from tillhouse.schemas import CATALOGUE, CUSTOMER, FOREIGN_KEYS, INT, LONG, PRIMARY_KEYS, PURCHASE_DETAILS, schema
+from tillhouse.plans.trading import run_trading
+from tillhouse.queries.workspace import new_lake, new_operational_tables, new_outputs, new_store, products_of
+from tillhouse.schemas import (
+    CATALOGUE,
+    CUSTOMER,
+    FOREIGN_KEYS,
+    INT,
+    LONG,
+    PRIMARY_KEYS,
+    PURCHASE_DETAILS,
+    STRING,
+    schema,
+)
 from tillhouse.session import concurrently, scratch_folder
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import EXTRACTED_AT, Extract
 from tillhouse.sources.tables import FolderTable
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.catalogue import CatalogueSync, StockAllocation
 
+_NOON = EXTRACTED_AT + timedelta(hours=12)
+
 # The fields whose changes are announced. Stock moves with every order, so it is not among them.
 _WATCHED_FIELDS = {
     "customers": ["first_name", "last_name", "email", "phone"],
@@ -40,6 +57,33 @@ def process_purchase_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("seq", "status", "stock_after", "price_at_time", "total_price", "purchased_at")
 
 
+def trading_day_job(spark: SparkSession, data_dir: str, second_run_from: datetime = _NOON) -> DataFrame:
+    """Apply the catalogue changes, orders and cancellations in two runs. Returns the final catalogue and ledger.
+
+    ``origin`` names a row by its stored id, or by the request that created it.
+    """
+    shop = Extract(spark, data_dir)
+    tables, requests, placed = new_operational_tables(shop), shop.table("api_requests"), shop.table("purchase_requests")
+    early = F.col("received_at") < instant(second_run_from)
+    for run_id, is_due in {"first": early, "second": ~early}.items():
+        run_trading(tables, run_id, requests.where(is_due), placed.where(is_due))
+    current = tables.current()
+
+    def listed(entity: str, creators: DataFrame, new_id: Column, **values: str) -> DataFrame:
+        key = PRIMARY_KEYS[entity]
+        traced = current[entity].join(creators.select(new_id.alias(key), "seq"), key, "left")
+        origin = F.coalesce(F.concat(F.lit("created:"), "seq"), F.concat(F.lit("stored:"), key))
+        shown = (F.col(column).alias(name) for name, column in values.items())
+        return traced.select(F.lit(entity).alias("entity"), origin.alias("origin"), *shown)
+
+    creates = validation.select_requests(requests, "products", "create")
+    sale = {
+        "units": "quantity", "unit_price": "price_at_time", "product_ref": "product_id", "total_price": "total_price"
+    }
+    catalogue = listed("products", creates, new_product_id(), units="stock", unit_price="price")
+    return catalogue.unionByName(listed("purchases", placed, new_purchase_id(), **sale), allowMissingColumns=True)
+
+
 def stream_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the orders as a stream. Returns what each ordered product sold, refused and has left."""
     shop = Extract(spark, data_dir)
@@ -96,9 +140,10 @@ def land_json_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of all product uploads as Parquet, valid or not, and return what was landed."""
     uploads = validation.select_requests(Extract(spark, data_dir).table("api_requests"), "products", "bulk")
     fields = {name: CATALOGUE[name].dataType for name in validation.FIELDS["products"]}
-    raw = FolderTable(spark, scratch_folder(spark, "uploads"), schema(seq=LONG, record_index=INT, **fields))
-    landing.land_json(uploads.select("seq", "body"), "products", raw)
-    return raw.read()
+    columns = schema(seq=LONG, record_index=INT, **fields, delivery=STRING)
+    raw = FolderTable(spark, scratch_folder(spark, "uploads"), columns, ("delivery",))
+    landing.land_json(uploads.select("seq", "body"), "products", raw, "uploads", new_store(spark))
+    return raw.read().drop("delivery")
 
 
 def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +248,14 @@ def list_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.first_pages(shown, "purchase_id", browse.PURCHASE_FILTERS)
 
 
+def page_purchases(
+    spark: SparkSession, data_dir: str, passes: Sequence[browse.Paging] = (browse.Paging(0, 100), browse.Paging(3, 20))
+) -> DataFrame:
+    """Every page of the purchase list under every filter, for each pass of a skip and a limit."""
+    ledger = Extract(spark, data_dir).table("db_purchases")
+    return browse.all_pages(ledger, "purchase_id", browse.PURCHASE_FILTERS, passes)
+
+
 def list_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's place in the paged listing of all customers."""
     customers = Extract(spark, data_dir).table("db_customers").select("customer_id", "email")

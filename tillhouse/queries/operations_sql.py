@@ -375,3 +375,19 @@ SELECT product_id, count(*) FILTER (quantity <= on_hand) AS accepted, count(*) F
        min(seq) FILTER (quantity > on_hand) AS first_refused_seq
 FROM served WHERE has_customer AND has_seller GROUP BY product_id, stock
 """
+
+PAGE_PURCHASES = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY filter_kind, if(by_customer, customer_id, NULL), if(by_product, product_id, NULL)
+               ORDER BY purchase_id) - 1 AS place
+    FROM db_purchases, (VALUES ('none', false, false), ('customer', true, false), ('product', false, true),
+                               ('both', true, true)) filters(filter_kind, by_customer, by_product)
+    WHERE (customer_id IS NOT NULL OR NOT by_customer) AND (product_id IS NOT NULL OR NOT by_product)
+)
+SELECT filter_kind, page_limit, first_skip + (place - first_skip) // page_limit * page_limit AS page_skip,
+       ((place - first_skip) % page_limit + 1)::INTEGER AS page_position, purchase_id, product_id, customer_id,
+       seller_id, quantity, total_price, price_at_time, purchase_ts::TIMESTAMP AS purchase_ts,
+       purchased_at::TIMESTAMP AS purchased_at
+FROM numbered, (VALUES (0, 100), (3, 20)) passes(first_skip, page_limit) WHERE place >= first_skip
+"""

@@ -8,6 +8,7 @@ from tillhouse.operators.cleaning import clean_products, clean_purchases
 from tillhouse.session import scratch_folder
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.operational import OperationalTables
 from tillhouse.sources.outputs import Outputs
 from tillhouse.sources.stores import FolderStore
 
@@ -38,6 +39,11 @@ def new_outputs(spark: SparkSession) -> Outputs:
     return Outputs.in_folder(spark, scratch_folder(spark, "outputs"), run_id="query")
 
 
+def new_operational_tables(shop: Extract) -> OperationalTables:
+    """Operational tables that start as the extract's, with empty topics."""
+    return OperationalTables(shop.spark, scratch_folder(shop.spark, "shop"), shop.operational_tables())
+
+
 def stored_report(name: str, rows: DataFrame) -> DataFrame:
     """Load ``rows`` into a report table and read them back."""
     store = new_store(rows.sparkSession)

@@ -80,6 +80,7 @@ WINDOW = schema(
     product_category=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, cnt=LONG, total_amount=DOUBLE
 )
 WINDOW_VERSION = schema(WINDOW, total_quantity=LONG, processed_at=TIMESTAMP)
+DATED_WINDOW = schema(WINDOW_VERSION, window_date=DATE)
 
 PURCHASE_FACT = schema(
     PURCHASE,

@@ -7,19 +7,21 @@ can read the table as it was when that batch first started.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import BOOLEAN, LONG, schema
+from tillhouse.schemas import BOOLEAN, INT, LONG, schema
 from tillhouse.session import cached
 from tillhouse.sources import paths
 from tillhouse.sources.tables import empty_table
-from tillhouse.sources.topics import read_log_stream
 
-_BEFORE_FIRST_BATCH = -1
+
+def key_buckets(key: str, count: int = 16) -> Column:
+    """A partitioning for ``UpsertTable``. It spares reads once there are more buckets than a batch has keys."""
+    return F.pmod(F.hash(key), F.lit(count))
 
 
 @dataclass(frozen=True)
@@ -54,50 +56,42 @@ class BatchLog:
         return f"{self.path}/batch_id={batch_id}"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class UpsertTable:
     """A table with one row per non-null key, to which each batch writes only the rows it changes.
 
-    After ``compact_every`` batches the whole table is written as well, so a reader never merges
-    more than that many. Folders older than the last two full copies are no longer read and can be
-    left to the storage's expiry rules.
+    Rows are divided by ``partition``, an integer that follows from the key columns; by default it is
+    ``key_buckets`` of the first. Once ``compact_every`` batches have piled up, the partitions that they
+    changed are written as a new snapshot. So a batch reads that many batches at most, and of the
+    snapshots only its own partitions. Compaction never changes what is read.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
+    partition: Column | None = None
     compact_every: int = 24
-
-    def has_batches(self) -> bool:
-        """Whether anything has been written yet."""
-        return any(self._layers(None))
+    _partitions_of: dict[int, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier start already has."""
-        if not self.has_batches():
-            self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
-
-    def upsert(
-        self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None, retained: Column | None = None
-    ) -> None:
-        """Store ``rows`` under their keys, and remove the keys in ``deleted`` that they do not reuse.
-
-        Rows that fail the condition ``retained`` expire when the table is next written whole.
-        """
-        changes = rows.select(*self.schema.names, F.lit(True).alias("present"))
+        if not self._snapshots(None) and not self._changes(0).batches():
+            self._write_snapshot(self._stored(rows.select(*self.schema.names), present=True), 0)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Store ``rows`` under their keys, and remove the keys in ``deleted`` that they do not reuse."""
+        since = max(self._snapshots(batch_id), default=0)
+        piled_up = self._changes(since).batches(batch_id)
+        if len(piled_up) >= self.compact_every:
+            touched = self._changes(since).read_batches(piled_up).select("part")
+            self._write_snapshot(self._merged(batch_id, touched), batch_id)
+            since = batch_id
+        changes = self._stored(rows.select(*self.schema.names), present=True)
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(False).alias("present"))
+            removals = self._stored(deleted.select(*self.keys), present=False)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(changes, batch_id)
-        if len(self._layers(before=batch_id)[1]) + 1 >= self.compact_every:
-            self._compact(batch_id, retained)
-
-    def upserts(self) -> DataFrame:
-        """A stream of the rows that batches store. A replayed batch appears twice."""
-        # A replay replaces its batch's files, and the stream then reads the new ones.
-        changes = read_log_stream(self.spark, self._changes.path, self._changes.schema, ignoreMissingFiles=True)
-        return changes.where("present").drop("present")
+        self._changes(since).write(changes, batch_id)
 
     def accumulate(self, rows: DataFrame, batch_id: int, **combine: Callable[[str], Column]) -> None:
         """Fold ``rows`` into the stored rows of their keys, each value column with its own aggregate."""
@@ -109,36 +103,55 @@ class UpsertTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from.
 
-        ``matching`` holds values of key columns. Other rows are then discarded before the merge.
+        ``matching`` holds values of key columns, among them those that decide the partition. Other
+        partitions are then not read, and other rows are discarded before the merge.
         """
-        return self._merge(*self._layers(before), matching)
-
-    def _compact(self, batch_id: int, retained: Column | None) -> None:
-        snapshot_ids, change_ids = self._layers(before=batch_id)
-        rows = self._merge(snapshot_ids, [*change_ids, batch_id])
-        self._snapshots.write((rows if retained is None else rows.where(retained)).hint("rebalance"), batch_id)
-
-    def _merge(self, snapshot_ids: list[int], change_ids: list[int], matching: DataFrame | None = None) -> DataFrame:
-        snapshot = self._snapshots.read_batches(snapshot_ids).drop("batch_id")
-        changes = self._changes.read_batches(change_ids)
-        if matching is not None:
-            snapshot = snapshot.join(matching.distinct(), matching.columns, "left_semi")
-            changes = changes.join(matching.distinct(), matching.columns, "left_semi")
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(F.max(F.struct("batch_id", "present", *values)).alias("row"))
-        changed = newest.where("row.present").select(*self.keys, *(f"row.{name}" for name in values))
-        unchanged = snapshot.join(changes, list(self.keys), "left_anti")
-        return unchanged.unionByName(changed).select(*self.schema.names)
-
-    @property
-    def _snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/snapshots", self.schema)
-
-    @property
-    def _changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/changes", schema(self.schema, present=BOOLEAN))
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        start = snapshot[0] if snapshot else _BEFORE_FIRST_BATCH
-        return snapshot, [batch_id for batch_id in self._changes.batches(before) if batch_id > start]
+        wanted = None if matching is None else self._stored(matching, present=True).drop("present")
+        return self._merged(before, wanted).where("present").select(*self.schema.names)
+
+    def _merged(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
+        """The newest row of each key. Fresh removals stay, so that an emptied partition is still written."""
+        snapshots = self._snapshots(before)
+        log = self._changes(max(snapshots, default=0))
+        settled, changes = self._read_snapshots(snapshots, wanted), log.read_batches(log.batches(before))
+        if wanted is not None:
+            settled, changes = (
+                rows.join(wanted.distinct(), wanted.columns, "left_semi") for rows in (settled, changes)
+            )
+        values = ["present", "part", *(name for name in self.schema.names if name not in self.keys)]
+        newest = changes.groupBy(*self.keys).agg(F.max(F.struct("batch_id", *values)).alias("row"))
+        changed = newest.select(*self.keys, *(f"row.{name}" for name in values))
+        return settled.where("present").join(changes, list(self.keys), "left_anti").unionByName(changed)
+
+    def _read_snapshots(self, snapshots: Sequence[int], wanted: DataFrame | None) -> DataFrame:
+        for number in set(snapshots) - self._partitions_of.keys():
+            self._partitions_of[number] = paths.matching(self.spark, self._snapshot_folder(number), "part=*")
+        newest = {name: number for number in snapshots for name in self._partitions_of[number]}
+        if newest and wanted is not None:
+            names = {f"part={row.part}" for row in wanted.select("part").distinct().collect()}
+            newest = {name: number for name, number in newest.items() if name in names}
+        columns = schema(self.schema, present=BOOLEAN)
+        folders = [f"{self._snapshot_folder(number)}/{name}" for name, number in newest.items()]
+        rows = self.spark.read.schema(columns).parquet(*folders) if folders else empty_table(self.spark, columns)
+        return self._stored(rows, present=F.col("present"))
+
+    def _write_snapshot(self, rows: DataFrame, before: int) -> None:
+        writer = rows.hint("rebalance", "part").write.options(partitionOverwriteMode="static", **paths.MARK_SUCCESS)
+        writer.parquet(self._snapshot_folder(before), mode="overwrite", partitionBy="part")
+
+    def _stored(self, rows: DataFrame, present: Column | bool) -> DataFrame:
+        partition = key_buckets(self.keys[0]) if self.partition is None else self.partition
+        return rows.withColumns({"present": F.lit(present), "part": partition})
+
+    def _snapshots(self, before: int | None) -> list[int]:
+        names = paths.finished_folders(self.spark, f"{self.path}/snapshots")
+        numbers = sorted(int(name.removeprefix("before=")) for name in names)
+        return [number for number in numbers if before is None or number <= before]
+
+    def _snapshot_folder(self, before: int) -> str:
+        return f"{self.path}/snapshots/before={before}"
+
+    def _changes(self, since: int) -> BatchLog:
+        return BatchLog(
+            self.spark, f"{self.path}/changes/since={since}", schema(self.schema, present=BOOLEAN, part=INT)
+        )

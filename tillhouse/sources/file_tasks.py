@@ -6,6 +6,7 @@ have not been checked yet are opened one at a time with Arrow.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import shutil
 import uuid
@@ -19,7 +20,8 @@ Batches = Iterator[pa.RecordBatch]
 
 _DAMAGE = (ValueError, OSError, NotImplementedError)
 _OUTPUT_ROWS = 65_536
-_LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_TIME = pa.timestamp("us", "UTC")
+_LISTING = pa.schema({"file_key": pa.string(), "size_bytes": pa.int64(), "modified_at": _TIME})
 
 # Connecting to remote storage costs a request, which a task should not pay for every file.
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -60,6 +62,7 @@ def read_records(batches: Batches, schema: pa.Schema, required: Sequence[str]) -
         for file in batch.to_pylist():
             records = _read_whole(file)
             if records is None or not set(required) <= set(records.column_names):
+                logging.getLogger("tillhouse").warning("Skipped %s: damaged or incomplete", file["file_key"])
                 continue
             keys = pa.repeat(file["file_key"], len(records))
             pending.append(conform(records, schema).add_column(0, "file_key", keys))
@@ -71,20 +74,27 @@ def read_records(batches: Batches, schema: pa.Schema, required: Sequence[str]) -
         yield from pa.concat_tables(pending).combine_chunks().to_batches()
 
 
+def drop_copied(batches: Batches, root: str) -> Batches:
+    """Leave out the files whose copy in ``root`` is at least as new."""
+    store, base = _connect(root)
+    for batch in batches:
+        copies = store.get_file_info([f"{base}/{key}" for key in batch["file_key"].to_pylist()])
+        changed = (
+            not copy.is_file or copy.mtime < time for copy, time in zip(copies, batch["modified_at"].to_pylist())
+        )
+        yield batch.filter(pa.array(changed, pa.bool_()))
+
+
 def copy_files(batches: Batches, root: str, schemas: Mapping[str, pa.Schema]) -> Batches:
-    """Store each file under its key in ``root``, converting columns of another type than declared."""
+    """Store each passing file under its key in ``root``, and pass on every file's verdict without its bytes."""
     store, base = _connect(root)
     for batch in batches:
+        verdicts = []
         for file in batch.to_pylist():
-            target = f"{base}/{file['file_key']}"
-            folder = posixpath.dirname(target)
-            store.create_dir(folder)
-            # Readers skip names that start with a dot, so a lost task leaves nothing they would see.
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
-            with store.open_output_stream(unfinished) as sink:
-                _copy(file, sink, schemas[file["entity"]])
-            store.move(unfinished, target)
-        yield batch.select(["file_key"])
+            damaged = file["verdict"] == "ok" and not _copy(file, store, base, schemas[file["entity"]])
+            verdicts.append("unreadable" if damaged else file["verdict"])
+        described = batch.select(["file_key", "size_bytes", "missing_columns"])
+        yield described.append_column("verdict", pa.array(verdicts, pa.string()))
 
 
 def conform(records: pa.Table, schema: pa.Schema) -> pa.Table:
@@ -111,8 +121,13 @@ def _open(file: dict) -> pa.NativeFile:
 
 
 def _read_footer(source: pa.NativeFile) -> tuple[list[str], int] | tuple[None, None]:
+    # Arrow reports damage and storage failures alike, so the bytes are fetched before it sees them.
+    size = source.size()
+    declared = int.from_bytes(source.read_at(4, size - 8), "little") if size >= 8 else size
+    length = declared + 8 if declared + 8 <= size else 0
+    footer = pa.BufferReader(b"PAR1" + source.read_at(length, size - length))
     try:
-        parquet = pq.ParquetFile(source)
+        parquet = pq.ParquetFile(footer)
         return parquet.schema_arrow.names, parquet.metadata.num_rows
     except _DAMAGE:
         return None, None
@@ -128,20 +143,33 @@ def _read_whole(file: dict) -> pa.Table | None:
         return None
 
 
-def _copy(file: dict, sink: pa.NativeFile, schema: pa.Schema) -> None:
+def _copy(file: dict, store: fs.FileSystem, base: str, schema: pa.Schema) -> bool:
+    """Store one file, unless it must be rewritten and turns out to be damaged."""
     with _open(file) as source:
         found = {field.name: field.type for field in pq.read_schema(source)}
-        drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
-        records = _read_whole(file) if drifted else None
+    drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
+    undated = "snapshot_ts" in schema.names and "snapshot_ts" not in found
+    records = _read_whole(file) if drifted or undated else None
+    if records is None and (drifted or undated):
+        return False
+    target = f"{base}/{file['file_key']}"
+    store.create_dir(posixpath.dirname(target))
+    # Readers skip names that start with a dot, so a lost task leaves nothing they would see.
+    unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.partial"
+    with store.open_output_stream(unfinished) as sink:
         if records is None:
-            source.seek(0)
-            shutil.copyfileobj(source, sink)
-            return
-    columns = [
-        _convert(column, schema.field(name).type) if name in drifted else column
-        for name, column in zip(records.column_names, records.columns)
-    ]
-    pq.write_table(pa.table(columns, names=records.column_names), sink)
+            with _open(file) as source:
+                shutil.copyfileobj(source, sink)
+        else:
+            columns = {
+                name: _convert(column, schema.field(name).type) if name in drifted else column
+                for name, column in zip(records.column_names, records.columns)
+            }
+            if undated:
+                columns["snapshot_ts"] = pa.repeat(pa.scalar(file["modified_at"], _TIME), len(records))
+            pq.write_table(pa.table(columns), sink)
+    store.move(unfinished, target)
+    return True
 
 
 def _convert(values: pa.Array | pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.ChunkedArray:

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillhouse.functions.keys import folder_value
 from tillhouse.functions.labels import first_label
 from tillhouse.schemas import DATASETS, LONG, PURCHASE_DETAILS, REQUIRED_COLUMNS, STRING, TIMESTAMP, schema
+from tillhouse.session import checkpointed
 from tillhouse.sources import file_tasks, paths
 from tillhouse.sources.tables import empty_table
 
@@ -25,6 +26,8 @@ from tillhouse.sources.tables import empty_table
 cloudpickle.register_pickle_by_value(file_tasks)
 
 _LISTING = schema(file_key=STRING, size_bytes=LONG, modified_at=TIMESTAMP)
+_BYTES_PER_TASK = 256 << 20
+_BYTES_PER_OPENING = 1 << 20
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -38,25 +41,26 @@ def packed_files(table: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """Every file below the given folders of ``root``, empty and hidden ones included.
 
-    The folders' subfolders are spread over the cluster and walked there.
+    The folders' subfolders are spread over the cluster and walked there. The result has a partition
+    for about every ``_BYTES_PER_TASK`` of the files it names, since Spark only knows the size of their names.
     """
     root = paths.qualified(spark, root)
     keys = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders))).alias("file_key"))
     start = empty_table(spark, _LISTING).unionByName(keys, allowMissingColumns=True)
     top = start.mapInArrow(partial(file_tasks.list_folders, root=root, recursive=False), _LISTING)
     found = _spread(top).mapInArrow(partial(file_tasks.list_folders, root=root, recursive=True), _LISTING)
+    found = checkpointed(found)
+    work = found.select(F.sum(F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPENING)).first()[0] or 0
     # Spark would estimate the listing's size from the few folders it starts from, and broadcast it.
-    return found.withColumn("root", F.lit(root)).hint("merge")
+    return _spread(found, work // _BYTES_PER_TASK).withColumn("root", F.lit(root)).hint("merge")
 
 
-def committed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The files of a folder that Spark wrote, without those of unfinished jobs and micro-batches."""
+def files_at(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """The files with the given keys, or directly in the folders with them. Nothing else is listed."""
     root = paths.qualified(spark, root)
-    if not paths.exists(spark, f"{root}/{folder}"):
-        return empty_table(spark, schema(_LISTING, root=STRING))
     return (
         spark.read.format("binaryFile")
-        .load(f"{root}/{folder}")
+        .load([f"{root}/{key}" for key in keys], recursiveFileLookup=True)
         .select(
             F.substr("path", F.lit(len(root) + 2)).alias("file_key"),
             F.col("length").alias("size_bytes"),
@@ -78,7 +82,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     Only footers are read. Also adds ``row_count``, and in ``missing_columns`` the required columns
     of the file's entity that it lacks. Types, column order and extra columns do not matter.
     """
-    candidates = _ready_to_open(parquet_files(files))
+    candidates = parquet_files(files)
     with_footer = schema(
         **{field.name: field.dataType for field in candidates.schema}, column_names=ArrayType(STRING), row_count=LONG
     )
@@ -101,13 +105,13 @@ def audit_files(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, dataset: str, columns: StructType | None = None) -> DataFrame:
     """The records of a dataset's usable files under one schema, each with its ``file_key``.
 
-    Files that cannot be read or lack a required column are skipped. A value that cannot take its
-    declared type is null.
+    Files that cannot be read or lack a required column are skipped, with a warning in the executor's
+    log. A value that cannot take its declared type is null.
     """
     columns = columns or DATASETS[dataset]
     read = partial(file_tasks.read_records, schema=to_arrow_schema(columns), required=REQUIRED_COLUMNS[dataset])
     candidates = parquet_files(files).where(F.col("file_key").startswith(f"{dataset}/"))
-    return _ready_to_open(candidates).mapInArrow(read, schema(schema(file_key=STRING), columns))
+    return candidates.mapInArrow(read, schema(schema(file_key=STRING), columns))
 
 
 def with_folder_date(rows: DataFrame) -> DataFrame:
@@ -121,25 +125,27 @@ def read_raw_purchases(files: DataFrame) -> DataFrame:
     return with_folder_date(read_records(files, "purchases", PURCHASE_DETAILS))
 
 
-def copy_files(audited: DataFrame, root: str) -> int:
-    """Store audited files of the three datasets in ``root`` under their keys, and count them.
+def not_copied_yet(files: DataFrame, root: str) -> DataFrame:
+    """The files of which ``root`` has no copy, or an older one. Each task looks up its own keys."""
+    look_up = partial(file_tasks.drop_copied, root=paths.qualified(files.sparkSession, root))
+    return files.mapInArrow(look_up, files.schema)
 
-    A file is copied byte for byte unless a column has another type than declared. Such a column is
-    converted, so that Spark can read the whole target with one schema. A file appears whole or not
-    at all, and copying it again changes nothing.
+
+def copy_files(audited: DataFrame, root: str) -> DataFrame:
+    """Store the passing files of the three datasets in ``root`` under their keys, and return all verdicts.
+
+    A file is copied byte for byte unless a column has another type than declared, which is converted
+    so that Spark can read the whole target with one schema. A product or customer file without
+    ``snapshot_ts`` gets its ``modified_at`` as that. If the rewrite meets damaged pages, the verdict
+    becomes unreadable. A file appears whole or not at all, and copying it again changes nothing.
     """
     copy = partial(
         file_tasks.copy_files,
         root=paths.qualified(audited.sparkSession, root),
         schemas={dataset: to_arrow_schema(columns) for dataset, columns in DATASETS.items()},
     )
-    return audited.mapInArrow(copy, schema(file_key=STRING)).count()
-
-
-def _ready_to_open(files: DataFrame) -> DataFrame:
-    # Spark sizes tasks by their rows' bytes, which say nothing of the files that a listing names.
-    return files if "content" in files.columns else _spread(files)
+    return audited.mapInArrow(copy, audited.select("file_key", "size_bytes", "missing_columns", "verdict").schema)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_key")
+def _spread(files: DataFrame, tasks: int = 0) -> DataFrame:
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "file_key")

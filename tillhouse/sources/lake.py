@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +12,9 @@ from tillhouse import schemas
 from tillhouse.schemas import DATE, INT, STRING, schema
 from tillhouse.session import configure
 from tillhouse.sources import paths
+from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.stores import FolderStore, Store
-from tillhouse.sources.tables import CatalogTable, FolderTable, empty_table
+from tillhouse.sources.tables import CatalogTable, FolderTable, during_dates, empty_table, partition_folder
 
 # Dataset -> stored columns and partition columns.
 _RAW_LAYOUT = {
@@ -33,8 +34,8 @@ class Lake:
 
     ``archives`` maps a dataset to history that was staged elsewhere. It counts as part of STAGE
     and is read in place, never copied or changed. Curated tables live in the catalog database
-    ``database``, by default one named after the root. Reports go to ``reports``, by default a
-    folder of the lake.
+    ``database``, by default one named after the root, and have the ``table_format``. Reports go to
+    ``reports``, by default a folder of the lake.
     """
 
     def __init__(
@@ -44,12 +45,15 @@ class Lake:
         archives: Mapping[str, str] | None = None,
         database: str | None = None,
         reports: Store | None = None,
+        table_format: str = "parquet",
     ) -> None:
         self.spark = configure(spark)
         self.root = paths.qualified(spark, root)
         self.archives = dict(archives or {})
         self.database = database or f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.reports = reports or FolderStore(spark, f"{self.root}/reports")
+        self.table_format = table_format
+        self.dimensions = Dimensions(spark, f"{self.root}/dimensions")
         self.raw_root = f"{self.root}/raw"
         self.stage_root = f"{self.root}/stage"
         self.set_aside = FolderStore(spark, f"{self.root}/set_aside")
@@ -59,19 +63,24 @@ class Lake:
         return FolderTable(self.spark, f"{self.raw_root}/{dataset}", *_RAW_LAYOUT[dataset])
 
     def stage(self, dataset: str) -> FolderTable:
-        """What has been promoted from RAW. Snapshot rows name their RAW file in ``file_key``."""
-        columns, partition_by = _RAW_LAYOUT[dataset]
-        return FolderTable(self.spark, f"{self.stage_root}/{dataset}", schema(columns, file_key=STRING), partition_by)
+        """What has been promoted from RAW. Reading it discovers the partitions of the landed files."""
+        return FolderTable(self.spark, f"{self.stage_root}/{dataset}", *_RAW_LAYOUT[dataset])
 
     def has_staged(self, dataset: str) -> bool:
-        return bool(self._stage_locations(dataset))
+        return bool(self._existing(self.archives.get(dataset), self.stage(dataset).path))
 
     def read_staged(self, dataset: str) -> DataFrame:
-        """All STAGE rows of a dataset, its archive included. Columns that a file lacks are null."""
-        locations = self._stage_locations(dataset)
-        if not locations:
-            return empty_table(self.spark, schemas.DATASETS[dataset])
-        return self.spark.read.schema(schemas.DATASETS[dataset]).parquet(*locations, recursiveFileLookup=True)
+        """All STAGE rows of a dataset in any folder, its archive included. Columns that a file lacks are null."""
+        return self._read_files(dataset, self.archives.get(dataset), self.stage(dataset).path)
+
+    def staged_purchases(self, dates: Collection[str | None]) -> DataFrame:
+        """The purchases filed under ``dates``, and the archive's from the first to the last of them.
+
+        The folders of other dates are not even listed.
+        """
+        folders = (f"{self.stage('purchases').path}/{partition_folder('purchase_date', day)}" for day in dates)
+        archived = self._read_files("purchases", self.archives.get("purchases"))
+        return archived.where(during_dates("purchased_at", dates)).union(self._read_files("purchases", *folders))
 
     def curated(self, dataset: str) -> CatalogTable:
         """The cleaned table of a dataset."""
@@ -81,7 +90,7 @@ class Lake:
         """A table in the lake's database, which is created if absent."""
         location = f"{self.root}/curated".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
-        return CatalogTable(self.spark, f"{self.database}.{name}", columns, partition_column)
+        return CatalogTable(self.spark, f"{self.database}.{name}", columns, partition_column, self.table_format)
 
     def facts(self) -> FolderTable:
         """Every staged purchase with its product, by year, month and day."""
@@ -96,6 +105,11 @@ class Lake:
         """Where a streaming job keeps its position and its own tables."""
         return f"{self.root}/streams/{stream}"
 
-    def _stage_locations(self, dataset: str) -> list[str]:
-        candidates = [self.archives.get(dataset), self.stage(dataset).path]
+    def _read_files(self, dataset: str, *candidates: str | None) -> DataFrame:
+        locations = self._existing(*candidates)
+        if not locations:
+            return empty_table(self.spark, schemas.DATASETS[dataset])
+        return self.spark.read.schema(schemas.DATASETS[dataset]).parquet(*locations, recursiveFileLookup=True)
+
+    def _existing(self, *candidates: str | None) -> list[str]:
         return [path for path in candidates if path and paths.exists(self.spark, path)]

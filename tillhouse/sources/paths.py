@@ -1,7 +1,12 @@
-"""Looking at paths through Hadoop, so that any file system Spark can read will do."""
+"""Working with paths through Hadoop, so that any file system Spark can read will do."""
 
 from __future__ import annotations
 
+import json
+import posixpath
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 # Writer options that leave a ``_SUCCESS`` file in a finished folder, whatever the cluster's default.
@@ -20,12 +25,66 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below ``parent`` that match a glob ``pattern``, relative to it."""
+    file_system, hadoop_pattern = _resolve(spark, f"{parent}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(hadoop_pattern) or [])
+    return ["/".join(parts[-1 - pattern.count("/") :]) for parts in found]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark job has finished writing."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+    return [posixpath.dirname(marker) for marker in matching(spark, parent, "*/_SUCCESS")]
+
+
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Give a file or folder that was written under a hidden name its real one, which must be free."""
+    file_system, hadoop_target = _resolve(spark, target)
+    file_system.mkdirs(hadoop_target.getParent())
+    if file_system.exists(hadoop_target) or not file_system.rename(_resolve(spark, written)[1], hadoop_target):
+        raise OSError(f"Could not put {written} at {target}")
+
+
+def age_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of ``folder`` rising modification times, whichever task finished first."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    files = sorted(file_system.listStatus(hadoop_path), key=lambda status: status.getPath().getName())
+    start = min(status.getModificationTime() for status in files)
+    for place, status in enumerate(files):
+        file_system.setTimes(status.getPath(), start + place, -1)
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Save a small ``value`` as a new JSON file, which appears whole or not at all."""
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    write_hint(spark, unfinished, value)
+    put_in_place(spark, unfinished, path)
+
+
+def write_hint(spark: SparkSession, path: str, value: Any) -> None:
+    """Overwrite a small JSON file. A stop can leave it unreadable, so it must only ever save work."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(json.dumps([value]).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value of a note or hint, or ``None`` if it is absent or cut off."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(stream.readAllBytes())[0]
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

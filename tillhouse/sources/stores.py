@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from tillhouse.session import checkpointed, concurrently
-from tillhouse.sources.tables import FolderTable
+from tillhouse.sources import paths
+from tillhouse.sources.tables import FolderTable, partition_folder
 
 
 class Store(ABC):
@@ -20,13 +22,21 @@ class Store(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def has(self, name: str) -> bool:
+        """Whether a table has been created."""
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
 
     @abstractmethod
     def reload(self, name: str, rows: DataFrame) -> None:
-        """Empty the table, creating it if absent, and fill it with ``rows``."""
+        """Empty the table, creating it if absent, and fill it with ``rows``, which are computed first."""
+
+    @abstractmethod
+    def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Collection[str | None]) -> None:
+        """Make ``rows`` the table's content for the given ``dates`` of ``column``, and leave the other dates."""
 
     @abstractmethod
     def append_run(self, name: str, rows: DataFrame, run_date: date, keys: Sequence[str]) -> None:
@@ -45,6 +55,9 @@ class FolderStore(Store):
     root: str
     _written: dict[str, FolderTable] = field(default_factory=dict, init=False, repr=False)
 
+    def has(self, name: str) -> bool:
+        return bool(paths.matching(self.spark, f"{self.root}/{name}", "[^_.]*"))
+
     def read(self, name: str) -> DataFrame:
         if name in self._written:
             return self._written[name].read()
@@ -53,6 +66,9 @@ class FolderStore(Store):
     def reload(self, name: str, rows: DataFrame) -> None:
         self._table_for(name, rows).replace(rows)
 
+    def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Collection[str | None]) -> None:
+        self._table_for(name, rows, column).replace_partitions([partition_folder(column, day) for day in dates], rows)
+
     def append_run(self, name: str, rows: DataFrame, run_date: date, keys: Sequence[str]) -> None:
         stamped = rows.withColumn("run_date", F.lit(run_date))
         self._table_for(name, stamped, "run_date").overwrite_partitions(stamped)
@@ -77,6 +93,11 @@ class JdbcStore(Store):
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     connections: int = 8
 
+    def has(self, name: str) -> bool:
+        with self._connection() as connection:
+            spellings = {name, name.upper(), name.lower()}
+            return any(connection.getMetaData().getTables(None, None, spelt, None).next() for spelt in spellings)
+
     def read(self, name: str) -> DataFrame:
         return self._reader().option("dbtable", name).load()
 
@@ -91,7 +112,16 @@ class JdbcStore(Store):
         return self._reader().options(dbtable=name, numPartitions=self.connections, **ranges).load()
 
     def reload(self, name: str, rows: DataFrame) -> None:
-        self._writer(name, rows).option("truncate", "true").save(mode="overwrite")
+        self._writer(name, checkpointed(rows)).option("truncate", "true").save(mode="overwrite")
+
+    def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Collection[str | None]) -> None:
+        rows = checkpointed(rows)
+        if self.has(name):
+            with self._connection() as connection:
+                for day in dates:
+                    matches = f"= '{day}'" if day else "IS NULL"
+                    connection.createStatement().executeUpdate(f'DELETE FROM {name} WHERE "{column}" {matches}')
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, creating it if absent."""
@@ -106,6 +136,17 @@ class JdbcStore(Store):
         missing = checkpointed(stamped.select("*", key).join(stored, "_key", "left_anti").drop("_key"))
         self.append(name, missing)
 
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """A connection for single statements, through the same driver and login as Spark's own."""
+        jdbc, jvm = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc, self.spark._jvm
+        options = jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "none", **self.options}))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options)
 

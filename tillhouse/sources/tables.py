@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import checkpointed, scratch_folder
 from tillhouse.sources import paths
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_FORMATS = ("parquet", "orc")
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
@@ -33,6 +37,19 @@ def on_dates(column: str, dates: Collection[str | None]) -> Column:
     return listed | F.col(column).isNull() if None in dates else listed
 
 
+def during_dates(time: str, dates: Collection[str | None]) -> Column:
+    """A filter on a timestamp that spans the dates. Unlike one on its date, it reaches the Parquet scan."""
+    days = F.array(*(F.lit(day).cast("date") for day in dates if day is not None)).cast("array<date>")
+    first, after_last = F.array_min(days).cast("timestamp"), F.date_add(F.array_max(days), 1).cast("timestamp")
+    spanned = (F.col(time) >= first) & (F.col(time) < after_last)
+    return spanned | F.col(time).isNull() if None in dates else spanned
+
+
+def partition_folder(column: str, value: str | None) -> str:
+    """The folder of a partition whose value needs no escaping."""
+    return f"{column}={value or _NULL_PARTITION}"
+
+
 def _arranged(rows: DataFrame, columns: list[str], partition_by: tuple[str, ...]) -> DataFrame:
     # Unlike repartition, rebalance splits an oversized partition over several writers.
     rows = rows.select(*columns)
@@ -56,19 +73,48 @@ class FolderTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def read_partitions(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some partition ``folders``. The others are not listed."""
+        found = [path for folder in folders if paths.exists(self.spark, path := f"{self.path}/{folder}")]
+        if not found:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*found).select(*self.schema.names)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame, file_of: Column | None = None) -> None:
-        """Make ``rows`` the whole table. No partition of an earlier write remains.
+        """Make ``rows`` the whole table. The old rows stay until all new ones have been computed and saved.
 
         Within a partition, rows that agree in ``file_of`` are written to the same file.
         """
-        self._writer(rows, file_of).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        if not self.exists():
+            self._writer(rows, file_of).parquet(self.path)
+        elif self.partition_by:
+            before = paths.matching(self.spark, self.path, "/".join(f"{name}=*" for name in self.partition_by))
+            self.replace_partitions(before, rows, file_of)
+        else:
+            self._writer(checkpointed(rows), file_of).parquet(self.path, mode="overwrite")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave all others as they are."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def overwrite_partitions(self, rows: DataFrame, file_of: Column | None = None) -> set[str]:
+        """Replace the partitions that ``rows`` fall in, leave all others as they are, and name the replaced."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by)
+        folder = F.concat_ws(
+            "/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(self.partition_by, values))
+        )
+        written = Observation()
+        writer = self._laid_out(rows, file_of).observe(written, F.collect_set(folder).alias("folders")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(self.partition_by))
+        return set(written.get.get("folders") or ())
+
+    def replace_partitions(self, folders: Collection[str], rows: DataFrame, file_of: Column | None = None) -> None:
+        """``overwrite_partitions``, and empty those of the partition ``folders`` that got no rows."""
+        written = self.overwrite_partitions(rows, file_of)
+        nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        for folder in folders:
+            if unquote(folder) not in written:
+                nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A sink that appends each row of a stream exactly once. It must be the table's only writer."""
@@ -76,24 +122,27 @@ class FolderTable:
         return writer.format("parquet").option("path", self.path).partitionBy(*self.partition_by)
 
     def _writer(self, rows: DataFrame, file_of: Column | None = None) -> DataFrameWriter:
+        return self._laid_out(rows, file_of).write.partitionBy(*self.partition_by)
+
+    def _laid_out(self, rows: DataFrame, file_of: Column | None) -> DataFrame:
         if file_of is None:
-            arranged = _arranged(rows, self.schema.names, self.partition_by)
-        else:
-            arranged = rows.repartition(*self.partition_by, file_of).select(*self.schema.names)
-        return arranged.write.partitionBy(*self.partition_by)
+            return _arranged(rows, self.schema.names, self.partition_by)
+        return rows.repartition(*self.partition_by, file_of).select(*self.schema.names)
 
 
 @dataclass(frozen=True)
 class CatalogTable:
     """A managed table with one partition column, created on first use.
 
-    The catalog owns its files, so unlike a folder it can also lose a partition altogether.
+    The catalog owns its files, so unlike a folder it can also lose a partition altogether. The ``format``
+    is ``parquet``, ``orc``, or that of a connector such as Iceberg.
     """
 
     spark: SparkSession
     name: str
     schema: StructType
     partition_column: str
+    format: str = "parquet"
 
     def read(self) -> DataFrame:
         return self._table().select(*self.schema.names)
@@ -140,15 +189,21 @@ class CatalogTable:
     def _table(self) -> DataFrame:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({self.partition_column})"
+            f"USING {self.format} PARTITIONED BY ({self.partition_column})"
         )
         return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Inserts into a catalog table take this mode from the session only.
-        rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         arranged = _arranged(rows, self._table().columns, (self.partition_column,))
-        arranged.write.insertInto(self.name, overwrite=overwrite)
+        if not overwrite:
+            arranged.write.insertInto(self.name)
+        elif self.format in _FILE_FORMATS:
+            # An insert takes this mode from the table or the session, and the session is the caller's.
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+            self.spark.catalog.refreshTable(self.name)
+            arranged.write.insertInto(self.name, overwrite=True)
+        else:
+            arranged.writeTo(self.name).overwritePartitions()
 
 
 Table = FolderTable | CatalogTable

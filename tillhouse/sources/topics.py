@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,15 @@ def read_log_stream(spark: SparkSession, path: str, schema: StructType, **option
     return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
 
 
+def append_to_log(rows: DataFrame, path: str, name: str, max_file_rows: int | None = None) -> None:
+    """Add ``rows`` to a log as the folder ``name``, unless it is there. Readers never see it half-written."""
+    spark, unfinished = rows.sparkSession, f"{path}/_unfinished/{name}"
+    if not paths.exists(spark, f"{path}/{name}"):
+        rows.write.option("maxRecordsPerFile", max_file_rows or 0).parquet(unfinished, mode="overwrite")
+        paths.age_in_name_order(spark, unfinished)
+        paths.put_in_place(spark, unfinished, f"{path}/{name}")
+
+
 class Topic(ABC):
     """An append-only log of unkeyed UTF-8 messages."""
 
@@ -49,9 +58,8 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files, for archives, backfills and work without a broker.
 
-    Batches are cut between files. ``segment_size`` declares that files hold at most so many
-    messages and were written in offset order. Without it nothing is known of their order, so each
-    batch takes all unread files.
+    Deliveries are written in files of at most ``segment_size`` messages, and batches are cut between
+    files. A batch size that the files do not allow is refused.
     """
 
     spark: SparkSession
@@ -64,27 +72,52 @@ class FolderTopic(Topic):
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, max_messages: int | None = None) -> DataFrame:
-        if not (max_messages and self.segment_size):
+        if not max_messages:
             return read_log_stream(self.spark, self.path, MESSAGE)
-        segments = max(max_messages // self.segment_size, 1)
-        return read_log_stream(self.spark, self.path, MESSAGE, maxFilesPerTrigger=segments)
+        largest = self.segment_size or self._largest_segment() or max_messages
+        if largest > max_messages:
+            raise ValueError(
+                f"{self.path} has files of {largest} messages, so batches cannot stay within {max_messages}"
+            )
+        return read_log_stream(self.spark, self.path, MESSAGE, maxFilesPerTrigger=max_messages // largest)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append messages under rising offsets with gaps. A delivery that is complete is not repeated."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
-        numbered = messages.select(
-            (next_offset + F.monotonically_increasing_id()).alias("msg_offset"),
-            F.current_timestamp().alias("broker_ts"),
-            "payload",
-        )
-        self.archive(numbered, delivery)
+        start = self._next_offset()
+        offset = start + F.monotonically_increasing_id()
+        self._deliver(messages.withColumns({"msg_offset": offset, "broker_ts": F.current_timestamp()}), delivery, start)
 
     def archive(self, messages: DataFrame, delivery: str) -> None:
-        """Append messages of another topic, keeping their offsets and arrival times."""
-        folder = f"{self.path}/{delivery}"
-        if not paths.exists(self.spark, f"{folder}/_SUCCESS"):
-            writer = messages.select(*MESSAGE.names).write.options(**paths.MARK_SUCCESS)
-            writer.option("maxRecordsPerFile", self.segment_size or 0).parquet(folder, mode="overwrite")
+        """Append the next messages of another topic, keeping their offsets and arrival times."""
+        self._deliver(messages, delivery, self._next_offset())
+
+    def _deliver(self, messages: DataFrame, delivery: str, start: int) -> None:
+        if not paths.exists(self.spark, f"{self.path}/{delivery}"):
+            paths.write_hint(self.spark, f"{self.path}/_latest", [delivery, start])
+            append_to_log(messages.select(*MESSAGE.names), self.path, delivery, self.segment_size)
+
+    def _next_offset(self) -> int:
+        """Only the latest delivery is read, unless nothing says which that is and where it started."""
+        delivery, start = paths.read_note(self.spark, f"{self.path}/_latest") or ("", 0)
+        if not paths.exists(self.spark, f"{self.path}/{delivery}"):
+            return start
+        latest = FolderTopic(self.spark, f"{self.path}/{delivery}").read()
+        return latest.select(F.greatest(F.max("msg_offset") + 1, F.lit(start))).first()[0]
+
+    def _largest_segment(self) -> int | None:
+        """The most messages in one file. Batches take files by age, so that must be their offset order."""
+        file = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("written")
+        files = self.read()
+        if not files.inputFiles():
+            return None
+        spans = files.groupBy(*file).agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
+        before = Window.orderBy("first")
+        overtakes = (F.lag("last").over(before) > F.col("first")) | (F.lag("written").over(before) >= F.col("written"))
+        checked = spans.toDF("path", "written", "first", "last", "size").select("size", overtakes.alias("overtakes"))
+        largest, disordered = checked.select(F.max("size"), F.max("overtakes")).first()
+        if disordered:
+            raise ValueError(f"The files of {self.path} are not in offset order, so batches cannot be cut between them")
+        return largest
 
 
 @dataclass(frozen=True)

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.dates import instant, utc_now
 from tillhouse.operators.joins import enrich_purchases
 from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
-from tillhouse.operators.skew import HotKeys
-from tillhouse.operators.windows import WINDOW_KEY, Windows, sliding_category_sales, watermarked_category_sales
-from tillhouse.schemas import CUSTOMER, INT, PRODUCT, SET_ASIDE, WINDOW, WINDOW_VERSION, schema
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.windows import Windows, watermarked_category_sales, with_window_date
+from tillhouse.schemas import DOUBLE, INT, SET_ASIDE, STRING, TIMESTAMP, schema
 from tillhouse.session import concurrently
-from tillhouse.sources.batch_tables import BatchLog, UpsertTable
-from tillhouse.sources.tables import FolderTable
-from tillhouse.sources.topics import Topic
+from tillhouse.sources.batch_tables import BatchLog
+from tillhouse.sources.dimensions import Dimensions
+from tillhouse.sources.stores import Store
+from tillhouse.sources.topics import Topic, append_to_log, read_log_stream
+from tillhouse.streaming.dashboard import Dashboard, window_table
 from tillhouse.streaming.job import LIVE, Pace, StreamJob, for_each_batch, read_message_stream
 
-
-def sales_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """The windows that a ``CategorySales`` job keeps in ``folder``."""
-    return UpsertTable(spark, f"{folder}/sales", WINDOW_VERSION, WINDOW_KEY)
+_SALE = schema(
+    product_category=STRING, purchased_at=TIMESTAMP, quantity=INT, price_at_time=DOUBLE, dimension_version=INT
+)
 
 
 class CategorySales(StreamJob):
     """The continuous job: decode and enrich purchases, and upsert the windows that they change.
 
-    Windows are open in Spark's state store until the watermark closes them. The dimensions have
-    one row per id and are read for every batch, so cache or checkpoint them. If they are too large
-    to broadcast, pass the ``hot_keys`` of recent purchases so that the joins spread them. With a
-    ``retention``, stored windows expire that long after their end. ``sales.upserts()`` is the input
-    of ``RollupRefresh``.
+    Each batch of messages is decoded once and enriched with the newest ``dimensions``, so new products
+    apply without a restart. The sales go to a log, from which a second query adds them to the windows
+    that are open in Spark's state store until the watermark closes them. A window names the last
+    ``dimension_version`` that contributed to it, and is stamped by ``clock``.
+
+    With ``reports``, every batch also brings that store's windows, quarantine and rollups up to date.
     """
 
     default_pace = LIVE
@@ -40,87 +44,41 @@ class CategorySales(StreamJob):
     def __init__(
         self,
         topic: Topic,
-        products: DataFrame,
-        customers: DataFrame,
+        dimensions: Dimensions,
         folder: str,
+        reports: Store | None = None,
         windows: Windows = Windows(),
-        hot_keys: HotKeys | None = None,
-        retention: timedelta | None = None,
+        clock: Callable[[], datetime] = utc_now,
     ) -> None:
-        self.topic, self.products, self.customers = topic, products, customers
-        self.windows, self.hot_keys, self.retention = windows, hot_keys, retention
-        self.checkpoint = f"{folder}/checkpoint"
-        self.sales = sales_table(topic.spark, folder)
-        self.set_aside = FolderTable(topic.spark, f"{folder}/set_aside", SET_ASIDE)
-
-    def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        decoded = read_message_stream(self.topic, pace)
-        purchases = fill_event_time(purchases_of(decoded)).drop("purchase_id", "seller_id", "time_filled")
-        enriched = enrich_purchases(purchases, self.products, self.customers, self.hot_keys)
-        totals = watermarked_category_sales(enriched, self.windows).withColumn("processed_at", F.current_timestamp())
-        return {
-            "sales": for_each_batch(totals, self._upsert_windows),
-            "set_aside": self.set_aside.stream_writer(non_purchases_of(decoded)),
-        }
-
-    def _upsert_windows(self, changed: DataFrame, batch_id: int) -> None:
-        retained = F.col("window_end") > F.current_timestamp() - self.retention if self.retention else None
-        self.sales.upsert(changed, batch_id, retained=retained)
-
-
-class Dimensions:
-    """Numbered versions of the product and customer tables.
-
-    A new version never touches the files of an older one, so a running batch is not disturbed.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self._products = BatchLog(spark, f"{folder}/products", PRODUCT)
-        self._customers = BatchLog(spark, f"{folder}/customers", CUSTOMER)
-
-    def latest(self) -> int:
-        """The newest version of which both tables are complete, or 0 if there is none."""
-        return max(set(self._products.batches()) & set(self._customers.batches()), default=0)
-
-    def publish(self, products: DataFrame, customers: DataFrame) -> None:
-        """Store the next version. Both tables must have one row per id."""
-        version = self.latest() + 1
-        concurrently(
-            self.spark,
-            lambda: self._products.write(products, version),
-            lambda: self._customers.write(customers, version),
-        )
-
-    def read(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The products and customers of a version."""
-        if not version:
-            raise LookupError("No version of the dimensions has been published")
-        return self._products.read_batches([version]), self._customers.read_batches([version])
-
-
-class RefreshingCategorySales(StreamJob):
-    """Category sales that follow new versions of the dimensions without a restart.
-
-    Each batch is enriched with the newest version and added to the stored windows, which name the
-    last version that contributed to them. The stored table is the only state, so no purchase is
-    ever too late.
-    """
-
-    default_pace = LIVE
-
-    def __init__(self, topic: Topic, dimensions: Dimensions, folder: str, windows: Windows = Windows()) -> None:
-        self.topic, self.dimensions, self.windows = topic, dimensions, windows
-        self.checkpoint = f"{folder}/checkpoint"
-        self.sales = UpsertTable(topic.spark, f"{folder}/sales", schema(WINDOW, dimension_version=INT), WINDOW_KEY)
+        self.topic, self.dimensions, self.windows, self.clock = topic, dimensions, windows, clock
+        self.checkpoint, self._sales_log = f"{folder}/checkpoint", f"{folder}/enriched"
+        self.sales = window_table(topic.spark, f"{folder}/sales", dimension_version=INT)
         self.set_aside = BatchLog(topic.spark, f"{folder}/set_aside", SET_ASIDE)
+        self.dashboard = reports and Dashboard(reports, folder)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        return {"sales": for_each_batch(read_message_stream(self.topic, pace), self._apply)}
-
-    def _apply(self, decoded: DataFrame, batch_id: int) -> None:
-        version = self.dimensions.latest()
-        enriched = enrich_purchases(fill_event_time(purchases_of(decoded)), *self.dimensions.read(version))
-        added = sliding_category_sales(enriched, self.windows).withColumn("dimension_version", F.lit(version))
-        self.set_aside.write(non_purchases_of(decoded), batch_id)
-        self.sales.accumulate(added, batch_id, window_end=F.max, cnt=F.sum, total_amount=F.sum, dimension_version=F.max)
+        if self.dashboard:
+            self.dashboard.create_windows()
+            self.dashboard.create_rollups()
+        return {"enriched": for_each_batch(read_message_stream(self.topic, pace), self._enrich)}
+
+    def followers(self) -> dict[str, DataStreamWriter]:
+        sales = read_log_stream(self.topic.spark, self._sales_log, _SALE)
+        totals = watermarked_category_sales(sales, self.windows, dimension_version=F.max("dimension_version"))
+        return {"sales": for_each_batch(totals, self._upsert_windows)}
+
+    def _enrich(self, decoded: DataFrame, batch_id: int) -> None:
+        def log_sales() -> None:
+            purchases, version = fill_event_time(purchases_of(decoded)), self.dimensions.latest()
+            hot_keys = find_hot_keys(purchases.select("product_id", "customer_id"))
+            enriched = enrich_purchases(purchases, *self.dimensions.read(version), hot_keys)
+            sales = enriched.withColumn("dimension_version", F.lit(version)).select(*_SALE.names)
+            append_to_log(sales, self._sales_log, f"batch-{batch_id}")
+
+        concurrently(decoded.sparkSession, log_sales, lambda: self.set_aside.write(non_purchases_of(decoded), batch_id))
+
+    def _upsert_windows(self, totals: DataFrame, batch_id: int) -> None:
+        changed = with_window_date(totals).withColumn("processed_at", instant(self.clock()))
+        self.sales.upsert(changed, batch_id)
+        if self.dashboard:
+            self.dashboard.deliver(self.sales.read(batch_id + 1, matching=changed.select("window_date")), batch_id)

@@ -14,10 +14,11 @@ from tillhouse.operators.cleaning import clean_purchases, usable_purchases, with
 from tillhouse.operators.joins import matched_purchases, not_stored
 from tillhouse.operators.messages import fill_event_time, purchases_of
 from tillhouse.operators.reports import customer_totals, with_recency
+from tillhouse.operators.skew import find_hot_keys, salted_left_join
 from tillhouse.schemas import DOUBLE, LONG, PURCHASE, STREAMED_PURCHASE, TIMESTAMP, schema
 from tillhouse.session import cached
 from tillhouse.sources.batch_tables import UpsertTable
-from tillhouse.sources.tables import distinct_dates, on_dates
+from tillhouse.sources.tables import distinct_dates, during_dates, on_dates
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.dedup import first_copies
 from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
@@ -30,8 +31,8 @@ class CustomerRfm(StreamJob):
     """Keeps the recency, frequency and spend report current instead of rebuilding it nightly.
 
     The report starts from ``history``, the earlier purchases with their ``purchase_date``. A
-    streamed purchase counts unless the stream or the history has had it before; if the history is
-    partitioned by date, a batch reads only the dates it has purchases on.
+    streamed purchase counts unless the stream or the history has had it before. A batch reads only
+    the history of its own dates, by partition where there are such and by ``purchased_at`` otherwise.
     """
 
     def __init__(self, topic: Topic, history: DataFrame, products: DataFrame, folder: str) -> None:
@@ -49,10 +50,20 @@ class CustomerRfm(StreamJob):
         distinct = first_copies(purchases.select(*STREAMED_PURCHASE.names), F.struct(*PURCHASE.names))
         return {"totals": for_each_batch(usable_purchases(distinct).drop("msg_offset"), self._apply)}
 
-    def _apply(self, purchases: DataFrame, batch_id: int) -> None:
+    def countable(self, purchases: DataFrame) -> DataFrame:
+        """Those of a batch's purchases that the history lacks and whose product is known.
+
+        Batches of a stateful stream run without adaptive execution, so the product join is salted.
+        """
         days = distinct_dates(with_purchase_date(purchases), "purchase_date")
-        new = not_stored(purchases, self.history.where(on_dates("purchase_date", days)))
-        added = customer_totals(matched_purchases(new, self.products))
+        same_days = self.history.where(on_dates("purchase_date", days) & during_dates("purchased_at", days))
+        hot_products = find_hot_keys(purchases.select("product_id"))["product_id"]
+        known = self.products.select("product_id", F.lit(True).alias("known"))
+        matched = salted_left_join(not_stored(purchases, same_days), known, "product_id", hot_products)
+        return matched.where("known").drop("known")
+
+    def _apply(self, purchases: DataFrame, batch_id: int) -> None:
+        added = customer_totals(self.countable(purchases))
         self.totals.accumulate(added, batch_id, last_purchase=F.max, frequency=F.sum, monetary=F.sum)
 
 

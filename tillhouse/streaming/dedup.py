@@ -10,23 +10,21 @@ from tillhouse.operators.messages import purchases_of
 from tillhouse.schemas import PURCHASE_DETAILS, STREAMED_PURCHASE
 from tillhouse.sources.batch_tables import BatchLog
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream, with_batch_id
 
 
 def first_copies(stream: DataFrame, identity: Column) -> DataFrame:
     """The message with the smallest offset for each ``identity``, in the batch that brings it.
 
     ``dropDuplicates`` would keep an arbitrary copy of a batch and shuffle all copies to one task.
-    An aggregate does neither. It is emitted again with every later copy, so it carries the time of
-    its batch, which rises from batch to batch, to tell whether it is new. The result must be
-    written in update mode.
+    An aggregate does neither. It is emitted again with every later copy, so it carries the number of
+    its batch to tell whether it is new. The result must be written in update mode.
     """
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
     others = [name for name in stream.columns if name != "msg_offset"]
-    seen = timed.groupBy(identity.alias("_identity")).agg(
-        F.min(F.struct("_batch_time", "msg_offset", *others)).alias("first"), F.max("_batch_time").alias("latest")
+    seen = with_batch_id(stream, "_batch").groupBy(identity.alias("_identity")).agg(
+        F.min(F.struct("_batch", "msg_offset", *others)).alias("first"), F.max("_batch").alias("latest")
     )
-    return seen.where(F.col("first._batch_time") == F.col("latest")).select("first.*").select(*stream.columns)
+    return seen.where(F.col("first._batch") == F.col("latest")).select("first.*").select(*stream.columns)
 
 
 class PurchaseDeduplication(StreamJob):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.dates import interval
@@ -30,6 +33,7 @@ class Pace:
 
 DRAIN = Pace()
 LIVE = Pace(timedelta(minutes=10), max_messages=10_000)
+_FOLLOWER_INTERVAL = timedelta(seconds=30)
 
 
 class StreamJob(ABC):
@@ -42,38 +46,58 @@ class StreamJob(ABC):
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to be started."""
 
+    def followers(self) -> dict[str, DataStreamWriter]:
+        """Further queries that read what the ``writers`` store, as soon as it is there."""
+        return {}
+
     def run(self, pace: Pace | None = None) -> None:
-        """Run until the backlog is drained or, with an interval, until stopped. Any failure is raised."""
-        run_together(pace or self.default_pace, self)
+        """Run until the backlog is drained or, with an interval, until stopped.
+
+        The first query to fail stops the others, and its failure is raised.
+        """
+        with self.started(pace) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
 
     @contextmanager
     def started(self, pace: Pace | None = None) -> Iterator[list[StreamingQuery]]:
-        """Keep the job's queries running for the length of a block."""
-        pace = pace or self.default_pace
-        trigger = {"availableNow": True} if pace.interval is None else {"processingTime": interval(pace.interval)}
-        queries = []
-        try:
-            for name, writer in self.writers(pace).items():
+        """Keep the job's queries running for the length of a block. When draining, followers start last."""
+        pace, queries = pace or self.default_pace, []
+
+        def start(writers: dict[str, DataStreamWriter], pause: timedelta | None) -> None:
+            trigger = {"availableNow": True} if pause is None else {"processingTime": interval(pause)}
+            for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
+
+        try:
+            followers = self.followers()
+            start(self.writers(pace), pace.interval)
+            if followers and pace.interval is None:
+                for query in queries:
+                    query.awaitTermination()
+            start(followers, pace.interval and min(pace.interval, _FOLLOWER_INTERVAL))
             yield queries
         finally:
             for query in queries:
                 query.stop()
 
 
-def run_together(pace: Pace, *jobs: StreamJob) -> None:
-    """Run jobs side by side until all have ended. The first failure stops the others and is raised."""
-    with ExitStack() as stack:
-        queries = [query for job in jobs for query in stack.enter_context(job.started(pace))]
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
-
-
 def read_message_stream(topic: Topic, pace: Pace) -> DataFrame:
     """The purchase topic as a stream of decoded messages."""
     return decode_purchases(topic.stream(pace.max_messages))
 
 
+def with_batch_id(stream: DataFrame, name: str) -> DataFrame:
+    """Add the number of each row's micro-batch. Unlike the batch's time, it rises whatever the clock does."""
+
+    # Spark tells the number to every task, but has no function that reads it.
+    @F.arrow_udf("long")
+    def batch_id(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return stream.withColumn(name, batch_id.asNondeterministic()(F.lit(True)))
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the new and changed rows of every non-empty batch to ``apply``, computing them once."""
 

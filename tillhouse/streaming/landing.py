@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,10 +11,14 @@ from tillhouse.operators.cleaning import with_purchase_date
 from tillhouse.operators.joins import enrich_purchases
 from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
 from tillhouse.schemas import BOOLEAN, SET_ASIDE, STREAMED_PURCHASE, STRING, TIMESTAMP, schema
+from tillhouse.session import concurrently
+from tillhouse.sources import paths
+from tillhouse.sources.arrivals import note_arrival
+from tillhouse.sources.batch_tables import BatchLog
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob, read_message_stream
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
 
 _ENRICHED = schema(
     STREAMED_PURCHASE,
@@ -27,21 +33,37 @@ _ENRICHED = schema(
 class PurchaseLanding(StreamJob):
     """Lands every purchase message in RAW by purchase date, exactly once across restarts.
 
-    Delete markers and corrupt messages go to ``set_aside``.
+    Delete markers and corrupt messages go to ``set_aside``, from the same decoding. New files are queued
+    for promotion.
     """
 
     def __init__(self, topic: Topic, lake: Lake) -> None:
         self.topic = topic
         self.checkpoint = lake.stream_folder("purchase_landing")
         self.purchases = lake.raw("purchases")
-        self.set_aside = FolderTable(lake.spark, f"{lake.set_aside.root}/messages", SET_ASIDE)
+        self.set_aside = BatchLog(lake.spark, f"{lake.set_aside.root}/messages", SET_ASIDE)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        decoded = read_message_stream(self.topic, pace)
-        return {
-            "purchases": self.purchases.stream_writer(with_purchase_date(purchases_of(decoded))),
-            "set_aside": self.set_aside.stream_writer(non_purchases_of(decoded)),
-        }
+        return {"purchases": for_each_batch(read_message_stream(self.topic, pace), self._apply)}
+
+    def _apply(self, decoded: DataFrame, batch_id: int) -> None:
+        concurrently(
+            decoded.sparkSession,
+            lambda: self._land(with_purchase_date(purchases_of(decoded)), batch_id),
+            lambda: self.set_aside.write(non_purchases_of(decoded), batch_id),
+        )
+
+    def _land(self, purchases: DataFrame, batch_id: int) -> None:
+        """Write a batch once, out of sight, and file it under its dates. A replay files what is left."""
+        spark, raw = self.topic.spark, self.purchases
+        batch = replace(raw, path=f"{self.checkpoint}/batches/{batch_id}")
+        if not paths.exists(spark, f"{batch.path}/_written"):
+            batch.overwrite_partitions(purchases)
+            paths.write_note(spark, f"{batch.path}/_written", True)
+        keys = paths.matching(spark, batch.path, "purchase_date=*/*.parquet")
+        note_arrival(raw, keys)
+        for key in keys:
+            paths.put_in_place(spark, f"{batch.path}/{key}", f"{raw.path}/{key}")
 
 
 class PurchaseEnrichment(StreamJob):

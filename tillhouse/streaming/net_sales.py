@@ -11,7 +11,7 @@ from tillhouse.operators.messages import fill_event_time
 from tillhouse.schemas import DATE, DOUBLE, LONG, schema
 from tillhouse.sources.batch_tables import UpsertTable
 from tillhouse.sources.topics import Topic
-from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream
+from tillhouse.streaming.job import Pace, StreamJob, for_each_batch, read_message_stream, with_batch_id
 
 _TOTALS = {"purchases": LONG, "cancelled": LONG, "gross_revenue": DOUBLE, "net_revenue": DOUBLE}
 _DAY = schema(purchase_date=DATE, **_TOTALS)
@@ -40,17 +40,14 @@ class NetSales(StreamJob):
 def _purchase_states(decoded: DataFrame) -> DataFrame:
     """One row per purchase id. Purchases without one share a row per day and batch."""
     is_purchase, anonymous = F.col("kind") == "purchase", F.col("purchase_id").isNull()
-    events = fill_event_time(decoded.where(is_purchase | ~anonymous)).withColumns(
-        {
-            "batch_time": F.current_timestamp(),
-            "purchase_date": F.to_date("purchased_at"),
-            "paid": F.coalesce(line_total(), F.lit(0.0)),
-        }
+    dated = fill_event_time(decoded.where(is_purchase | ~anonymous)).withColumns(
+        {"purchase_date": F.to_date("purchased_at"), "paid": F.coalesce(line_total(), F.lit(0.0))}
     )
-    return events.groupBy("purchase_id", F.when(anonymous, F.struct("purchase_date", "batch_time"))).agg(
-        F.min(F.when(is_purchase, F.struct("batch_time", "msg_offset", "purchase_date", "paid"))).alias("first"),
-        F.min(F.when(~is_purchase, F.col("batch_time"))).alias("marked_at"),
-        F.max("batch_time").alias("latest"),
+    events = with_batch_id(dated.select("purchase_id", "kind", "msg_offset", "purchase_date", "paid"), "batch")
+    return events.groupBy("purchase_id", F.when(anonymous, F.struct("purchase_date", "batch"))).agg(
+        F.min(F.when(is_purchase, F.struct("batch", "msg_offset", "purchase_date", "paid"))).alias("first"),
+        F.min(F.when(~is_purchase, F.col("batch"))).alias("marked_at"),
+        F.max("batch").alias("latest"),
         F.sum(F.when(anonymous, 1)).alias("anonymous_purchases"),
         F.sum(F.when(anonymous, F.col("paid"))).alias("anonymous_paid"),
     )
@@ -58,7 +55,7 @@ def _purchase_states(decoded: DataFrame) -> DataFrame:
 
 def _corrections(states: DataFrame) -> DataFrame:
     """What each changed state adds to the totals of its day."""
-    bought_at, latest = F.col("first.batch_time"), F.col("latest")
+    bought_at, latest = F.col("first.batch"), F.col("latest")
     bought_now = bought_at == latest
     cancelled_now = F.col("marked_at").isNotNull() & (F.greatest(bought_at, "marked_at") == latest)
     paid = F.coalesce("anonymous_paid", "first.paid")

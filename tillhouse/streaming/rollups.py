@@ -2,55 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import instant, utc_now
-from tillhouse.operators.rollups import HOUR_KEY, MEASURES, ROLLUPS, hourly_measures, window_measures
-from tillhouse.operators.windows import current_windows
-from tillhouse.schemas import TIMESTAMP, WINDOW_VERSION, schema
-from tillhouse.session import cached
-from tillhouse.sources.batch_tables import UpsertTable
+from tillhouse.operators.windows import current_windows, with_window_date
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.stores import Store
+from tillhouse.streaming.dashboard import Dashboard, window_table
 from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
 
 
 class RollupRefresh(StreamJob):
-    """Reloads the four rollup tables in ``store`` after every batch, stamped with ``updated_at``.
+    """Reloads the four rollup tables in ``store`` after every batch of a log of window rows.
 
-    Window rows are running totals in any order, so they cannot simply be added. A batch recomputes
-    only the hours it touches, from the newest version of their windows, and the rollups are then
-    derived from the small table of hours.
+    Window rows are running totals in any order, so they cannot simply be added. A batch reads the stored
+    windows of only the dates it touches, and recomputes those from the newest version of each.
     """
 
-    def __init__(
-        self, window_rows: DataFrame, store: Store, folder: str, clock: Callable[[], datetime] = utc_now
-    ) -> None:
-        self.window_rows, self.store, self.clock = window_rows, store, clock
+    def __init__(self, window_rows: DataFrame, store: Store, folder: str) -> None:
+        self.window_rows = window_rows
         self.checkpoint = f"{folder}/checkpoint"
-        self.windows = UpsertTable(
-            store.spark, f"{folder}/windows", schema(WINDOW_VERSION, hour_start=TIMESTAMP), (*HOUR_KEY, "window_start")
-        )
-        self.hours = UpsertTable(store.spark, f"{folder}/hours", MEASURES, HOUR_KEY)
+        self.windows = window_table(store.spark, f"{folder}/windows")
+        self.dashboard = Dashboard(store, folder)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
-        if not self.hours.has_batches():
-            self._reload_rollups(self.hours.read())
-        by_hour = self.window_rows.withColumn("hour_start", F.date_trunc("hour", "window_start"))
-        return {"rollups": for_each_batch(by_hour, self._apply)}
+        self.dashboard.create_rollups()
+        return {"rollups": for_each_batch(with_window_date(self.window_rows), self._apply)}
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        known = self.windows.read(before=batch_id, matching=arrived.select(*HOUR_KEY))
+        known = self.windows.read(before=batch_id, matching=arrived.select("window_date", "product_category"))
         with cached(current_windows(known.unionByName(arrived))) as windows:
-            self.windows.upsert(windows, batch_id)
-            self.hours.upsert(hourly_measures(window_measures(windows)), batch_id)
-        with cached(self.hours.read(before=batch_id + 1)) as hours:
-            self._reload_rollups(hours)
-
-    def _reload_rollups(self, hours: DataFrame) -> None:
-        now = instant(self.clock())
-        self.store.reload_all(**{name: rollup(hours).withColumn("updated_at", now) for name, rollup in ROLLUPS.items()})
+            concurrently(
+                arrived.sparkSession,
+                lambda: self.windows.upsert(windows, batch_id),
+                lambda: self.dashboard.refresh_rollups(windows, batch_id),
+            )
