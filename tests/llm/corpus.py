@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string()), "n_chars": pa.int64()}),
+    "documents": pa.schema(
+        {"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string()), "n_chars": pa.int64()}
+    ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }

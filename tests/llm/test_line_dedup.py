@@ -29,7 +29,9 @@ def test_lines_go_as_if_all_were_compared(spark, small_pieces, rng, max_edits):
     lines = iter(lambda: with_word_edits(rng, rng.choice(seeds), rng.randint(0, 4), "abc"), None)
     texts = ["\n".join(next(lines) for _ in range(5)) for _ in range(60)]
     result = dedup_lines(frame(spark, reversed(list(enumerate(texts)))), max_edits, min_words=4)
-    assert rows_of(result, "doc_id", "text", "n_lines", "n_removed") == list(by_comparing_all_lines(texts, max_edits, 4))
+    assert rows_of(result, "doc_id", "text", "n_lines", "n_removed") == list(
+        by_comparing_all_lines(texts, max_edits, 4)
+    )
 
 
 def test_odd_rows(spark, rng):

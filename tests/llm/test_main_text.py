@@ -18,7 +18,8 @@ TEMPLATES = {
         <main><article><header><h1>{title}</h1><p>By {name}</p></header>{body}<div class="share-box">{advert}</div>
         <section id="comments">{comments}</section></article><aside>{advert}</aside></main>
         <form><label>Mail</label><input></form><footer>{advert}</footer></body></html>""",
-    "classes": """<body class="has-sidebar"><form><div id="topMenu">{menu}</div><div class="cookie-bar">We use cookies</div>
+    "classes": """<body class="has-sidebar"><form><div id="topMenu">{menu}</div>
+        <div class="cookie-bar">We use cookies</div>
         <div class="wrap"><div class="post"><h1>{title}</h1><div class="entry">{body}</div></div>
         <div class="sidebar"><p>{advert}</p></div></div><div class="comments">{comments}</div></form>""",
     "meaningless": """<div class="q">{menu}</div><div class="w">{advert}</div><div class="e"><h1>{title}</h1>{body}
@@ -31,7 +32,10 @@ TEMPLATES = {
 
 def page_and_article(rng, template):
     title, paragraphs = prose(rng, 5), [prose(rng, rng.randint(15, 60)) for _ in range(rng.randint(1, 6))]
-    comments = (f"<div class=k><div class=u>{prose(rng, 1)}</div><p>{prose(rng, 70)}</p></div>" for _ in range(rng.randint(0, 7)))
+    comments = (
+        f"<div class=k><div class=u>{prose(rng, 1)}</div><p>{prose(rng, 70)}</p></div>"
+        for _ in range(rng.randint(0, 7))
+    )
     page = template.format(
         title=title,
         body="".join(rng.choice(["<p>{}</p>", "<p><b>{}<br>", "\n<P>\n{} </P>"]).format(text) for text in paragraphs),
@@ -56,7 +60,9 @@ def text_of(page):
 
 def test_articles_are_recovered_from_every_kind_of_site(spark, tmp_path, small_pieces, rng):
     sites = [name for name in TEMPLATES for _ in range(25)]
-    made = [(f"https://{site}.example/{index}", *page_and_article(rng, TEMPLATES[site])) for index, site in enumerate(sites)]
+    made = [
+        (f"https://{site}.example/{index}", *page_and_article(rng, TEMPLATES[site])) for index, site in enumerate(sites)
+    ]
     made += [("http://mixed.example/", *page_and_article(rng, TEMPLATES[site])) for site in sites[::3]]
     pages = [(page_id, url, page) for page_id, (url, page, _) in enumerate(made)]
 
@@ -66,7 +72,9 @@ def test_articles_are_recovered_from_every_kind_of_site(spark, tmp_path, small_p
 
 
 def test_mismatches_become_slots_optionals_and_repeats():
-    wrapper = wrapper_for("<h1>a</h1><div class=x>b</div><p>same</p>", "<h1>c</h1><h2>d</h2>" + "<div class=x>e</div>" * 2 + "<p>same")
+    wrapper = wrapper_for(
+        "<h1>a</h1><div class=x>b</div><p>same</p>", "<h1>c</h1><h2>d</h2>" + "<div class=x>e</div>" * 2 + "<p>same"
+    )
     assert str(wrapper) == "<><h1>#text</><h2>#text</>?(<div x>#text</>)+<p>#text</></>"
     assert [node.constant is not None for node in wrapper.walk() if node.label == "#text"] == [False, True, False, True]
     assert match(wrapper, parse("<h1>f</h1>" + "<div class=x>g</div>" * 9 + "<p>h</p>"))
@@ -76,7 +84,9 @@ def test_mismatches_become_slots_optionals_and_repeats():
 def test_a_wrapper_matches_every_page_it_was_made_from(rng):
     tags = ["<div>", "<div class=a>", "</div>", "</div>", "<p>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", "<hr>"]
     for _ in range(150):
-        pages = ["".join(rng.choice(tags) + rng.choice(["", f" w{n} "]) for n in range(rng.randint(0, 30))) for _ in range(6)]
+        pages = [
+            "".join(rng.choice(tags) + rng.choice(["", f" w{n} "]) for n in range(rng.randint(0, 30))) for _ in range(6)
+        ]
         wrapper = decode(encode(generalise(wrapper_for(*pages[:3]), wrapper_for(*pages[3:]))))
         for page in pages:
             words = " ".join(block.text for _, block in match(wrapper, parse(page))).split()
@@ -88,7 +98,10 @@ def test_a_wrapper_matches_every_page_it_was_made_from(rng):
     [
         ("<p>a &amp;lt; b&#33;&nbsp;&eacute;\n\t c<b>d</b>e<br>f</p>", "a &lt; b! é cde f"),
         ('<p title="a > b">1 < 2</p><p hidden>no</p><p>x<span style="display: none">no</span>y', "1 < 2\n\nxy"),
-        ("<article><p>one<button>Like</button></p><ul><li>two<li>three</ul>four</article>", "one\n\ntwo\n\nthree\n\nfour"),
+        (
+            "<article><p>one<button>Like</button></p><ul><li>two<li>three</ul>four</article>",
+            "one\n\ntwo\n\nthree\n\nfour",
+        ),
         ("<nav>unclosed<article><h1>Title</h1><p>Some longer body text.</article>", "Title\n\nSome longer body text."),
         ("<p>before<script>never closed <p>x", "before"),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),
@@ -103,7 +116,9 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 def test_wrappers_do_not_depend_on_partitioning_and_have_a_bounded_size(spark, rng):
     pages = [(n, "http://A.example/", page_and_article(rng, TEMPLATES["meaningless"])[0]) for n in range(40)]
-    pages += [(n, "http://b.example/", f"<div class={prose(rng, 1)}{prose(rng, 1)}>text {n}</div>") for n in range(40, 80)]
+    pages += [
+        (n, "http://b.example/", f"<div class={prose(rng, 1)}{prose(rng, 1)}>text {n}</div>") for n in range(40, 80)
+    ]
     table = frame(spark, pages, "pages")
     wrappers = infer_wrappers(table, max_nodes=50)
     assert rows_of(wrappers) == rows_of(infer_wrappers(table.repartition(5), max_nodes=50))
@@ -115,7 +130,13 @@ def test_odd_rows(spark, rng):
     page, text = page_and_article(rng, TEMPLATES["semantic"])
     paragraphs = [prose(rng, 8) for _ in range(20_000)]
     long = "<article><p>" + "<p>".join(paragraphs)
-    pages = [(1, None, page), (2, "no host", page), (None, "//a.example", None), (3, "//a.example", ""), (4, "//a.example", long)]
+    pages = [
+        (1, None, page),
+        (2, "no host", page),
+        (None, "//a.example", None),
+        (3, "//a.example", ""),
+        (4, "//a.example", long),
+    ]
     pages += [(5, "https://copies.example/", page)] * 4
     result = extract_main_text(frame(spark, pages, "pages"))
     assert rows_of(result, "page_id", "text") == sort_rows(

@@ -59,7 +59,9 @@ def test_the_prefix_filter_loses_no_pair_and_stays_out_of_components(spark, rng)
 
 def test_one_row_stays_of_groups_with_repeated_and_null_ids(spark, rng):
     one, two, three = (prose(rng, 100) for _ in range(3))
-    rows = [(None, one), (4, one + " more"), (4, one + " more"), (9, one), (None, two), (None, two), (4, three), (5, None)]
+    rows = [
+        (None, one), (4, one + " more"), (4, one + " more"), (9, one), (None, two), (None, two), (4, three), (5, None)
+    ]
     kept = drop_near_duplicates(frame(spark, rows))
     assert rows_of(kept, "doc_id", "text") == sort_rows([(4, one + " more"), (None, two), (4, three), (5, None)])
     assert extras_survive(kept)

@@ -30,7 +30,9 @@ def test_suffixes_are_ranked_in_their_order(spark, small_pieces, rng):
     table = spark.createDataFrame(list(enumerate(strings)), "string long, symbols array<long>")
     with Scratch(spark) as scratch:
         ranks = dict(suffix_ranks(table, 27, scratch).collect())
-    ranked = sorted((symbols[at : at + 27], ranks[key][at]) for key, symbols in enumerate(strings) for at in range(len(symbols)))
+    ranked = sorted(
+        (symbols[at : at + 27], ranks[key][at]) for key, symbols in enumerate(strings) for at in range(len(symbols))
+    )
     assert all(low[1] < high[1] for low, high in pairwise(ranked) if low[0] != high[0])
 
 

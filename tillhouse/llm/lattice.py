@@ -47,7 +47,8 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         cuts = [np.arange(start, end, MAX_WORD_BYTES)[1:] for start, end in zip(starts[too_long], ends[too_long])]
         starts, ends = (np.sort(np.concatenate([bounds, *cuts])) for bounds in (starts, ends))
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[is_letter])])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[is_letter])]
+    words = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return words.dictionary_encode(), np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_starts)))
 
 

@@ -110,7 +110,9 @@ def _echoes(lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
             F.explode(_subsets(gaps)).alias("replaced"),
         )
     )
-    earliest = keys.groupBy("variant", "replaced", F.col("deleted").alias("inserted")).agg(F.min("line").alias("earlier"))
+    earliest = keys.groupBy(
+        "variant", "replaced", F.col("deleted").alias("inserted")
+    ).agg(F.min("line").alias("earlier"))
     edits = F.col("deleted") + F.col("inserted") - F.size("replaced")
     pairs = (
         skew_join(keys, earliest, ["variant", "replaced"])

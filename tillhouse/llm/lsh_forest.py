@@ -28,6 +28,7 @@ _SHIFTS = np.arange(_HALF - 1, -1, -1) * _VALUE_BITS
 MAX_TREES = 128
 
 _BLOCK_SHINGLES = 512
+_MEETINGS = "node long, mate long, region long, crowd long"
 
 
 class Neighbours(NamedTuple):
@@ -65,7 +66,7 @@ def find_neighbours(sets: DataFrame, percent: int, leaf_size: int, scratch: Scra
     """
     entries = sets.select(F.inline(F.arrays_zip("regions", "tails")).alias("region", "tail"), "size", "node")
     walk = partial(_walk, percent=percent, leaf_size=leaf_size)
-    met = scratch.table(entries.orderBy(*entries.columns).mapInArrow(walk, "node long, mate long, region long, crowd long"))
+    met = scratch.table(entries.orderBy(*entries.columns).mapInArrow(walk, _MEETINGS))
     mates = met.where(F.col("mate").isNotNull())
     crowds = met.where(F.col("mate").isNull())
 

@@ -71,7 +71,7 @@ def _grouped(docs: DataFrame, percent: int, width: int, trees: int, leaf_size: i
             .withColumn("node", F.monotonically_increasing_id())
         )
         found = find_neighbours(sets, percent, leaf_size, scratch)
-        involved = found.pairs.select(F.explode(F.array("low", "high")).alias("node")).union(found.crowds.select("node"))
+        involved = found.crowds.select("node").union(found.pairs.select(F.explode(F.array("low", "high"))))
         wanted = sets.select("node", "doc").join(involved.distinct(), "node")
         texts = scratch.table(keyed.join(wanted, "doc").dropDuplicates(["doc"]).select("node", "text"))
         placed = _with_component(sets.select("digest", "doc", "node"), _link(found, texts, percent, width, scratch))

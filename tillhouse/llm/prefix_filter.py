@@ -23,7 +23,9 @@ def pairs_across_components(sets: DataFrame, percent: int, scratch: Scratch) ->
     def enough(rest: str, smaller: str, larger: str) -> Column:
         return (100 + percent) * F.col(rest) >= percent * (F.col(smaller) + F.col(larger))
 
-    smaller = prefixes.where(enough("rest", "size", "size")).toDF("member", "other", "theirs", "their_size", "their_rest")
+    smaller = prefixes.where(enough("rest", "size", "size")).toDF(
+        "member", "other", "theirs", "their_size", "their_rest"
+    )
     offers = smaller.groupBy("member", "theirs").agg(F.min("their_size").alias("least_size"))
     promising = skew_join(prefixes, offers, "member").where(
         (F.col("theirs") != F.col("component")) & enough("rest", "least_size", "size")

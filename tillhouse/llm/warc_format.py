@@ -43,7 +43,9 @@ class Record(NamedTuple):
 
 def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A record with ``block`` as its content. Fields without a value are left out."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    fields = {
+        **headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)
+    }
     lines = [_VERSIONS[-1], *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return b"".join(("\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE))
 

@@ -45,7 +45,7 @@ class Node:
     def __str__(self) -> str:
         """The expression, without counts."""
         inner = "".join(map(str, self.children))
-        body = TEXT if self.label == TEXT else f"({inner})+" if self.label == GROUP else f"<{self.label.strip()}>{inner}</>"
+        body = {TEXT: TEXT, GROUP: f"({inner})+"}.get(self.label) or f"<{self.label.strip()}>{inner}</>"
         return body + "?" * self.optional
 
     def walk(self) -> Iterator[Node]:
