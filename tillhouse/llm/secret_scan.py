@@ -26,6 +26,7 @@ KINDS = [*SHAPES, RANDOM]
 
 # Evidence against randomness is counted in whole decibels, -10 log10(p), so that its histogram is small.
 _MAX_EVIDENCE = 200
+_ORDERLY_EVIDENCE = 20
 
 _SCAN = """struct<
     shaped: array<struct<start: long, kind: int, end: long>>,
@@ -111,9 +112,9 @@ def _tested_tokens(text: str, pattern: str, min_length: int) -> Iterator[tuple[i
     plain_run = re.compile(rf"[A-Za-z0-9]{{{min_length},}}")
     for match in re.finditer(pattern, text):
         whole = _tested(match)
-        # A key behind a prefix or inside a path is judged by itself if it looks more random than the whole.
+        # A key behind a prefix or inside a path is judged by itself if the whole looks orderly.
         parts = [] if match[0].isalnum() else list(map(_tested, plain_run.finditer(text, *match.span())))
-        if whole and all(whole[-1] <= part[-1] for part in parts):
+        if whole and all(whole[-1] <= max(part[-1], _ORDERLY_EVIDENCE) for part in parts):
             yield whole
         else:
             yield from parts
