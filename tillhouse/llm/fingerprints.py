@@ -31,8 +31,10 @@ _MIN_VOTES = 16
 _FILTER_BITS = 2048
 _FILTER_FEATURES = 160
 _BIT_SHIFTS = np.arange(0, 55, 11, dtype=np.uint64)
-# Overlap counts from this share of the way between chance and the most possible.
+# Overlap counts from this share of the way between chance and the most possible, and from so many
+# standard deviations above chance, which matters for filters with very few features.
 _NOISE_MARGIN = 0.3
+_NOISE_DEVIATIONS = 4
 
 # c * log2(c) in fixed point, so that rolling sums are exact and equal windows get equal entropies.
 _UNIT = 1 << 16
@@ -139,8 +141,9 @@ def compare(left: str | None, right: str | None) -> float | None:
     best = []
     for one, bits in zip(small, small_bits):
         chance, most = bits * large_bits / _FILTER_BITS, np.minimum(bits, large_bits)
-        floor = chance + _NOISE_MARGIN * (most - chance)
-        best.append(max(0.0, ((_bits_set(one & large) - floor) / (most - floor)).max()))
+        floor = chance + np.maximum(_NOISE_MARGIN * (most - chance), _NOISE_DEVIATIONS * np.sqrt(chance))
+        excess = _bits_set(one & large) - floor
+        best.append((excess[excess > 0] / (most - floor)[excess > 0]).max(initial=0.0))
     return float(np.dot(best, small_bits) / small_bits.sum())
 
 
