@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
@@ -37,10 +37,22 @@ def product_history(snapshots: DataFrame) -> DataFrame:
 
 
 def with_listing(purchases: DataFrame, history: DataFrame) -> DataFrame:
-    """Join each purchase to the version of its product in force at the time, if there was one."""
+    """Join each purchase to the version of its product in force at the time, if there was one.
+
+    Versions are filed under each month that they span, so a purchase meets only those of its own month.
+    Times after the last change count as lying in its month.
+    """
     time = F.col("purchased_at")
+    last_month = history.select(F.max(_month_number(F.col("valid_from")))).first()[0] or 0
+
+    def month_of(moment: Column) -> Column:
+        return F.least(_month_number(moment), F.lit(last_month))
+
+    spans = history.withColumn("_months", F.sequence(month_of(F.col("valid_from")), month_of(F.col("valid_to"))))
+    filed = spans.withColumn("_month", F.explode("_months")).drop("_months")
     in_force = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
-    return skew_join(purchases, history, "product_id").where(in_force)
+    joined = skew_join(purchases.withColumn("_month", month_of(time)), filed, ["product_id", "_month"])
+    return joined.where(in_force).drop("_month")
 
 
 def discount_by_category(purchases: DataFrame, history: DataFrame) -> DataFrame:
@@ -59,3 +71,7 @@ def discount_by_category(purchases: DataFrame, history: DataFrame) -> DataFrame:
         )
         .withColumn("paid_share", F.try_divide("paid_revenue", "list_revenue"))
     )
+
+
+def _month_number(moment: Column) -> Column:
+    return F.year(moment) * 12 + F.month(moment)
