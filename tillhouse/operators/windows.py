@@ -34,37 +34,39 @@ class Windows:
         return F.window(time, interval(self.size), interval(self.slide))
 
 
-def sliding_category_sales(purchases: DataFrame, windows: Windows = Windows(), weighted: bool = False) -> DataFrame:
-    """Count and sum a batch of purchases per ``product_category`` and window.
+def pane_totals(purchases: DataFrame, windows: Windows = Windows(), weighted: bool = False) -> DataFrame:
+    """Sum a batch of purchases per category and pane, the stretch between two window edges.
 
-    Purchases are first summed per pane, the stretch between two window edges, so it is the panes
-    and not the purchases that get copied into every window they lie in.
+    It is then the panes and not the purchases that get copied into every window they lie in. A pane's
+    ``purchased_at`` is that of its last purchase.
     """
     pane = timedelta(microseconds=gcd(micros(windows.size), micros(windows.slide)))
-    measures = _measures(weighted)
-    panes = (
+    measures = {"purchased_at": F.max("purchased_at"), **_measures(weighted)}
+    return (
         purchases.where(F.col("purchased_at").isNotNull())
         .groupBy("product_category", floor_time("purchased_at", pane).alias("pane"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .drop("pane")
     )
-    totals = panes.groupBy("product_category", windows.of("pane")).agg(*(F.sum(name).alias(name) for name in measures))
-    return _flattened(totals)
 
 
-def watermarked_category_sales(
-    stream: DataFrame, windows: Windows = Windows(), weighted: bool = False, **extra: Column
-) -> DataFrame:
-    """The running totals of ``sliding_category_sales`` on a stream, and any ``extra`` aggregates.
+def sliding_category_sales(purchases: DataFrame, windows: Windows = Windows(), weighted: bool = False) -> DataFrame:
+    """Count and sum a batch of purchases per ``product_category`` and window."""
+    return _per_window(pane_totals(purchases, windows, weighted), windows, _pane_sums())
+
+
+def watermarked_category_sales(stream: DataFrame, windows: Windows = Windows(), weighted: bool = False) -> DataFrame:
+    """The running totals of ``sliding_category_sales`` on a stream.
 
     A window's state is released, and purchases for it are dropped, once the stream has seen a time
     ``lateness`` past its end.
     """
-    totals = (
-        stream.withWatermark("purchased_at", interval(windows.lateness))
-        .groupBy("product_category", windows.of("purchased_at"))
-        .agg(*(measure.alias(name) for name, measure in (_measures(weighted) | extra).items()))
-    )
-    return _flattened(totals)
+    return _per_window(_watermarked(stream, windows), windows, _measures(weighted))
+
+
+def watermarked_pane_sales(panes: DataFrame, windows: Windows = Windows(), **extra: Column) -> DataFrame:
+    """``watermarked_category_sales`` on a stream of ``pane_totals``, with any ``extra`` aggregates."""
+    return _per_window(_watermarked(panes, windows), windows, _pane_sums() | extra)
 
 
 def with_window_date(windows: DataFrame) -> DataFrame:
@@ -122,10 +124,20 @@ def _measures(weighted: bool) -> dict[str, Column]:
     return {"cnt": F.count("*"), "total_amount": F.sum(sale_amount(weighted)), "total_quantity": F.sum("quantity")}
 
 
-def _flattened(totals: DataFrame) -> DataFrame:
+def _pane_sums() -> dict[str, Column]:
+    return {name: F.sum(name) for name in _measures(weighted=False)}
+
+
+def _watermarked(stream: DataFrame, windows: Windows) -> DataFrame:
+    return stream.withWatermark("purchased_at", interval(windows.lateness))
+
+
+def _per_window(rows: DataFrame, windows: Windows, measures: dict[str, Column]) -> DataFrame:
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    totals = rows.groupBy("product_category", windows.of("purchased_at")).agg(*aggregates)
     return totals.select(
         "product_category",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *totals.drop("product_category", "window").columns,
+        *measures,
     )

@@ -7,7 +7,7 @@ can read the table as it was when that batch first started.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import BOOLEAN, INT, LONG, schema
 from tillhouse.session import cached
 from tillhouse.sources import paths
-from tillhouse.sources.tables import empty_table
+from tillhouse.sources.tables import FolderTable, empty_table
 
 
 def key_buckets(key: str, count: int = 16) -> Column:
@@ -24,6 +24,24 @@ def key_buckets(key: str, count: int = 16) -> Column:
     return F.pmod(F.hash(key), F.lit(count))
 
 
+def append_once(
+    table: FolderTable, rows: DataFrame, holding: str, announce: Callable[[list[str]], None] | None = None
+) -> None:
+    """Append a batch to a plain table. It is first written to its own ``holding`` folder, and only once.
+
+    Its files are then announced by their keys and put into the table. A replay puts in what is left.
+    """
+    spark, written = table.spark, f"{holding}/_written"
+    if not paths.exists(spark, written):
+        replace(table, path=holding).replace(rows)
+        paths.write_note(spark, written, True)
+    keys = paths.matching(spark, holding, "*=*/" * len(table.partition_by) + "*.parquet")
+    if announce:
+        announce(keys)
+    for key in keys:
+        paths.put_in_place(spark, f"{holding}/{key}", f"{table.path}/{key}")
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table partitioned by ``batch_id``. Half-written batches are not read."""

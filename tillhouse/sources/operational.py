@@ -34,12 +34,8 @@ class OperationalTables:
 
     def current(self) -> dict[str, DataFrame]:
         """Each table as the last run that changed it left it."""
-        tables, unchanged = dict(self._initial), set(PRIMARY_KEYS)
-        for store in map(self.results, reversed(self._applied())):
-            for entity in [entity for entity in unchanged if store.has(entity)]:
-                tables[entity] = store.read(entity)
-                unchanged.remove(entity)
-        return tables
+        changed = {entity: self.results(run_id).read(entity) for entity, run_id in self._last_writers().items()}
+        return {**self._initial, **changed}
 
     def results(self, run_id: str) -> FolderStore:
         """All that a run wrote, including its refused requests."""
@@ -52,12 +48,20 @@ class OperationalTables:
             self._publish(applied[-1])
         if run_id not in applied:
             job(Outputs(self.results(run_id), partial(self._outbox, run_id, len(applied)), run_id), self.current())
-            paths.write_note(self.spark, f"{self.root}/applied/{len(applied):010}-{run_id}", run_id)
+            changed = dict.fromkeys(filter(self.results(run_id).has, PRIMARY_KEYS), run_id)
+            paths.write_note(self.spark, self._note(len(applied), run_id), self._last_writers() | changed)
             self._publish(run_id)
 
     def _applied(self) -> list[str]:
         return [name.partition("-")[2] for name in sorted(paths.matching(self.spark, f"{self.root}/applied", "[0-9]*"))]
 
+    def _last_writers(self) -> dict[str, str]:
+        applied = self._applied()
+        return paths.read_note(self.spark, self._note(len(applied) - 1, applied[-1])) if applied else {}
+
+    def _note(self, place: int, run_id: str) -> str:
+        return f"{self.root}/applied/{place:010}-{run_id}"
+
     def _outbox(self, run_id: str, place: int, entity: str) -> FolderTopic:
         # An attempt that started from other tables may have left other messages.
         return FolderTopic(self.spark, f"{self.results(run_id).root}/outbox/{place}/{entity}")

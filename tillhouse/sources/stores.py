@@ -138,7 +138,7 @@ class JdbcStore(Store):
 
     @contextmanager
     def _connection(self) -> Iterator:
-        """A connection for single statements, through the same driver and login as Spark's own."""
+        """A connection for single statements, opened with the same options as Spark's own."""
         jdbc, jvm = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc, self.spark._jvm
         options = jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "none", **self.options}))
         connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)

@@ -17,7 +17,7 @@ from tillhouse.sources.tables import empty_table
 _MAX_KAFKA_PARTITIONS = 65_536
 
 
-def read_log_stream(spark: SparkSession, path: str, schema: StructType, **options: int | bool) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, schema: StructType, **options: int | str) -> DataFrame:
     """Follow a folder of Parquet files as a stream, oldest file first. The folder is created if absent.
 
     ``options`` go to Spark's file source, where ``maxFilesPerTrigger`` limits the size of a batch.
@@ -27,15 +27,6 @@ def read_log_stream(spark: SparkSession, path: str, schema: StructType, **option
     return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
 
 
-def append_to_log(rows: DataFrame, path: str, name: str, max_file_rows: int | None = None) -> None:
-    """Add ``rows`` to a log as the folder ``name``, unless it is there. Readers never see it half-written."""
-    spark, unfinished = rows.sparkSession, f"{path}/_unfinished/{name}"
-    if not paths.exists(spark, f"{path}/{name}"):
-        rows.write.option("maxRecordsPerFile", max_file_rows or 0).parquet(unfinished, mode="overwrite")
-        paths.age_in_name_order(spark, unfinished)
-        paths.put_in_place(spark, unfinished, f"{path}/{name}")
-
-
 class Topic(ABC):
     """An append-only log of unkeyed UTF-8 messages."""
 
@@ -92,9 +83,14 @@ class FolderTopic(Topic):
         self._deliver(messages, delivery, self._next_offset())
 
     def _deliver(self, messages: DataFrame, delivery: str, start: int) -> None:
-        if not paths.exists(self.spark, f"{self.path}/{delivery}"):
+        """Write a delivery out of sight, so that readers see all of it or nothing."""
+        folder, unfinished = f"{self.path}/{delivery}", f"{self.path}/_unfinished/{delivery}"
+        if not paths.exists(self.spark, folder):
             paths.write_hint(self.spark, f"{self.path}/_latest", [delivery, start])
-            append_to_log(messages.select(*MESSAGE.names), self.path, delivery, self.segment_size)
+            writer = messages.select(*MESSAGE.names).write.option("maxRecordsPerFile", self.segment_size or 0)
+            writer.parquet(unfinished, mode="overwrite")
+            paths.age_in_name_order(self.spark, unfinished)
+            paths.put_in_place(self.spark, unfinished, folder)
 
     def _next_offset(self) -> int:
         """Only the latest delivery is read, unless nothing says which that is and where it started."""

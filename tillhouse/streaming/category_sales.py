@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,24 @@ from tillhouse.functions.dates import instant, utc_now
 from tillhouse.operators.joins import enrich_purchases
 from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
 from tillhouse.operators.skew import find_hot_keys
-from tillhouse.operators.windows import Windows, watermarked_category_sales, with_window_date
-from tillhouse.schemas import DOUBLE, INT, SET_ASIDE, STRING, TIMESTAMP, schema
+from tillhouse.operators.windows import Windows, pane_totals, watermarked_pane_sales, with_window_date
+from tillhouse.schemas import DOUBLE, INT, LONG, SET_ASIDE, STRING, TIMESTAMP, schema
 from tillhouse.session import concurrently
-from tillhouse.sources.batch_tables import BatchLog
+from tillhouse.sources.batch_tables import BatchLog, append_once
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.stores import Store
-from tillhouse.sources.topics import Topic, append_to_log, read_log_stream
+from tillhouse.sources.tables import FolderTable
+from tillhouse.sources.topics import Topic, read_log_stream
 from tillhouse.streaming.dashboard import Dashboard, window_table
 from tillhouse.streaming.job import LIVE, Pace, StreamJob, for_each_batch, read_message_stream
 
-_SALE = schema(
-    product_category=STRING, purchased_at=TIMESTAMP, quantity=INT, price_at_time=DOUBLE, dimension_version=INT
+_PANE = schema(
+    product_category=STRING,
+    purchased_at=TIMESTAMP,
+    cnt=LONG,
+    total_amount=DOUBLE,
+    total_quantity=LONG,
+    dimension_version=INT,
 )
 
 
@@ -32,7 +39,7 @@ class CategorySales(StreamJob):
     """The continuous job: decode and enrich purchases, and upsert the windows that they change.
 
     Each batch of messages is decoded once and enriched with the newest ``dimensions``, so new products
-    apply without a restart. The sales go to a log, from which a second query adds them to the windows
+    apply without a restart. Its totals go to a second query, which adds them to the windows
     that are open in Spark's state store until the watermark closes them. A window names the last
     ``dimension_version`` that contributed to it, and is stamped by ``clock``.
 
@@ -51,7 +58,8 @@ class CategorySales(StreamJob):
         clock: Callable[[], datetime] = utc_now,
     ) -> None:
         self.topic, self.dimensions, self.windows, self.clock = topic, dimensions, windows, clock
-        self.checkpoint, self._sales_log = f"{folder}/checkpoint", f"{folder}/enriched"
+        self.checkpoint = f"{folder}/checkpoint"
+        self._panes = FolderTable(topic.spark, f"{folder}/panes", _PANE)
         self.sales = window_table(topic.spark, f"{folder}/sales", dimension_version=INT)
         self.set_aside = BatchLog(topic.spark, f"{folder}/set_aside", SET_ASIDE)
         self.dashboard = reports and Dashboard(reports, folder)
@@ -63,19 +71,23 @@ class CategorySales(StreamJob):
         return {"enriched": for_each_batch(read_message_stream(self.topic, pace), self._enrich)}
 
     def followers(self) -> dict[str, DataStreamWriter]:
-        sales = read_log_stream(self.topic.spark, self._sales_log, _SALE)
-        totals = watermarked_category_sales(sales, self.windows, dimension_version=F.max("dimension_version"))
+        # Spark archives each file that it has read, so the folder it lists stays small.
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": f"{self._panes.path}_read"}
+        panes = read_log_stream(self.topic.spark, self._panes.path, _PANE, **archiving)
+        totals = watermarked_pane_sales(panes, self.windows, dimension_version=F.max("dimension_version"))
         return {"sales": for_each_batch(totals, self._upsert_windows)}
 
     def _enrich(self, decoded: DataFrame, batch_id: int) -> None:
-        def log_sales() -> None:
+        def hand_on_panes() -> None:
             purchases, version = fill_event_time(purchases_of(decoded)), self.dimensions.latest()
             hot_keys = find_hot_keys(purchases.select("product_id", "customer_id"))
             enriched = enrich_purchases(purchases, *self.dimensions.read(version), hot_keys)
-            sales = enriched.withColumn("dimension_version", F.lit(version)).select(*_SALE.names)
-            append_to_log(sales, self._sales_log, f"batch-{batch_id}")
+            panes = pane_totals(enriched, self.windows).withColumn("dimension_version", F.lit(version))
+            # A row per category and pane fits one file, which the next query then sees whole or not at all.
+            append_once(self._panes, panes.repartition(1), f"{self.checkpoint}/batches/{batch_id}")
 
-        concurrently(decoded.sparkSession, log_sales, lambda: self.set_aside.write(non_purchases_of(decoded), batch_id))
+        set_aside = partial(self.set_aside.write, non_purchases_of(decoded), batch_id)
+        concurrently(decoded.sparkSession, hand_on_panes, set_aside)
 
     def _upsert_windows(self, totals: DataFrame, batch_id: int) -> None:
         changed = with_window_date(totals).withColumn("processed_at", instant(self.clock()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +12,8 @@ from tillhouse.operators.joins import enrich_purchases
 from tillhouse.operators.messages import fill_event_time, non_purchases_of, purchases_of
 from tillhouse.schemas import BOOLEAN, SET_ASIDE, STREAMED_PURCHASE, STRING, TIMESTAMP, schema
 from tillhouse.session import concurrently
-from tillhouse.sources import paths
 from tillhouse.sources.arrivals import note_arrival
-from tillhouse.sources.batch_tables import BatchLog
+from tillhouse.sources.batch_tables import BatchLog, append_once
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import FolderTable
 from tillhouse.sources.topics import Topic
@@ -47,24 +46,13 @@ class PurchaseLanding(StreamJob):
         return {"purchases": for_each_batch(read_message_stream(self.topic, pace), self._apply)}
 
     def _apply(self, decoded: DataFrame, batch_id: int) -> None:
+        purchases, holding = with_purchase_date(purchases_of(decoded)), f"{self.checkpoint}/batches/{batch_id}"
         concurrently(
             decoded.sparkSession,
-            lambda: self._land(with_purchase_date(purchases_of(decoded)), batch_id),
+            lambda: append_once(self.purchases, purchases, holding, partial(note_arrival, self.purchases)),
             lambda: self.set_aside.write(non_purchases_of(decoded), batch_id),
         )
 
-    def _land(self, purchases: DataFrame, batch_id: int) -> None:
-        """Write a batch once, out of sight, and file it under its dates. A replay files what is left."""
-        spark, raw = self.topic.spark, self.purchases
-        batch = replace(raw, path=f"{self.checkpoint}/batches/{batch_id}")
-        if not paths.exists(spark, f"{batch.path}/_written"):
-            batch.overwrite_partitions(purchases)
-            paths.write_note(spark, f"{batch.path}/_written", True)
-        keys = paths.matching(spark, batch.path, "purchase_date=*/*.parquet")
-        note_arrival(raw, keys)
-        for key in keys:
-            paths.put_in_place(spark, f"{batch.path}/{key}", f"{raw.path}/{key}")
-
 
 class PurchaseEnrichment(StreamJob):
     """Stores every purchase with an event time and the attributes of its product and customer."""
