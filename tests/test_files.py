@@ -127,6 +127,15 @@ def test_the_newer_product_file_wins_even_if_its_values_sort_lower(spark, tmp_pa
     assert rows_of(clean_products(lake.read_staged("products")), "category") == [("Kitchen",)]
 
 
+def test_a_file_with_damaged_pages_is_reported_when_it_must_be_rewritten(spark, tmp_path):
+    content = parquet(arrow_table(schemas.PRODUCT, [{"product_id": "1"}]))
+    lake = Lake(spark, str(tmp_path))
+    raw = packed(spark, {"products/damaged.parquet": content[:4] + b"\xff" * 30 + content[34:]})
+    assert promote_to_stage(raw, lake.stage_root, lake.set_aside) == 0
+    assert rows_of(lake.set_aside.read("skipped_files"), "reason") == [("unreadable",)]
+    assert list((tmp_path / "stage/products").iterdir()) == []
+
+
 def test_a_storage_timeout_is_no_verdict():
     class SlowStorage(io.BytesIO):
         def read(self, size=-1):

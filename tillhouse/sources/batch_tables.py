@@ -18,9 +18,14 @@ from tillhouse.session import cached
 from tillhouse.sources import paths
 from tillhouse.sources.tables import FolderTable, empty_table
 
+BUCKETS = 16
 
-def key_buckets(key: str, count: int = 16) -> Column:
-    """A partitioning for ``UpsertTable``. It spares reads once there are more buckets than a batch has keys."""
+
+def key_buckets(key: str, count: int = BUCKETS) -> Column:
+    """A partitioning for ``UpsertTable``, whose ``count`` must stay the same for the life of a table.
+
+    It spares reads as far as there are more buckets than a batch has keys.
+    """
     return F.pmod(F.hash(key), F.lit(count))
 
 

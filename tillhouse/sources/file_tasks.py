@@ -145,33 +145,45 @@ def _read_whole(file: dict) -> pa.Table | None:
 
 def _copy(file: dict, store: fs.FileSystem, base: str, schema: pa.Schema) -> bool:
     """Store one file, unless it must be rewritten and turns out to be damaged."""
-    with _open(file) as source:
-        found = {field.name: field.type for field in pq.read_schema(source)}
-    drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
-    undated = "snapshot_ts" in schema.names and "snapshot_ts" not in found
-    records = _read_whole(file) if drifted or undated else None
-    if records is None and (drifted or undated):
-        return False
     target = f"{base}/{file['file_key']}"
     store.create_dir(posixpath.dirname(target))
     # Readers skip names that start with a dot, so a lost task leaves nothing they would see.
     unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.partial"
-    with store.open_output_stream(unfinished) as sink:
-        if records is None:
-            with _open(file) as source:
-                shutil.copyfileobj(source, sink)
-        else:
-            columns = {
-                name: _convert(column, schema.field(name).type) if name in drifted else column
-                for name, column in zip(records.column_names, records.columns)
-            }
-            if undated:
-                columns["snapshot_ts"] = pa.repeat(pa.scalar(file["modified_at"], _TIME), len(records))
-            pq.write_table(pa.table(columns), sink)
+    try:
+        with _open(file) as source, store.open_output_stream(unfinished) as sink:
+            _transfer(source, sink, schema, pa.scalar(file["modified_at"], _TIME))
+    except _DAMAGE:
+        # Only a second, buffered read tells damage from a storage failure, which must fail the task.
+        if _read_whole(file) is not None:
+            raise
+        store.delete_file(unfinished)
+        return False
     store.move(unfinished, target)
     return True
 
 
+def _transfer(source: pa.NativeFile, sink: pa.NativeFile, schema: pa.Schema, modified_at: pa.Scalar) -> None:
+    parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+    found = {field.name: field.type for field in pq.read_schema(source)}
+    drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
+    undated = "snapshot_ts" in schema.names and "snapshot_ts" not in found
+    if not (drifted or undated):
+        source.seek(0)
+        shutil.copyfileobj(source, sink)
+        return
+
+    def adapted(records: pa.Table | pa.RecordBatch) -> pa.Table:
+        columns = {
+            name: _convert(column, schema.field(name).type) if name in drifted else column
+            for name, column in zip(records.column_names, records.columns)
+        }
+        return pa.table(columns | {"snapshot_ts": pa.repeat(modified_at, len(records))} if undated else columns)
+
+    with pq.ParquetWriter(sink, adapted(parquet.schema_arrow.empty_table()).schema) as writer:
+        for records in parquet.iter_batches(_OUTPUT_ROWS, use_threads=False):
+            writer.write_table(adapted(records))
+
+
 def _convert(values: pa.Array | pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.ChunkedArray:
     if values.type == target:
         return values

@@ -50,7 +50,8 @@ class FolderTopic(Topic):
     """A topic kept as Parquet files, for archives, backfills and work without a broker.
 
     Deliveries are written in files of at most ``segment_size`` messages, and batches are cut between
-    files. A batch size that the files do not allow is refused.
+    files. Without it, the files are measured when a stream starts. A batch size that they do not allow
+    is refused.
     """
 
     spark: SparkSession

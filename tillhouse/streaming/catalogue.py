@@ -17,7 +17,7 @@ from tillhouse.operators.skew import skew_join
 from tillhouse.operators.validation import FIELDS, select_requests
 from tillhouse.schemas import CATALOGUE, LONG, ORDER, REJECTION, STRING, schema
 from tillhouse.session import cached, concurrently
-from tillhouse.sources.batch_tables import BatchLog, UpsertTable
+from tillhouse.sources.batch_tables import BUCKETS, BatchLog, UpsertTable, key_buckets
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.job import Pace, StreamJob, for_each_batch
 
@@ -33,10 +33,13 @@ class CatalogueSync(StreamJob):
     Refused requests go to ``rejected``, and every accepted change is announced on ``topic``.
     """
 
-    def __init__(self, requests: DataFrame, products: DataFrame, topic: Topic, folder: str) -> None:
+    def __init__(
+        self, requests: DataFrame, products: DataFrame, topic: Topic, folder: str, buckets: int = BUCKETS
+    ) -> None:
         self.requests, self.products, self.topic = requests, products, topic
         self.checkpoint = f"{folder}/checkpoint"
-        self.catalogue = UpsertTable(topic.spark, f"{folder}/catalogue", CATALOGUE, ("product_id",))
+        partition = key_buckets("product_id", buckets)
+        self.catalogue = UpsertTable(topic.spark, f"{folder}/catalogue", CATALOGUE, ("product_id",), partition)
         self.rejected = BatchLog(topic.spark, f"{folder}/rejected", REJECTION)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
@@ -68,12 +71,20 @@ class StockAllocation(StreamJob):
     """
 
     def __init__(
-        self, orders: DataFrame, folder: str, *, products: DataFrame, customers: DataFrame, sellers: DataFrame
+        self,
+        orders: DataFrame,
+        folder: str,
+        *,
+        products: DataFrame,
+        customers: DataFrame,
+        sellers: DataFrame,
+        buckets: int = BUCKETS,
     ) -> None:
         self.orders, self.products, self.customers, self.sellers = orders, products, customers, sellers
         self.checkpoint = f"{folder}/checkpoint"
         self.decisions = BatchLog(orders.sparkSession, f"{folder}/decisions", _DECISION)
-        self.stock = UpsertTable(orders.sparkSession, f"{folder}/stock", _STOCK, ("product_id",))
+        partition = key_buckets("product_id", buckets)
+        self.stock = UpsertTable(orders.sparkSession, f"{folder}/stock", _STOCK, ("product_id",), partition)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         checked = check_orders(self.orders, self.products, self.customers, self.sellers)

@@ -17,7 +17,7 @@ from tillhouse.operators.reports import customer_totals, with_recency
 from tillhouse.operators.skew import find_hot_keys, salted_left_join
 from tillhouse.schemas import DOUBLE, LONG, PURCHASE, STREAMED_PURCHASE, TIMESTAMP, schema
 from tillhouse.session import cached
-from tillhouse.sources.batch_tables import UpsertTable
+from tillhouse.sources.batch_tables import BUCKETS, UpsertTable, key_buckets
 from tillhouse.sources.tables import distinct_dates, during_dates, on_dates
 from tillhouse.sources.topics import Topic
 from tillhouse.streaming.dedup import first_copies
@@ -35,10 +35,13 @@ class CustomerRfm(StreamJob):
     the history of its own dates, by partition where there are such and by ``purchased_at`` otherwise.
     """
 
-    def __init__(self, topic: Topic, history: DataFrame, products: DataFrame, folder: str) -> None:
+    def __init__(
+        self, topic: Topic, history: DataFrame, products: DataFrame, folder: str, buckets: int = BUCKETS
+    ) -> None:
         self.topic, self.history, self.products = topic, history, products
         self.checkpoint = f"{folder}/checkpoint"
-        self.totals = UpsertTable(topic.spark, f"{folder}/totals", _TOTALS, ("customer_id",))
+        partition = key_buckets("customer_id", buckets)
+        self.totals = UpsertTable(topic.spark, f"{folder}/totals", _TOTALS, ("customer_id",), partition)
 
     def report(self, today: date) -> DataFrame:
         """The stored totals with their recency, which changes daily and so is not stored."""
@@ -75,10 +78,13 @@ class CustomerSessions(StreamJob):
     or rewrite every session in every batch.
     """
 
-    def __init__(self, topic: Topic, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
+    def __init__(
+        self, topic: Topic, folder: str, gap: timedelta = timedelta(minutes=30), buckets: int = BUCKETS
+    ) -> None:
         self.topic, self.gap = topic, gap
         self.checkpoint = f"{folder}/checkpoint"
-        self.sessions = UpsertTable(topic.spark, f"{folder}/sessions", _SESSION, ("customer_id", "session_start"))
+        keys, partition = ("customer_id", "session_start"), key_buckets("customer_id", buckets)
+        self.sessions = UpsertTable(topic.spark, f"{folder}/sessions", _SESSION, keys, partition)
 
     def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
         purchases = fill_event_time(purchases_of(read_message_stream(self.topic, pace)))
