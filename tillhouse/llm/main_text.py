@@ -101,7 +101,7 @@ def _merged(rows: Iterator[tuple], max_nodes: int) -> bytes | None:
         if first is None:
             return None
         summed = reduce(generalise, (decode(row[3]) for row in same_shape), decode(first))
-        wrapper = summed if wrapper is None else generalise(wrapper, summed)
+        wrapper = summed if wrapper is None or _size(summed) > max_nodes else generalise(wrapper, summed)
         if _size(wrapper) > max_nodes:
             return None
     return encode(wrapper)

@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table``, dealt out over all cores if the table is so small that some would get no part of it."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets of each known shape it holds, a digest of their spans, and all spans."""
 
@@ -35,7 +41,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_texts(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
@@ -47,7 +53,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and describe each by the record that is read back. A damaged record fails the query."""
     folder = scratch_folder(spark, "archives")
-    write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    write_archives(read_texts(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
     failure = F.raise_error(F.concat_ws(": ", "archive", "offset", "error"))
     links = F.map_filter("headers", lambda name, _: name.isin("warc-type", "warc-record-id", "warc-refers-to"))
     records = read_archives(spark, folder).select(
@@ -68,12 +74,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates by five-word shingles, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_texts(spark, data_dir, "documents"))
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_spans(read_texts(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -84,7 +90,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
     return with_leaks(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -96,7 +102,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the lines that repeat an earlier one but for at most a word."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return dedup_lines(read_texts(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +113,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the quarter marked ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: the text of its article, without the site around it."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
