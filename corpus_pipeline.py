@@ -15,7 +15,7 @@ from tillhouse.llm.language_id import UNDETERMINED, LanguageModel
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.queries import read_table
+from tillhouse.llm.queries import read_table, read_texts
 from tillhouse.llm.scratch import Scratch, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -77,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
