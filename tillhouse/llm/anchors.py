@@ -8,6 +8,7 @@ compare as their sequences of phrases do, so sorting those sorts the suffixes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 from xxhash import xxh3_128_digest
@@ -46,10 +47,16 @@ class Anchoring:
             found.append(start + np.flatnonzero(sliding_minimum(hashes, self.reach + 1) == at_an_end))
         return np.concatenate(found)
 
-    def stem_hashes(self, data: bytes) -> np.ndarray:
-        """A hash of the stem at each anchor that has a whole one."""
-        starts = (at for at in self.anchors(data).tolist() if at + self.stem <= len(data))
-        return hashes_of([data[at : at + self.stem] for at in starts]).view(np.int64)
+    def describe(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offset, stem hash and context hash of each anchor that is the first in some ``min_length`` bytes.
+
+        An anchor's context is all such stretches together.
+        """
+        bounds = [-1, *self.anchors(data).tolist()]
+        pairs = [(previous, at) for previous, at in pairwise(bounds) if previous + self.min_length < len(data)]
+        stems = hashes_of([data[at : at + self.stem] for _, at in pairs])
+        contexts = hashes_of([data[previous + 1 : at + self.min_length] for previous, at in pairs])
+        return np.array(bounds[1 : len(pairs) + 1], np.int64), stems.view(np.int64), contexts.view(np.int64)
 
     def phrases(self, string: int, data: bytes, chosen: Sequence[int]) -> Iterator[tuple]:
         """Rows of ``PHRASES`` for the ``chosen`` anchors and those that spell out their next ``min_length`` bytes.

@@ -7,7 +7,7 @@ anchors are then settled from the bytes that lead up to each. The result is exac
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.anchors import PHRASES, Anchoring
@@ -17,8 +17,6 @@ from tillhouse.llm.suffix_array import as_strings, ordered_names, suffix_ranks,
 from tillhouse.llm.tasks import flat_map, prepare, row_udf
 from tillhouse.operators.skew import skew_join
 
-_SPANS = "array<struct<start: long, end: long>>"
-
 
 def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the ``removed`` spans of its UTF-8 bytes, and the ``kept`` bytes.
@@ -33,42 +31,64 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """
     anchoring = Anchoring(min_length)
     rows = docs.select("doc_id", utf8().alias("data")).withColumn("digest", F.unhex(F.sha2("data", 256)))
-    stems = row_udf(anchoring.stem_hashes, "array<long>")
+    describe = row_udf(anchoring.describe, "struct<offsets: array<long>, stems: array<long>, contexts: array<long>>")
     with Scratch(prepare(docs.sparkSession)) as scratch:
         texts = scratch.table(
-            rows.select("digest", F.length("data").alias("size"), stems("data").alias("stems"))
+            rows.select("digest", F.length("data").alias("size"), describe("data").alias("anchors"))
             .groupBy("digest", "size")
-            .agg(F.count("*").alias("copies"), F.first("stems").alias("stems"))
-            .withColumn("string", F.monotonically_increasing_id())
+            .agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
+            .select(F.monotonically_increasing_id().alias("string"), "digest", "size", "copies", "anchors.*")
         )
-        phrases = scratch.table(_phrases(rows, texts, anchoring))
+        roles = scratch.table(_anchor_roles(texts, scratch).join(texts.drop("stems", "contexts"), "string"))
+        distinct = rows.groupBy("digest").agg(F.first("data").alias("data"))
+        wanted = distinct.join(roles.where(F.size("chosen") > 0), "digest").select("string", "data", "chosen")
+        phrases = scratch.table(flat_map(wanted, anchoring.phrases, PHRASES))
         matches = _matches(_in_suffix_order(phrases, scratch), anchoring, scratch)
-        copied = texts.where((F.col("copies") > 1) & (F.col("size") >= min_length)).select("string", F.lit(0), "size")
-        spans = matches.union(copied).groupBy("string").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-        removals = stored(spans.join(texts, "string").select("digest", row_udf(_union, _SPANS)("spans").alias("spans")))
+        spans = _maximal_spans(matches.union(_copies(texts, roles, min_length)))
+        removals = stored(spans.join(texts, "string").select("digest", "spans"))
     marked = skew_join(rows, removals, "digest", "left").withColumn("removed", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "removed", _kept().alias("kept"))
 
 
-def _phrases(rows: DataFrame, texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The phrases to sort. An anchor whose stem is unique starts no repeat, so its suffix is left out."""
-    anchors = texts.select("string", F.posexplode("stems").alias("index", "stem"))
+def _anchor_roles(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per string, the anchors that are ``chosen`` for sorting, and the ``echoes`` that would only repeat them.
+
+    An anchor whose stem is unique starts no repeat. Of the anchors that share their whole context, the
+    first and the last are sorted, so a passage that is everywhere costs the sort no more than a pair.
+    """
+    listed = texts.select("string", F.posexplode(F.arrays_zip("stems", "contexts")).alias("index", "hashes"))
+    anchors = listed.select("string", "index", "hashes.*").toDF("string", "index", "stem", "context")
     repeated = anchors.groupBy("stem").count().where(F.col("count") > 1)
-    chosen = skew_join(anchors, repeated, "stem", "left_semi").groupBy("string").agg(F.collect_list("index").alias("chosen"))
-    wanted = chosen.join(texts.select("string", "digest"), "string")
-    distinct = rows.groupBy("digest").agg(F.first("data").alias("data"))
-    return flat_map(distinct.join(wanted, "digest").select("string", "data", "chosen"), anchoring.phrases, PHRASES)
+    shared = scratch.table(skew_join(anchors, repeated, "stem", "left_semi"))
+    place = F.struct("string", "index")
+    ends = shared.groupBy("stem", "context").agg(F.array(F.min(place), F.max(place)).alias("ends"))
+    chosen = ends.select(F.inline("ends")).groupBy("string").agg(F.collect_set("index").alias("chosen"))
+    every = shared.groupBy("string").agg(F.collect_list("index").alias("shared"))
+    both = every.join(chosen, "string", "left").withColumn("chosen", F.coalesce("chosen", F.array()))
+    return both.select("string", "chosen", F.array_except("shared", "chosen").alias("echoes"))
+
+
+def _copies(texts: DataFrame, roles: DataFrame, min_length: int) -> DataFrame:
+    """The spans that were kept out of the sort as copies: whole texts, and the contexts of echoes."""
+
+    def context(index: Column) -> Column:
+        start = F.coalesce(F.get("offsets", index - 1) + 1, F.lit(0))
+        return F.struct(start, F.least(F.get("offsets", index) + min_length, "size"))
+
+    whole = texts.where((F.col("copies") > 1) & (F.col("size") >= min_length)).select("string", F.lit(0), "size")
+    return roles.select("string", F.inline(F.transform("echoes", context))).union(whole)
 
 
 def _in_suffix_order(phrases: DataFrame, scratch: Scratch) -> DataFrame:
     """The chosen anchors, with how many bytes beyond the stem each shares with its neighbours in the suffix array."""
     key = F.unhex(F.sha1("phrase")).alias("key")
     names = scratch.table(ordered_names(phrases.select("phrase")).select(key, "name"))
-    strings = scratch.table(as_strings(skew_join(phrases.select("string", "entry", key), names, "key"), "name", "symbols"))
+    named = skew_join(phrases.select("string", "entry", key), names, "key")
+    strings = scratch.table(as_strings(named, "name", "symbols"))
     ranks = suffix_ranks(strings, phrases.select(F.max("depth")).first()[0] or 1, scratch)
     chosen = phrases.where(F.col("stem").isNotNull()).select("string", "entry", "offset", "stem", "rest", "lead")
     ranked = chosen.join(ranks.select("string", F.posexplode("ranks").alias("entry", "rank")), ["string", "entry"])
-    return with_adjacent_prefixes(ranked, ["rank", "string", "entry"], "stem", "rest", scratch)
+    return with_adjacent_prefixes(ranked, ["rank", "string", "entry"], ["stem"], "rest", scratch)
 
 
 def _matches(anchors: DataFrame, anchoring: Anchoring, scratch: Scratch) -> DataFrame:
@@ -79,34 +99,39 @@ def _matches(anchors: DataFrame, anchoring: Anchoring, scratch: Scratch) -> Data
     group is sorted by the bytes before. Where the two agreements add up to a repeat, that is a match.
     """
     branches = anchors.where(F.col("after") >= 0).groupBy("stem").agg(F.collect_set("after").alias("lengths"))
-    forward = anchoring.stem + F.col("length")
-    grouped = (
-        skew_join(anchors, branches, "stem")
-        .withColumn("length", F.explode(F.filter("lengths", lambda length: length <= F.greatest("before", "after"))))
-        .where(F.length("lead") + forward >= anchoring.min_length)
-        .select(
-            F.unhex(F.sha1(F.concat("stem", F.substring("rest", F.lit(1), F.col("length"))))).alias("group"),
-            "lead",
-            "string",
-            "offset",
-            forward.alias("forward"),
-        )
+
+    def suffices(length: Column) -> Column:
+        return length.between(anchoring.reach - 1 - F.length("lead"), F.greatest("before", "after"))
+
+    def group(length: Column) -> Column:
+        branch = F.xxhash64("stem", F.substring("rest", F.lit(1), length))
+        return F.struct(branch.alias("branch"), (anchoring.stem + length).alias("forward"))
+
+    grouped = skew_join(anchors, branches, "stem").select(
+        "stem", "lead", "string", "offset", F.inline(F.transform(F.filter("lengths", suffices), group))
+    )
+    groups = ["branch", "stem"]
+    compared = with_adjacent_prefixes(
+        scratch.table(grouped), [*groups, "lead", "string", "offset"], groups, "lead", scratch
     )
-    compared = with_adjacent_prefixes(grouped, ["group", "lead", "string", "offset"], "group", "lead", scratch)
     backward = F.greatest("before", "after")
     return compared.where((backward >= 0) & (backward + F.col("forward") >= anchoring.min_length)).select(
         "string", (F.col("offset") - backward).alias("start"), (F.col("offset") + F.col("forward")).alias("end")
     )
 
 
-def _union(spans: list[list[int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((start, end))
-    return merged
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Per string, its ``spans`` in order, with those that touch or overlap joined."""
+    in_order = Window.partitionBy("string").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opening", F.when(reached.isNull() | (F.col("start") > reached), F.col("start")))
+        .select("string", F.max("opening").over(in_order).alias("start"), "end")
+        .groupBy("string", "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy("string")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
 
 
 def _kept() -> Column:

@@ -7,19 +7,23 @@ a range shuffle of small rows, so no task holds more than one string or one rang
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import Scratch
 from tillhouse.llm.tasks import Batches
 from tillhouse.operators.skew import skew_join
 
+_TRIPLES = "string long, entry long, first long, second long, third long"
+_MERGE_KEYS = "first long, list long, second long, then long, string long, entry long, own long"
+_SCANNED = "string long, entry long, list long, slice int, sampled long, unsampled long"
+
 
 def suffix_ranks(strings: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     """Turn ``strings`` (``string`` id, ``symbols`` from 1) into the ``ranks`` of each one's suffixes.
@@ -44,7 +48,9 @@ def as_strings(entries: DataFrame, value: str, name: str) -> DataFrame:
     return entries.groupBy("string").agg(F.sort_array(F.collect_list(F.struct("entry", value)))[value].alias(name))
 
 
-def with_adjacent_prefixes(rows: DataFrame, order: Sequence[str], group: str, text: str, scratch: Scratch) -> DataFrame:
+def with_adjacent_prefixes(
+    rows: DataFrame, order: Sequence[str], group: Sequence[str], text: str, scratch: Scratch
+) -> DataFrame:
     """Add ``before`` and ``after``: how many bytes of ``text`` a row shares with its neighbours in ``order``.
 
     A neighbour with another ``group`` gives -1. The two end rows of each range are compared in a second step.
@@ -63,11 +69,7 @@ def _ranks(strings: DataFrame, step: int, depth: int, scratch: Scratch) -> DataF
     goes on ``step`` entries later and an entry's place in its own string is ``entry // step``.
     """
     triple = ["first", "second", "third"]
-
-    def leading(entry: Column) -> Column:
-        return F.struct(*(_at("symbols", entry + ahead * step).alias(name) for ahead, name in enumerate(triple)))
-
-    sample = _per_entry(strings, leading).where(_residue(F.col("entry"), step) != 0)
+    sample = strings.mapInArrow(partial(_sampled_triples, step=step), _TRIPLES)
     names = scratch.table(ordered_names(sample.select(*triple)))
     named = scratch.table(as_strings(skew_join(sample, names, triple), "name", "symbols"))
     if depth > 3 and not names.where(F.col("count") > 1).isEmpty():
@@ -83,38 +85,9 @@ def _merge(strings: DataFrame, step: int, scratch: Scratch) -> DataFrame:
     those symbols and the rank there order them. That gives one sorted list per residue. A suffix's rank
     is the last sample rank up to it in either list, plus the number of unsampled suffixes up to it.
     """
-
-    def rank_at(entry: Column) -> Column:
-        return _at("sample_ranks", F.floor(entry / (3 * step)) * 2 * step + entry % (3 * step) - step)
-
-    def keys(entry: Column) -> Column:
-        residue = _residue(entry, step)
-        return F.struct(
-            F.when(residue == 0, F.lit([1, 2])).otherwise(F.array(residue)).alias("lists"),
-            F.when(residue == 0, 0).otherwise(rank_at(entry)).alias("own"),
-            _at("symbols", entry).alias("first"),
-            _at("symbols", entry + step).alias("second"),
-            F.when(residue != 2, rank_at(entry + step)).alias("after_one"),
-            F.when(residue != 1, rank_at(entry + 2 * step)).alias("after_two"),
-        )
-
-    in_first = F.col("list") == 1
-    listed = (
-        _per_entry(strings, keys)
-        .withColumn("list", F.explode("lists"))
-        .select(
-            "first",
-            "list",
-            F.when(in_first, 0).otherwise(F.col("second")).alias("second"),
-            F.when(in_first, F.col("after_one")).otherwise(F.col("after_two")).alias("then"),
-            "string",
-            "entry",
-            "own",
-        )
-    )
+    listed = strings.mapInArrow(partial(_merge_keys, step=step), _MERGE_KEYS)
     ordered = listed.orderBy(*listed.columns).select("string", "entry", "list", F.spark_partition_id(), "own")
-    schema = "string long, entry int, list int, slice int, sampled long, unsampled long"
-    scanned = scratch.table(ordered.mapInArrow(_scan_lists, schema))
+    scanned = scratch.table(ordered.mapInArrow(_scan_lists, _SCANNED))
 
     # Two rows per partition carry the running values from one to the next.
     earlier = Window.partitionBy("list").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,6 +98,56 @@ def _merge(strings: DataFrame, step: int, scratch: Scratch) -> DataFrame:
     return as_strings(joined.repartition("string").groupBy("string", "entry").agg(rank.alias("rank")), "rank", "ranks")
 
 
+class _Arrays:
+    """A batch's column of integer arrays, read at many places at once. Beyond an array's end lies 0."""
+
+    def __init__(self, column: pa.ListArray) -> None:
+        self._lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._values = np.append(column.flatten().to_numpy(), 0)
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the entry of every value."""
+        rows = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        return rows, np.arange(len(rows)) - self._starts[rows]
+
+    def at(self, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        return self._values[np.where(entries < self._lengths[rows], self._starts[rows] + entries, -1)]
+
+
+def _sampled_triples(batches: Batches, step: int) -> Batches:
+    for batch in batches:
+        symbols = _Arrays(batch["symbols"])
+        rows, entries = _with_residue(symbols, step, (1, 2))
+        triple = (symbols.at(rows, entries + ahead * step) for ahead in range(3))
+        yield _as_batch(_TRIPLES, batch["string"].take(rows), entries, *triple)
+
+
+def _merge_keys(batches: Batches, step: int) -> Batches:
+    def place_in_sample(entries: np.ndarray) -> np.ndarray:
+        return (entries // (3 * step) * 2 * step + entries % (3 * step) - step).clip(0)
+
+    for batch in batches:
+        symbols, ranks = _Arrays(batch["symbols"]), _Arrays(batch["sample_ranks"])
+        for residue in (1, 2):
+            rows, entries = _with_residue(symbols, step, (0, residue))
+            first, second = symbols.at(rows, entries), symbols.at(rows, entries + step) * (residue == 2)
+            then = ranks.at(rows, place_in_sample(entries + residue * step))
+            own = ranks.at(rows, place_in_sample(entries)) * (entries // step % 3 != 0)
+            lists = np.full(len(rows), residue)
+            yield _as_batch(_MERGE_KEYS, first, lists, second, then, batch["string"].take(rows), entries, own)
+
+
+def _with_residue(symbols: _Arrays, step: int, residues: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    rows, entries = symbols.places()
+    wanted = np.isin(entries // step % 3, residues)
+    return rows[wanted], entries[wanted]
+
+
+def _as_batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), names=[field.split()[0] for field in schema.split(",")])
+
+
 def _scan_lists(batches: Batches) -> Batches:
     """Up to each row of its list in this partition: the greatest sample rank, and the unsampled rows."""
     reached = {1: (0, 0), 2: (0, 0)}
@@ -137,24 +160,10 @@ def _scan_lists(batches: Batches) -> Batches:
                 sampled[rows] = np.maximum.accumulate(own[rows].clip(top))
                 unsampled[rows] = count + np.cumsum(own[rows] == 0)
                 reached[number] = sampled[rows[-1]], unsampled[rows[-1]]
-        names = ["string", "entry", "list", "slice", "sampled", "unsampled"]
-        yield pa.record_batch([*batch.columns[:4], sampled, unsampled], names=names)
-
-
-def _per_entry(strings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
-    values = F.transform("symbols", lambda _, entry: fields(entry))
-    return strings.select("string", F.posexplode(values).alias("entry", "value")).select("string", "entry", "value.*")
-
-
-def _residue(entry: Column, step: int) -> Column:
-    return (F.floor(entry / step) % 3).cast("int")
-
-
-def _at(array: str, index: Column) -> Column:
-    return F.coalesce(F.get(array, index.cast("int")), F.lit(0))
+        yield _as_batch(_SCANNED, *batch.columns[:4], sampled, unsampled)
 
 
-def _compare_neighbours(batches: Batches, group: str, text: str) -> Batches:
+def _compare_neighbours(batches: Batches, group: Sequence[str], text: str) -> Batches:
     def replaced(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
         return pa.record_batch([columns.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
 
@@ -164,7 +173,7 @@ def _compare_neighbours(batches: Batches, group: str, text: str) -> Batches:
             batch = replaced(batch, at_end=np.arange(len(batch)) == 0)
         else:
             batch = pa.concat_batches([held, batch])
-        together = pc.equal(batch[group][1:], batch[group][:-1]).to_numpy(zero_copy_only=False)
+        together = np.all([np.asarray(pc.equal(batch[name][1:], batch[name][:-1])) for name in group], axis=0)
         common = np.pad(np.where(together, _common_prefixes(batch[text]), -1), 1, constant_values=-1).astype(np.int32)
         before, after = np.maximum(batch["before"], common[:-1]), np.maximum(batch["after"], common[1:])
         batch = replaced(batch, before=before, after=after)
