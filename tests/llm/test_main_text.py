@@ -25,6 +25,8 @@ TEMPLATES = {
     "meaningless": """<div class="q">{menu}</div><div class="w">{advert}</div><div class="e"><h1>{title}</h1>{body}
         <div class="r">Sign up for our weekly letter and never miss a story again.</div></div>
         <div class="t">{comments}</div><div class="y">All rights reserved by the owners of this site.</div>""",
+    "nested": """<div class="page sidebar-left"><div class="sidebar">{menu}</div><div class="a">
+        <div class="entry-header"><h1>{title}</h1>{name}</div>{body}<div class="b">{comments}</div></div></div>""",
     "bare": "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}</div><div>Imprint and address</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>Imprint and address</table>",
 }
@@ -106,9 +108,13 @@ def test_a_wrapper_matches_every_page_it_was_made_from(rng):
         ("<p>before<script>never closed <p>x", "before"),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),
         ("just text", "just text"),
+        ("<article><p>a<ul>" + "<li>b<ul><li>c</ul>" * 2, "a" + "\n\nb\n\nc" * 2),
+        ('<i class="icon-menu"/><div>one<br>line<br> <br/>two</div>', "one line\n\ntwo"),
+        ("<div class=sidebar-left><nav>x</nav><div><p>The whole story.</div></div>", "The whole story."),
+        ("<div class=a><h2>Part</h2>" + "<div>long text</div>" * 5, "Part" + "\n\nlong text" * 5),
         ("<nav><a href=/>Home</a></nav><footer>Imprint</footer>", ""),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert text_of(page) == text

@@ -14,6 +14,8 @@ _TEMPLATE_PAGES = 3
 _BYLINE_CHARS = 40
 # The article spreads over several boxes if the second has this share of the first one's text.
 _RIVAL_SHARE = 0.6
+# A box named after the furniture in it is the page's layout if it has this share of all text.
+_LAYOUT_SHARE = 0.8
 
 
 @dataclass(eq=False)
@@ -52,7 +54,7 @@ def article_slots(wrapper: Node, used: Collection[Node]) -> set[Node]:
     if not page:
         return set()
     article = _article(page)
-    chosen = set(_content(article, drop_template=article.body_weight() > 0))
+    chosen = set(_content(_without_trailing_entries(article), drop_template=article.body_weight() > 0))
     if chosen and not article.holds("h1"):
         chosen.update(_headline_before(article, page))
     return chosen
@@ -73,17 +75,25 @@ def _around(node: Node, children: list[_Box | None]) -> _Box | None:
 def _without_furniture(box: _Box, page_weight: float, in_article: bool) -> _Box | None:
     if box.tag == TEXT:
         return box
-    label = box.node.label
-    if label.startswith(FURNITURE):
-        # A form, a badly named box or an unclosed menu can wrap the whole article.
-        landmarks = ("main", "h1") if label.startswith(COMMENTS) or box.tag == "aside" else ("main", "h1", "article")
-        if not (box.holds(*landmarks) and 2 * box.body_weight() > page_weight):
-            is_title_box = in_article and "header" in label.lower()
-            return _around(box.node, [inner for inner in box.walk() if is_title_box and inner.tag in HEADINGS])
+    if box.node.label.startswith(FURNITURE) and not _wraps_the_article(box, page_weight):
+        # A header box can hold the article's own headline, which unlike the site's name varies.
+        headings = [inner for inner in box.walk() if inner.tag in HEADINGS and "header" in box.node.label.lower()]
+        varying = [inner for inner in headings if inner.tag == "h1" and inner.slots()[0].constant is None]
+        return _around(box.node, headings if in_article else varying)
     in_article = in_article or box.tag in ("article", "main")
     return _around(box.node, [_without_furniture(child, page_weight, in_article) for child in box.children])
 
 
+def _wraps_the_article(box: _Box, page_weight: float) -> bool:
+    """Whether furniture is in truth a form, a badly named box or an unclosed menu around most of the text."""
+    if 2 * box.body_weight() <= page_weight:
+        return False
+    if box.node.label.startswith(COMMENTS) or box.tag == "aside":
+        return box.holds("main", "h1")
+    is_layout = box.tag in ("div", "form") and any(child.node.label.startswith(FURNITURE) for child in box.children)
+    return box.holds("main", "h1", "article") or (is_layout and box.weight > _LAYOUT_SHARE * page_weight)
+
+
 def _article(page: _Box) -> _Box:
     marked = [box for box in page.walk() if box.tag == "article"]
     if marked:
@@ -102,7 +112,7 @@ def _dominant_child(box: _Box, is_page: bool) -> _Box | None:
     own = sum(child.body_weight() for child in box.children if child.tag in PROSE or child.tag == TEXT)
     titled = [child for child in layout if any(b.tag == "h1" and b.weight for b in child.walk()) and child.holds("p")]
     best, *others = sorted(layout, key=lambda child: -_own_weight(child) * (4 if child in titled else 1)) or [None]
-    if best is None or _is_entry(best) or not best.weight:
+    if best is None or best.node.seen > best.node.pages or not best.weight:
         return None
     has_paragraphs = not is_page and any(child.tag == "p" and child.weight for child in box.children)
     rival = max([own, *(_own_weight(child) for child in others if child.holds("p") or not best.holds("p"))])
@@ -110,6 +120,18 @@ def _dominant_child(box: _Box, is_page: bool) -> _Box | None:
     return None if has_paragraphs or rival >= threshold else best
 
 
+def _without_trailing_entries(article: _Box) -> _Box:
+    """Leave out the lists of entries, such as reader comments, that follow the article's last paragraph."""
+
+    def is_entry_list(box: _Box) -> bool:
+        return _is_entry(box) or any(map(_is_entry, box.children))
+
+    children = article.children
+    prose = [place for place, child in enumerate(children) if child.holds("p") and not is_entry_list(child)]
+    end = prose[-1] if prose else len(children)
+    return _around(article.node, children[:end] + [child for child in children[end:] if not is_entry_list(child)])
+
+
 def _own_weight(box: _Box) -> float:
     """The weight without lists of entries, such as comments and teasers, which can outweigh an article."""
     return box.weight if box.tag == TEXT else 0 if _is_entry(box) else sum(map(_own_weight, box.children))
@@ -119,7 +141,7 @@ def _is_entry(box: _Box) -> bool:
     if box.tag not in ("article", "div", "li") or box.node.seen <= box.node.pages or box.children[0].tag in HEADINGS:
         return False
     first, *rest = box.slots()
-    return bool(rest) and first.chars <= _BYLINE_CHARS * first.seen
+    return bool(rest) and box.holds("p", "div") and first.chars <= _BYLINE_CHARS * first.seen
 
 
 def _is_template(slot: Node) -> bool:

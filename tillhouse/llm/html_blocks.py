@@ -119,7 +119,7 @@ class _Builder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
         # The element whose text is being dropped, how many of its kind are open, and the depth it stands at.
         self._muted, self._muted_count, self._muted_depth = "", 0, 0
 
@@ -127,14 +127,17 @@ class _Builder:
         if not self._muted:
             text = html.unescape(_ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._pieces.append(text)
+            self._after_break = self._after_break and text.isspace()
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS:
-            if tag == "br":
-                self.add_text(" ")
-            elif tag == "hr":
+            # One line break is white space, and two in a row part paragraphs.
+            if tag == "hr" or (tag == "br" and self._after_break):
                 self._end_text()
+            elif tag == "br":
+                self.add_text(" ")
+                self._after_break = True
             return
         mark, name, hidden = _describe(tag, attributes)
         if tag in _BLOCK_TAGS:
@@ -147,7 +150,7 @@ class _Builder:
             self._open_tags[tag] += 1
         else:
             self._in_link |= tag == "a" and "href" in attributes.lower()
-            hidden |= mark == FURNITURE or tag in _CONTROL_TAGS
+            hidden = (hidden or mark == FURNITURE or tag in _CONTROL_TAGS) and not attributes.endswith("/")
         if hidden and not self._muted and tag not in ("html", "body"):
             self._muted, self._muted_count, self._muted_depth = tag, 0, len(self._open)
         self._muted_count += tag == self._muted
