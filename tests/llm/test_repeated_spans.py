@@ -1,5 +1,6 @@
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -72,5 +73,13 @@ def test_anchors_are_dense_and_the_same_in_every_copy(rng):
     assert [at + 1234 for at in anchoring.anchors(data[1234:])] == [at for at in anchors if at >= 1234]
 
 
+def test_a_long_run_of_one_byte_needs_little_memory():
+    tracemalloc.start()
+    offsets, _, _ = Anchoring(400).describe(b"-" * 100_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(offsets) == 100_000 - 399 and peak < 200 * len(offsets)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_spans(frame(spark, [])).collect() == []

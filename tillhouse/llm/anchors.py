@@ -54,8 +54,8 @@ class Anchoring:
         """
         bounds = [-1, *self.anchors(data).tolist()]
         pairs = [(previous, at) for previous, at in pairwise(bounds) if previous + self.min_length < len(data)]
-        stems = hashes_of([data[at : at + self.stem] for _, at in pairs])
-        contexts = hashes_of([data[previous + 1 : at + self.min_length] for previous, at in pairs])
+        stems = hashes_of(data[at : at + self.stem] for _, at in pairs)
+        contexts = hashes_of(data[previous + 1 : at + self.min_length] for previous, at in pairs)
         return np.array(bounds[1 : len(pairs) + 1], np.int64), stems.view(np.int64), contexts.view(np.int64)
 
     def phrases(self, string: int, data: bytes, chosen: Sequence[int]) -> Iterator[tuple]:

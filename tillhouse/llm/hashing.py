@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 
-def hashes_of(pieces: Sequence[bytes]) -> np.ndarray:
+def hashes_of(pieces: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash of each byte string."""
-    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
