@@ -63,7 +63,8 @@ class JsonObject:
             brackets = F.replace(brackets, F.lit("[]"))
         too_deep = brackets.contains("[" * (_MAX_DEPTH - 3))
         too_large = (size > _MAX_TEXT_BYTES) | too_deep | skeleton.rlike(_OVERLONG_TOKEN)
-        return self.is_malformed() & (size > _MAX_DEPTH) & too_large
+        # Behind a plain "and", Spark would compute the shared skeleton for every text.
+        return F.when(self.is_malformed() & (size > _MAX_DEPTH), too_large).otherwise(False)
 
     def has(self, name: str) -> Column:
         """Whether a field is present, if only as null."""

@@ -9,7 +9,7 @@ from tillhouse.functions.labels import first_label
 from tillhouse.schemas import DATASETS
 from tillhouse.session import cached
 from tillhouse.sources.arrivals import new_arrivals
-from tillhouse.sources.files import audit_files, copy_files, files_at, not_copied_yet
+from tillhouse.sources.files import audit_files, copy_files, files_at
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import Store
 
@@ -33,8 +33,8 @@ def promote_to_stage(raw_files: DataFrame, stage_root: str, log: Store, log_name
         }
     )
     unopened = raw_files.select("file_key", "size_bytes", unfit_key.alias("reason")).dropna(subset="reason")
-    pending = not_copied_yet(raw_files.where(unfit_key.isNull()), stage_root)
-    with cached(copy_files(audit_files(pending), stage_root)) as verdicts:
+    audited = audit_files(raw_files.where(unfit_key.isNull()), unless_copied_to=stage_root)
+    with cached(copy_files(audited, stage_root)) as verdicts:
         log.reload(log_name, skipped_files(verdicts).unionByName(unopened, allowMissingColumns=True))
         return verdicts.where(_passes()).count()
 

@@ -6,8 +6,10 @@ can read the table as it was when that batch first started.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,10 @@ def append_once(
     keys = paths.matching(spark, holding, "*=*/" * len(table.partition_by) + "*.parquet")
     if announce:
         announce(keys)
-    for key in keys:
-        paths.put_in_place(spark, f"{holding}/{key}", f"{table.path}/{key}")
+    for folder, files in groupby(sorted(keys), posixpath.dirname):
+        is_new_partition = folder and not paths.exists(spark, f"{table.path}/{folder}")
+        for key in [folder] if is_new_partition else files:
+            paths.put_in_place(spark, f"{holding}/{key}", f"{table.path}/{key}")
 
 
 @dataclass(frozen=True)

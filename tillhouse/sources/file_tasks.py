@@ -42,9 +42,9 @@ def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
             yield pa.RecordBatch.from_pylist(entries, _LISTING)
 
 
-def read_footers(batches: Batches) -> Batches:
-    """Add each file's column names and row count, both null if it is not Parquet."""
-    for batch in batches:
+def read_footers(batches: Batches, copies: str | None = None) -> Batches:
+    """Add the column names and row count of each file not yet in ``copies``, both null if it is not Parquet."""
+    for batch in drop_copied(batches, copies) if copies else batches:
         names, counts = [], []
         for file in batch.to_pylist():
             with _open(file) as source:
@@ -163,7 +163,6 @@ def _copy(file: dict, store: fs.FileSystem, base: str, schema: pa.Schema) -> boo
 
 
 def _transfer(source: pa.NativeFile, sink: pa.NativeFile, schema: pa.Schema, modified_at: pa.Scalar) -> None:
-    parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
     found = {field.name: field.type for field in pq.read_schema(source)}
     drifted = {field.name for field in schema if found.get(field.name, field.type) != field.type}
     undated = "snapshot_ts" in schema.names and "snapshot_ts" not in found
@@ -179,6 +178,7 @@ def _transfer(source: pa.NativeFile, sink: pa.NativeFile, schema: pa.Schema, mod
         }
         return pa.table(columns | {"snapshot_ts": pa.repeat(modified_at, len(records))} if undated else columns)
 
+    parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
     with pq.ParquetWriter(sink, adapted(parquet.schema_arrow.empty_table()).schema) as writer:
         for records in parquet.iter_batches(_OUTPUT_ROWS, use_threads=False):
             writer.write_table(adapted(records))

@@ -76,13 +76,15 @@ def parquet_files(files: DataFrame) -> DataFrame:
     return named.withColumn("entity", F.substring_index("file_key", "/", 1))
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame, unless_copied_to: str | None = None) -> DataFrame:
     """Give every Parquet file a ``verdict``: empty, unreadable, missing_columns or ok.
 
     Only footers are read. Also adds ``row_count``, and in ``missing_columns`` the required columns
-    of the file's entity that it lacks. Types, column order and extra columns do not matter.
+    of the file's entity that it lacks. Types, column order and extra columns do not matter. Files with
+    an up-to-date copy in the folder ``unless_copied_to`` are left out unopened.
     """
     candidates = parquet_files(files)
+    copies = unless_copied_to and paths.qualified(files.sparkSession, unless_copied_to)
     with_footer = schema(
         **{field.name: field.dataType for field in candidates.schema}, column_names=ArrayType(STRING), row_count=LONG
     )
@@ -95,7 +97,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "missing_columns": F.size("missing_columns") > 0,
     }
     return (
-        candidates.mapInArrow(file_tasks.read_footers, with_footer)
+        candidates.mapInArrow(partial(file_tasks.read_footers, copies=copies), with_footer)
         .withColumn("missing_columns", F.coalesce(F.array_except(required, "column_names"), F.array()))
         .withColumn("verdict", first_label(verdicts, otherwise="ok"))
         .drop("column_names")
@@ -125,12 +127,6 @@ def read_raw_purchases(files: DataFrame) -> DataFrame:
     return with_folder_date(read_records(files, "purchases", PURCHASE_DETAILS))
 
 
-def not_copied_yet(files: DataFrame, root: str) -> DataFrame:
-    """The files of which ``root`` has no copy, or an older one. Each task looks up its own keys."""
-    look_up = partial(file_tasks.drop_copied, root=paths.qualified(files.sparkSession, root))
-    return files.mapInArrow(look_up, files.schema)
-
-
 def copy_files(audited: DataFrame, root: str) -> DataFrame:
     """Store the passing files of the three datasets in ``root`` under their keys, and return all verdicts.
 

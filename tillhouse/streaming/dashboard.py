@@ -39,7 +39,7 @@ class Dashboard:
         self.hours = UpsertTable(store.spark, f"{folder}/hours", MEASURES, HOUR_KEY, month)
 
     def create_rollups(self) -> None:
-        """Make the rollup tables readable before the first batch."""
+        """Make the rollup tables readable even if no batch has come."""
         if not all(map(self.store.has, ROLLUPS)):
             load_rollups(self.store, self.hours.read())
 

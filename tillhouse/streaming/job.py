@@ -83,8 +83,9 @@ class StreamJob(ABC):
 
 
 def read_message_stream(topic: Topic, pace: Pace) -> DataFrame:
-    """The purchase topic as a stream of decoded messages."""
-    return decode_purchases(topic.stream(pace.max_messages))
+    """The purchase topic as a stream of decoded messages. Only those that are no purchase keep their text."""
+    decoded = decode_purchases(topic.stream(pace.max_messages))
+    return decoded.withColumn("payload", F.when(F.col("kind") != "purchase", F.col("payload")))
 
 
 def with_batch_id(stream: DataFrame, name: str) -> DataFrame:

@@ -25,8 +25,13 @@ class RollupRefresh(StreamJob):
         self.windows = window_table(store.spark, f"{folder}/windows")
         self.dashboard = Dashboard(store, folder)
 
-    def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
+    def run(self, pace: Pace | None = None) -> None:
+        super().run(pace)
         self.dashboard.create_rollups()
+
+    def writers(self, pace: Pace) -> dict[str, DataStreamWriter]:
+        if pace.interval:
+            self.dashboard.create_rollups()
         return {"rollups": for_each_batch(with_window_date(self.window_rows), self._apply)}
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
