@@ -51,9 +51,8 @@ class LanguageModel:
 
         ``vocabulary`` is the path of a ``.tiktoken`` file, by default ``DEFAULT_VOCABULARY`` in the
         folder ``TOKENIZER_DIR``. Each language learns from the ``docs_per_language`` distinct texts with
-        the smallest hashes, repeats of them included, and its prior from the number of all its distinct
-        texts. Rows with a null ``lang`` or without a letter are left out. If none remain, the model knows
-        no language.
+        the smallest hashes, and its prior from the number of all its distinct texts. Rows with a null
+        ``lang`` or without a letter are left out. If none remain, the model knows no language.
         """
         spark = prepare(labelled.sparkSession)
         pieces = usable_pieces(read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
@@ -66,7 +65,8 @@ class LanguageModel:
             if found:
                 language = (F.array_position(F.lit([row.lang for row in found]), F.col("lang")) - 1).cast("int")
                 last_draw = F.get(F.array(*(F.lit(row.last_draw).cast("long") for row in found)), language)
-                sample = examples.where(F.col("draw") <= last_draw).select(language.alias("language"), "text")
+                drawn = examples.where(F.col("draw") <= last_draw).dropDuplicates(["lang", "draw"])
+                sample = drawn.select(language.alias("language"), "text")
                 words = sample.mapInArrow(_count_words, "language int, word binary, count long")
                 words = scratch.table(words.groupBy("language", "word").agg(F.sum("count").alias("count")))
                 edges = trie_edges(pieces)
@@ -96,13 +96,14 @@ class LanguageModel:
 
 def _languages(draws: DataFrame, sample_size: int) -> list:
     """Each language with its number of texts and the last draw of its sample, in alphabetical order."""
-    sampled = top_per_group(draws, "place", sample_size, ["draw"], ["lang"])
-    cutoffs = sampled.groupBy("lang").agg(F.max("draw").alias("last_draw"))
     sizes = draws.groupBy("lang").agg(F.count("*").alias("texts"))
-    found = cutoffs.join(sizes, "lang").orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    return found
+    # Draws are uniform, so a language's smallest lie within a known margin and only that is sorted.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    low = draws.join(F.broadcast(sizes), "lang").where(expected_place <= 2 * sample_size + 50)
+    sampled = top_per_group(low, "place", sample_size, ["draw"], ["lang"])
+    return sampled.groupBy("lang", "texts").agg(F.max("draw").alias("last_draw")).orderBy("lang").collect()
 
 
 def _count_words(batches: Batches) -> Batches:
