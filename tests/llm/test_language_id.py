@@ -1,3 +1,4 @@
+import base64
 import zlib
 
 import numpy as np
@@ -74,6 +75,22 @@ def test_odd_rows(spark, rng):
     assert extras_survive(result)
 
 
+def test_coverage_is_the_share_of_the_text_in_its_language(spark, rng):
+    labelled = [(None, prose(rng, 80, lang), lang) for lang in ("de", "en", "fr") for _ in range(30)]
+    model = LanguageModel.fit(frame(spark, labelled), iterations=2)
+    german, french = prose(rng, 300, "de"), prose(rng, 100, "fr")
+    encoded = base64.b64encode(rng.randbytes(3000)).decode()
+    texts = [german, f"{german} {french}", prose(rng, 200, "ru"), encoded, None, "42"]
+
+    result = rows_of(model.predict(frame(spark, enumerate(texts))), "doc_id", "coverage")
+
+    pure, mixed, unknown, junk, *without_letters = (coverage for _, coverage in result)
+    german_bytes, french_bytes = (len(text.replace(" ", "").encode()) for text in (german, french))
+    assert 0.99 < pure <= 1
+    assert mixed == pytest.approx(german_bytes / (german_bytes + french_bytes), abs=0.02)
+    assert unknown < 0.01 and junk < 0.1 and without_letters == [0, 0]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = LanguageModel.fit(frame(spark, [(1, "same words", "b"), (2, "same words", "a")]), iterations=1)
     assert rows_of(model.predict(frame(spark, [(1, "words")])), "lang_pred", "score") == [("a", 0.5)]

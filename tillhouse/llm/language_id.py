@@ -28,10 +28,13 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The model has a probability per language and piece, and is broadcast.
 MAX_LANGUAGES = 500
 
+_PREDICTION = "struct<lang: string, score: double, coverage: double>"
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
 # The most nodes times languages in one lattice.
 _LATTICE_CELLS = 1 << 18
+# Steps of expectation maximisation, by which words that fit several languages go to that of their text.
+_COVERAGE_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -76,22 +79,27 @@ class LanguageModel:
         return cls(pieces, [row.lang for row in found], np.log(texts / texts.sum()), log_probs)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability ``score``.
+        """Add ``lang_pred``, the likeliest language of the whole ``text``, with its ``score`` and ``coverage``.
 
-        A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
+        ``score`` is its probability among the known languages, which is near 1 for any long text.
+        ``coverage`` is the share of the text that reads as that language rather than as another or as
+        none. It is low for texts in an unknown script, for encoded data and for jumbles of languages.
+
+        A text that is null or has no letter is ``und`` with both at 0, as is every text if the model knows
         no language. Ties go to the first language in alphabetical order. Each row is judged by its text
         alone. Other columns pass through, unless they are named like the results, which replace them.
         """
         context = prepare(docs.sparkSession).sparkContext
-        shared = context.broadcast((trie_edges(self.pieces), self.log_probs))
+        with_background = np.column_stack([self.log_probs, _background(self.pieces)])
+        shared = context.broadcast((trie_edges(self.pieces), with_background))
         languages, log_priors = self.languages, self.log_priors
 
         def setup():
             edges, log_probs = shared.value
             return partial(_predict, trie=Trie(edges), languages=languages, log_priors=log_priors, log_probs=log_probs)
 
-        rows = packed(docs, best=batch_udf(setup, "struct<lang: string, score: double>")(F.col("text")))
-        return unpacked(rows, lang_pred=F.col("best.lang"), score=F.col("best.score"))
+        rows = packed(docs, best=batch_udf(setup, _PREDICTION)(F.col("text")))
+        return unpacked(rows, lang_pred=F.col("best.lang"), score=F.col("best.score"), coverage=F.col("best.coverage"))
 
 
 def _languages(draws: DataFrame, sample_size: int) -> list:
@@ -141,23 +149,49 @@ def _by_language(batches: Batches):
             yield language, batch.filter(pc.equal(batch["language"], language))
 
 
+def _background(pieces: list[bytes]) -> np.ndarray:
+    """Log probabilities for text in no known language: half on single Latin letters, half on all pieces alike."""
+    is_plain = np.array([len(piece) == 1 and piece.isascii() for piece in pieces])
+    return np.log((is_plain / is_plain.sum() + 1 / len(pieces)) / 2)
+
+
 def _predict(
     texts: pa.Array, trie: Trie, languages: list[str], log_priors: np.ndarray, log_probs: np.ndarray
 ) -> pa.StructArray:
-    best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
+    """``log_probs`` has the background as its last column."""
+    best, score, coverage = np.full(len(texts), len(languages)), np.zeros(len(texts)), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
     if languages and has_letter.any():
-        evidence = _log_likelihoods(texts, trie, log_probs)[has_letter] + log_priors
+        # No piece spans two words, so each distinct word is scored once.
+        words, owners = split_words(texts)
+        per_word, indices = _log_likelihoods(words.dictionary, trie, log_probs), words.indices.to_numpy()
+        per_text = [np.bincount(owners, column.take(indices), len(texts)) for column in per_word.T[:-1]]
+        evidence = np.column_stack(per_text)[has_letter] + log_priors
         best[has_letter] = evidence.argmax(axis=1)
         score[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-    return pa.StructArray.from_arrays([pa.array([*languages, UNDETERMINED]).take(best), score], ["lang", "score"])
-
-
-def _log_likelihoods(texts: pa.Array, trie: Trie, log_probs: np.ndarray) -> np.ndarray:
-    """A row per text and a column per language. No piece spans two words, so each distinct word is scored once."""
-    words, owners = split_words(texts)
-    distinct, indices = words.dictionary, words.indices.to_numpy()
-    step = max(1, len(distinct) * _LATTICE_CELLS // (distinct.nbytes * log_probs.shape[1]))
-    lattices = (Lattice(distinct.slice(start, step), trie) for start in range(0, len(distinct), step))
-    per_word = np.concatenate([lattice.log_likelihoods(log_probs) for lattice in lattices])
-    return np.column_stack([np.bincount(owners, column.take(indices), len(texts)) for column in per_word.T])
+        coverage[has_letter] = _coverage(words, owners, per_word, best)[has_letter]
+    names = pa.array([*languages, UNDETERMINED]).take(best)
+    return pa.StructArray.from_arrays([names, score, coverage], ["lang", "score", "coverage"])
+
+
+def _log_likelihoods(words: pa.Array, trie: Trie, log_probs: np.ndarray) -> np.ndarray:
+    """A row per word and a column per column of ``log_probs``."""
+    step = max(1, len(words) * _LATTICE_CELLS // (words.nbytes * log_probs.shape[1]))
+    lattices = (Lattice(words.slice(start, step), trie) for start in range(0, len(words), step))
+    return np.concatenate([lattice.log_likelihoods(log_probs) for lattice in lattices])
+
+
+def _coverage(words: pa.DictionaryArray, owners: np.ndarray, per_word: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """The share of each text's bytes in its ``best`` language, as the weight of a mixture with all other columns."""
+    indices = words.indices.to_numpy()
+    odds = np.exp(per_word - per_word.max(axis=1, keepdims=True))
+    own = (odds / odds.sum(axis=1, keepdims=True))[indices, best.take(owners)]
+    other = (1 - own) / (per_word.shape[1] - 1)
+    sizes = pc.binary_length(words.dictionary).to_numpy().take(indices)
+    totals = np.bincount(owners, sizes, len(best)).clip(1)
+    shares = np.full(len(best), 0.5)
+    for _ in range(_COVERAGE_STEPS):
+        weight = shares.clip(1e-9, 1 - 1e-9).take(owners)
+        inside = weight * own
+        shares = np.bincount(owners, sizes * (inside / (inside + (1 - weight) * other)), len(best)) / totals
+    return shares

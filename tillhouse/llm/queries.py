@@ -115,7 +115,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
-    return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
+    return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score", "coverage")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
