@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import with_leaks
-from tillhouse.llm.language_id import UNDETERMINED, LanguageModel
+from tillhouse.llm.language_id import LanguageModel
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import drop_near_duplicates
@@ -20,16 +20,18 @@ from tillhouse.llm.scratch import Scratch, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_COVERAGE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the labels name.
+    """Keep the documents that are, more likely than not and for at least half their text, in one labelled language.
 
-    Texts that are null or have no letter go, and so does everything if no row has a label. A null
-    ``lang`` is filled with the prediction. Ids play no part, and repeated rows share their fate.
+    So encoded data, unknown scripts and jumbles of languages go. Texts that are null or have no letter
+    go too, and so does everything if no row has a label. A null ``lang`` is filled with the prediction.
+    Ids play no part, and repeated rows share their fate.
     """
     predicted = LanguageModel.fit(docs).predict(docs.select(*DOCUMENT_COLUMNS))
-    accepted = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    accepted = predicted.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("coverage") >= MIN_LANGUAGE_COVERAGE))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
