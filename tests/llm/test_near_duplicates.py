@@ -1,11 +1,14 @@
 import re
+from collections import Counter
 from itertools import combinations
 
 from tests.llm.corpus import extras_survive, frame, prose, with_word_edits
 from tests.support import rows_of, sort_rows
+from tillhouse.llm.lsh_forest import Labeller, find_neighbours
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.prefix_filter import pairs_across_components
 from tillhouse.llm.scratch import Scratch
+from tillhouse.llm.shingles import shingle_hashes
 
 
 def shingles(text):
@@ -45,6 +48,19 @@ def test_groups_equal_those_of_all_pairs(spark, small_pieces, rng):
     assert rows_of(near_duplicate_groups(frame(spark, enumerate(texts)))) == groups_by_all_pairs(texts)
 
 
+def test_only_the_second_end_of_the_pairs_can_be_hot(spark, rng):
+    original, labeller = prose(rng, 200), Labeller(8)
+    texts = [original, *(with_word_edits(rng, original, 3) for _ in range(600))]
+    hashed = (shingle_hashes(text.encode(), 5) for text in texts)
+    rows = [(node, len(hashes), *(half.tolist() for half in labeller(hashes))) for node, hashes in enumerate(hashed)]
+    sets = spark.createDataFrame(rows, "node long, size long, regions array<long>, tails array<long>")
+    with Scratch(spark) as scratch:
+        pairs = rows_of(find_neighbours(sets, 75, 4, scratch).pairs)
+    as_node, as_mate = map(Counter, zip(*pairs))
+    assert max(as_node.values()) <= 8 * 4 and max(as_mate.values()) > 300
+    assert len(set(map(frozenset, pairs))) == len(pairs)
+
+
 def test_the_prefix_filter_loses_no_pair_and_stays_out_of_components(spark, rng):
     sets = [set(rng.sample(range(14), rng.randint(1, 12))) for _ in range(120)]
     table = spark.createDataFrame(

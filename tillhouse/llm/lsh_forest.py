@@ -32,7 +32,10 @@ _MEETINGS = "node long, mate long, region long, crowd long"
 
 
 class Neighbours(NamedTuple):
-    """Candidate ``pairs`` (``low``, ``high``), and the ``crowds`` (``region``, ``node``) that they do not exhaust."""
+    """Candidate ``pairs`` (``node``, ``mate``), and the ``crowds`` (``region``, ``node``) that they do not exhaust.
+
+    A set is the ``node`` of at most a leaf of pairs per tree, but can be the ``mate`` of a whole crowd.
+    """
 
     pairs: DataFrame
     crowds: DataFrame
@@ -77,8 +80,9 @@ def find_neighbours(sets: DataFrame, percent: int, leaf_size: int, scratch: Scra
     central = skew_join(crowds, hubs, "region").groupBy("node").agg(F.max("hub")["node"].alias("mate"))
 
     proposed = mates.where(F.col("crowd") == 0).select("node", "mate").union(closest).union(central)
-    pairs = proposed.select(F.least("node", "mate").alias("low"), F.greatest("node", "mate").alias("high"))
-    return Neighbours(scratch.table(pairs.where("low < high").distinct()), crowds.select("region", "node"))
+    either_way = proposed.where("node != mate").groupBy(F.least("node", "mate"), F.greatest("node", "mate"))
+    pairs = either_way.agg(F.min("node").alias("node"), F.max("mate").alias("mate")).select("node", "mate")
+    return Neighbours(scratch.table(pairs), crowds.select("region", "node"))
 
 
 def _walk(batches: Batches, percent: int, leaf_size: int) -> Batches:

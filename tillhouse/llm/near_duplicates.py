@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -13,8 +14,8 @@ from tillhouse.llm.documents import document_key, packed, unpacked, utf8
 from tillhouse.llm.lsh_forest import Labeller, Neighbours, find_neighbours
 from tillhouse.llm.prefix_filter import pairs_across_components
 from tillhouse.llm.scratch import Scratch, stored
-from tillhouse.llm.shingles import are_similar, shingle_hashes
-from tillhouse.llm.tasks import prepare, row_udf
+from tillhouse.llm.shingles import are_similar, shingle_hashes, shingle_set
+from tillhouse.llm.tasks import batch_udf, prepare, row_udf
 from tillhouse.operators.identity import connected_components
 from tillhouse.operators.skew import skew_join
 
@@ -71,7 +72,7 @@ def _grouped(docs: DataFrame, percent: int, width: int, trees: int, leaf_size: i
             .withColumn("node", F.monotonically_increasing_id())
         )
         found = find_neighbours(sets, percent, leaf_size, scratch)
-        involved = found.crowds.select("node").union(found.pairs.select(F.explode(F.array("low", "high"))))
+        involved = found.crowds.select("node").union(found.pairs.select(F.explode(F.array("node", "mate"))))
         wanted = sets.select("node", "doc").join(involved.distinct(), "node")
         texts = scratch.table(keyed.join(wanted, "doc").dropDuplicates(["doc"]).select("node", "text"))
         placed = _with_component(sets.select("digest", "doc", "node"), _link(found, texts, percent, width, scratch))
@@ -84,12 +85,13 @@ def _grouped(docs: DataFrame, percent: int, width: int, trees: int, leaf_size: i
 
 def _link(found: Neighbours, texts: DataFrame, percent: int, width: int, scratch: Scratch) -> DataFrame:
     """Confirm the forest's pairs, then search the crowds that are not yet connected, and return components."""
-    similar = row_udf(partial(are_similar, width=width, percent=percent), "boolean")
+    similar = batch_udf(lambda: partial(_confirm, width=width, percent=percent), "boolean")
     members = row_udf(lambda text: shingle_hashes(text, width).view(np.int64), "array<long>")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-        return scratch.table(sides.where(similar("low_text", "high_text")).select("high", "low"))
+        # The mate can be hot, so it is joined last: rows that hold a text weigh enough to be split between tasks.
+        sides = pairs.toDF("node", "mate").join(texts, "node").join(texts.toDF("mate", "mate_text"), "mate")
+        return scratch.table(sides.where(similar(F.struct("text", "mate_text"))).select("node", "mate"))
 
     components = connected_components(confirmed(found.pairs))
     crowds = _with_component(found.crowds, components)
@@ -99,7 +101,7 @@ def _link(found: Neighbours, texts: DataFrame, percent: int, width: int, scratch
     if sets.isEmpty():
         return components
     missed = confirmed(pairs_across_components(sets, percent, scratch))
-    return components if missed.isEmpty() else connected_components(components.unionByName(missed))
+    return components if missed.isEmpty() else connected_components(components.union(missed))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -107,6 +109,13 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _confirm(pairs: pa.StructArray, width: int, percent: int) -> pa.Array:
+    # The pairs of one mate mostly come in a row, so its set is made once.
+    mate_set = lru_cache(1)(partial(shingle_set, width=width))
+    texts = zip(*(column.to_pylist() for column in pairs.flatten()))
+    return pa.array([are_similar(shingle_set(own, width), mate_set(mate), percent) for own, mate in texts], pa.bool_())
+
+
 def _sketch(text: bytes, width: int, labeller: Labeller) -> tuple:
     hashes = shingle_hashes(text, width)
     return (len(hashes), xxh3_128_digest(hashes), *labeller(hashes)) if len(hashes) else (0, None, None, None)

@@ -26,8 +26,7 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return np.concatenate((hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
 
 
-def are_similar(left: bytes, right: bytes, width: int, percent: int) -> bool:
-    """Whether two texts share at least ``percent`` of the shingles that either has."""
-    one, other = shingle_set(left, width), shingle_set(right, width)
+def are_similar(one: set, other: set, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of the shingles that either has."""
     shared = len(one & other)
     return 100 * shared >= percent * (len(one) + len(other) - shared)
