@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from datetime import timedelta
 from pathlib import Path
 
 from tests.support import at, records_of, rows_of, table
@@ -43,6 +44,8 @@ def test_payloads_beyond_the_parser_have_a_kind_of_their_own(spark):
         with_extra("[" * 900 + "]" * 900): "purchase",
         with_extra("[" * 1100 + "]" * 1100): "oversized",
         with_extra("7" * 1500): "oversized",
+        with_extra('{"' + "k" * 40_000 + '": 1}'): "purchase",
+        with_extra('{"' + "k" * 60_000 + '": 1}'): "oversized",
         with_extra('"' + "x" * 21_000_000 + '"'): "oversized",
         with_extra('"' + "[7" * 3000): "corrupt",
         with_extra("[" + "{}, " * 3000): "corrupt",
@@ -64,6 +67,22 @@ def test_times_may_lack_separators_or_have_a_decimal_comma(spark):
     )
 
 
+def test_dates_may_be_counted_in_days_or_weeks(spark):
+    assert_field_reads(
+        spark,
+        "purchased_at",
+        {
+            '"2025-060T10:05:00Z"': at("10:05"),
+            '"2025060T1305+03"': at("10:05"),
+            '"2025-W09-6T10:05:00Z"': at("10:05"),
+            '"2025W096T10"': at("10:00"),
+            '"2025-W01-1T10:00"': at("10:00") - timedelta(days=61),
+            '"2024-366T10:00"': at("10:00") - timedelta(days=60),
+            **dict.fromkeys(['"2025-366T10"', '"2025-000T10"', '"2025-W53-1T10"', '"2025-W00-1T10"', '"2025-060"']),
+        },
+    )
+
+
 def test_ids_are_strings_or_the_digits_of_integers(spark):
     huge = "9" * 45
     assert_field_reads(

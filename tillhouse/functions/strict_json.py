@@ -19,12 +19,15 @@ _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?
 _ANY_DATE_TIME = (
     r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
+# A date given as the day of its year, or as a week and a weekday.
+_COUNTED_DATE = r"\A(\d{4})-?(?:(\d{3})|W(\d\d)-?([1-7]))(?=T)"
 _INTEGER = r"\A-?\d+\z"
 
 # Spark's parser stops at these sizes, and has no setting for them.
 _MAX_TEXT_BYTES = 16 << 20
 _MAX_DEPTH = 998
 _OVERLONG_TOKEN = r"(?<![\d.])[\d.]{1000}"
+_OVERLONG_NAME = r'"[^"]{50000,}+"\s*:'
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 
 
@@ -62,7 +65,8 @@ class JsonObject:
         for _ in range(3):
             brackets = F.replace(brackets, F.lit("[]"))
         too_deep = brackets.contains("[" * (_MAX_DEPTH - 3))
-        too_large = (size > _MAX_TEXT_BYTES) | too_deep | skeleton.rlike(_OVERLONG_TOKEN)
+        overlong = skeleton.rlike(_OVERLONG_TOKEN) | F.col(self._column).rlike(_OVERLONG_NAME)
+        too_large = (size > _MAX_TEXT_BYTES) | too_deep | overlong
         # Behind a plain "and", Spark would compute the shared skeleton for every text.
         return F.when(self.is_malformed() & (size > _MAX_DEPTH), too_large).otherwise(False)
 
@@ -100,9 +104,9 @@ class JsonObject:
         """An ISO 8601 date-time string, in UTC if it names no zone."""
         text = self._text(name)
         usual = F.overlay(text, F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00"), 17, 0)
-        separated = F.regexp_replace(text, _ANY_DATE_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
-        respelt = F.regexp_replace(separated, ":(?=[:.])", ":00")
-        spelt = F.when(text.rlike(_DATE_TIME), usual).when(text.rlike(_ANY_DATE_TIME), respelt)
+        other = F.regexp_extract(_with_calendar_date(text), _ANY_DATE_TIME, 0)
+        separated = F.regexp_replace(other, _ANY_DATE_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+        spelt = F.when(text.rlike(_DATE_TIME), usual).otherwise(F.regexp_replace(separated, ":(?=[:.])", ":00"))
         return F.when(self._type(name) == "STRING", spelt.try_cast("timestamp"))
 
     def as_object_texts(self, name: str) -> Column:
@@ -124,6 +128,16 @@ class JsonObject:
         return F.coalesce(f"{self._values}_{name}", self._value(name).cast("string"))
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """``text`` with a leading ordinal or week date spelt as month and day, if its year has such a day."""
+    year, day, week, weekday = (F.regexp_extract(text, _COUNTED_DATE, part).try_cast("int") for part in range(1, 5))
+    # The fourth of January always lies in the first week.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    date = F.date_add(fourth, F.coalesce(day - 4, 7 * (week - 1) + weekday - 1 - F.weekday(fourth)))
+    exists = (F.dayofyear(date) == day) | (F.weekofyear(date) == week)
+    return F.when(exists, F.regexp_replace(text, F.lit(_COUNTED_DATE), date.cast("string"))).otherwise(text)
+
+
 def _once(value: Column) -> Column:
     """Evaluate ``value`` once per row. Otherwise each later filter gets its own copy of the parser."""
     return F.explode(F.array(value))
