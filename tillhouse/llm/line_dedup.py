@@ -120,7 +120,8 @@ def _echoes(lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
         .select("line", "earlier")
         .distinct()
     )
-    sides = pairs.join(lines.toDF("earlier", "earlier_text"), "earlier").join(lines, "line")
+    # The earlier line can be hot, so it is joined last: rows that hold a text weigh enough to be split between tasks.
+    sides = pairs.join(lines, "line").join(lines.toDF("earlier", "earlier_text"), "earlier")
 
     def verified(line: int, text: bytes, earlier: bytes) -> Iterator[tuple[int]]:
         if edit_distance(text.split(), earlier.split()) <= max_edits:
