@@ -2,6 +2,7 @@ import base64
 import hashlib
 import io
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
@@ -116,6 +117,20 @@ def test_broken_frames_are_reported():
     assert all("cut off" in read(good, good[:size])[1].error for size in range(1, len(good)))
 
 
+def test_oversized_frames_are_passed_over_without_being_held(rng):
+    noise = rng.randbytes(20 << 20)
+    oversized, padding = zstandard.compress(format_record(FIELDS, noise)), struct.pack("<II", 0x184D2A50, len(noise))
+    archive = io.BytesIO(oversized + padding + noise + zstandard.compress(GOOD))
+    tracemalloc.start()
+    try:
+        refused, following = read_records(archive, 1 << 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert "more than" in refused.error and peak < len(noise) / 2
+    assert (following.offset, following.error) == (len(oversized) + len(padding) + len(noise), None)
+
+
 def test_records_of_other_writers_are_accepted():
     body = b"a" * 300_000
     digest = base64.b32encode(hashlib.sha1(body).digest()).decode()

@@ -26,6 +26,7 @@ _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", r
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNK_BYTES = 1 << 20
 
 
 class ArchiveError(ValueError):
@@ -59,17 +60,20 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
     """Decode an archive frame by frame.
 
-    A damaged record becomes an error and reading goes on. If the framing itself is broken, one last
-    error stands for the rest of the file.
+    A damaged or oversized record becomes an error and reading goes on. If the framing itself is broken,
+    one last error stands for the rest of the file. No frame is held beyond ``max_record_bytes``.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
-        while frame := _next_frame(stream):
-            if _magic(frame) == _DATA_FRAME:
+        while cut := _next_frame(stream, max_record_bytes):
+            frame, size = cut
+            if _magic(frame) == _DATA_FRAME and size > len(frame):
+                yield Record(offset, error=f"the frame holds more than {max_record_bytes} bytes")
+            elif _magic(frame) == _DATA_FRAME:
                 yield _decode(offset, frame, decompressor, max_record_bytes)
             elif _magic(frame) == _DICTIONARY_FRAME:
                 decompressor = _with_dictionary(frame[8:], max_record_bytes)
-            offset += len(frame)
+            offset += size
     except (ArchiveError, zstandard.ZstdError) as error:
         yield Record(offset, error=f"{error}; the rest of the archive is unread")
 
@@ -141,25 +145,36 @@ def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
-def _next_frame(stream: BinaryIO) -> bytes:
-    """Cut out the next frame by the sizes of its blocks, without decompressing it."""
+def _next_frame(stream: BinaryIO, limit: int) -> tuple[bytes, int] | None:
+    """The next frame and its size. Of one that exceeds ``limit`` only the start is held."""
+    held, size = [], 0
+    for part in _frame_parts(stream):
+        if size <= limit:
+            held.append(part)
+        size += len(part)
+    return (b"".join(held), size) if size else None
+
+
+def _frame_parts(stream: BinaryIO) -> Iterator[bytes]:
+    """Cut out one frame by the sizes of its blocks, without decompressing it."""
     start = stream.read(1)
     if not start:
-        return b""
+        return
     start += _take(stream, 4)
     if _magic(start) in _SKIPPABLE_FRAMES:
-        start += _take(stream, 3)
-        return start + _take(stream, int.from_bytes(start[4:], "little"))
+        yield (start := start + _take(stream, 3))
+        size = int.from_bytes(start[4:], "little")
+        yield from (_take(stream, min(left, _CHUNK_BYTES)) for left in range(size, 0, -_CHUNK_BYTES))
+        return
     if _magic(start) != _DATA_FRAME:
         raise ArchiveError("no Zstandard frame starts here")
-    parts, is_last = [start, _take(stream, zstandard.frame_header_size(start) - len(start))], False
+    yield start + _take(stream, zstandard.frame_header_size(start) - len(start))
+    is_last, has_checksum = False, start[4] & 4
     while not is_last:
-        parts.append(_take(stream, 3))
-        header = int.from_bytes(parts[-1], "little")
-        is_last, is_one_repeated_byte, size = header & 1, header >> 1 & 3 == 1, header >> 3
-        parts.append(_take(stream, 1 if is_one_repeated_byte else size))
-    has_checksum = start[4] & 4
-    return b"".join([*parts, _take(stream, 4 if has_checksum else 0)])
+        head = _take(stream, 3)
+        bits = int.from_bytes(head, "little")
+        is_last, is_one_repeated_byte, size = bits & 1, bits >> 1 & 3 == 1, bits >> 3
+        yield head + _take(stream, (1 if is_one_repeated_byte else size) + (4 if is_last and has_checksum else 0))
 
 
 def _take(stream: BinaryIO, size: int) -> bytes:
