@@ -120,6 +120,10 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert text_of(page) == text
 
 
+def test_a_page_full_of_unclosed_embeds_is_read_in_one_pass():
+    assert text_of("<p>" + "<iframe>word " * 200_000) == " ".join(["word"] * 200_000)
+
+
 def test_wrappers_do_not_depend_on_partitioning_and_have_a_bounded_size(spark, rng):
     pages = [(n, "http://A.example/", page_and_article(rng, TEMPLATES["meaningless"])[0]) for n in range(40)]
     pages += [

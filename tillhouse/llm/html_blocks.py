@@ -76,7 +76,7 @@ def tag_of(label: str) -> str:
 
 def parse(page: str) -> Part:
     """The parts of a page below one root. Elements without any text are left out."""
-    builder, position = _Builder(), 0
+    builder, position, never_closed = _Builder(), 0, set()
     while match := _MARKUP.search(page, position):
         if match.start() > position:
             builder.add_text(page[position : match.start()])
@@ -89,9 +89,13 @@ def parse(page: str) -> Part:
             builder.close(tag)
         elif tag not in _UNSHOWN_TAGS:
             builder.open(tag, attributes)
-        elif not attributes.endswith("/"):
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, position)
-            position = end.end() if end else len(page) if tag in ("script", "style") else position
+        elif not attributes.endswith("/") and tag not in never_closed:
+            if end := re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, position):
+                position = end.end()
+            elif tag in ("script", "style"):
+                position = len(page)
+            else:
+                never_closed.add(tag)
     builder.add_text(page[position:])
     return builder.finish()
 
