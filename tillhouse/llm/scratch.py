@@ -27,14 +27,24 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._remove(self._folder)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         self._tables += 1
         return _write(rows, f"{self._folder}/{self._tables}")
 
+    def successor(self, rows: DataFrame) -> DataFrame:
+        """Like ``table``, but the table written before is then removed, so a chain of any length stores two."""
+        table = self.table(rows)
+        if self._tables > 1:
+            self._remove(f"{self._folder}/{self._tables - 1}")
+        return table
+
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with with_settings(rows.sparkSession, _RELEASE_SHUFFLES):
