@@ -78,10 +78,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared folder and read back."""
+    """Take ``documents`` through all stages. Each result is written to the shared folder and read back.
+
+    It is removed once the next is complete, so at most two versions of the corpus are stored at a time.
+    """
     docs = read_texts(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            docs = scratch.successor(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
