@@ -75,19 +75,19 @@ def test_odd_rows(spark, rng):
     assert extras_survive(result)
 
 
-def test_coverage_is_the_share_of_the_text_in_its_language(spark, rng):
+def test_coverage_is_the_share_of_the_text_in_known_languages(spark, rng):
     labelled = [(None, prose(rng, 80, lang), lang) for lang in ("de", "en", "fr") for _ in range(30)]
     model = LanguageModel.fit(frame(spark, labelled), iterations=2)
-    german, french = prose(rng, 300, "de"), prose(rng, 100, "fr")
+    german, french, russian = prose(rng, 300, "de"), prose(rng, 200, "fr"), prose(rng, 100, "ru")
     encoded = base64.b64encode(rng.randbytes(3000)).decode()
-    texts = [german, f"{german} {french}", prose(rng, 200, "ru"), encoded, None, "42"]
+    texts = [german, f"{german} {french}", f"{german} {russian}", russian, encoded, None, "42"]
 
     result = rows_of(model.predict(frame(spark, enumerate(texts))), "doc_id", "coverage")
 
-    pure, mixed, unknown, junk, *without_letters = (coverage for _, coverage in result)
-    german_bytes, french_bytes = (len(text.replace(" ", "").encode()) for text in (german, french))
-    assert 0.99 < pure <= 1
-    assert mixed == pytest.approx(german_bytes / (german_bytes + french_bytes), abs=0.02)
+    pure, bilingual, mixed, unknown, junk, *without_letters = (coverage for _, coverage in result)
+    german_bytes, russian_bytes = (len(text.replace(" ", "").encode()) for text in (german, russian))
+    assert 0.99 < pure <= 1 and 0.99 < bilingual <= 1
+    assert mixed == pytest.approx(german_bytes / (german_bytes + russian_bytes), abs=0.02)
     assert unknown < 0.01 and junk < 0.1 and without_letters == [0, 0]
 
 

@@ -42,11 +42,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, rng)
 
 def test_the_language_stage_rejects_what_is_in_no_labelled_language(spark, tmp_path, rng):
     rows = [(doc_id, prose(rng, 150, lang), lang) for doc_id, lang in enumerate(["de", "en", "fr"] * 10)]
-    jumble = " ".join(prose(rng, 100, lang) for lang in ("de", "en", "fr"))
+    trilingual = " ".join(prose(rng, 100, lang) for lang in ("de", "en", "fr"))
     with_quotation = f"{prose(rng, 200, 'de')} {prose(rng, 30, 'ru')}"
-    rows += [(30, with_quotation), (31, prose(rng, 100, "ru")), (32, rng.randbytes(2000).hex()), (33, jumble)]
+    rows += [(30, with_quotation), (31, trilingual), (32, prose(rng, 100, "ru")), (33, rng.randbytes(2000).hex())]
     kept = corpus_pipeline.identify_languages(spark, frame(spark, rows), str(tmp_path))
-    assert sorted(record["doc_id"] for record in records_of(kept)) == list(range(31))
+    assert sorted(record["doc_id"] for record in records_of(kept)) == list(range(32))
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

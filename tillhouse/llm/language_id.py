@@ -33,7 +33,7 @@ _PREDICTION = "struct<lang: string, score: double, coverage: double>"
 _SMOOTHING = 0.01
 # The most nodes times languages in one lattice.
 _LATTICE_CELLS = 1 << 18
-# Steps of expectation maximisation, by which words that fit several languages go to that of their text.
+# Steps of expectation maximisation, by which short words that fit anything follow the rest of their text.
 _COVERAGE_STEPS = 3
 
 
@@ -82,8 +82,8 @@ class LanguageModel:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, with its ``score`` and ``coverage``.
 
         ``score`` is its probability among the known languages, which is near 1 for any long text.
-        ``coverage`` is the share of the text that reads as that language rather than as another or as
-        none. It is low for texts in an unknown script, for encoded data and for jumbles of languages.
+        ``coverage`` is the share of the text that reads as any known language rather than as random
+        letters. It is low for unknown scripts and encoded data, and stays high if known languages mix.
 
         A text that is null or has no letter is ``und`` with both at 0, as is every text if the model knows
         no language. Ties go to the first language in alphabetical order. Each row is judged by its text
@@ -182,16 +182,19 @@ def _log_likelihoods(words: pa.Array, trie: Trie, log_probs: np.ndarray) -> np.n
 
 
 def _coverage(words: pa.DictionaryArray, owners: np.ndarray, per_word: np.ndarray, best: np.ndarray) -> np.ndarray:
-    """The share of each text's bytes in its ``best`` language, as the weight of a mixture with all other columns."""
+    """The share of each text's bytes in known languages, as their weight in a mixture with the background.
+
+    Half of that weight lies on the text's ``best`` language, and half on all languages alike.
+    """
     indices = words.indices.to_numpy()
     odds = np.exp(per_word - per_word.max(axis=1, keepdims=True))
-    own = (odds / odds.sum(axis=1, keepdims=True))[indices, best.take(owners)]
-    other = (1 - own) / (per_word.shape[1] - 1)
+    known = (odds[indices, best.take(owners)] + odds[:, :-1].mean(axis=1).take(indices)) / 2
+    unknown = odds[:, -1].take(indices)
     sizes = pc.binary_length(words.dictionary).to_numpy().take(indices)
     totals = np.bincount(owners, sizes, len(best)).clip(1)
     shares = np.full(len(best), 0.5)
     for _ in range(_COVERAGE_STEPS):
         weight = shares.clip(1e-9, 1 - 1e-9).take(owners)
-        inside = weight * own
-        shares = np.bincount(owners, sizes * (inside / (inside + (1 - weight) * other)), len(best)) / totals
+        inside = weight * known
+        shares = np.bincount(owners, sizes * (inside / (inside + (1 - weight) * unknown)), len(best)) / totals
     return shares
