@@ -24,11 +24,11 @@ MIN_LANGUAGE_COVERAGE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are, more likely than not and for at least half their text, in one labelled language.
+    """Keep the documents that have a likely language, and at least half their text in labelled languages.
 
-    So encoded data, unknown scripts and jumbles of languages go. Texts that are null or have no letter
-    go too, and so does everything if no row has a label. A null ``lang`` is filled with the prediction.
-    Ids play no part, and repeated rows share their fate.
+    So encoded data and unknown scripts go, while texts that mix known languages stay. Texts that are null
+    or have no letter go, and so does everything if no row has a label. A null ``lang`` is filled with the
+    prediction. Ids play no part, and repeated rows share their fate.
     """
     predicted = LanguageModel.fit(docs).predict(docs.select(*DOCUMENT_COLUMNS))
     accepted = predicted.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("coverage") >= MIN_LANGUAGE_COVERAGE))
