@@ -132,10 +132,48 @@ def test_wrappers_do_not_depend_on_partitioning_and_have_a_bounded_size(spark, r
     table = frame(spark, pages, "pages")
     wrappers = infer_wrappers(table, max_nodes=50)
     assert rows_of(wrappers) == rows_of(infer_wrappers(table.repartition(5), max_nodes=50))
-    assert rows_of(wrappers, "host") == [("a.example",)]
+    found = [(host, decode(wrapper)) for host, wrapper in wrappers.select("host", "wrapper").collect()]
+    assert [wrapper.pages for host, wrapper in found if host == "a.example"] == [40]
+    assert sum(wrapper.pages for host, wrapper in found if host == "b.example") == 40
+    assert all(wrapper.size() <= 50 for _, wrapper in found)
     assert rows_of(extract_main_text(table.where("page_id = 79"), wrappers), "text") == [("text 79",)]
 
 
+def slug(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+
+def boxes(count):
+    return "".join(f"<div class=x{slug(number)}>entry</div>" for number in range(count))
+
+
+def texts_on_one_host(spark, made):
+    pages = frame(spark, [(n, "http://a.example/", page) for n, (page, _) in enumerate(made)], "pages")
+    return [row.text for row in sorted(extract_main_text(pages).select("page_id", "text").collect())]
+
+
+def test_an_oversized_page_changes_no_other_text(spark, rng):
+    made = [page_and_article(rng, TEMPLATES["meaningless"]) for _ in range(25)]
+    oversized = boxes(1500)
+    assert len(list(wrapper_for(oversized).walk())) > 3000
+    made.append((oversized, text_of(oversized)))
+    assert texts_on_one_host(spark, made) == [text for _, text in made]
+
+
+def test_pages_with_their_own_section_ids_change_no_text(spark, small_pieces, rng):
+    template = TEMPLATES["meaningless"]
+    made = [page_and_article(rng, template) for _ in range(25)]
+    marked = template.replace('<div class="e">', "<article>").replace("again.</div></div>", "again.</div></article>")
+    for number in range(2000):
+        made.append(page_and_article(rng, marked.replace("{body}", f"<section id=x{slug(number)}>{{body}}</section>")))
+    assert texts_on_one_host(spark, made) == [text for _, text in made]
+
+
+def test_pages_of_an_oversized_template_are_aligned(spark, rng):
+    made = [page_and_article(rng, f"<nav>{boxes(1500)}</nav>" + TEMPLATES["meaningless"]) for _ in range(12)]
+    assert texts_on_one_host(spark, made) == [text for _, text in made]
+
+
 def test_odd_rows(spark, rng):
     page, text = page_and_article(rng, TEMPLATES["semantic"])
     paragraphs = [prose(rng, 8) for _ in range(20_000)]

@@ -14,39 +14,50 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm.article_slots import article_slots
 from tillhouse.llm.documents import lookup_join, packed, unpacked
 from tillhouse.llm.html_blocks import parse
-from tillhouse.llm.scratch import stored
+from tillhouse.llm.layouts import SHARES, wrappers_by_layout
+from tillhouse.llm.scratch import Scratch, stored
 from tillhouse.llm.tasks import Batches, batch_udf, prepare, row_udf, rows_in
 from tillhouse.llm.wrappers import Node, decode, encode, generalise, match, wrapper_of
+from tillhouse.operators.skew import skew_join
 
-_PARTIALS = "host string, shape long, wrapper binary"
-_PARTIAL_TYPE = pa.struct({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.binary()})
-# A host's page shapes are merged in this many shares, then the shares, so no task aligns a whole large site.
-_SHARES = (1024, 32, 1)
+_PARTIALS = "host string, shape long, wrapper binary, nodes long"
+_PARTIAL_TYPE = pa.struct({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.binary(), "nodes": pa.int64()})
 _NODES_PER_TASK = 200_000
 _CACHED_WRAPPERS = 128
 
 
 def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
-    """One row per ``host`` with the ``wrapper`` of all its pages, and that wrapper's ``expression``.
+    """One row per ``wrapper`` of a ``host``, with the page ``shapes`` that it serves and its ``expression``.
 
-    The result does not depend on the order or partitioning of the pages. A host whose pages only fit
-    an expression of more than ``max_nodes`` has no template to speak of, and gets no row.
+    A host has one wrapper if that takes at most ``max_nodes``. If not, its pages are divided by layout
+    between several, each within ``max_nodes`` or four times its smallest page. Pages that pass ``max_nodes``
+    alone are aligned with each other in that way, apart from the rest. So every page with a host is part
+    of one wrapper. The host's main wrapper has null ``shapes``, and serves all that no other lists.
+
+    The result does not depend on the order or partitioning of the pages.
     """
-    prepare(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), "html").where((F.col("host") != "") & F.col("html").isNotNull())
-    partials = hosted.mapInArrow(_wrap_pages, _PARTIALS)
-    for shares in _SHARES:
-        shared_out = partials.select("host", (F.col("shape") % shares).alias("share"), "shape", "wrapper")
-        ordered = shared_out.repartition("host", "share").sortWithinPartitions("host", "share", "shape")
-        partials = ordered.mapInArrow(partial(_merge_shares, max_nodes=max_nodes), _PARTIALS)
-    wrappers = stored(partials.select("host", "wrapper").dropna())
+    with Scratch(prepare(pages.sparkSession)) as scratch:
+        shapes = scratch.table(hosted.mapInArrow(_wrap_pages, _PARTIALS))
+        partials = ordinary = shapes.where(F.col("nodes") <= max_nodes)
+        for shares in SHARES:
+            shared_out = partials.select("host", (F.col("shape") % shares).alias("share"), "shape", "wrapper")
+            ordered = shared_out.repartition("host", "share").sortWithinPartitions("host", "share", "shape")
+            partials = ordered.mapInArrow(partial(_merge_shares, max_nodes=max_nodes), _PARTIALS)
+        hosts = scratch.table(partials.select("host", "wrapper"))
+        wrappers = hosts.dropna().withColumn("shapes", F.lit(None).cast("array<long>"))
+        crowded = skew_join(ordinary, hosts.where(F.col("wrapper").isNull()), "host", "left_semi")
+        rest = crowded.unionByName(shapes.where(F.col("nodes") > max_nodes))
+        if not rest.isEmpty():
+            wrappers = _with_divided(wrappers, wrappers_by_layout(rest, max_nodes, scratch))
+        wrappers = stored(wrappers)
     return wrappers.withColumn("expression", row_udf(lambda wrapper: str(decode(wrapper)), "string")("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by blank lines.
 
-    Each page is matched against its host's wrapper, by default inferred from these ``pages``, and the
+    Each page is matched against its host's wrapper for it, by default inferred from these ``pages``, and the
     article is read from the slots. Character references are decoded and white space within a block becomes
     one space. A page whose ``url`` is null or names no host, or that no wrapper fits, is its own wrapper.
 
@@ -55,12 +66,46 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     of its host. Other columns pass through, and one named ``text`` is replaced.
     """
     prepare(pages.sparkSession)
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    rows = lookup_join(packed(pages, host=_host()), known, "host", F.length("wrapper") + F.length("host"), "left")
+    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper", "shapes")
+    rows = _with_wrapper(packed(pages, host=_host()), known)
     extracted = batch_udf(_extractor, "string")(F.struct("row.html", "wrapper"))
     return unpacked(rows.withColumn("extracted", extracted), text=F.col("extracted"))
 
 
+def _with_divided(whole: DataFrame, divided: DataFrame) -> DataFrame:
+    """Both kinds of wrappers. A host without a ``whole`` one has the one with most pages as its main wrapper."""
+    first_shape = F.col("shapes")[0]
+    largest = divided.groupBy("host").agg(F.max_by(first_shape, F.struct("pages", first_shape)).alias("main"))
+    marked = skew_join(divided, largest.join(whole, "host", "left_anti"), "host", "left")
+    listed = F.when(~first_shape.eqNullSafe(F.col("main")), F.col("shapes"))
+    return whole.unionByName(marked.select("host", "wrapper", listed.alias("shapes")))
+
+
+def _with_wrapper(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Give each page one ``wrapper``. Only the pages of hosts with several are parsed to choose it."""
+    host_bytes = F.length("host")
+    listing = wrappers.where(F.col("shapes").isNotNull())
+    if listing.isEmpty():
+        return lookup_join(rows, wrappers.drop("shapes"), "host", F.length("wrapper") + host_bytes, "left")
+
+    def key(shape: Column) -> Column:
+        return F.concat_ws("/", "host", shape.cast("string"))
+
+    divided = listing.select("host", F.lit(True).alias("divided")).distinct()
+    rows = lookup_join(rows, divided, "host", host_bytes, "left")
+    shape_of = row_udf(lambda page: None if page is None else _shape(wrapper_of(parse(page))), "long")
+    rows = rows.withColumn("shape", key(shape_of(F.when(F.col("divided"), F.col("row.html")))))
+    name = key(F.col("shapes")[0]).alias("name")
+    names = listing.select(name, F.explode(F.transform("shapes", key)).alias("shape"))
+    rows = lookup_join(rows, names, "shape", 2 * F.length("name"), "left")
+    rows = rows.withColumn("name", F.coalesce("name", "host"))
+    return lookup_join(rows, wrappers.select(name, "wrapper"), "name", F.length("wrapper") + F.length("name"), "left")
+
+
+def _shape(wrapper: Node) -> int:
+    return xxh3_64_intdigest(str(wrapper).encode()) >> 1
+
+
 def _host() -> Column:
     authority = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
     return F.coalesce(F.lower(F.regexp_extract("url", authority, 1)), F.lit(""))
@@ -72,39 +117,40 @@ def _wrap_pages(batches: Batches) -> Batches:
     nodes = 0
     for host, page in (row for batch in batches for row in rows_in(batch)):
         wrapper = wrapper_of(parse(page))
-        key = host, xxh3_64_intdigest(str(wrapper).encode()) >> 1
+        key = host, _shape(wrapper)
         if key in held:
             generalise(held[key], wrapper)
             continue
         held[key] = wrapper
-        nodes += _size(wrapper)
+        nodes += wrapper.size()
         if nodes > _NODES_PER_TASK:
-            yield _as_batch((*key, encode(wrapper)) for key, wrapper in held.items())
+            yield _as_batch((*key, encode(wrapper), wrapper.size()) for key, wrapper in held.items())
             held, nodes = {}, 0
-    yield _as_batch((*key, encode(wrapper)) for key, wrapper in held.items())
+    yield _as_batch((*key, encode(wrapper), wrapper.size()) for key, wrapper in held.items())
 
 
 def _merge_shares(batches: Batches, max_nodes: int) -> Batches:
     merged = []
     for key, rows in groupby((row for batch in batches for row in rows_in(batch)), key=lambda row: row[:2]):
-        merged.append((*key, _merged(rows, max_nodes)))
+        merged.append((*key, *_merged(rows, max_nodes)))
         if len(merged) * max_nodes > _NODES_PER_TASK:
             yield _as_batch(merged)
             merged = []
     yield _as_batch(merged)
 
 
-def _merged(rows: Iterator[tuple], max_nodes: int) -> bytes | None:
+def _merged(rows: Iterator[tuple], max_nodes: int) -> tuple[bytes | None, int | None]:
+    """The one wrapper of a share and its size, or nulls if the host has to be divided by layout."""
     wrapper = None
     for _, same_shape in groupby(rows, key=lambda row: row[2]):
         first = next(same_shape)[3]
         if first is None:
-            return None
+            return None, None
         summed = reduce(generalise, (decode(row[3]) for row in same_shape), decode(first))
-        wrapper = summed if wrapper is None or _size(summed) > max_nodes else generalise(wrapper, summed)
-        if _size(wrapper) > max_nodes:
-            return None
-    return encode(wrapper)
+        wrapper = summed if wrapper is None else generalise(wrapper, summed)
+        if wrapper.size() > max_nodes:
+            return None, None
+    return encode(wrapper), wrapper.size()
 
 
 def _extractor():
@@ -124,9 +170,5 @@ def _extractor():
     return lambda rows: pa.array(map(extract, *(column.to_pylist() for column in rows.flatten())), pa.string())
 
 
-def _size(wrapper: Node) -> int:
-    return sum(1 for _ in wrapper.walk())
-
-
 def _as_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), _PARTIAL_TYPE))

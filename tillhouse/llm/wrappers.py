@@ -55,6 +55,10 @@ class Node:
             yield (node := pending.pop())
             pending += reversed(node.children)
 
+    def size(self) -> int:
+        """The number of nodes."""
+        return sum(1 for _ in self.walk())
+
     def members(self) -> list[Node]:
         """The children, with groups opened."""
         return [node for child in self.children for node in (child.children if child.label == GROUP else [child])]
@@ -163,8 +167,11 @@ def _aligned(wrapper: Node, other: Node, pages: int | None) -> list[Node]:
                 merged.append(one)
     groups = (child.children for child in wrapper.children + other.children if child.label == GROUP)
     repeats = [(place[members[0]], place[members[-1]]) for members in groups]
+    places_of: dict[str, list[int]] = {}
+    for index, node in enumerate(merged):
+        places_of.setdefault(node.label, []).append(index)
     for at in unmatched:
-        twins = [index for index, node in enumerate(merged) if index != at and node.label == merged[at].label]
+        twins = [index for index in places_of[merged[at].label] if index != at]
         if twins:
             repeats.append(tuple(sorted((at, min(twins, key=lambda index: abs(index - at))))))
     return _grouped(merged, repeats, wrapper.pages)
