@@ -34,6 +34,33 @@ def test_lines_go_as_if_all_were_compared(spark, small_pieces, rng, max_edits):
     )
 
 
+def test_unspaced_and_short_lines_have_near_matches(spark):
+    # These lines and their typos are made up for the test. Each comes with whether it stays.
+    lines = [
+        ("本网站的所有内容均受版权保护", True),
+        ("本网站的所有内容都受版权保护", False),
+        ("本网站所有内容均受版权保护", False),
+        ("本网站的部分内容均受版权保护", True),
+        ("このページをともだちにおくる", True),
+        ("このページをともだちへおくる", False),
+        ("สงวนลิขสิทธิ์ทั้งหมด", True),
+        ("สงวนลิขสิทธิทั้งหมด", False),
+        ("Read more in our café", True),
+        ("Read more in our cafe", False),
+        ("Rea  more in our café", False),
+        ("Read more in o ur café", False),
+        ("Read less in our café", True),
+        ("one two three four five six seven", True),
+        ("one two three fours five six seven", False),
+        ("Step 1 of 3", True),
+        ("Step 2 of 3", True),
+        ("第一章的内容", True),
+        ("第二章的内容", True),
+    ]
+    result = dedup_lines(frame(spark, [(doc_id, line) for doc_id, (line, _) in enumerate(lines)]))
+    assert rows_of(result, "doc_id", "text") == [(doc_id, line * stays) for doc_id, (line, stays) in enumerate(lines)]
+
+
 def test_odd_rows(spark, rng):
     long, uniform = prose(rng, 50_000), "la " * 20_000
     rows = [(None, "Hello\nown"), (1, None), (2, ""), (3, "Hello\r\n\r\n Hello "), (4, long), (4, long)]

@@ -7,6 +7,7 @@ So every line emits its deletion variants as hashed keys, and lines meet on equa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice
@@ -26,16 +27,24 @@ from tillhouse.operators.skew import skew_join
 
 _LINES = "array<struct<number: int, digest: binary, ends: array<long>>>"
 _VARIANTS_PER_BATCH = 1 << 17
+# In a line of fewer words, such as a heading or a label, even one character changes the meaning.
+_MIN_SHORT_WORDS = 5
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese are written without spaces, so each character counts as a word.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
     """Remove from ``text`` every line that an earlier line matches, and add ``n_lines`` and ``n_removed``.
 
-    Lines are ordered by ``doc_id``, then by place, and compared as words between ASCII white space. They
-    match if their words are equal, or if both have ``min_words`` or more and differ by at most
-    ``max_edits`` inserted, deleted or replaced words. The earlier line counts even if it is removed
-    itself. Blank lines always stay and are not counted. A line of ``n`` words has about
-    ``n ** max_edits`` variants, so bounds above 1 suit short lines only.
+    Lines are ordered by ``doc_id``, then by place, and compared as words between ASCII white space. In
+    scripts without spaces each character is a word. Lines match if their words are equal, or if both have
+    ``min_words`` or more and differ by at most ``max_edits`` inserted, deleted or replaced words. Two shorter
+    lines with at least five spaced words each match within ``max_edits`` characters, a run of white space
+    being one. The earlier line counts even if it is removed itself. Blank lines always stay and are not
+    counted. A line of ``n`` words or characters has about ``n ** max_edits`` variants, so bounds above 1
+    suit short lines only.
 
     Null and empty texts stay as they are, and lines of any length are compared whole. Null ids come
     last, and rows that share an id are ordered by a hash of their text. Rows equal in both count as one
@@ -54,7 +63,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
         staying = firsts.groupBy("doc").agg(F.collect_list("number").alias("numbers"))
         if max_edits:
             suspects = scratch.table(_with_line_texts(_suspects(firsts, max_edits), keyed))
-            echoes = suspects.join(_echoes(suspects.select("line", "text"), max_edits, scratch), "line", "left_semi")
+            matched = _echoes(suspects.select("line", "text"), max_edits, min_words, scratch)
+            echoes = suspects.join(matched, "line", "left_semi")
             going = echoes.groupBy("doc").agg(F.collect_list("number").alias("going"))
             numbers = F.coalesce(F.array_except("numbers", "going"), "numbers")
             staying = staying.join(going, "doc", "left").select("doc", numbers.alias("numbers"))
@@ -91,7 +101,7 @@ def _with_line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _echoes(lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+def _echoes(lines: DataFrame, max_edits: int, min_words: int, scratch: Scratch) -> DataFrame:
     """The ids of the ``lines`` that are within ``max_edits`` of an earlier one.
 
     A word that both lines delete at the same gap is one replacement, and any other deletion is an edit
@@ -100,7 +110,7 @@ def _echoes(lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """
     gaps = [f"gap_{index}" for index in range(max_edits)]
     schema = ", ".join(f"{name} long" for name in ("variant", "line", *gaps))
-    variants = scratch.table(lines.mapInArrow(partial(_emit_variants, gap_names=gaps), schema))
+    variants = scratch.table(lines.mapInArrow(partial(_emit_variants, gap_names=gaps, min_words=min_words), schema))
     shared = variants.groupBy("variant").agg((F.min("line") < F.max("line")).alias("shared")).where("shared")
     keys = scratch.table(
         skew_join(variants, shared, "variant", "left_semi").select(
@@ -124,7 +134,7 @@ def _echoes(lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     sides = pairs.join(lines, "line").join(lines.toDF("earlier", "earlier_text"), "earlier")
 
     def verified(line: int, text: bytes, earlier: bytes) -> Iterator[tuple[int]]:
-        if edit_distance(text.split(), earlier.split()) <= max_edits:
+        if edit_distance(_symbols(text, min_words), _symbols(earlier, min_words)) <= max_edits:
             yield (line,)
 
     return flat_map(sides.select("line", "text", "earlier_text"), verified, "line long")
@@ -136,14 +146,32 @@ def _subsets(columns: Sequence[str]) -> Column:
     return F.array_distinct(F.array(*(F.array_compact(F.array(*subset).cast("array<long>")) for subset in chosen)))
 
 
+def _words(line: bytes) -> list[bytes]:
+    if line.isascii():
+        return line.split()
+    return _UNSPACED.sub(r" \g<0> ", line.decode(errors="surrogateescape")).encode(errors="surrogateescape").split()
+
+
+def _symbols(line: bytes, min_words: int, words: list[bytes] | None = None) -> list[bytes]:
+    """What a line's edits are counted in: its words, its characters if it is short, or nothing if it must be equal."""
+    words = words or _words(line)
+    if len(words) >= min_words:
+        return words
+    if len(spaced := line.split()) < _MIN_SHORT_WORDS:
+        return []
+    # The leading space keeps a character from equalling a word.
+    return [b" %d" % ord(character) for character in b" ".join(spaced).decode(errors="surrogateescape")]
+
+
 def _describe_lines(text: bytes, min_words: int) -> list[tuple[int, bytes, list[int]]]:
     """Each line's number and digest, and hashes of a head and a tail of which one edit spares one."""
     described = []
     for number, line in enumerate(text.split(b"\n")):
-        if words := line.split():
-            # The spared part has half the longer line's words. Rounding makes that mostly one length, not two.
-            halves = {_rounded(len(words) // 2), _rounded((len(words) + 1) // 2)} if len(words) >= min_words else ()
-            parts = (part for half in halves for part in enumerate((words[:half], words[len(words) - half :])))
+        if words := _words(line):
+            count = len(symbols := _symbols(line, min_words, words))
+            # The spared part has half the longer line's symbols. Rounding makes that mostly one length, not two.
+            halves = {_rounded(count // 2), _rounded((count + 1) // 2)} if symbols else ()
+            parts = (part for half in halves for part in enumerate((symbols[:half], symbols[count - half :])))
             ends = [xxh3_64_intdigest(b" ".join(part), side) >> 1 for side, part in parts]
             described.append((number, xxh3_128_digest(b" ".join(words)), ends))
     return described
@@ -155,7 +183,7 @@ def _rounded(number: int) -> int:
     return number >> spare << spare
 
 
-def _emit_variants(batches: Batches, gap_names: Sequence[str]) -> Batches:
+def _emit_variants(batches: Batches, gap_names: Sequence[str], min_words: int) -> Batches:
     def as_batch(parts: list[np.ndarray]) -> pa.RecordBatch:
         variant, line, *gaps = np.concatenate(parts, axis=1)
         columns = [variant, line, *(pa.array(gap, mask=gap < 0) for gap in gaps)]
@@ -163,7 +191,7 @@ def _emit_variants(batches: Batches, gap_names: Sequence[str]) -> Batches:
 
     pending, count, weights = [], 0, odd_multipliers(0)
     for line, text in (row for batch in batches for row in rows_in(batch)):
-        words = hashes_of(text.split())
+        words = hashes_of(_symbols(text, min_words))
         if len(words) > len(weights):
             weights = odd_multipliers(2 * len(words))
         for variants, gaps in _deletion_variants(words, weights, len(gap_names)):
