@@ -22,7 +22,7 @@ from tillhouse.llm.secret_scan import scan_secrets
 
 def known_shapes(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), 0, "assign") for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [(*m.span(), 0, "assign") for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [(*m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [f"{kind}:{start}:{end}" for start, end, _, kind in sorted(spans, key=lambda span: (span[0], span[2]))]
@@ -63,6 +63,12 @@ def test_known_shapes_match_a_plain_search(spark, tmp_path, rng):
         assert hashlib.sha256(shaped.encode()).hexdigest() == record["base_sha256"]
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark):
+    texts = ['😀 Token = "' + "ab" * 12 + '"', "password = 12345"]
+    found = dict(scan_secrets(frame(spark, enumerate(texts))).collect())
+    assert found == {0: [("assign", 2, 35), ("hex", 11, 35)], 1: []}
+
+
 def test_random_keys_are_found_and_long_words_are_not(spark, rng):
     encodings = [name for name in ALPHABETS if name != "hex"]
     keys = ["".join(rng.choices(ALPHABETS[name], k=length)) for name in encodings for length in (24, 32, 40, 64, 200)]

@@ -15,7 +15,7 @@ from tillhouse.llm.randomness import ALPHABETS, infer_encoding, randomness_p_val
 from tillhouse.llm.scratch import stored
 from tillhouse.llm.tasks import arrow_type, batch_udf, prepare
 
-# Known shapes of secrets. The pattern's last group is the secret, and the number its least length.
+# Known shapes of secrets. The whole match is reported if the pattern's last group has the given least length.
 SHAPES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -37,7 +37,8 @@ def scan_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     """Return ``doc_id`` and ``secrets``, the spans (``kind``, ``start``, ``end``) found in each text.
 
     Spans count code points, end exclusive, and are ordered by start, then kind as in ``KINDS``.
-    Matches of ``SHAPES`` are always reported. Every other token of ``min_length`` or more key
+    Matches of ``SHAPES`` are always reported, and whole, so the span of an assignment runs from its
+    keyword to the end of its value. Every other token of ``min_length`` or more key
     characters takes the randomness tests for its encoding. The Benjamini-Hochberg procedure then
     dismisses the orderly ones, over the whole corpus but apart for each encoding and band of lengths,
     so that at most ``false_discovery_rate`` of those dismissed are expected to be real keys. Among
@@ -89,19 +90,21 @@ def _scan_batch(texts: pa.Array, min_length: int) -> Iterator[tuple[list, list]]
     # Arrow's automaton tells at a fraction of Python's cost which patterns occur in a text at all.
     occurring = zip(*(pc.match_substring_regex(texts, pattern).to_pylist() for pattern in patterns))
     for text, (*has_shape, has_token) in zip(texts.to_pylist(), occurring):
-        shaped = [
-            (match.start(match.lastindex), kind, match.end())
+        matches = [
+            (kind, match)
             for kind, (pattern, least) in enumerate(SHAPES.values())
             if has_shape[kind]
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= least
         ]
-        yield shaped, list(_tested_tokens(_blanked(text, shaped), token, min_length)) if has_token else []
+        shaped = [(match.start(), kind, match.end()) for kind, match in matches]
+        values = [match.span(match.lastindex) for _, match in matches]
+        yield shaped, list(_tested_tokens(_blanked(text, values), token, min_length)) if has_token else []
 
 
-def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
     parts, done = [], 0
-    for start, _, end in sorted(spans):
+    for start, end in sorted(spans):
         if end > done:
             parts += text[done:start], " " * (end - max(start, done))
             done = end
