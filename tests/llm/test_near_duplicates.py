@@ -73,6 +73,25 @@ def test_the_prefix_filter_loses_no_pair_and_stays_out_of_components(spark, rng)
     assert {(low, high) for low, high in across if linked(sets[low], sets[high])} <= proposed < across
 
 
+def test_variants_that_only_share_an_edit_are_not_paired(spark, rng):
+    original = prose(rng, 150).split()
+
+    def variant():
+        edited = rng.sample(range(150), rng.randint(1, 8))
+        words = ("the" if at in edited else word for at, word in enumerate(original))
+        return frozenset(shingle_hashes(" ".join(words).encode(), 5).view("int64").tolist())
+
+    sets = list(dict.fromkeys(variant() for _ in range(600)))
+    links = {(low, high) for low, high in combinations(range(len(sets)), 2) if linked(sets[low], sets[high])}
+    connected = {node for link in links for node in link} - {min(links)[0]}
+    rows = [(node, -1 if node in connected else node, list(members)) for node, members in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, component long, members array<long>")
+    with Scratch(spark) as scratch:
+        proposed = set(rows_of(pairs_across_components(table, 75, scratch)))
+    assert {link for link in links if not connected.issuperset(link)} <= proposed
+    assert len(proposed - links) < len(sets)
+
+
 def test_one_row_stays_of_groups_with_repeated_and_null_ids(spark, rng):
     one, two, three = (prose(rng, 100) for _ in range(3))
     rows = [

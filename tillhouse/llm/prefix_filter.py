@@ -1,55 +1,92 @@
-"""Lossless candidates for set similarity, by prefix and position filtering (Xiao et al., 2008).
+"""Lossless candidates for set similarity, by prefix and position filtering (Xiao et al., 2008) and bitmaps.
 
 With the members of every set in one order, rarest first, two similar sets must share a member near
-the front of both. What many sets have in common sorts last and joins nothing.
+the front of both. What many sets have in common sorts last and joins nothing. Variants of one text
+still meet through any edit that they share, so the join also compares their bitmaps (Sandes et al.,
+2020): every bit in which those differ proves a member that only one of the two has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import Scratch
+from tillhouse.llm.tasks import row_udf
 from tillhouse.operators.skew import skew_join
 
+_BITMAP_WORDS = 32
+_FRONT = "struct<bitmap: array<long>, keys: array<long>, rests: array<long>>"
+
 
 def pairs_across_components(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Every pair (``low``, ``high``) of ``sets`` that lie in different components and may be similar.
 
-    ``sets`` has ``node``, ``component`` and the array ``members``. Sets of one component are never paired.
+    ``sets`` has ``node``, ``component`` and the array ``members``. Sets of one component are never paired,
+    and those of the component that holds a key most often are not even compared with each other.
     """
     prefixes = scratch.table(_prefixes(sets, percent))
 
     def enough(rest: str, smaller: str, larger: str) -> Column:
         return (100 + percent) * F.col(rest) >= percent * (F.col(smaller) + F.col(larger))
 
-    smaller = prefixes.where(enough("rest", "size", "size")).toDF(
-        "member", "other", "theirs", "their_size", "their_rest"
+    offers = (
+        prefixes.where(enough("rest", "size", "size"))
+        .groupBy("key", "component")
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        .groupBy("key")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.min("size").alias("least_size"))
     )
-    offers = smaller.groupBy("member", "theirs").agg(F.min("their_size").alias("least_size"))
-    promising = skew_join(prefixes, offers, "member").where(
-        (F.col("theirs") != F.col("component")) & enough("rest", "least_size", "size")
+    columns = ["node", "component", "size", "rest", "unshared", "bitmap"]
+    promising = (
+        skew_join(prefixes, offers, "key")
+        .where(enough("rest", "least_size", "size"))
+        .select("key", (F.col("component") == F.col("main")).alias("in_main"), *columns)
     )
-    pairs = skew_join(smaller, promising, ["member", "theirs"]).where(
-        (F.col("their_size") <= F.col("size"))
+    meets = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    smaller = promising.where(enough("rest", "size", "size")).select(
+        "key", F.explode(meets).alias("in_main"), *(F.col(name).alias(f"their_{name}") for name in columns)
+    )
+    flips = (F.get("bitmap", word).bitwiseXOR(F.get("their_bitmap", word)) for word in range(_BITMAP_WORDS))
+    differing = sum(map(F.bit_count, flips), F.col("unshared") + F.col("their_unshared"))
+    pairs = skew_join(smaller, promising, ["key", "in_main"]).where(
+        (F.col("their_component") != F.col("component"))
+        & (F.struct("their_size", "their_node") < F.struct("size", "node"))
         & enough("rest", "their_size", "size")
         & enough("their_rest", "their_size", "size")
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("their_size")))
     )
-    return pairs.select(F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")).distinct()
+    ends = "node", "their_node"
+    return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The front of each set, with ``rest``: how many members it has from each one on."""
+    """The front of each set, with ``rest``: how many members it has from each ``key`` on.
+
+    Members that the same sets hold, such as the shingles around one word, have one key and meet only once.
+    """
     owners = ["node", "component", "size"]
     rows = sets.withColumn("size", F.size("members").cast("long")).select(*owners, F.explode("members").alias("member"))
+    holders = rows.groupBy("member").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("key"))
     # A member of a single set joins nothing. It would sort first, so leaving it out changes no other's rest.
-    shared = rows.groupBy("member").count().where(F.col("count") > 1)
-    ordered = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
+    shared = holders.where(F.col("count") > 1)
+    front = row_udf(_front, _FRONT)("shared.member", "shared.key", F.ceil(percent * F.col("size") / 100))
+    entries = F.inline(F.arrays_zip("front.keys", "front.rests")).alias("key", "rest")
     return (
         skew_join(rows, shared, "member")
         .groupBy(*owners)
-        .agg(ordered.alias("members"), F.count("*").alias("shared"))
-        .select(*owners, "shared", F.posexplode("members").alias("place", "member"))
-        .select("member", *owners, (F.col("shared") - F.col("place")).alias("rest"))
-        .where(100 * F.col("rest") >= percent * F.col("size"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key", "member"))).alias("shared"))
+        .select(*owners, (F.col("size") - F.size("shared")).alias("unshared"), front.alias("front"))
+        .select(*owners, "unshared", "front.bitmap", entries)
     )
+
+
+def _front(members: Sequence[int], keys: Sequence[int], least_rest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bitmap in which each member flips one bit, and the distinct keys with a rest of ``least_rest`` or more."""
+    bits = 64 * _BITMAP_WORDS
+    flipped = np.bincount(np.array(members, np.int64) % bits, minlength=bits) % 2
+    leading, places = np.unique(np.array(keys[: max(len(keys) - least_rest + 1, 0)], np.int64), return_index=True)
+    return np.packbits(flipped).view(np.int64), leading, len(keys) - places
