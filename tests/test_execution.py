@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, extract_dir, rows_of
-from tillhouse.operators import arrival_order
+from tillhouse.operators import arrival_order, skew
 from tillhouse.operators.cleaning import clean_products, with_purchase_date
 from tillhouse.operators.inventory import allocate_stock
-from tillhouse.operators.joins import with_category
+from tillhouse.operators.joins import not_stored, with_category
 from tillhouse.operators.windows import Windows, sliding_category_sales, watermarked_category_sales
 from tillhouse.queries import dashboard, operations, sales, topic
 from tillhouse.session import checkpointed, concurrently, scratch_folder, with_settings
@@ -95,6 +95,16 @@ def test_a_file_listing_is_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in plan_of(keys.join(list_files(spark, str(tmp_path)), "file_key", "left"))
 
 
+def test_many_new_rows_are_not_broadcast_however_small_they_are_estimated(spark):
+    rows, stored = (spark.range(start, 60).selectExpr("id", "nullif(id % 2, 0) AS odd") for start in (0, 3))
+    assert "Broadcast" in plan_of(not_stored(rows, stored))
+    assert rows_of(not_stored(rows, stored)) == [(0, None), (1, 1), (2, None)]
+    with patch.object(skew, "MAX_BROADCAST_KEYS", 50):
+        assert "Broadcast" not in plan_of(not_stored(rows, stored))
+        assert "Broadcast" not in plan_of(skew.skew_join(stored, skew.counted_side(rows), "id", "left_anti"))
+        assert rows_of(not_stored(rows, stored)) == [(0, None), (1, 1), (2, None)]
+
+
 def test_summing_panes_gives_the_same_windows_for_any_size_and_slide(spark, awkward_extract):
     staged = Extract(spark, awkward_extract).table("stage_purchases")
     purchases = staged.where("quantity < 1000").withColumn("product_category", F.lit("all"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import with_purchase_date
-from tillhouse.operators.skew import HotKeys, salted_left_join, skew_join
+from tillhouse.operators.skew import HotKeys, has_few_rows, salted_left_join, skew_join
 from tillhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, PRODUCT, PURCHASE_FACT
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -58,12 +58,14 @@ def enrich_purchases(
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that ``stored`` does not hold, comparing all their columns with nulls being equal.
 
-    ``stored`` is first cut down to the rows in question, so that a small ``rows`` spares it a shuffle.
+    If ``rows`` are few, ``stored`` is first cut down to them, which spares it a shuffle. Otherwise
+    nothing is broadcast, so no task holds more than its own share of either side.
     """
     whole_row = F.struct(*rows.columns).alias("_row")
-    incoming = rows.select(whole_row)
-    known = stored.select(whole_row).join(incoming, "_row", "left_semi")
-    return incoming.join(known, "_row", "left_anti").select("_row.*")
+    incoming, known = rows.select(whole_row), stored.select(whole_row)
+    if has_few_rows(incoming):
+        known = known.join(F.broadcast(incoming), "_row", "left_semi")
+    return incoming.join(known.hint("merge"), "_row", "left_anti").select("_row.*")
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:

@@ -29,6 +29,19 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
+def counted_side(keys: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if its rows are few and for a sort-merge join if not.
+
+    Spark's own estimate can be far too small, as it is for decoded JSON, and would broadcast millions of rows.
+    """
+    return F.broadcast(keys) if has_few_rows(keys) else keys.hint("merge")
+
+
+def has_few_rows(keys: DataFrame) -> bool:
+    """Whether a narrow table is small enough to be broadcast, by counting it."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def find_hot_keys(keys: DataFrame, share: float = 0.01) -> HotKeys:
     """For each column at most ``1 / share`` values, among them all that fill that share of the rows."""
     return dict(zip(keys.columns, keys.freqItems(keys.columns, share).first()))

@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
 )
 from tillhouse.operators.joins import not_stored
 from tillhouse.operators.messages import decode_purchases, markers_of, purchases_of
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import counted_side, skew_join
 from tillhouse.schemas import PURCHASE
 from tillhouse.session import cached, checkpointed, concurrently
 from tillhouse.sources.lake import Lake
@@ -96,7 +96,7 @@ def merge_new_purchases(messages: DataFrame, table: CatalogTable) -> None:
     """
     stored = table.read_for_rewrite()
     decoded = checkpointed(decode_purchases(messages).select("kind", *PURCHASE.names))
-    cancelled = markers_of(decoded).distinct()
+    cancelled = counted_side(checkpointed(markers_of(decoded).distinct()))
     arrivals = skew_join(clean_purchases(purchases_of(decoded)), cancelled, "purchase_id", "left_anti")
     same_days = stored.where(on_dates("purchase_date", distinct_dates(with_purchase_date(decoded), "purchase_date")))
     additions = checkpointed(not_stored(arrivals, same_days))
