@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import with_purchase_date
+from tillhouse.operators.date_blocks import with_date_blocks
 from tillhouse.operators.skew import HotKeys, has_few_rows, salted_left_join, skew_join
-from tillhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, PRODUCT, PURCHASE_FACT
+from tillhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, PRODUCT, PURCHASE, PURCHASE_FACT
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -28,8 +29,17 @@ def with_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def purchase_product_facts(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Every purchase with the attributes of its product, if any, and the parts of its date."""
-    joined = skew_join(with_purchase_date(purchases), products.select(*PRODUCT.names), "product_id", "left")
+    """Every purchase with the attributes of its product, if any, and the parts of its date.
+
+    The purchases are shuffled once, into blocks of days, and each product is sent to the blocks that
+    sell it. So the result can be stored by date without another shuffle, and a best seller is no hot key.
+    """
+    placed, blocks = with_date_blocks(purchases.select(*PURCHASE.names), "purchased_at", "block")
+    sold_in = placed.select("product_id", "block").distinct()
+    offers = sold_in.join(products.select(*PRODUCT.names), "product_id").repartitionById(blocks, "block")
+    joined = with_purchase_date(
+        placed.repartitionById(blocks, "block").join(offers.hint("shuffle_hash"), ["block", "product_id"], "left")
+    )
     parts = {"purchase_year": F.year, "purchase_month": F.month, "purchase_day": F.dayofmonth}
     return joined.withColumns({name: part("purchase_date") for name, part in parts.items()}).select(
         *PURCHASE_FACT.names

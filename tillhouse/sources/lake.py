@@ -93,12 +93,14 @@ class Lake:
         return CatalogTable(self.spark, f"{self.database}.{name}", columns, partition_column, self.table_format)
 
     def facts(self) -> FolderTable:
-        """Every staged purchase with its product, by year, month and day."""
+        """Every staged purchase with its product, by year, month and day, laid out by ``purchase_product_facts``."""
         return FolderTable(
             self.spark,
             f"{self.root}/purchase_product_facts",
             schema(schemas.PURCHASE_FACT, run_date=DATE),
             ("purchase_year", "purchase_month", "purchase_day"),
+            prearranged=True,
+            compression="zstd",
         )
 
     def stream_folder(self, stream: str) -> str:
