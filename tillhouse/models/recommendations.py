@@ -1,8 +1,9 @@
 """Product suggestions from what customers of the same taste have bought.
 
 A taste is a distribution over products, and every customer has the one that best explains their whole
-history. Tastes and customers are fitted to each other in turns. A turn costs at most one row per
-purchased product and taste: no two products are ever paired.
+history. Tastes and customers are fitted to each other in turns. In a turn each block of customers receives
+one vector of evidence per product that it holds, and adds those up in place. No two products are ever
+paired, and no row is made per purchase and taste.
 """
 
 from __future__ import annotations
@@ -10,15 +11,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.operators.cleaning import usable_purchases
 from tillhouse.operators.ordering import top_per_group, with_row_number
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import counted_side, skew_join
 from tillhouse.session import checkpointed
 
+# A longer history is cut into pieces of about this many products.
+PIECE_PRODUCTS = 256
+# About how many purchased products one task weighs at a time.
+BLOCK_PRODUCTS = 200_000
+
+_PIECES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -45,67 +56,159 @@ def product_recommendations(
     taste, and a customer who owns n of them only needs the first n + ``k``.
     """
     training = usable_purchases(purchases).where(F.col("purchased_at") < instant(cutoff))
-    histories = training.select("customer_id", "product_id").distinct()
-    owned = with_row_number(histories, "place", ["product_id"], ["customer_id"])
-    buyers = owned.groupBy("product_id").count()
-    popularity = with_row_number(buyers, "place", [F.desc("count"), "product_id"]).select(
-        "product_id", "place", F.try_divide("count", F.lit(owned.count())).alias("share")
+    owned = checkpointed(training.select("customer_id", "product_id").distinct())
+    total = owned.count()
+    # A product's place by popularity stands for it, as its ``item``.
+    popularity = with_row_number(owned.groupBy("product_id").count(), "item", [F.desc("count"), "product_id"]).select(
+        "product_id", "item", F.try_divide("count", F.lit(total)).alias("share")
     )
-    tastes = _fit_tastes(checkpointed(skew_join(owned.drop("place"), popularity, "product_id")), settings)
-    members = skew_join(owned, tastes, "customer_id")
+    popularity = counted_side(checkpointed(popularity))
+    blocks = max(purchases.sparkSession.sparkContext.defaultParallelism, -(-total // BLOCK_PRODUCTS))
+    members = _fit_tastes(_histories(owned, popularity, blocks), popularity, blocks, settings)
     rankings = _rankings(_taste_counts(members), popularity, k, settings)
-    places = _with_more_places(members, "customer_id", k).drop("product_id")
-    candidates = skew_join(places, rankings, ["taste", "place"])
-    new = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
-    best = top_per_group(new, "suggestion_rank", k, ["place"], ["customer_id"])
-    return best.select("customer_id", "suggestion_rank", "product_id", "score")
+    whole = F.col("pieces") == 1
+    return _from_heads(members.where(whole), rankings, k).union(_from_places(members.where(~whole), rankings, k))
+
+
+def _histories(owned: DataFrame, popularity: DataFrame, blocks: int) -> DataFrame:
+    """Each customer's ``items`` as one row for each of their ``pieces``, which are dealt out to the blocks."""
+    long = owned.groupBy("customer_id").agg(F.ceil(F.count("*") / PIECE_PRODUCTS).alias("pieces")).where("pieces > 1")
+    items = skew_join(owned, popularity, "product_id").select("customer_id", "item")
+    return checkpointed(
+        skew_join(items, counted_side(checkpointed(long)), "customer_id", "left")
+        .fillna({"pieces": 1})
+        .withColumn("piece", F.pmod(F.xxhash64("item"), "pieces"))
+        .repartition("customer_id", "piece")
+        .groupBy("customer_id", "piece", "pieces")
+        .agg(F.collect_list("item").alias("items"))
+        .select("customer_id", "pieces", "items", F.pmod(F.xxhash64("customer_id", "piece"), blocks).alias("block"))
+    )
 
 
-def _fit_tastes(owned: DataFrame, settings: Settings) -> DataFrame:
-    """Each customer's ``taste``. They start grouped by the least popular of the best sellers that they own."""
-    customers = owned.select("customer_id").distinct().count()
+def _fit_tastes(histories: DataFrame, popularity: DataFrame, blocks: int, settings: Settings) -> DataFrame:
+    """Add each customer's ``taste``. They start grouped by the least popular of the best sellers that they own."""
+    customers = histories.select("customer_id").distinct().count()
     number = min(settings.max_tastes, customers // settings.customers_per_taste)
-    seed = F.when(F.col("place") <= number, F.col("place")).otherwise(1)
-    tastes = owned.groupBy("customer_id").agg(F.max(seed).alias("taste"))
+    items = histories.select("customer_id", "block", F.explode("items").alias("item"))
+    seed = F.when(F.col("item") <= number, F.col("item")).otherwise(1)
+    holders = items.select("item", "block").distinct().repartition("item")
+    routes = checkpointed(
+        holders.groupBy("item").agg(F.collect_list("block").alias("blocks")).join(popularity.drop("product_id"), "item")
+    )
+
+    def with_tastes(tastes: DataFrame) -> DataFrame:
+        return checkpointed(skew_join(histories, tastes.hint("merge"), "customer_id"))
+
+    members = with_tastes(items.groupBy("customer_id").agg(F.max(seed).alias("taste")))
+    totals = f"customer_id {histories.schema['customer_id'].dataType.simpleString()}, taste long, evidence long"
     for _ in range(settings.turns):
-        members = skew_join(owned, tastes, "customer_id")
-        # A customer's own purchase is no evidence for the taste that they already have.
-        others = F.col("buyers") - (F.col("taste") == F.col("own")).cast("int")
-        lift = others / (F.col("size") + settings.prior) / F.col("share")
-        # Whole numbers add up to the same in any order, so ties fall the same way in every run.
-        evidence = F.sum((F.log1p(settings.taste_odds * lift) * 1e6).cast("long"))
-        tastes = checkpointed(
-            skew_join(members.withColumnRenamed("taste", "own"), _taste_counts(members), "product_id")
+        sides = members, _evidence(_taste_counts(members), routes, settings)
+        pieces, vectors = (side.repartition(blocks, "block").groupBy("block") for side in sides)
+        members = with_tastes(
+            pieces.cogroup(vectors)
+            .applyInArrow(_total_evidence, totals)
             .groupBy("customer_id", "taste")
-            .agg(evidence.alias("evidence"))
+            .agg(F.sum("evidence").alias("evidence"))
             .groupBy("customer_id")
             .agg(F.max(F.struct("evidence", "taste"))["taste"].alias("taste"))
         )
-    return tastes
+    return members
 
 
 def _taste_counts(members: DataFrame) -> DataFrame:
-    """The ``buyers`` of each product within each taste, and the taste's ``size`` in purchased products."""
-    counts = members.groupBy("taste", "product_id").agg(F.count("*").alias("buyers"))
-    sizes = counts.groupBy("taste").agg(F.sum("buyers").alias("size"))
+    """The ``buyers`` of each item within each taste, and the taste's ``size`` in purchased products."""
+    counts = members.select("taste", F.explode("items").alias("item")).groupBy("taste", "item").count()
+    sizes = members.groupBy("taste").agg(F.sum(F.size("items")).alias("size"))
     # There are at most max_tastes sizes.
-    return counts.join(F.broadcast(sizes), "taste")
+    return counts.withColumnRenamed("count", "buyers").join(F.broadcast(sizes), "taste")
+
+
+def _evidence(counts: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
+    """Per item and ``block`` that holds it, a ``vector`` of how much it speaks for each taste that has bought it."""
+
+    def weight(others: Column) -> Column:
+        lift = others / (F.col("size") + settings.prior) / F.col("share")
+        # Whole numbers add up to the same in any order, so ties fall the same way in every run.
+        return (F.log1p(settings.taste_odds * lift) * 1e6).cast("int")
+
+    # A customer's own purchase is no evidence for the taste that they already have.
+    entry = F.array(F.col("taste").cast("int"), weight(F.col("buyers")), weight(F.col("buyers") - 1))
+    return (
+        counts.join(routes.select("item", "share").hint("merge"), "item")
+        .groupBy("item")
+        .agg(F.flatten(F.collect_list(entry)).alias("vector"))
+        .join(routes.select("item", "blocks").hint("merge"), "item")
+        .select(F.explode("blocks").alias("block"), "item", "vector")
+    )
+
+
+def _total_evidence(pieces: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The evidence for the best taste of each whole history of a block, and for every taste of the other pieces."""
+    items, lengths = vectors["item"].to_numpy(), pc.list_value_length(vectors["vector"]).to_numpy() // 3
+    order, starts = np.argsort(items), np.cumsum(lengths) - lengths
+    entries = pc.list_flatten(vectors["vector"]).to_numpy().reshape(-1, 3)
+    width, found = int(entries[:, 0].max()) + 1, []
+    for batch in pieces.to_batches(_PIECES_AT_ONCE):
+        rows = order[np.searchsorted(items, batch["items"].flatten().to_numpy(), sorter=order)]
+        sizes = lengths[rows]
+        places = np.repeat(starts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        taste, for_others, for_own = entries.take(places, axis=0).T
+        piece = np.arange(len(batch)).repeat(batch["items"].value_lengths().to_numpy()).repeat(sizes)
+        weights = np.where(taste == batch["taste"].to_numpy()[piece], for_own, for_others)
+        cells, shape = piece * width + taste, (len(batch), width)
+        totals = np.bincount(cells, weights, len(batch) * width).reshape(shape)
+        met = np.bincount(cells, minlength=totals.size).reshape(shape) > 0
+        best = width - 1 - np.where(met, totals, -np.inf)[:, ::-1].argmax(axis=1)
+        wanted = (np.arange(width) == best[:, None]) | (batch["pieces"].to_numpy() > 1)[:, None]
+        piece, taste = np.nonzero(met & wanted)
+        customer, evidence = batch["customer_id"].take(piece), totals[piece, taste].astype(np.int64)
+        found.append(pa.table({"customer_id": customer, "taste": taste, "evidence": evidence}))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _rankings(counts: DataFrame, popularity: DataFrame, k: int, settings: Settings) -> DataFrame:
     """Rank each taste's own products together with at least the ``k`` most popular of all others."""
-    own = with_row_number(counts, "place", ["product_id"], ["taste"])
-    popular = skew_join(_with_more_places(own, "taste", k).select("taste", "size", "place"), popularity, "place")
-    buyers = F.coalesce(F.max("buyers"), F.lit(0))
-    scored = (
-        own.join(popularity.drop("place"), "product_id")
-        .unionByName(popular, allowMissingColumns=True)
-        .groupBy("taste", "product_id")
-        .agg(((buyers + settings.prior * F.max("share")) / (F.max("size") + settings.prior)).alias("score"))
+    own = with_row_number(counts, "place", ["item"], ["taste"])
+    popular = _with_more_places(own, "taste", k).select("taste", "size", F.col("place").alias("item"))
+    listed = (
+        own.unionByName(popular, allowMissingColumns=True)
+        .groupBy("taste", "item")
+        .agg(F.coalesce(F.max("buyers"), F.lit(0)).alias("buyers"), F.max("size").alias("size"))
     )
+    score = (F.col("buyers") + settings.prior * F.col("share")) / (F.col("size") + settings.prior)
+    scored = skew_join(listed, popularity, "item").select("taste", "item", "product_id", score.alias("score"))
     return with_row_number(scored, "place", [F.desc("score"), "product_id"], ["taste"])
 
 
+def _from_heads(members: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """Suggestions for histories of one piece. The head of each ranking suffices, so they need no shuffle."""
+    leading = checkpointed(rankings.where(F.col("place") <= PIECE_PRODUCTS + k))
+    heads = leading.groupBy("taste").agg(F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("head"))
+    new = F.slice(F.array_except(F.slice("head", 1, F.size("items") + k), "items"), 1, k)
+    return (
+        members.join(F.broadcast(heads), "taste")
+        .select("customer_id", "taste", F.posexplode(new).alias("index", "item"))
+        .join(F.broadcast(leading), ["taste", "item"])
+        .select("customer_id", (F.col("index") + 1).alias("suggestion_rank"), "product_id", "score")
+    )
+
+
+def _from_places(members: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """Suggestions for histories of any length, with one row for each place of the ranking that they may need."""
+    places = (
+        members.groupBy("customer_id", "taste", "pieces")
+        .agg((F.sum(F.size("items")) + k).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "pieces")))
+        .repartition("customer_id", "first")
+        .select("customer_id", "taste", F.explode(F.sequence("first", "last", "pieces")).alias("place"))
+    )
+    owned = members.select("customer_id", F.explode("items").alias("item"))
+    candidates = skew_join(places, rankings.hint("merge"), ["taste", "place"])
+    new = candidates.join(owned.hint("merge"), ["customer_id", "item"], "left_anti")
+    best = top_per_group(new, "suggestion_rank", k, ["place"], ["customer_id"])
+    return best.select("customer_id", "suggestion_rank", "product_id", "score")
+
+
 def _with_more_places(rows: DataFrame, group: str, extra: int) -> DataFrame:
     """Repeat the last of each group's rows, which have the places 1 to n, for the places up to n + ``extra``."""
     sized = skew_join(rows, rows.groupBy(group).agg(F.max("place").alias("last")), group)
