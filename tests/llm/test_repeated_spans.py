@@ -8,9 +8,10 @@ from tests.llm.corpus import frame, prose, with_word_edits, write_tables
 from tests.support import rows_of, sort_rows
 from tillhouse.llm import queries
 from tillhouse.llm.anchors import Anchoring
+from tillhouse.llm.documents import sieved
 from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.scratch import Scratch
-from tillhouse.llm.suffix_array import suffix_ranks
+from tillhouse.llm.suffix_array import as_strings, suffix_ranks
 
 
 def by_counting_windows(rows, length):
@@ -37,6 +38,20 @@ def test_suffixes_are_ranked_in_their_order(spark, small_pieces, rng):
     assert all(low[1] < high[1] for low, high in pairwise(ranked) if low[0] != high[0])
 
 
+def test_strings_are_gathered_across_batches(spark, small_pieces, rng):
+    strings = {key: rng.choices(range(1, 99), k=rng.choice((1, 5, 97, 300))) for key in range(20)}
+    rows = [(key, 3 * at, value, 0) for key, values in strings.items() for at, value in enumerate(values)]
+    rows += [(key, 0, 0, 1000) for key in strings]
+    entries = spark.createDataFrame(rng.sample(rows, len(rows)), "string long, entry long, one long, other long")
+    gathered = dict(as_strings(entries, ["one", "other"], "sums").collect())
+    assert gathered == {key: [values[0] + 1000, *values[1:]] for key, values in strings.items()}
+
+
+def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    passed = {row.id for row in sieved(spark.range(50_000), spark.range(0, 50_000, 10), "id").collect()}
+    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5100
+
+
 def test_dense_short_repeats_are_removed_to_the_byte(spark, small_pieces, rng):
     texts = ["".join(rng.choices("ab", k=rng.randint(0, 160))) for _ in range(50)]
     rows = [*enumerate(texts), (50, "c" * 15), (51, "d" * 16), (52, "e" * 14), (53, "e" * 14), (54, "xyz" * 9)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import skew_join
 
 MAX_BROADCAST_BYTES = 16 << 20
+_SIEVE_WORDS = 1 << 18
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -42,3 +43,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, row_bytes: Column,
     """Join a stored ``table`` by broadcast if its measured size allows, and by a skew-proof shuffle if not."""
     size = table.select(F.sum(row_bytes + 64)).first()[0] or 0
     return rows.join(F.broadcast(table), key, how) if size <= MAX_BROADCAST_BYTES else skew_join(rows, table, key, how)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is ``wanted`` and a few others, without shuffling them.
+
+    The keys set bits in a table of bounded size, which is broadcast. A million let 6 in 100 other rows through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")

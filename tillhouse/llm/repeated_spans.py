@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.anchors import PHRASES, Anchoring
-from tillhouse.llm.documents import utf8
+from tillhouse.llm.documents import sieved, utf8
 from tillhouse.llm.scratch import Scratch, stored
 from tillhouse.llm.suffix_array import as_strings, ordered_names, suffix_ranks, with_adjacent_prefixes
 from tillhouse.llm.tasks import flat_map, prepare, row_udf
@@ -32,7 +32,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
     anchoring = Anchoring(min_length)
     rows = docs.select("doc_id", utf8().alias("data")).withColumn("digest", F.unhex(F.sha2("data", 256)))
     describe = row_udf(anchoring.describe, "struct<offsets: array<long>, stems: array<long>, contexts: array<long>>")
-    with Scratch(prepare(docs.sparkSession)) as scratch:
+    with Scratch(prepare(docs.sparkSession), dictionaries=False) as scratch:
         texts = scratch.table(
             rows.select("digest", F.length("data").alias("size"), describe("data").alias("anchors"))
             .groupBy("digest", "size")
@@ -40,8 +40,9 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("string"), "digest", "size", "copies", "anchors.*")
         )
         roles = scratch.table(_anchor_roles(texts, scratch).join(texts.drop("stems", "contexts"), "string"))
-        distinct = rows.groupBy("digest").agg(F.first("data").alias("data"))
-        wanted = distinct.join(roles.where(F.size("chosen") > 0), "digest").select("string", "data", "chosen")
+        to_sort = roles.where(F.size("chosen") > 0)
+        distinct = sieved(rows, to_sort, "digest").groupBy("digest").agg(F.first("data").alias("data"))
+        wanted = distinct.join(to_sort, "digest").select("string", "data", "chosen")
         phrases = scratch.table(flat_map(wanted, anchoring.phrases, PHRASES))
         matches = _matches(_in_suffix_order(phrases, scratch), anchoring, scratch)
         spans = _maximal_spans(matches.union(_copies(texts, roles, min_length)))
@@ -62,9 +63,13 @@ def _anchor_roles(texts: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.table(skew_join(anchors, repeated, "stem", "left_semi"))
     place = F.struct("string", "index")
     ends = shared.groupBy("stem", "context").agg(F.array(F.min(place), F.max(place)).alias("ends"))
-    chosen = ends.select(F.inline("ends")).groupBy("string").agg(F.collect_set("index").alias("chosen"))
-    every = shared.groupBy("string").agg(F.collect_list("index").alias("shared"))
-    both = every.join(chosen, "string", "left").withColumn("chosen", F.coalesce("chosen", F.array()))
+    chosen = ends.select(F.inline("ends").alias("string", "chosen"))
+    both = (
+        chosen.unionByName(shared.select("string", "index"), allowMissingColumns=True)
+        .repartition("string")
+        .groupBy("string")
+        .agg(F.collect_set("chosen").alias("chosen"), F.collect_list("index").alias("shared"))
+    )
     return both.select("string", "chosen", F.array_except("shared", "chosen").alias("echoes"))
 
 
@@ -84,7 +89,7 @@ def _in_suffix_order(phrases: DataFrame, scratch: Scratch) -> DataFrame:
     key = F.unhex(F.sha1("phrase")).alias("key")
     names = scratch.table(ordered_names(phrases.select("phrase")).select(key, "name"))
     named = skew_join(phrases.select("string", "entry", key), names, "key")
-    strings = scratch.table(as_strings(named, "name", "symbols"))
+    strings = scratch.table(as_strings(named, ["name"], "symbols"))
     ranks = suffix_ranks(strings, phrases.select(F.max("depth")).first()[0] or 1, scratch)
     chosen = phrases.where(F.col("stem").isNotNull()).select("string", "entry", "offset", "stem", "rest", "lead")
     ranked = chosen.join(ranks.select("string", F.posexplode("ranks").alias("entry", "rank")), ["string", "entry"])

@@ -43,9 +43,13 @@ def ordered_names(values: DataFrame) -> DataFrame:
     return distinct.withColumn("name", F.monotonically_increasing_id() + 1)
 
 
-def as_strings(entries: DataFrame, value: str, name: str) -> DataFrame:
-    """Gather rows of ``string``, ``entry`` and ``value`` into one array ``name`` per string."""
-    return entries.groupBy("string").agg(F.sort_array(F.collect_list(F.struct("entry", value)))[value].alias(name))
+def as_strings(entries: DataFrame, terms: Sequence[str], name: str) -> DataFrame:
+    """Gather rows of ``string``, ``entry`` and ``terms`` into one array ``name`` per string, in the order of entries.
+
+    An entry's value is the sum of its terms, each taken at its greatest if the entry has several rows.
+    """
+    by_string = entries.select("string", "entry", *terms).repartition("string").sortWithinPartitions("string")
+    return by_string.mapInArrow(partial(_gather, name=name), f"string long, {name} array<long>")
 
 
 def with_adjacent_prefixes(
@@ -71,7 +75,7 @@ def _ranks(strings: DataFrame, step: int, depth: int, scratch: Scratch) -> DataF
     triple = ["first", "second", "third"]
     sample = strings.mapInArrow(partial(_sampled_triples, step=step), _TRIPLES)
     names = scratch.table(ordered_names(sample.select(*triple)))
-    named = scratch.table(as_strings(skew_join(sample, names, triple), "name", "symbols"))
+    named = scratch.table(as_strings(skew_join(sample, names, triple), ["name"], "symbols"))
     if depth > 3 and not names.where(F.col("count") > 1).isEmpty():
         named = _ranks(named, 2 * step, -(-depth // 3), scratch)
     sampled = strings.join(named.toDF("string", "sample_ranks"), "string", "left")
@@ -93,9 +97,9 @@ def _merge(strings: DataFrame, step: int, scratch: Scratch) -> DataFrame:
     earlier = Window.partitionBy("list").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = scanned.groupBy("list", "slice").agg(F.max("sampled").alias("top"), F.max("unsampled").alias("count"))
     carried = totals.select("list", "slice", F.max("top").over(earlier), F.sum("count").over(earlier))
-    rank = F.max(F.greatest("sampled", "top")) + F.max(F.col("unsampled") + F.coalesce("count", F.lit(0)))
+    terms = {"sampled": F.greatest("sampled", "top"), "unsampled": F.col("unsampled") + F.coalesce("count", F.lit(0))}
     joined = scanned.join(F.broadcast(carried.toDF(*totals.columns)), ["list", "slice"])
-    return as_strings(joined.repartition("string").groupBy("string", "entry").agg(rank.alias("rank")), "rank", "ranks")
+    return as_strings(joined.withColumns(terms), list(terms), "ranks")
 
 
 class _Arrays:
@@ -115,6 +119,30 @@ class _Arrays:
         return self._values[np.where(entries < self._lengths[rows], self._starts[rows] + entries, -1)]
 
 
+def _gather(batches: Batches, name: str) -> Batches:
+    for batch in _whole_strings(batches):
+        order = np.lexsort((batch["entry"].to_numpy(), batch["string"].to_numpy()))
+        strings, entries, *terms = (column.to_numpy()[order] for column in batch.columns)
+        opens_string = np.append(True, strings[1:] != strings[:-1])
+        firsts = np.flatnonzero(opens_string | np.append(True, entries[1:] != entries[:-1]))
+        values = sum(np.maximum.reduceat(term, firsts) for term in terms)
+        offsets = np.append(np.flatnonzero(opens_string[firsts]), len(firsts))
+        yield pa.record_batch([strings[opens_string], pa.ListArray.from_arrays(offsets, values)], ["string", name])
+
+
+def _whole_strings(batches: Batches) -> Batches:
+    """Cut batches that are sorted by ``string`` anew, so that no string straddles two."""
+    held = []
+    for batch in filter(len, batches):
+        strings = batch["string"].to_numpy()
+        if last := int(np.searchsorted(strings, strings[-1])):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _sampled_triples(batches: Batches, step: int) -> Batches:
     for batch in batches:
         symbols = _Arrays(batch["symbols"])
