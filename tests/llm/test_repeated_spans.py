@@ -27,6 +27,14 @@ def by_counting_windows(rows, length):
         yield doc_id, data, spans, bytes(byte for byte, gone in zip(data, covered) if not gone)
 
 
+def by_counting_word_windows(rows, length):
+    """For each row, whether another has ``length`` successive words of it."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    held = [{tuple(words[at : at + length]) for at in range(len(words) - length + 1)} for words in texts]
+    holders = Counter(window for windows in held for window in windows)
+    return [any(holders[window] > 1 for window in windows) for windows in held]
+
+
 def test_suffixes_are_ranked_in_their_order(spark, small_pieces, rng):
     strings = [rng.choices([1, 2], k=rng.randint(1, 40)) for _ in range(25)] + [[1] * 26, [1, 2] * 13, [2], [1] * 26]
     table = spark.createDataFrame(list(enumerate(strings)), "string long, symbols array<long>")
@@ -76,11 +84,31 @@ def test_the_query_matches_counted_windows(spark, tmp_path, rng):
     result = queries.repeated_spans(spark, write_tables(tmp_path, documents=rows))
 
     assert rows_of(result) == sort_rows(
-        (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, data, spans, kept in by_counting_windows(rows, 400)
+        (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), shares)
+        for (doc_id, data, spans, kept), shares in zip(
+            by_counting_windows(rows, 400), by_counting_word_windows(rows, 51)
+        )
     )
 
 
+def test_passages_of_many_short_words_are_reported_and_kept(spark, small_pieces, tmp_path, rng):
+    def words(count):
+        return ["".join(rng.choices("abcdefghé", k=rng.randint(1, 4))) for _ in range(count)]
+
+    enough, too_few, own, copied, brief, source = map(words, (51, 50, 55, 51, 50, 900))
+    sharing = [[*words(30), *enough, *words(30)], [*enough, *words(5)], ["\n \t".join(enough)], copied, copied]
+    alone = [["1", *too_few, "2"], ["3", *too_few, "4"], [*own, "5", *own], brief, brief, words(300), ["a"] * 90]
+    excerpts = [[*words(rng.randrange(9)), *source[at : at + rng.randint(50, 70)]] for at in range(0, 800, 13)]
+    rows = [*enumerate(map(" ".join, sharing + alone + excerpts)), (999, None)]
+
+    result = sorted(queries.repeated_spans(spark, write_tables(tmp_path, documents=rows)).collect())
+
+    reported = [row.shares_passage for row in result]
+    assert reported[: len(sharing + alone)] == [True] * len(sharing) + [False] * len(alone)
+    assert reported == by_counting_word_windows(rows, 51)
+    assert {row.n_removed for row in result} == {0}
+
+
 def test_anchors_are_dense_and_the_same_in_every_copy(rng):
     anchoring, data = Anchoring(400), prose(rng, 25_000).encode()
     anchors = anchoring.anchors(data).tolist()

@@ -78,13 +78,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much lies in repeats of 400 bytes or more, and a digest of the rest."""
+    """Per document: how much lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    ``shares_passage`` tells whether it has over 50 successive words in common with another, removed or not.
+    """
     return remove_repeated_spans(read_texts(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 

@@ -13,42 +13,56 @@ from pyspark.sql import functions as F
 from tillhouse.llm.anchors import PHRASES, Anchoring
 from tillhouse.llm.documents import sieved, utf8
 from tillhouse.llm.scratch import Scratch, stored
+from tillhouse.llm.shared_passages import OUTLINE, WordWindows, sharing_strings
 from tillhouse.llm.suffix_array import as_strings, ordered_names, suffix_ranks, with_adjacent_prefixes
 from tillhouse.llm.tasks import flat_map, prepare, row_udf
 from tillhouse.operators.skew import skew_join
 
 
-def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_length: int = 400, passage_words: int = 51) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the ``removed`` spans of its UTF-8 bytes, and the ``kept`` bytes.
 
     A byte goes if it lies in ``min_length`` bytes that also start anywhere else, in the same text or
     another. All occurrences go, overlapping ones count, and no match crosses the end of a text. Spans
     are maximal, in order and end-exclusive. They may cut through a character, so ``kept`` is binary.
 
+    A passage of many short words can fall below ``min_length`` and stay. So the column ``shares_passage``
+    tells whether another row has ``passage_words`` successive words of this one, whatever their size and spacing.
+
     A null text is empty, a shorter text than ``min_length`` stays whole, and long ones are read to
     their end. Ids play no part and may be null or repeat. Repeated rows are copies of each other.
     Other columns are ignored, and no rows give no rows.
     """
-    anchoring = Anchoring(min_length)
+    anchoring, windows = Anchoring(min_length), WordWindows(passage_words)
     rows = docs.select("doc_id", utf8().alias("data")).withColumn("digest", F.unhex(F.sha2("data", 256)))
     describe = row_udf(anchoring.describe, "struct<offsets: array<long>, stems: array<long>, contexts: array<long>>")
+    outline = row_udf(windows.outline, OUTLINE)("data").alias("outline")
     with Scratch(prepare(docs.sparkSession), dictionaries=False) as scratch:
         texts = scratch.table(
-            rows.select("digest", F.length("data").alias("size"), describe("data").alias("anchors"))
+            rows.select("digest", F.length("data").alias("size"), describe("data").alias("anchors"), outline)
             .groupBy("digest", "size")
-            .agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
-            .select(F.monotonically_increasing_id().alias("string"), "digest", "size", "copies", "anchors.*")
+            .agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"), F.first("outline").alias("outline"))
+            .select(F.monotonically_increasing_id().alias("string"), "digest", "size", "copies", "anchors.*", "outline")
         )
-        roles = scratch.table(_anchor_roles(texts, scratch).join(texts.drop("stems", "contexts"), "string"))
+        with Scratch(docs.sparkSession, dictionaries=False) as passages:
+            sharing = scratch.table(sharing_strings(rows, texts, windows, passages))
+        roles = scratch.table(_anchor_roles(texts, scratch).join(texts.drop("stems", "contexts", "outline"), "string"))
         to_sort = roles.where(F.size("chosen") > 0)
         distinct = sieved(rows, to_sort, "digest").groupBy("digest").agg(F.first("data").alias("data"))
         wanted = distinct.join(to_sort, "digest").select("string", "data", "chosen")
         phrases = scratch.table(flat_map(wanted, anchoring.phrases, PHRASES))
         matches = _matches(_in_suffix_order(phrases, scratch), anchoring, scratch)
         spans = _maximal_spans(matches.union(_copies(texts, roles, min_length)))
-        removals = stored(spans.join(texts, "string").select("digest", "spans"))
-    marked = skew_join(rows, removals, "digest", "left").withColumn("removed", F.coalesce("spans", F.array()))
-    return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "removed", _kept().alias("kept"))
+        found = spans.join(sharing.withColumn("shares", F.lit(True)), "string", "full")
+        repeats = stored(found.join(texts, "string").select("digest", "spans", "shares"))
+    marked = skew_join(rows, repeats, "digest", "left").withColumn("removed", F.coalesce("spans", F.array()))
+    return marked.select(
+        "doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        "removed",
+        _kept().alias("kept"),
+        F.col("shares").isNotNull().alias("shares_passage"),
+    )
 
 
 def _anchor_roles(texts: DataFrame, scratch: Scratch) -> DataFrame:
