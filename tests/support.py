@@ -79,6 +79,20 @@ def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote, for a frame that has been collected or checkpointed."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        return own + [rows for index in range(node.children().size()) for rows in below(node.children().apply(index))]
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The Parquet and ORC files below a local folder, with their modification times."""
     root = Path(str(folder).removeprefix("file:"))

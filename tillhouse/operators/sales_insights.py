@@ -12,17 +12,25 @@ from tillhouse.functions.money import line_total, to_cents
 from tillhouse.operators.joins import matched_purchases, with_category
 from tillhouse.operators.ordering import top_per_group
 
-# Indexed by the grouping id of (category, month).
 _GRAINS = ["category_month", "category", "month", "total"]
 
 
 def category_month_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales and distinct buyers by category and month, with every subtotal and the grand total."""
+    """Sales and distinct buyers by category and month, with every subtotal and the grand total.
+
+    A customer's rows, at most one per category and month, are brought together before they are
+    repeated for each grain, so every task counts its own buyers and shuffles only its totals.
+    ``cube`` would forget that partitioning and shuffle each buyer once per grain.
+    """
     per_buyer = _buyer_months(with_category(purchases, products), "category")
+    # With an explicit number, adaptive execution does not merge partitions whose rows are about to multiply.
+    partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.when(F.col("grain").isin("category_month", key), F.col(key)).alias(key) for key in ("category", "month")]
     return (
-        per_buyer.cube("category", "month")
+        per_buyer.repartition(partitions, "customer_id")
+        .withColumn("grain", F.explode(F.lit(_GRAINS)))
+        .groupBy("grain", *keys)
         .agg(
-            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
             F.count_distinct("customer_id").alias("buyers"),
             *(F.sum(name).alias(name) for name in ("purchases", "items", "unit_revenue", "revenue")),
         )
