@@ -3,15 +3,17 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, table
+from tests.support import assert_same_rows, at, rows_of, shuffled_rows, table
 from tillhouse import schemas
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.identity import connected_components
 from tillhouse.operators.skew import find_hot_keys, salted_left_join
+from tillhouse.session import checkpointed, with_settings
 
 
 def checkouts(spark, baskets):
@@ -39,6 +41,33 @@ def test_huge_checkouts_are_not_expanded_into_pairs(spark):
     assert rows_of(pairs, "product_a", "product_b", "together") == [("1", "2", 3)]
 
 
+@pytest.mark.parametrize("large_checkout", [64, 3, 2])
+def test_repeated_and_incomplete_rows_change_no_figure_of_a_pair(spark, large_checkout):
+    baskets = [["a", "b"], ["a", "a", "a", "a", "b"], ["a", "b", "c", None], ["a", "b", "A", ""], ["a"], ["c"], [None]]
+    incomplete = [{"customer_id": 0}, {"purchased_at": at("10:00")}, {}]
+    ignored = table(spark, schemas.PURCHASE, [{**row, "product_id": product} for row in incomplete for product in "ab"])
+    pairs = products_bought_together(checkouts(spark, baskets).union(ignored), large_checkout=large_checkout)
+    assert_same_rows(rows_of(pairs), [("a", "b", 4, 5, 4, 4 / 5, 4 * 6 / (5 * 4))])
+
+
+def test_no_purchases_give_no_pairs(spark):
+    assert rows_of(products_bought_together(checkouts(spark, []))) == []
+
+
+def test_ordinary_checkouts_are_shuffled_once_even_next_to_a_huge_one(spark):
+    purchases = spark.range(30_000, numPartitions=4).selectExpr(
+        "least(id DIV 2, 5000) AS customer_id", "string(id % 10) AS product_id", "timestamp'2025-03-01' AS purchased_at"
+    )
+    with (
+        with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("tillhouse.operators.baskets.checkpointed", wraps=checkpointed) as stored,
+    ):
+        pairs = products_bought_together(purchases)
+        assert [pair.together for pair in pairs.collect()] == [1001] * 5
+    steps = [*(call.args[0] for call in stored.call_args_list), pairs]
+    assert sum(rows for step in steps for rows in shuffled_rows(step)) < 12_000
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(4)
     chain = rng.sample(range(1000, 1300), 300)

products_bought_together: shuffle ordinary checkouts once, into baskets

Symptom: The report shuffled 232 MB for 41 MB of input.
Evidence: The items were shuffled again for each of deduplication, checkout sizes, the size and product joins and both sides of the self-join; the plan had five sort-merge joins.
Fix: Gather each checkout of up to 64 rows into a basket in one shuffle and take pairs and counts from it. Longer checkouts are still paired in full, spread over the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 320 s, shuffle 2.47 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 168 MB; at 6 GB of input CPU 1480 -> 991 s, shuffle 15.76 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 364 -> 324 s, shuffle 2.33 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import usable_purchases
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.skew import skew_join
-from tillhouse.session import checkpointed
+from tillhouse.operators.skew import MAX_BROADCAST_KEYS, skew_join
+from tillhouse.session import checkpointed, with_settings
 
 _CHECKOUT = ["customer_id", "purchased_at"]
 _PAIR = ["product_a", "product_b"]
@@ -17,19 +17,28 @@ _PAIR = ["product_a", "product_b"]
 def products_bought_together(purchases: DataFrame, min_together: int = 3, large_checkout: int = 64) -> DataFrame:
     """The pairs of products that share at least ``min_together`` checkouts, with confidence and lift.
 
-    A checkout is what one customer bought at one moment. The result is exact, yet a huge checkout
-    is not expanded into its pairs. Each product holds back its ``min_together - 1`` biggest
-    checkouts of over ``large_checkout`` products. A pair that qualifies is still found, in the
-    smallest checkout it shares, and the held-back checkouts are then only probed for such pairs.
+    A checkout is what one customer bought at one moment. One of up to ``large_checkout`` rows is
+    shuffled once, into a basket that gives its pairs without a join. Longer ones stay items, a row
+    per product, spread over the tasks.
+
+    The result is exact, yet a huge checkout is not expanded into its pairs. Each product holds back
+    its ``min_together - 1`` biggest checkouts of over ``large_checkout`` products. A pair that
+    qualifies is still found, in the smallest checkout it shares, and the held-back checkouts are
+    then only probed for such pairs.
     """
-    items = checkpointed(usable_purchases(purchases).select(*_CHECKOUT, "product_id").distinct())
+    bought = usable_purchases(purchases).select(*_CHECKOUT, "product_id")
+    # Baskets multiply into pairs, so their partitions are not merged, however small they look.
+    with with_settings(purchases.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        checkouts = checkpointed(_checkouts(bought, large_checkout))
+    items = checkpointed(_items_outside_baskets(bought, checkouts))
     sizes = items.groupBy(*_CHECKOUT).agg(F.count("*").alias("size"))
-    frequent = checkpointed(items.groupBy("product_id").count().where(F.col("count") >= min_together))
+    sold = checkouts.select(F.explode("basket").alias("product_id")).union(items.select("product_id"))
+    frequent = checkpointed(sold.groupBy("product_id").count().where(F.col("count") >= min_together))
     accompanied = skew_join(items, sizes.where(F.col("size") > 1), _CHECKOUT)
     pairable = checkpointed(skew_join(accompanied, frequent, "product_id", "left_semi"))
-    pairs = _count_pairs(pairable, min_together, large_checkout).where(F.col("together") >= min_together)
+    pairs = _count_pairs(checkouts, pairable, min_together, large_checkout).where(F.col("together") >= min_together)
     confidence = F.col("together") / F.col("checkouts_a")
-    all_checkouts = sizes.agg(F.count("*")).scalar()
+    all_checkouts = checkouts.agg(F.count("*")).scalar()
     for side in "ab":
         pairs = skew_join(pairs, frequent.toDF(f"product_{side}", f"checkouts_{side}"), f"product_{side}")
     return pairs.select(
@@ -42,12 +51,37 @@ def products_bought_together(purchases: DataFrame, min_together: int = 3, large_
     )
 
 
-def _count_pairs(items: DataFrame, min_together: int, large_checkout: int) -> DataFrame:
+def _checkouts(bought: DataFrame, max_rows: int) -> DataFrame:
+    """Every checkout once, with its distinct products in ``basket``, or null there if it has over ``max_rows`` rows.
+
+    One row more than that tells the two apart, so a huge checkout is not gathered in one task.
+    """
+    checkout = Window.partitionBy(*_CHECKOUT)
+    basket = F.when(F.count("*").over(checkout) <= max_rows, F.collect_set("product_id").over(checkout))
+    numbered = top_per_group(bought, "position", max_rows + 1, ["product_id"], _CHECKOUT)
+    return numbered.withColumn("basket", basket).where(F.col("position") == 1).select(*_CHECKOUT, "basket")
+
+
+def _items_outside_baskets(bought: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """All distinct products of each checkout that is too long for a basket.
+
+    Those checkouts can be too many to broadcast. The hash buckets that hold them are bounded in
+    number, and keep most other purchases out of the shuffles.
+    """
+    too_long = checkouts.where(F.col("basket").isNull())
+    bucket = F.pmod(F.xxhash64(*_CHECKOUT), F.lit(MAX_BROADCAST_KEYS))
+    buckets = too_long.select(bucket.alias("bucket")).distinct()
+    in_buckets = bought.join(F.broadcast(buckets), bucket == F.col("bucket"), "left_semi")
+    return skew_join(in_buckets.distinct(), too_long, _CHECKOUT, "left_semi")
+
+
+def _count_pairs(checkouts: DataFrame, items: DataFrame, min_together: int, large_checkout: int) -> DataFrame:
     in_large = items.where(F.col("size") > large_checkout)
     if in_large.isEmpty():
-        return _pair_up(items, large_checkout)
+        return _pair_up(checkouts, items, large_checkout)
     held_back = top_per_group(in_large, "rank", min_together - 1, [F.desc("size"), *_CHECKOUT], ["product_id"])
-    candidates = checkpointed(_pair_up(items.join(held_back, [*_CHECKOUT, "product_id"], "left_anti"), large_checkout))
+    expanded = items.join(held_back, [*_CHECKOUT, "product_id"], "left_anti")
+    candidates = checkpointed(_pair_up(checkouts, expanded, large_checkout))
 
     def probe(own: str, other: str) -> DataFrame:
         places = candidates.select(*_PAIR).join(held_back.select(*_CHECKOUT, F.col("product_id").alias(own)), own)
@@ -58,13 +92,18 @@ def _count_pairs(items: DataFrame, min_together: int, large_checkout: int) -> Da
     return candidates.join(missed, _PAIR, "left").select(*_PAIR, together.alias("together"))
 
 
-def _pair_up(items: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs within checkouts, cut into blocks so that no join key has much over ``block_size`` rows."""
+def _pair_up(checkouts: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
+    """Count pairs within the baskets of ``checkouts``, and among the ``items`` of those without a basket.
+
+    The items are cut into blocks, so that no join key has much over ``block_size`` rows.
+    """
+    in_baskets = checkouts.withColumn("product_a", F.explode("basket")).withColumn("product_b", F.explode("basket"))
     blocks = F.ceil(F.col("size") / block_size)
     own_block = F.pmod(F.xxhash64("product_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     keys = [*_CHECKOUT, "block_a", "block_b"]
     first = items.select(*_CHECKOUT, own_block, every_block, "product_id").toDF(*keys, "product_a")
     second = items.select(*_CHECKOUT, every_block, own_block, "product_id").toDF(*keys, "product_b")
-    ordered = first.join(second, keys).where(F.col("product_a") < F.col("product_b"))
+    in_blocks = first.join(second, keys)
+    ordered = in_baskets.select(*_PAIR).union(in_blocks.select(*_PAIR)).where(F.col("product_a") < F.col("product_b"))
     return ordered.groupBy(*_PAIR).agg(F.count("*").alias("together"))
