@@ -9,6 +9,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import line_total
 from tillhouse.operators.joins import UNKNOWN_CATEGORY
 from tillhouse.operators.skew import skew_join
+from tillhouse.session import checkpointed
 
 
 def product_history(snapshots: DataFrame) -> DataFrame:
@@ -43,6 +44,8 @@ def with_listing(purchases: DataFrame, history: DataFrame) -> DataFrame:
     Times after the last change count as lying in its month.
     """
     time = F.col("purchased_at")
+    # Both the last month and the join read the history, which is costly to build from the snapshots.
+    history = checkpointed(history)
     last_month = history.select(F.max(_month_number(F.col("valid_from")))).first()[0] or 0
 
     def month_of(moment: Column) -> Column:
@@ -59,7 +62,7 @@ def discount_by_category(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """What was paid against the list price of the day, by category and month."""
     listed = with_listing(
         purchases.where((F.col("quantity") > 0) & (F.col("price_at_time") > 0)),
-        history.where(F.col("price") > 0).fillna({"category": UNKNOWN_CATEGORY}),
+        history.drop("version", "product_name").where(F.col("price") > 0).fillna({"category": UNKNOWN_CATEGORY}),
     )
     return (
         listed.groupBy("category", month_label("purchased_at").alias("purchase_month"))
