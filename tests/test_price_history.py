@@ -1,5 +1,7 @@
 """List prices over time: which listing a purchase meets, and how often the snapshots are shuffled for it."""
 
+import pytest
+
 from tests.support import at, rows_of, shuffled_rows, table
 from tillhouse import schemas
 from tillhouse.operators.price_history import discount_by_category, product_history
@@ -59,3 +61,18 @@ def test_the_join_does_not_build_the_history_again(spark):
     report = discount_by_category(purchases(spark, ("1", MAY)), product_history(daily_files(spark)))
     assert [row.paid_share for row in report.collect()] == [0.5]
     assert sum(shuffled_rows(report)) < 100
+
+
+@pytest.mark.parametrize(("products", "most_shuffled"), [(10_000, 20_000), (1000, 4100)])
+def test_snapshots_are_shuffled_once_or_a_hot_product_is_reduced_first(spark, products, most_shuffled):
+    listed = spark.range(20_000, numPartitions=4).selectExpr(
+        f"string(least(id DIV 2 + 1, {products})) AS product_id",
+        "timestampadd(DAY, id % 2, timestamp'2025-01-01') AS snapshot_ts",
+        "'Pan' AS product_name",
+        "'Kitchen' AS category",
+        "double(id) AS price",
+    )
+    history = product_history(listed)
+    prices = {(int(row.product_id), row.version): row.price for row in history.collect()}
+    assert (len(prices), prices[1, 2], prices[products, 1], prices[products, 2]) == (2 * products, 1, 19_998, 19_999)
+    assert sum(shuffled_rows(history)) <= most_shuffled

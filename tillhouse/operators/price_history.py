@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import line_total
 from tillhouse.operators.joins import UNKNOWN_CATEGORY
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import skew_join, spreads_evenly
 from tillhouse.session import checkpointed
 
 
@@ -16,12 +16,13 @@ def product_history(snapshots: DataFrame) -> DataFrame:
     """One row per version of a product's name, category and price, valid until the next one starts.
 
     Each file is first reduced to one row per product, so no product has more rows than there are
-    files.
+    files. That step shares its shuffle with the windows, unless a hot product would crowd one task.
     """
-    listings = (
-        snapshots.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "snapshot_ts")
-        .agg(F.max(F.struct("product_name", "category", "price")).alias("listing"))
+    identified = snapshots.where(F.col("product_id").isNotNull())
+    if spreads_evenly(identified, "product_id"):
+        identified = identified.repartition("product_id")
+    listings = identified.groupBy("product_id", "snapshot_ts").agg(
+        F.max(F.struct("product_name", "category", "price")).alias("listing")
     )
     in_time = Window.partitionBy("product_id").orderBy("snapshot_ts")
     return (

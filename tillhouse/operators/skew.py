@@ -42,6 +42,13 @@ def has_few_rows(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
+def spreads_evenly(rows: DataFrame, key: str) -> bool:
+    """Whether a shuffle by ``key`` would give no partition over twice its share of the rows, by counting them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(partitions))).count()
+    return bool(sizes.select(F.max("count") <= 2 * F.sum("count") / partitions).first()[0])
+
+
 def find_hot_keys(keys: DataFrame, share: float = 0.01) -> HotKeys:
     """For each column at most ``1 / share`` values, among them all that fill that share of the rows."""
     return dict(zip(keys.columns, keys.freqItems(keys.columns, share).first()))
